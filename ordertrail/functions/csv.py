@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType
 
-from ordertrail.feeds import FLAG, MONEY, TEXT, TIME
+from ordertrail.feeds import FLAG, MONEY, TIME
 from ordertrail.functions.text import matches
 from ordertrail.functions.times import CLOCK_PATTERN, DATE_PATTERN
 
@@ -42,6 +42,4 @@ def _unquote(field: Column) -> Column:
 
 def read_as(field: Column, kind: DataType) -> Column:
     """A field as a value of the given type; null if it is empty or not spelled as one."""
-    if kind == TEXT:
-        return F.when(field != "", field)
     return F.when(matches(field, _SPELLINGS[kind]), field.try_cast(kind))

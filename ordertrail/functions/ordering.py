@@ -1,22 +1,22 @@
 """Row order as a value, so that ``min`` can choose a row and combine before the shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordertrail.functions.times import epoch_micros
-
 
-def sortable(columns: list[str], lead: Column | None = None) -> Column:
+def sortable(
+    columns: Sequence[str], newest_first: str | None = None, undated_first: bool = False
+) -> Column:
     """A struct that holds ``columns`` and sorts by them in turn, ascending with nulls last.
 
-    ``lead``, if given, is compared before them, with nulls first.
+    ``newest_first`` names a time that is compared before them, in descending order. Rows without
+    that time come last, or first if ``undated_first``.
     """
-    fields = [] if lead is None else [lead.alias("lead")]
-    for name in columns:
-        fields += [F.expr(f"`{name}` IS NULL AS `{name}_missing`"), name]
-    return F.struct(*fields)
-
-
-def newest_first(time: Column | str) -> Column:
-    """A number that falls as time goes on."""
-    return -epoch_micros(time)
+    fields = [f"`{name}` IS NULL AS `{name}_missing`, `{name}`" for name in columns]
+    if newest_first:
+        comes_later = "IS NOT NULL" if undated_first else "IS NULL"
+        age = f"TIMESTAMP_NTZ '1970-01-01' - `{newest_first}`"
+        fields.insert(0, f"`{newest_first}` {comes_later} AS comes_later, {age} AS age")
+    return F.expr(f"struct({', '.join(fields)})")

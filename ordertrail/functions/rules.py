@@ -1,11 +1,11 @@
 """The checks that an order must pass, and the verdicts that follow from them.
 
-Rules take a policy's settings as columns. The same code therefore serves one fixed policy
-(``CampaignPolicy.terms``) and a table of policies joined to the orders. No flag is ever null.
+Rules are written against a policy's ``Terms``, so the same code serves one fixed policy and a
+table of policies joined to the orders. No flag is ever null.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.text import as_column, upper_code
 from ordertrail.functions.times import seconds_between
-from ordertrail.policy import CampaignPolicy
-
-Terms = Mapping[str, Column]
+from ordertrail.policy import CampaignPolicy, Terms
 
 RULE_FLAGS = (
     "attribution_date_ok",
@@ -63,7 +61,8 @@ def attribution_date_ok(terms: Terms) -> Column:
     return ~holds(in_market(terms), attributed_at < terms["cutoff"])
 
 
-def rule_columns(terms: Terms) -> dict[str, Column]:
+@cache
+def rule_columns(terms: Terms) -> Mapping[str, Column]:
     """The six rule flags of a parsed event, and the two values that they are judged by."""
     local, market, currency = in_market(terms), terms["market"], terms["currency"]
     offset = seconds_between("time_local", "event_time").cast("double") / 60
@@ -85,7 +84,8 @@ def rule_columns(terms: Terms) -> dict[str, Column]:
     }
 
 
-def verdict_columns(terms: Terms) -> dict[str, Column]:
+@cache
+def verdict_columns(terms: Terms) -> Mapping[str, Column]:
     """``is_valid`` (the campaign earns the order) and ``is_clean`` (its own data is sound).
 
     Neither implies the other: clean ignores attribution, but wants the profile's country spelled

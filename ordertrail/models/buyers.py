@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordertrail.functions.numbers import money_total
 from ordertrail.functions.times import WEEK, day_of, moment, seconds_between
 from ordertrail.models.training import fit_and_store, split_by_time
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import salted_lookup
 from ordertrail.operators.shape import listed, stack
 from ordertrail.reports.buyers import purchases
 from ordertrail.session import run_together
@@ -39,7 +39,7 @@ def _first_weeks(orders: DataFrame) -> DataFrame:
     age = seconds_between("first_time", "event_time")
     early, in_horizon = age < WEEK.total_seconds(), age < VALUE_HORIZON.total_seconds()
     return (
-        lookup(valid, starts, ["user_id"], "inner")
+        salted_lookup(valid, starts, ["user_id"], "inner")
         .groupBy("user_id", "first_time")
         .agg(
             money_total("event_revenue", where=early).alias("revenue_7d"),

@@ -8,7 +8,7 @@ pass about halves the length of every chain. A node's neighbours are never liste
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import lookup, salted_lookup
 from ordertrail.sources.scratch import ScratchFolder
 
 
@@ -33,7 +33,7 @@ def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to that end's own least neighbour."""
-    moved = lookup(links, _least_neighbours(links, "low"), ["low"])
+    moved = salted_lookup(links, _least_neighbours(links, "low"), ["low"])
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 

@@ -1,14 +1,16 @@
 """Joins that tolerate hot and missing keys."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 10_000
 
+# Salting gives a key one lane for this many of its rows, and is kept to the busiest few keys.
+ROWS_PER_LANE = 2_000
+SALTED_KEYS = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot or null, to a ``table`` with one row per key.
@@ -18,12 +20,47 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     shuffle of their own, without which adaptive execution cannot split a hot key: it leaves a
     join alone when one side is an aggregate that is already partitioned by the key.
     """
-    keyless = reduce(or_, (F.isnull(key) for key in on))
-    lane = F.when(keyless, F.spark_partition_id()).otherwise(-1)
+    lane = _lane(on, F.lit(0))
     left, right = rows.withColumn("_lane", lane), table.withColumn("_lane", lane)
     return left.join(right, [*on, "_lane"], how).drop("_lane")
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    rows_per_lane: int = ROWS_PER_LANE,
+) -> DataFrame:
+    """``lookup`` for keys that are known to run hot, such as user ids.
+
+    The keys of ``rows`` are counted first, so ``rows`` is read twice. The rows of the busiest
+    keys are dealt out over many lanes, and only those keys' rows of ``table`` are repeated.
+    """
+    most_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = F.broadcast(
+        rows.groupBy(*on)
+        .count()
+        .where(f"count >= {2 * rows_per_lane}")
+        .orderBy(F.desc("count"), *on)
+        .limit(SALTED_KEYS)
+        .select(*on, F.expr(f"int(least(count DIV {rows_per_lane}, {most_lanes})) AS _lanes"))
+    )
+    lanes = F.coalesce("_lanes", F.lit(1))
+    left = rows.join(busiest, on, "left").withColumn(
+        "_lane", _lane(on, F.spark_partition_id() % lanes)
+    )
+    right = table.join(busiest, on, "left").withColumn(
+        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+    )
+    return left.drop("_lanes").join(right.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
+
+
+def _lane(on: Sequence[str], if_keyed: Column) -> Column:
+    keyless = " OR ".join(f"`{key}` IS NULL" for key in on)
+    return F.when(F.expr(keyless), F.spark_partition_id()).otherwise(if_keyed)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast after counting the table; a larger one is left to a shuffle join."""
     return F.broadcast(table) if table.count() <= max_rows else table

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import lookup
-from ordertrail.operators.running import sum_so_far, with_running
+from ordertrail.operators.running import sum_from_here, sum_so_far, with_running
 from ordertrail.operators.shape import named
 
 # Values are sliced on a logarithmic scale, where one slice spans about one percent.
@@ -21,19 +20,19 @@ def exact_percentiles(
     Null values are ignored, and the null key is a key. The result has one column per entry of
     ``percents``.
     """
-    tallies = rows.dropna(subset=[value]).groupBy(F.struct(key).alias("_key"), value).count()
+    tallies = rows.dropna(subset=[value]).groupBy(key, value).count()
     magnitude = F.signum(value) * F.log1p(F.abs(value))
     ranked = with_running(
         tallies,
-        ["_key"],
+        [key],
         value,
         slice_by=F.floor(magnitude * _SLICES_PER_E_FOLD),
         at_or_below=sum_so_far(F.col("count")),
+        at_or_above=sum_from_here(F.col("count")),
     )
-    sizes = tallies.groupBy("_key").agg(F.sum("count").alias("size"))
+    size = F.expr("at_or_below + at_or_above - count")
     picks = {
-        name: F.min(F.when(F.col("at_or_below") * 100 >= F.col("size") * percent, F.col(value)))
+        name: F.min(F.when(F.col("at_or_below") * 100 >= size * percent, F.col(value)))
         for name, percent in percents.items()
     }
-    sized = lookup(ranked, sizes, ["_key"], "inner")
-    return sized.groupBy(F.col("_key")[key].alias(key)).agg(*named(picks))
+    return ranked.groupBy(key).agg(*named(picks))

@@ -30,9 +30,18 @@ class Running:
         return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 
+def _add(outside: Column, inside: Column) -> Column:
+    return F.zeroifnull(outside) + inside
+
+
 def sum_so_far(value: Column) -> Running:
     """The sum of a non-null value over this row and those before it."""
-    return Running(value, F.sum, lambda outside, inside: F.zeroifnull(outside) + inside)
+    return Running(value, F.sum, _add)
+
+
+def sum_from_here(value: Column) -> Running:
+    """The sum of a non-null value over this row and those after it."""
+    return Running(value, F.sum, _add, ahead=True)
 
 
 def count_so_far() -> Running:

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.feeds import BILLING, EVENTS
-from ordertrail.functions.ordering import newest_first, sortable
+from ordertrail.functions.ordering import sortable
 from ordertrail.functions.text import lower_code, ok_or_not, yes_no
 from ordertrail.functions.times import EPOCH, day_of, epoch_micros, moment, month_label
 from ordertrail.operators.joins import lookup
@@ -70,7 +71,7 @@ class CurrentBilling:
     def _versions(lines: DataFrame) -> DataFrame:
         return lines.select(
             "order_id",
-            sortable(BILLING.columns, lead=newest_first("loaded_at")).alias("line"),
+            sortable(BILLING.columns, newest_first="loaded_at").alias("line"),
             F.col("loaded_at").alias("first_loaded_at"),
             F.col("loaded_at").alias("last_loaded_at"),
         )
@@ -114,10 +115,12 @@ class CurrentConversions:
             folders = _distinct_values(changes, F.explode(F.array(_folder(), "old_folder")))
             key = ["af_order_id"]
             untouched = lookup(self.table.read(folders), changes.select(*key), key, "left_anti")
-            rows = stack([untouched, changes.drop("old_folder")])
-            self.table.replace_parts(
-                batch, folders, rows.withColumn("event_month", _folder()), "event_month"
+            rows = (
+                stack([untouched, changes.drop("old_folder")])
+                .withColumns({"event_month": _folder(), "day": day_of("send.event_time")})
+                .hint("rebalance", "event_month", "day")
             )
+            self.table.replace_parts(batch, folders, rows.drop("day"), "event_month")
 
     def read(self) -> DataFrame:
         """One row per order, labelled as in the conversion report."""
@@ -154,8 +157,9 @@ class CurrentConversions:
         """The rows that the arrivals add or alter, with the folder that each was in before."""
         key, keyed = ["af_order_id"], F.isnotnull("af_order_id")
         known = self.table.read().where(keyed).select(*key, _folder().alias("folder"))
-        met = known.join(arrivals.select(*key).distinct(), key, "left_semi")
-        stored = self.table.read(_distinct_values(met, F.col("folder"))).where(keyed)
+        ids = arrivals.select(*key).distinct()
+        folders = _distinct_values(known.join(ids, key, "left_semi"), F.col("folder"))
+        stored = self.table.read(folders).join(ids, key, "left_semi")
 
         # On a tie the stored side wins, so an exact repeat changes nothing.
         candidates = stack(
@@ -177,7 +181,10 @@ class CurrentConversions:
         return stack([altered, arrivals.where(~keyed)])
 
 
+@cache
 def _folder() -> Column:
+    """The name of the folder that a row belongs in."""
+
     def month(time: str) -> Column:
         return F.coalesce(month_label(time), F.lit("undated"))
 

@@ -11,7 +11,7 @@ from ordertrail.feeds import BILLING, EVENTS, INSTALLS
 from ordertrail.operators.shape import stack
 from ordertrail.plans.bronze import land_exports
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
-from ordertrail.quality.keys import key_check, key_profile, require_unique_keys
+from ordertrail.quality.keys import key_profile, require_unique_keys
 from ordertrail.reports import kpis
 from ordertrail.session import run_together
 from ordertrail.sources.warehouse import GOLD, SILVER, TableId, Warehouse
@@ -54,14 +54,14 @@ class Refresh:
         self.star()
         self.reports()
 
-    def silver(self) -> DataFrame:
-        """Store the silver tables and return their rows and distinct keys.
+    def silver(self) -> None:
+        """Store the silver tables.
 
         Raises:
             SchemaError: A bronze table lacks a column. Nothing has been replaced then.
         """
         bronze = self.campaign.feeds
-        tables = self._store(
+        self._store(
             SILVER,
             {
                 "installs": lambda: clean_installs(bronze[INSTALLS]),
@@ -69,6 +69,10 @@ class Refresh:
                 "order_events": lambda: order_events(bronze[EVENTS], self.campaign.policy),
             },
         )
+
+    def silver_counts(self) -> DataFrame:
+        """The rows and distinct keys of the stored silver tables."""
+        tables = {name: self.table(SILVER, name) for name in SILVER_KEYS}
         return key_profile(tables, SILVER_KEYS, "distinct_keys")
 
     def star(self) -> DataFrame:
@@ -90,8 +94,7 @@ class Refresh:
                 ),
             },
         )
-        require_unique_keys(tables, GOLD_KEYS)
-        return key_check(tables, GOLD_KEYS)
+        return require_unique_keys(tables, GOLD_KEYS)
 
     def reports(self) -> None:
         """Store the install report and the conversion report."""

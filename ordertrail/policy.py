@@ -1,6 +1,6 @@
 """The settings that decide which orders a campaign pays for."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -33,12 +33,20 @@ class CampaignPolicy:
     max_offset_min: int = 421
     approved_status: str = "Approved"
 
-    def terms(self) -> dict[str, Column]:
-        """The settings as literal columns, the form in which the rules take them."""
-        return {
-            name: moment(value) if isinstance(value, datetime) else F.lit(value)
-            for name, value in asdict(self).items()
-        }
+    def __getitem__(self, setting: str) -> Column:
+        """A setting as a literal column."""
+        value = getattr(self, setting)
+        return moment(value) if isinstance(value, datetime) else F.lit(value)
 
 
+@dataclass(frozen=True)
+class PolicyColumns:
+    """A policy that differs from row to row: each setting is the column of the same name."""
+
+    def __getitem__(self, setting: str) -> Column:
+        return F.col(setting)
+
+
+Terms = CampaignPolicy | PolicyColumns
+
 STANDARD_POLICY = CampaignPolicy()

@@ -6,30 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import total
-from ordertrail.functions.ordering import newest_first, sortable
+from ordertrail.functions.ordering import sortable
 from ordertrail.functions.rules import holds
 from ordertrail.functions.times import HOUR, seconds_between, slot_of
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import salted_lookup
 from ordertrail.operators.running import count_so_far, max_so_far, with_running
 from ordertrail.operators.shape import stack, to_long
 from ordertrail.policy import CampaignPolicy
 from ordertrail.quality.keys import duplicate_keys
-from ordertrail.tables.events import SEND_ORDER, clean_codes, judge, with_payload
+from ordertrail.sources.scratch import stage
+from ordertrail.tables.events import comparable_sends
 from ordertrail.tables.installs import is_identified
 
 
 def resend_audit(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
     """The orders sent more than once, and whether a valid send was lost to an invalid first one.
 
-    Repeated ids are found first, so the distinct counts are paid for only by the few rows that
-    have one.
+    The judged events are staged and their repeated ids found first, so the distinct counts are
+    paid for only by the few rows that have one.
     """
-    events = with_payload(raw_events)
     key = ["af_order_id"]
-    resent = lookup(events, duplicate_keys(events, key), key, "left_semi")
-    sends = judge(clean_codes(resent.withColumn("_sent", sortable(SEND_ORDER))), policy.terms())
-    first_valid = F.min_by("is_valid", "_sent")
-    return sends.groupBy(*key).agg(
+    events = stage(comparable_sends(raw_events, policy).dropna(subset=key), "sends")
+    resent = salted_lookup(events, duplicate_keys(events, key), key, "left_semi")
+    first_valid = F.min("send")["is_valid"]
+    return resent.select("send", "send.*").groupBy(*key).agg(
         F.count("*").alias("sends"),
         F.count_distinct("event_value").alias("payloads"),
         F.count_distinct("user_id").alias("users"),
@@ -81,7 +81,7 @@ def billing_conflicts(raw_billing: DataFrame, policy: CampaignPolicy) -> DataFra
             F.max("loaded_at").alias("last_load"),
         )
     )
-    latest = F.min(sortable(["status"], lead=newest_first("last_load")))
+    latest = F.min(sortable(["status"], newest_first="last_load"))
     orders = by_status.groupBy("order_id").agg(
         F.sum("lines").alias("row_count"),
         F.count("*").alias("statuses"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertrail.errors import RepeatedKeyError
 from ordertrail.functions.numbers import total
 from ordertrail.operators.dedupe import ascending
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import salted_lookup
 from ordertrail.operators.numbering import sort_evenly
 from ordertrail.operators.shape import stack, to_long
 
@@ -40,7 +40,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of a repeated non-null key, sorted by key."""
-    repeated = lookup(rows, duplicate_keys(rows, keys), keys, "left_semi")
+    repeated = salted_lookup(rows, duplicate_keys(rows, keys), keys, "left_semi")
     return sort_evenly(repeated.select(*rows.columns), ascending(keys))
 
 
@@ -61,16 +61,19 @@ def key_check(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataF
     return stack(map(check, tables)).withColumn("is_unique", is_unique)
 
 
-def require_unique_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> None:
-    """Raise ``RepeatedKeyError``, naming the tables, if any non-null key repeats."""
-    broken = key_check(tables, keys).where("repeated_keys > 0").collect()
+def require_unique_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
+    """Run the ``key_check`` now and return it.
+
+    Raises:
+        RepeatedKeyError: A non-null key repeats. The message names each such table.
+    """
+    check = key_check(tables, keys)
+    findings = check.toArrow()
+    broken = [row for row in findings.to_pylist() if row["repeated_keys"]]
     if broken:
-        raise RepeatedKeyError(
-            "; ".join(
-                f"{row.table_name} repeats {row.repeated_keys} value(s) of {row.key_column}"
-                for row in broken
-            )
-        )
+        complaint = "{table_name} repeats {repeated_keys} value(s) of {key_column}"
+        raise RepeatedKeyError("; ".join(complaint.format(**row) for row in broken))
+    return check.sparkSession.createDataFrame(findings)
 
 
 def compare_tables(source: DataFrame, loaded: DataFrame) -> DataFrame:

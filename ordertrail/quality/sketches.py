@@ -75,16 +75,15 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.002
     A second counts only those candidates, exactly. The long tail of values is never shuffled.
     """
     keys = stage(rows.select(*columns), "keys")
-    candidates = dict(zip(columns, keys.freqItems(list(columns), min_share / 2).first()))
-    row_count = keys.count()
-    watched = {
-        name: F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name))
-        for name, values in candidates.items()
-    }
+    lists = {name: F.col(f"{name}_freqItems") for name in columns}
+    counters = to_long(keys.freqItems(list(columns), min_share / 2), [], lists, "key_column", "kept")
+    # The number of counters bounds this broadcast.
+    candidates = F.broadcast(counters.select("key_column", F.explode("kept").alias("key_value")))
+    all_rows = F.lit(keys.count()).cast("long")
     return (
-        to_long(keys, [], watched, "key_column", "key_value")
-        .where(F.isnotnull("key_value"))
+        to_long(keys, [], {name: F.col(name) for name in columns}, "key_column", "key_value")
+        .join(candidates, ["key_column", "key_value"], "left_semi")
         .groupBy("key_column", "key_value")
-        .agg(F.count("*").alias("rows_estimate"), F.lit(row_count).cast("long").alias("total_rows"))
+        .agg(F.count("*").alias("rows_estimate"), all_rows.alias("total_rows"))
         .where(F.col("rows_estimate") / F.col("total_rows") >= min_share)
     )

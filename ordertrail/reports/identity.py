@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import total
 from ordertrail.operators.components import component_roots
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import salted_lookup
 from ordertrail.operators.shape import stack
 from ordertrail.operators.temporal import with_followed_flag
 from ordertrail.reports.buyers import purchases
@@ -28,11 +28,11 @@ def _device_links(installs: DataFrame, events: DataFrame) -> DataFrame:
         "device-accounts",
     )
     anchors = pairs.groupBy("account").agg(F.min("user_id").alias("anchor"))
-    return lookup(pairs, anchors, ["account"]).drop("account")
+    return salted_lookup(pairs, anchors, ["account"]).drop("account")
 
 
 def _with_cluster(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = lookup(rows, roots.withColumnRenamed("node", "user_id"), ["user_id"])
+    joined = salted_lookup(rows, roots.withColumnRenamed("node", "user_id"), ["user_id"])
     return joined.withColumn("cluster_id", F.coalesce("root", "user_id")).drop("root")
 
 
@@ -44,11 +44,11 @@ def identity_clusters(installs: DataFrame, events: DataFrame) -> DataFrame:
     devices = links.groupBy("user_id").agg(
         F.count_if(F.col("anchor") == F.col("user_id")).alias("anchored")
     )
-    members = _with_cluster(devices, roots)
+    members = stage(_with_cluster(devices, roots), "cluster-members")
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("devices"), total("anchored").alias("accounts")
     )
-    sized = lookup(members, sizes, ["cluster_id"], "inner")
+    sized = salted_lookup(members, sizes, ["cluster_id"], "inner")
     return sized.select("user_id", "cluster_id", "devices", "accounts")
 
 
@@ -66,13 +66,14 @@ def cross_device_funnel(
     """Per site: installs followed by an approved order on that device, and on any of its cluster."""
     known = F.col("user_id") != ""
     starts = _with_cluster(installs.where(known & F.isnotnull("install_time")), roots)
-    bought = purchases(conversions).where(known).select("user_id", "event_time")
-    orders = stage(_with_cluster(bought, roots), "cluster-orders")
-    reach = {"same_device_installs": "user_id", "any_device_installs": "cluster_id"}
-    for name, key in reach.items():
-        starts = with_followed_flag(
-            starts, orders, key, ("install_time", "event_time"), horizon, name
-        )
+    bought = stage(purchases(conversions).where(known).select("user_id", "event_time"), "purchases")
+    reach = {
+        "same_device_installs": ("user_id", bought),
+        "any_device_installs": ("cluster_id", _with_cluster(bought, roots)),
+    }
+    times = ("install_time", "event_time")
+    for name, (key, orders) in reach.items():
+        starts = with_followed_flag(starts, orders, key, times, horizon, name)
     return starts.groupBy("site_id").agg(
         F.count("*").alias("installs"), *(F.count_if(name).alias(name) for name in reach)
     )

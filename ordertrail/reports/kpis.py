@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertrail.functions.numbers import money_total, percentage, rounded_ratio, total
 from ordertrail.functions.rules import holds, rejection_labels
 from ordertrail.functions.text import PLATFORM_NAMES, platform_name
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import lookup, salted_lookup
 from ordertrail.operators.shape import listed, named, stack, to_long
 from ordertrail.policy import CampaignPolicy
 
@@ -100,7 +100,7 @@ def order_indicators(
 ) -> DataFrame:
     """Per order: its user's platform, its three verdicts and the revenue that it earns."""
     earns = F.col("is_approved") & (F.col("event_revenue_currency") == policy.currency)
-    return lookup(conversions.drop("platform"), _platforms(dim_user), ["user_id"]).select(
+    return salted_lookup(conversions.drop("platform"), _platforms(dim_user), ["user_id"]).select(
         "event_id",
         "af_order_id",
         "user_id",
@@ -117,7 +117,7 @@ def install_funnel(
 ) -> DataFrame:
     """Per install: its user's platform, and whether it led to an order and to an approved one."""
     outcomes = conversions.groupBy("install_key").agg(F.bool_or("is_approved").alias("approved"))
-    installs = lookup(fact_install, _platforms(dim_user), ["user_id"])
+    installs = salted_lookup(fact_install, _platforms(dim_user), ["user_id"])
     return lookup(installs, outcomes, ["install_key"]).select(
         "user_id",
         "install_time",

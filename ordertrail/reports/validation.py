@@ -1,17 +1,16 @@
 """How the validation rules bite, and what other settings would change."""
 
 from collections.abc import Sequence
-from dataclasses import fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import money_total, total
-from ordertrail.functions.rules import RULE_FLAGS, holds, in_market
+from ordertrail.functions.rules import RULE_FLAGS, holds, in_market, verdict_columns
 from ordertrail.operators.joins import broadcast_if_small
-from ordertrail.operators.shape import named, stack, to_long
-from ordertrail.policy import CampaignPolicy
-from ordertrail.tables.events import judge
+from ordertrail.operators.shape import named, stack, to_long, with_columns_once
+from ordertrail.policy import CampaignPolicy, PolicyColumns
+from ordertrail.tables.events import apply_rules
 
 # The currency rule has a distribution of its own, by expected currency.
 _PLAIN_FLAGS = tuple(flag for flag in RULE_FLAGS if flag != "currency_ok")
@@ -60,11 +59,12 @@ def compare_policies(
     An order is valid only in its own market. A policy can therefore win orders only in its market
     and lose them only in the market in force, and it is joined to those two alone.
     """
-    terms = {field.name: F.col(field.name) for field in fields(CampaignPolicy)}
+    terms = PolicyColumns()
     markets = F.array_distinct(F.array("market", F.lit(in_force.market)))
     concerned = broadcast_if_small(policies.withColumn("country_code", F.explode(markets)))
     orders = conversions.withColumnRenamed("is_valid", "was_valid")
-    judged = judge(orders.join(concerned, "country_code"), terms)
+    ruled = apply_rules(orders.join(concerned, "country_code"), terms)
+    judged = with_columns_once(ruled, {"is_valid": verdict_columns(terms)["is_valid"]})
 
     valid, was_valid = F.col("is_valid"), F.col("was_valid")
     approved = valid & (F.col("crm_status") == terms["approved_status"])

@@ -21,6 +21,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches repeat the same plans, so generated code is kept and shared between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

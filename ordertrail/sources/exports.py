@@ -145,23 +145,26 @@ class Exports:
 
     def records(self, feed: Feed) -> DataFrame:
         """The records of a feed's accepted files, typed, or with a ``problem`` and null values."""
-        places = F.array(*(F.array_position("names", name) - 1 for name in feed.columns))
-        files = self.accepted.where(F.col("feed") == feed.name)
-        split = self._split(files.withColumn("places", places.cast("array<int>")))
-
-        texts = {
-            name: F.expr(f"get(fields, places[{index}])") for index, name in enumerate(feed.columns)
-        }
-        typed = with_columns_once(
-            split, {name: read_as(texts[name], kind) for name, kind in feed.types.items()}
+        places = F.transform(
+            F.lit(feed.columns), lambda name: F.array_position("names", name).cast("int") - 1
+        )
+        files = self.accepted.where(F.col("feed") == feed.name).withColumn("places", places)
+        texts = self._split(files).selectExpr(
+            "*", *(f"nullif(get(fields, places[{i}]), '') AS {c}" for i, c in enumerate(feed.columns))
+        )
+        typed = {name: kind for name, kind in feed.types.items() if kind != TEXT}
+        read = with_columns_once(
+            texts, {f"read_{name}": read_as(F.col(name), kind) for name, kind in typed.items()}
         )
-        unreadable = [
-            (texts[name] != "") & F.isnull(name) for name, kind in feed.types.items() if kind != TEXT
-        ]
-        problem = F.when(F.isnull("fields"), "bad_shape").when(F.greatest(*unreadable), "bad_value")
-        values = {name: F.when(F.isnull("problem"), F.col(name)) for name in feed.columns}
-        return typed.withColumn("problem", problem).select(
-            "file_path", "line_no", "problem", *named(values), "line_text"
+        unreadable = " OR ".join(f"{name} IS NOT NULL AND read_{name} IS NULL" for name in typed)
+        problem = F.when(F.isnull("fields"), "bad_shape").when(F.expr(unreadable), "bad_value")
+        values = {name: f"read_{name}" if name in typed else name for name in feed.columns}
+        return read.withColumn("problem", problem).selectExpr(
+            "file_path",
+            "line_no",
+            "problem",
+            *(f"if(problem IS NULL, {value}, NULL) AS {name}" for name, value in values.items()),
+            "line_text",
         )
 
     def inferred_types(self) -> DataFrame:

@@ -70,7 +70,7 @@ class IncrementalTable:
     def replace_parts(self, batch: Batch, parts: Iterable[str], rows: DataFrame, by: str) -> None:
         """Commit ``rows`` in place of ``parts``. Text column ``by`` names the part of each row."""
         folder = self._new_folder()
-        rows.hint("rebalance", by).write.partitionBy(by).parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(by).parquet(f"{self.root}/{folder}")
         written = {
             name.removeprefix(f"{by}="): f"{folder}/{name}"
             for name in (self.root / folder).names()

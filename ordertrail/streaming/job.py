@@ -55,13 +55,15 @@ class StreamJob(ABC):
         """Start the job on one stream per feed."""
         return start_writer(self.sink(self.rows(*streams)), f"{self.folder}/checkpoint", every)
 
-    def catch_up(self, *folders: str, files_per_batch: int | None = None) -> None:
-        """Process whatever is new in one folder per feed, then stop."""
+    def follow(
+        self, *folders: str, every: timedelta | None = None, files_per_batch: int | None = None
+    ) -> None:
+        """Process what is new in one folder per feed: until caught up or, with ``every``, for good."""
         streams = (
             read_feed(self.spark, feed, folder, files_per_batch)
             for feed, folder in zip(self.feeds, folders, strict=True)
         )
-        self.start(*streams).awaitTermination()
+        self.start(*streams, every=every).awaitTermination()
 
     @cached_property
     def schema(self) -> StructType:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordertrail.functions.rules import CHECKS, RULE_FLAGS, rejection_reasons
 from ordertrail.functions.text import ok_or_not, yes_no
 from ordertrail.functions.times import day_of
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import lookup, salted_lookup
 from ordertrail.operators.shape import stack
 from ordertrail.policy import CampaignPolicy
 from ordertrail.tables.calendar import date_of_key
@@ -53,7 +53,7 @@ def install_report(
     orders of one very busy install while they are the optional side of an outer join.
     """
     install_check = "attribution_date_ok"
-    installs = lookup(
+    installs = salted_lookup(
         fact_install.select(
             "install_key",
             "user_id",
@@ -82,7 +82,7 @@ def install_report(
         "is_approved",
         "conversion_category",
     )
-    ordered = lookup(orders, installs, ["install_key"], "inner")
+    ordered = salted_lookup(orders, installs, ["install_key"], "inner")
     idle = lookup(installs, orders.select("install_key").distinct(), ["install_key"], "left_anti")
     lines = stack(
         [

@@ -1,6 +1,7 @@
 """In-app events: reading their payloads, judging them, and telling orders from resends."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 from ordertrail.feeds import EVENTS
 from ordertrail.functions import json
 from ordertrail.functions.ordering import sortable
-from ordertrail.functions.rules import Terms, rule_columns, verdict_columns
+from ordertrail.functions.rules import rule_columns, verdict_columns
 from ordertrail.functions.text import lower_code, upper_code
 from ordertrail.functions.times import CLOCK_PATTERN, DATE_PATTERN
 from ordertrail.operators.dedupe import ascending, first_per_known_key
 from ordertrail.operators.numbering import SORT_RANGE, number_sorted, sort_evenly
 from ordertrail.operators.running import count_so_far, with_running
 from ordertrail.operators.shape import spread_if_small, with_columns_once
-from ordertrail.policy import CampaignPolicy
+from ordertrail.policy import CampaignPolicy, Terms
 
 # The top-level payload key that each column is read from; "::" is part of the key.
 PAYLOAD_KEYS = {
@@ -33,19 +34,28 @@ SEND_ORDER = list(dict.fromkeys(["event_time", "user_id", "af_order_id", *EVENTS
 _LOCAL_TIME = rf"\A({DATE_PATTERN}[ T]{CLOCK_PATTERN}(?:\.\d+)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
-def with_payload_text(events: DataFrame) -> DataFrame:
-    """Add the ``PAYLOAD_KEYS`` as text, and ``bad_json`` for payloads that are not strict JSON."""
+@cache
+def _payload_steps() -> tuple[dict[str, Column], ...]:
     payload, fields, keys = F.col("event_value"), F.col("_fields"), list(PAYLOAD_KEYS.values())
     not_an_object = payload.isNotNull() & fields.isNull()
-    parsed = with_columns_once(
-        spread_if_small(events).withColumn("_fields", json.object_fields(payload, keys)),
+    return (
+        {"_fields": json.object_fields(payload, keys)},
         {
             "_exact": json.with_exact_numbers(fields, payload, keys),
             "bad_json": F.when(not_an_object, ~json.is_json(payload)).otherwise(False),
         },
+        {name: F.col("_exact")[key] for name, key in PAYLOAD_KEYS.items()},
     )
-    columns = {name: F.col("_exact")[key] for name, key in PAYLOAD_KEYS.items()}
-    return parsed.withColumns(columns).drop("_fields", "_exact")
+
+
+def with_payload_text(events: DataFrame) -> DataFrame:
+    """Add the ``PAYLOAD_KEYS`` as text, and ``bad_json`` for payloads that are not strict JSON.
+
+    An ordinary payload is parsed once, whatever filters follow.
+    """
+    parse, recheck, unpack = _payload_steps()
+    parsed = with_columns_once(spread_if_small(events).withColumns(parse), recheck)
+    return parsed.withColumns(unpack).drop("_fields", "_exact")
 
 
 def with_payload(events: DataFrame) -> DataFrame:
@@ -84,7 +94,7 @@ def judge(parsed: DataFrame, terms: Terms) -> DataFrame:
 
 def judged_events(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
     """Every event, parsed and judged. It needs no shuffle, so it works on streams too."""
-    return judge(parse_events(raw_events), policy.terms())
+    return judge(parse_events(raw_events), policy)
 
 
 def first_sends(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
@@ -94,7 +104,7 @@ def first_sends(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
     """
     events = with_payload(raw_events.select(*EVENTS.columns))
     orders = first_per_known_key(events, "af_order_id", SEND_ORDER)
-    return judge(clean_codes(orders), policy.terms())
+    return judge(clean_codes(orders), policy)
 
 
 def comparable_sends(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
@@ -103,7 +113,7 @@ def comparable_sends(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame
     The least ``send`` of an order is its first, however its events are split into batches.
     """
     events = with_payload(raw_events).withColumn("send", sortable(SEND_ORDER))
-    return judge(clean_codes(events), policy.terms()).select(
+    return judge(clean_codes(events), policy).select(
         "af_order_id", F.col("send").withField("is_valid", F.col("is_valid")).alias("send")
     )
 
@@ -113,7 +123,7 @@ def numbered_events(
 ) -> DataFrame:
     """Judged events with a gapless ``event_id``. They are staged, so name the columns needed."""
     events = sort_evenly(with_payload(raw_events.select(*EVENTS.columns)), ascending(SEND_ORDER))
-    return number_sorted(judge(clean_codes(events), policy.terms()).select(*columns), "event_id")
+    return number_sorted(judge(clean_codes(events), policy).select(*columns), "event_id")
 
 
 def numbered_orders(

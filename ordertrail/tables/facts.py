@@ -51,7 +51,7 @@ def fact_install(installs: DataFrame, policy: CampaignPolicy, calendar: Calendar
         "language",
         "device_category",
         "device_model",
-        attribution_date_ok(policy.terms()).alias("attribution_date_ok"),
+        attribution_date_ok(policy).alias("attribution_date_ok"),
     )
 
 
@@ -66,21 +66,16 @@ def with_install_key(orders: DataFrame, events: DataFrame, installs: DataFrame)
     """
     # An order without a time is placed before every install.
     placed_at = F.coalesce("event_time", moment(datetime.min)).alias("_at")
-    yes = F.lit(True)
     timeline = stack(
         [
-            events.select("user_id", placed_at, yes.alias("ordered")),
-            installs.select("user_id", F.col("install_time").alias("_at"), yes.alias("installed")),
+            events.select("user_id", placed_at),
+            installs.selectExpr("user_id", "install_time AS _at", "true AS installed"),
         ]
     )
     nearest = nearest_marks(
         timeline, "user_id", "_at", before={"previous": "installed"}, after={"next": "installed"}
     )
-    links = (
-        nearest.withColumn("credited", F.coalesce("previous", "next"))
-        .where("ordered AND credited IS NOT NULL")
-        .select("user_id", "_at", "credited")
-    )
+    links = nearest.selectExpr("user_id", "_at", "coalesce(previous, next) AS credited").dropna()
     linked = lookup(orders.select("*", placed_at), links, ["user_id", "_at"])
     return linked.select(*orders.columns, install_key("credited"))
 

@@ -5,15 +5,12 @@ sighting first. Taking the least of each kind is one shuffle, combined on the ma
 the same answer however the sightings are batched.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.feeds import EVENTS, INSTALLS
-from ordertrail.functions.ordering import newest_first, sortable
+from ordertrail.functions.ordering import sortable
 from ordertrail.functions.text import lower_code, upper_code
-from ordertrail.functions.times import moment
 from ordertrail.operators.shape import stack
 
 _ATTRIBUTES = ["customer_user_id", "platform", "region", "country_code"]
@@ -30,9 +27,8 @@ def sightings(installs: DataFrame, events: DataFrame) -> DataFrame:
     """
     is_silver = "event_id" in events.columns
     event_order = [*_SILVER_EVENT_ORDER, *_ATTRIBUTES] if is_silver else EVENTS.columns
-    installed_at = F.coalesce("install_time", moment(datetime.min))
-    install = sortable(INSTALLS.columns, lead=newest_first(installed_at))
-    event = sortable(event_order, lead=newest_first("event_time"))
+    install = sortable(INSTALLS.columns, newest_first="install_time")
+    event = sortable(event_order, newest_first="event_time", undated_first=True)
     known = F.isnotnull("user_id")
     return stack(
         [
