@@ -38,13 +38,13 @@ class Campaign:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, **settings) -> "Campaign":
         """Open ``raw_installs.parquet``, ``raw_events.parquet`` and ``raw_billing.parquet``."""
-        bronze = cache(lambda feed: feed.checked(read_table(spark, data_dir, feed.table)))
+        bronze = cache(lambda feed: read_table(spark, data_dir, feed.table))
         return cls(spark, bronze, **settings)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, **settings) -> "Campaign":
         """Open the bronze layer of a warehouse."""
-        bronze = cache(lambda feed: feed.checked(warehouse.read(BRONZE, feed.table)))
+        bronze = cache(lambda feed: warehouse.read(BRONZE, feed.table))
         return cls(warehouse.spark, bronze, **settings)
 
     def as_of(self, time: datetime) -> "Campaign":
@@ -52,25 +52,29 @@ class Campaign:
         loaded = F.col("loaded_at") < moment(time)
         return replace(self, bronze=lambda feed: self.bronze(feed).where(loaded))
 
+    def raw(self, feed: Feed) -> DataFrame:
+        """A bronze table; raises ``SchemaError`` if it lacks a declared column."""
+        return feed.checked(self.bronze(feed))
+
     @property
     def feeds(self) -> dict[Feed, DataFrame]:
-        return {feed: self.bronze(feed) for feed in FEEDS}
+        return {feed: self.raw(feed) for feed in FEEDS}
 
     @property
     def bronze_tables(self) -> dict[str, DataFrame]:
-        return {feed.table: self.bronze(feed) for feed in FEEDS}
+        return {feed.table: self.raw(feed) for feed in FEEDS}
 
     @property
     def raw_installs(self) -> DataFrame:
-        return self.bronze(INSTALLS)
+        return self.raw(INSTALLS)
 
     @property
     def raw_events(self) -> DataFrame:
-        return self.bronze(EVENTS)
+        return self.raw(EVENTS)
 
     @property
     def raw_billing(self) -> DataFrame:
-        return self.bronze(BILLING)
+        return self.raw(BILLING)
 
     @cached_property
     def installs(self) -> DataFrame:
