@@ -1,8 +1,8 @@
 """Strict JSON reading with Spark's own parser.
 
 ``from_json`` stops after the first value and ignores whatever follows. Here the text is parsed as
-the first item of a two-item list; the second item is only reached when the text is exactly one
-well-formed value.
+the first item of a two-item list, whose second item is reached without an error only when the
+text is exactly one well-formed value.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,31 +12,36 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "end-of-text-5f0c1d7e9b3a4c62"
-_END_ITEM = f'{{"{_END_KEY}":""}}'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+
+# A key that no real text holds. It names the list and marks its second item.
+_MARK = "mark_5f0c1d7e9b3a4c62"
+_END_ITEM = f'{{"{_MARK}":""}}'
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?\d[\d.eE+-]*+"
 
 
-def _parse_items(text: Column, item_type: str) -> Column:
-    return F.from_json(
-        F.concat(F.lit("["), text, F.lit(f",{_END_ITEM}]")), f"array<{item_type}>", _STRICT
-    )
+def _parse(text: Column, item_type: str, is_end: Callable[[Column], Column]) -> Column:
+    """The text's value followed by the end item; null unless it is one value of ``item_type``."""
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{_END_ITEM}]}}"))
+    parsed = F.from_json(wrapped, f"{_MARK} array<{item_type}>, error string", _STRICT)
 
+    def if_sound(result: Column) -> Column:
+        items = result[_MARK]
+        return F.when(result["error"].isNull() & (F.size(items) == 2) & is_end(items[1]), items)
 
-def _sole_item(items: Column, is_end: Callable[[Column], Column]) -> Column:
-    """The first of two items, if the second is the end mark. ``items`` is evaluated once."""
-    return F.transform(
-        F.array(items), lambda pair: F.when((F.size(pair) == 2) & is_end(pair[1]), pair[0])
-    )[0]
+    # Binding the result to a lambda's argument keeps it from being parsed once per mention.
+    return F.transform(F.array(parsed), if_sound)[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value, of any type."""
-    after_first = F.slice(_parse_items(text, "string"), 2, 2)
-    return after_first.eqNullSafe(F.array(F.lit(_END_ITEM)))
+    return _parse(text, "string", lambda end: end == _END_ITEM).isNotNull()
 
 
 def object_fields(text: Column, keys: Sequence[str]) -> Column:
@@ -44,8 +49,8 @@ def object_fields(text: Column, keys: Sequence[str]) -> Column:
 
     Strings are unescaped, other values give compact JSON, and of a repeated key the last counts.
     """
-    fields = ", ".join(f"`{key}` string" for key in [*keys, _END_KEY])
-    return _sole_item(_parse_items(text, f"struct<{fields}>"), lambda end: end[_END_KEY] == "")
+    fields = ", ".join(f"`{key}` string" for key in [*keys, _MARK])
+    return _parse(text, f"struct<{fields}>", lambda end: end[_MARK] == "")[0]
 
 
 def with_exact_numbers(fields: Column, text: Column, keys: Sequence[str]) -> Column:
@@ -72,9 +77,7 @@ def object_key_types(text: Column) -> Column:
     """
     # The parser returns "1" and 1 alike, so every string first gets a leading letter.
     tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
-    members = _sole_item(
-        _parse_items(tagged, "map<string,string>"), lambda end: F.map_contains_key(end, _END_KEY)
-    )
+    members = _parse(tagged, "map<string,string>", lambda end: F.map_contains_key(end, _MARK))[0]
     return F.transform(
         F.map_entries(members),
         lambda member: F.struct(

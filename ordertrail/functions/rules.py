@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordertrail.functions.text import as_column, upper_code
-from ordertrail.functions.times import seconds_between
+from ordertrail.functions.times import MINUTE, micros_between, micros_in
 from ordertrail.policy import CampaignPolicy, Terms
 
 RULE_FLAGS = (
@@ -65,7 +65,7 @@ def attribution_date_ok(terms: Terms) -> Column:
 def rule_columns(terms: Terms) -> Mapping[str, Column]:
     """The six rule flags of a parsed event, and the two values that they are judged by."""
     local, market, currency = in_market(terms), terms["market"], terms["currency"]
-    offset = seconds_between("time_local", "event_time").cast("double") / 60
+    offset = micros_between("time_local", "event_time") / micros_in(MINUTE)
     return {
         "attribution_date_ok": attribution_date_ok(terms),
         "order_prefix_ok": ~local | holds(F.col("af_order_id").startswith(terms["order_prefix"])),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordertrail.functions.text import as_column
 
 EPOCH = datetime(1970, 1, 1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 WEEK = timedelta(weeks=1)
 
@@ -39,6 +40,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(20,6)")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end`` minus ``start`` in signed microseconds."""
+    return (seconds_between(start, end) * 1_000_000).cast("long")
+
+
 def micros_in(span: timedelta) -> int:
     """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)
@@ -46,7 +52,7 @@ def micros_in(span: timedelta) -> int:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00 to a time."""
-    return (seconds_between(moment(EPOCH), time) * 1_000_000).cast("long")
+    return micros_between(moment(EPOCH), time)
 
 
 def slot_of(time: Column | str, width: timedelta) -> Column:

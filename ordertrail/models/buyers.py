@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import money_total
@@ -22,15 +22,11 @@ from ordertrail.sources.scratch import stage
 
 VALUE_HORIZON = timedelta(days=60)
 
-# Training targets are held to this quantile, or one shared device would set the level for all.
-_TARGET_CEILING = 0.995
+# Inputs and target are held to this quantile, or one shared device would set the level for all.
+_CEILING_QUANTILE = 0.99
 _KMEANS_STARTS = 3
 
 
-def _log_amount(amount: str) -> Column:
-    return F.log1p(F.greatest(amount, F.lit(0)))
-
-
 def _first_weeks(orders: DataFrame) -> DataFrame:
     """Per buyer: the time of the first valid order, the week after it, and the 60-day revenue."""
     valid = orders.where("is_valid AND user_id IS NOT NULL")
@@ -44,10 +40,9 @@ def _first_weeks(orders: DataFrame) -> DataFrame:
         .agg(
             money_total("event_revenue", where=early).alias("revenue_7d"),
             money_total("event_revenue", where=in_horizon).alias("revenue_60d"),
-            F.log(F.count_if(early)).alias("log_orders"),
+            F.count_if(early).alias("orders_7d"),
             (F.max(F.when(early, age)) / WEEK.total_seconds()).alias("active_share"),
         )
-        .withColumn("log_revenue", _log_amount("revenue_7d"))
     )
 
 
@@ -56,36 +51,34 @@ def predict_early_value(
 ) -> DataFrame:
     """Each buyer's expected 60-day revenue, judged by the first seven days.
 
-    The first week's revenue is known, so a log-linear model predicts only what comes after it.
-    Buyers who began after ``open_from`` have not had their 60 days and are marked ``open``.
+    The first week's revenue is known, so a linear model predicts only what comes after it. Buyers
+    who began after ``open_from`` have not had their 60 days and are marked ``open``.
     """
     is_open = F.col("first_time") >= moment(open_from)
     split = F.when(is_open, "open").otherwise(split_by_time("first_time", test_from))
     buyers = stage(_first_weeks(orders).withColumn("split", split), "first-weeks")
 
-    features = ["log_revenue", "log_orders", "active_share"]
-    later = F.greatest(F.expr("revenue_60d - revenue_7d"), F.lit(0)).cast("double")
-    train = buyers.where("split = 'train'").select(*features, later.alias("label"))
-    ceiling = max(train.approxQuantile("label", [_TARGET_CEILING], 1e-4), default=0.0)
-    # Two featureless examples keep the fit defined when there is no history to speak of.
-    examples = stack(
-        [
-            train.withColumn("label", F.least("label", F.lit(ceiling))),
-            listed(orders.sparkSession, "label", [0.0, 1.0]),
-        ]
-    ).fillna(0.0)
+    features = ["revenue_7d", "orders_7d", "active_share"]
+    train = buyers.where("split = 'train'").selectExpr(*features, "revenue_60d - revenue_7d AS label")
+    # A buyer with nothing to show keeps the fit defined when there is no history.
+    examples = stack([train, listed(orders.sparkSession, "label", [0.0])]).fillna(0)
+    quantiles = examples.approxQuantile(examples.columns, [_CEILING_QUANTILE], 1e-4)
+    bounded = {
+        name: f"greatest(0, least({name}, {ceiling}D))"
+        for name, (ceiling,) in zip(examples.columns, quantiles)
+    }
+    inputs = ", ".join(f"{bounded[name]} AS bounded_{name}" for name in features)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=features, outputCol="features"),
-            GeneralizedLinearRegression(family="poisson", regParam=0.01, maxIter=10, tol=1e-3),
+            SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
+            VectorAssembler(inputCols=[f"bounded_{name}" for name in features], outputCol="features"),
+            LinearRegression(solver="normal"),
         ]
     )
-    predicted = F.greatest(F.col("revenue_7d") + F.col("prediction"), F.lit(0.0))
-    return (
-        fit_and_store(pipeline, examples, model_path)
-        .transform(buyers)
-        .withColumn("predicted_60d", predicted)
-        .select("user_id", "first_time", "split", "revenue_7d", "revenue_60d", "predicted_60d")
+    model = fit_and_store(pipeline, examples.withColumn("label", F.expr(bounded["label"])), model_path)
+    predicted = F.expr("greatest(0, revenue_7d + greatest(0, prediction)) AS predicted_60d")
+    return model.transform(buyers).select(
+        "user_id", "first_time", "split", "revenue_7d", "revenue_60d", predicted
     )
 
 
@@ -104,7 +97,7 @@ def segment_buyers(conversions: DataFrame, as_of: date, segments: int = 5) -> Da
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
 
-    measures = F.array("recency_days", F.log("approved_orders"), _log_amount("revenue"))
+    measures = F.expr("array(recency_days, ln(approved_orders), log1p(greatest(0, revenue)))")
     measured = buyers.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     points = scaler.fit(measured).transform(measured)

@@ -20,7 +20,7 @@ STEPS = [
 ]
 DAYS = [timedelta(days=days) for days in (-70, -7, 0, 0, 0, 0, 1, 7, 30, 60, 105)]
 LOADS = [datetime(2026, 3, 7, 6) + timedelta(days=days) for days in (0, 7, 8, 30, 31, 60)]
-USERS = ["hub"] * 12 + [None, "", " u1", "U1", "é", "\U0001f600", "￮"]
+USERS = ["hub"] * 12 + [None, "", " u1", "U1", "é", "\U0001f600", "\uffee"]
 USERS += [f"u{number}" for number in range(14)]
 AMOUNTS = [None, *map(Decimal, ("0", "-5.50", "10", "10", "10", "99.99", "250000"))]
 ODD_PAYLOADS = [None, "", "{}", " {} ", "[]", "null", "7", "{'a':1}", '{"af_order_id":"ABR1"', "{} x"]
@@ -47,7 +47,7 @@ EXPORTS = {
         "User ID,Event Time,Event Revenue,Is Primary Attribution,Event Value,Note",
         " ",
     ],
-    "events/nested/100% a+b ç.csv": ['﻿Región,"Site, ＩＤ"', "SA,site1"],
+    "events/nested/100% a+b ç.csv": ['\ufeffRegión,"Site, ＩＤ"', "SA,site1"],
     "events/_hidden.csv": ["User ID", "u9"],
     "events/clash.csv": ["User ID,user-id,City", "a,b,c"],
     "events/nameless.csv": ["User ID,,***", "a,b,c"],
@@ -89,7 +89,7 @@ def awkward_feeds(seed: int = 7) -> tuple[list[dict], list[dict], list[dict]]:
             "customer_user_id": usually(None, "", "u1", *(f"c{n}" for n in range(200))),
             "attributed_touch_time": usually(START, None, datetime(2025, 5, 7), some_time()),
             "platform": pick(["android", " Android ", "IOS", "ios", "ios\t", "web", None]),
-            "country_code": usually(pick(["BR", " br "]), "PT", "BR ", "", None),
+            "country_code": usually(pick(["BR", " br "]), "PT", "BR\xa0", "", None),
             "state": pick(["SP", " sp", "rj", "", None]),
             "site_id": pick(["site1", "site1", "SITE1", "site2", "site3", "", None]),
             "region": pick(["SA", "EU", None]),

@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from ordertrail import Campaign, CampaignPolicy
 from ordertrail.feeds import BILLING, EVENTS, INSTALLS, Feed
@@ -82,8 +82,12 @@ def arrow_table(feed: Feed, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(feed.bronze_schema))
 
 
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def frame(spark: SparkSession, feed: Feed, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(feed, rows), feed.bronze_schema)
+    return from_arrow(spark, arrow_table(feed, rows))
 
 
 def campaign_of(spark: SparkSession, installs=(), events=(), billing=(), **settings) -> Campaign:

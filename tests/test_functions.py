@@ -18,10 +18,11 @@ from ordertrail.functions.numbers import percentage, rounded_ratio
 from ordertrail.functions.text import lower_code, upper_code
 from ordertrail.tables.calendar import date_of_key
 from tests.comparison import column, records
+from tests.rows import from_arrow
 
 
 def evaluate(spark, expression, **inputs) -> list:
-    return column(spark.createDataFrame(pa.table(inputs)).select(expression.alias("out")), "out")
+    return column(from_arrow(spark, pa.table(inputs)).select(expression.alias("out")), "out")
 
 
 def check(spark, expression, cases: dict) -> None:
@@ -103,7 +104,7 @@ def test_only_declared_spellings_are_values(spark):
 
 
 def test_codes_lose_only_plain_spaces(spark):
-    check(spark, upper_code("x"), {" açu ": "AÇU", "br ": "BR ", "": "", None: None})
+    check(spark, upper_code("x"), {" açu ": "AÇU", "br\xa0": "BR\xa0", "": "", None: None})
     check(spark, lower_code("x"), {" IOS\t": "ios\t", "É": "é"})
 
 

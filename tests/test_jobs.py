@@ -45,9 +45,14 @@ def small(spark) -> Campaign:
 
 
 def test_a_full_run_replaces_every_table_from_the_exports(spark, tmp_path):
-    # CSV cannot tell empty text from null.
+    def exportable(value):
+        """Exports hold whole seconds and cannot tell empty text from null."""
+        if isinstance(value, datetime):
+            return value.replace(microsecond=0)
+        return None if value == "" else value
+
     feeds = [
-        [{name: value for name, value in row.items() if value != ""} for row in rows]
+        [{name: exportable(value) for name, value in row.items()} for row in rows]
         for rows in awkward_feeds(seed=21)
     ]
     files = {

@@ -18,6 +18,7 @@ from ordertrail.operators.quantiles import exact_percentiles
 from ordertrail.operators.running import max_so_far, min_from_here, sum_so_far, with_running
 from ordertrail.operators.sampling import stratified_sample
 from tests.comparison import assert_same_rows, column, records
+from tests.rows import from_arrow
 
 MINUTE = timedelta(minutes=1)
 
@@ -56,7 +57,7 @@ def points() -> list[dict]:
 
 @pytest.fixture
 def table(spark, points):
-    return spark.createDataFrame(pa.Table.from_pylist(points))
+    return from_arrow(spark, pa.Table.from_pylist(points))
 
 
 def timeline(points: list[dict], key) -> list[dict]:
