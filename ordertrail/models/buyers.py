@@ -59,7 +59,8 @@ def predict_early_value(
     buyers = stage(_first_weeks(orders).withColumn("split", split), "first-weeks")
 
     features = ["revenue_7d", "orders_7d", "active_share"]
-    train = buyers.where("split = 'train'").selectExpr(*features, "revenue_60d - revenue_7d AS label")
+    later_revenue = F.expr("revenue_60d - revenue_7d AS label")
+    train = buyers.where("split = 'train'").select(*features, later_revenue)
     # A buyer with nothing to show keeps the fit defined when there is no history.
     examples = stack([train, listed(orders.sparkSession, "label", [0.0])]).fillna(0)
     quantiles = examples.approxQuantile(examples.columns, [_CEILING_QUANTILE], 1e-4)
@@ -67,15 +68,16 @@ def predict_early_value(
         name: f"greatest(0, least({name}, {ceiling}D))"
         for name, (ceiling,) in zip(examples.columns, quantiles)
     }
-    inputs = ", ".join(f"{bounded[name]} AS bounded_{name}" for name in features)
+    inputs = ", ".join(f"{bounded[name]} AS held_{name}" for name in features)
     pipeline = Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"bounded_{name}" for name in features], outputCol="features"),
+            VectorAssembler(inputCols=[f"held_{name}" for name in features], outputCol="features"),
             LinearRegression(solver="normal"),
         ]
     )
-    model = fit_and_store(pipeline, examples.withColumn("label", F.expr(bounded["label"])), model_path)
+    examples = examples.withColumn("label", F.expr(bounded["label"]))
+    model = fit_and_store(pipeline, examples, model_path)
     predicted = F.expr("greatest(0, revenue_7d + greatest(0, prediction)) AS predicted_60d")
     return model.transform(buyers).select(
         "user_id", "first_time", "split", "revenue_7d", "revenue_60d", predicted

@@ -35,14 +35,16 @@ def fit_and_store(pipeline: Pipeline, examples: DataFrame, model_path: str) -> P
     return PipelineModel.load(model_path)
 
 
-def with_probability(rows: DataFrame, features: list[str], label: str, model_path: str) -> DataFrame:
+def with_probability(
+    rows: DataFrame, features: list[str], label: str, model_path: str
+) -> DataFrame:
     """Learn a boolean ``label`` from the ``train`` rows and give every row its ``score``.
 
     The model is a logistic regression on hashed features. Hashing needs no vocabulary, so the
     model's size does not grow with the data, and null or unseen values need no special care.
     """
     rows = stage(rows, "features")
-    train = rows.where("split = 'train'").select(*features, F.col(label).cast("double").alias("label"))
+    train = rows.where("split = 'train'").selectExpr(*features, f"double({label}) AS label")
     # One featureless example of each outcome keeps the fit defined when history is one-sided.
     examples = stack([train, listed(rows.sparkSession, "label", [0.0, 1.0])])
     pipeline = Pipeline(

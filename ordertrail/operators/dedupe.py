@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_FULL_PRECISION = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def ascending(columns: Sequence[str]) -> list[Column]:
     """Sort by each column in turn, with nulls last."""
@@ -29,19 +34,24 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, keys, tie_breakers, 1, "_rank").drop("_rank")
 
 
-def first_per_known_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def key_or_stand_in(key: str, content: Sequence[str]) -> Column:
+    """A text key or, where it is null, a digest of the row's ``content`` and input partition.
+
+    Shuffling by this keeps keyless rows apart, even if they are copies of one another.
+    """
+    row = F.to_json(F.struct(F.spark_partition_id(), *content), _FULL_PRECISION)
+    return F.coalesce(key, F.concat(F.lit("no key "), F.sha2(row, 256)))
+
+
+def first_per_known_key(rows: DataFrame, key: str, order: Sequence[str], keep_as: str) -> DataFrame:
     """The least row of each key, and every row whose key is null, in one pass over the input.
 
-    A keyless row is grouped only with rows of its own input partition that it ties with, so all
-    of them rank first and they never meet in one task. Among keyed rows, ties are broken.
+    A keyless row is grouped only with rows that it ties with, so all of them rank first. Among
+    keyed rows, ties are broken. Column ``keep_as`` holds the ``key_or_stand_in`` by which the
+    result is partitioned and sorted, so a join on it needs no further shuffle.
     """
-    keyless = F.isnull(key)
-    marked = rows.withColumns(
-        {
-            "_apart": F.when(keyless, F.struct(F.spark_partition_id(), *order)),
-            "_copy": F.when(~keyless, F.monotonically_increasing_id()),
-        }
-    )
-    window = Window.partitionBy(key, "_apart").orderBy(*ascending(order), "_copy")
+    copy = F.when(F.isnotnull(key), F.monotonically_increasing_id())
+    marked = rows.withColumns({keep_as: key_or_stand_in(key, order), "_copy": copy})
+    window = Window.partitionBy(keep_as).orderBy(*ascending(order), "_copy")
     ranked = marked.withColumn("_rank", F.rank().over(window))
-    return ranked.where("_rank = 1").drop("_apart", "_copy", "_rank")
+    return ranked.where("_rank = 1").drop("_copy", "_rank")

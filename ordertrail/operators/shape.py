@@ -19,8 +19,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    blanks = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(1).select(*blanks).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def listed(spark: SparkSession, name: str, values: Iterable) -> DataFrame:

@@ -37,7 +37,7 @@ def nearest_marks(
 
     Args:
         timeline: The key, the time and boolean columns that mark what happened then.
-        before: For each column to add, the mark whose latest time at or before the instant it holds.
+        before: Columns to add, each with the mark whose latest time up to the instant it holds.
         after: Likewise, for the earliest time at or after the instant.
 
     Returns:

@@ -1,7 +1,6 @@
 """Tables that are kept current load by load instead of being rebuilt."""
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
+import json
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,58 +8,57 @@ from pyspark.sql import functions as F
 
 from ordertrail.feeds import BILLING, EVENTS
 from ordertrail.functions.ordering import sortable
+from ordertrail.functions.rules import holds
 from ordertrail.functions.text import lower_code, ok_or_not, yes_no
-from ordertrail.functions.times import EPOCH, day_of, epoch_micros, moment, month_label
+from ordertrail.functions.times import day_of, epoch_micros, month_label
 from ordertrail.operators.joins import lookup
 from ordertrail.operators.shape import no_rows, stack
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
-from ordertrail.sources.incremental import Batch, IncrementalTable, UpsertTable
+from ordertrail.sources.incremental import Batch, IncrementalTable, UpsertTable, append_only
 from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.tables.billing import billing_verdicts, tidy_lines
 from ordertrail.tables.events import comparable_sends
 
 
 def pending_loads(
-    table: IncrementalTable, feeds: Sequence[DataFrame]
-) -> Iterator[tuple[Batch, list[DataFrame]]]:
+    table: IncrementalTable, rows: DataFrame, scratch: ScratchFolder
+) -> list[tuple[Batch, DataFrame]]:
     """The rows that a table has not seen, as one batch per month of ``loaded_at``, oldest first.
 
-    A batch is numbered by its latest load, so a month that was applied while it was still open
-    comes up again with only its newer loads.
+    The rows are sorted into their months in one pass, so no batch reads another's. A batch is
+    numbered by its latest load: a month that was applied while it was still open comes up again
+    with only its newer loads. Every load in ``rows`` must be complete.
     """
-    stamps = stack(feed.select("loaded_at") for feed in feeds).distinct()
-    months = stamps.groupBy(month_label("loaded_at")).agg(
-        epoch_micros(F.min("loaded_at")), epoch_micros(F.max("loaded_at"))
-    )
-    for month, first, last in sorted(months.collect()):
-        applied = table.last_applied(month)
-        if applied is not None:
-            first = applied + 1
-        if first <= last:
-            bounds = (moment(EPOCH + timedelta(microseconds=micros)) for micros in (first, last))
-            is_new = F.col("loaded_at").between(*bounds)
-            yield Batch(month, last), [feed.where(is_new) for feed in feeds]
+    applied = F.from_json(F.lit(json.dumps(table.applied())), "map<string,long>")
+    month, number = month_label("loaded_at"), epoch_micros("loaded_at")
+    unseen = rows.where(~holds(number <= F.try_element_at(applied, month)))
+    staged = scratch.stage(unseen.withColumn("load_month", month), partition_by="load_month")
+    latest_loads = staged.groupBy("load_month").agg(F.max(number)).collect()
+    return [
+        (batch, staged.where(F.col("load_month") == batch.source).drop("load_month"))
+        for batch in sorted(Batch(*row) for row in latest_loads)
+    ]
 
 
 class CurrentBilling:
     """Each CRM order's latest line. Lines without an order id are stored apart."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         schema = self._versions(no_rows(spark, BILLING.bronze_schema)).schema
         self.orders = UpsertTable(spark, f"{path}/orders", schema, self._latest)
-        self.set_aside = IncrementalTable(spark, f"{path}/without_order_id", BILLING.bronze_schema)
+        self.set_aside = append_only(spark, f"{path}/without_order_id", BILLING.bronze_schema)
 
     def catch_up(self, raw_billing: DataFrame) -> None:
         """Apply every load that the table has not seen."""
-        for batch, (lines,) in pending_loads(self.orders.storage, [raw_billing]):
-            self.apply(batch, lines)
+        with ScratchFolder(self.spark, "loads") as scratch:
+            for batch, lines in pending_loads(self.orders.storage, raw_billing, scratch):
+                self.apply(batch, lines)
 
     def apply(self, batch: Batch, lines: DataFrame) -> None:
-        """Insert new orders and update known ones. Batches may come in any order, and twice."""
-        keyless = F.isnull("order_id")
-        if not self.set_aside.holds(batch):
-            self.set_aside.add_part(batch, f"{batch.source}@{batch.number}", lines.where(keyless))
-        self.orders.upsert(batch, self._versions(lines.where(~keyless)))
+        """Insert new orders and update known ones. Months may come in any order, and twice."""
+        self.set_aside.upsert(batch, lines.where("order_id IS NULL"))
+        self.orders.upsert(batch, self._versions(lines.where("order_id IS NOT NULL")))
 
     def read(self) -> DataFrame:
         """One clean line per order, with the first and last load that mentioned the order."""
@@ -98,29 +96,15 @@ class CurrentConversions:
         self.spark = spark
         self.policy = policy
         nothing = (no_rows(spark, feed.bronze_schema) for feed in (EVENTS, BILLING))
-        self.table = IncrementalTable(spark, path, self._arrivals(*nothing).schema)
+        schema = self._arrivals(*nothing).drop("loaded_at").schema
+        self.table = IncrementalTable(spark, path, schema)
 
     def catch_up(self, raw_events: DataFrame, raw_billing: DataFrame) -> None:
-        """Apply every load that the table has not seen."""
-        for batch, (events, lines) in pending_loads(self.table, [raw_events, raw_billing]):
-            self.apply(batch, events, lines)
-
-    def apply(self, batch: Batch, raw_events: DataFrame, raw_billing: DataFrame) -> None:
-        """Merge a batch of events and billing lines, unless the table holds it already."""
-        if self.table.holds(batch):
-            return
-        with ScratchFolder(self.spark, "conversions") as scratch:
-            arrivals = scratch.stage(self._arrivals(raw_events, raw_billing))
-            changes = scratch.stage(self._changes(arrivals))
-            folders = _distinct_values(changes, F.explode(F.array(_folder(), "old_folder")))
-            key = ["af_order_id"]
-            untouched = lookup(self.table.read(folders), changes.select(*key), key, "left_anti")
-            rows = (
-                stack([untouched, changes.drop("old_folder")])
-                .withColumns({"event_month": _folder(), "day": day_of("send.event_time")})
-                .hint("rebalance", "event_month", "day")
-            )
-            self.table.replace_parts(batch, folders, rows.drop("day"), "event_month")
+        """Apply every load that the table has not seen; loads that it holds change nothing."""
+        with ScratchFolder(self.spark, "loads") as scratch:
+            everything = self._arrivals(raw_events, raw_billing)
+            for batch, arrivals in pending_loads(self.table, everything, scratch):
+                self._apply(batch, scratch.stage(self._changes(arrivals.drop("loaded_at"))))
 
     def read(self) -> DataFrame:
         """One row per order, labelled as in the conversion report."""
@@ -149,9 +133,11 @@ class CurrentConversions:
 
     def _arrivals(self, raw_events: DataFrame, raw_billing: DataFrame) -> DataFrame:
         lines = raw_billing.where(F.isnotnull("order_id")).select(
-            F.col("order_id").alias("af_order_id"), sortable(BILLING.columns).alias("line")
+            F.col("order_id").alias("af_order_id"),
+            sortable(BILLING.columns).alias("line"),
+            "loaded_at",
         )
-        return stack([comparable_sends(raw_events, self.policy), lines])
+        return stack([comparable_sends(raw_events, self.policy, "loaded_at"), lines])
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """The rows that the arrivals add or alter, with the folder that each was in before."""
@@ -180,6 +166,18 @@ class CurrentConversions:
         )
         return stack([altered, arrivals.where(~keyed)])
 
+    def _apply(self, batch: Batch, changes: DataFrame) -> None:
+        """Rewrite the folders that the changed rows leave or enter."""
+        folders = _distinct_values(changes, F.explode(F.array(_folder(), "old_folder")))
+        key = ["af_order_id"]
+        untouched = lookup(self.table.read(folders), changes.select(*key), key, "left_anti")
+        rows = (
+            stack([untouched, changes.drop("old_folder")])
+            .withColumns({"event_month": _folder(), "day": day_of("send.event_time")})
+            .hint("rebalance", "event_month", "day")
+        )
+        self.table.replace_parts(batch, folders, rows.drop("day"), "event_month")
+
 
 @cache
 def _folder() -> Column:

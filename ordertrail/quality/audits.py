@@ -91,9 +91,8 @@ def billing_conflicts(raw_billing: DataFrame, policy: CampaignPolicy) -> DataFra
         latest["status"].alias("latest_status"),
         F.sum("priced").alias("priced"),
     )
-    kept_paid, latest_paid = (
-        holds(F.col(status) == policy.approved_status) for status in ("kept_status", "latest_status")
-    )
+    kept_paid = holds(F.col("kept_status") == policy.approved_status)
+    latest_paid = holds(F.col("latest_status") == policy.approved_status)
     return (
         orders.where("statuses > 1 OR min_revenue < max_revenue OR priced NOT IN (0, row_count)")
         .drop("priced")
@@ -109,8 +108,10 @@ def join_coverage(events: DataFrame, raw_billing: DataFrame) -> DataFrame:
             raw_billing.select("order_id", F.col("order_id").alias("line")),
         ]
     )
-    counts = ids.groupBy("order_id").agg(F.count("event").alias("n"), F.count("line").alias("lines"))
-    sent, lines = F.col("n"), F.col("lines")
+    counts = ids.groupBy("order_id").agg(
+        F.count("event").alias("sent"), F.count("line").alias("lines")
+    )
+    sent, lines = F.col("sent"), F.col("lines")
     return counts.agg(
         total(sent).alias("events"),
         total(F.when(lines > 0, sent)).alias("matched_events"),
@@ -131,7 +132,7 @@ def star_link_coverage(fact_install: DataFrame, conversions: DataFrame) -> DataF
         "event_date": ("event_time", F.isnotnull("event_date_key")),
         "order_date": ("crm_order_date", F.isnotnull("order_date_key")),
     }
-    links = stack([_link_counts(fact_install, install_links), _link_counts(conversions, order_links)])
+    links = _link_counts(fact_install, install_links).union(_link_counts(conversions, order_links))
     return links.withColumn("unresolved", F.expr("row_count - resolved - no_source"))
 
 

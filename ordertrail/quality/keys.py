@@ -22,9 +22,8 @@ def key_profile(
     """Each table's rows beside the distinct non-null values of each of its candidate ``keys``."""
 
     def profile(table: str) -> DataFrame:
-        counts = tables[table].agg(
-            F.count("*").alias("row_count"), *(count_distinct(key).alias(key) for key in keys[table])
-        )
+        distinct = (count_distinct(key).alias(key) for key in keys[table])
+        counts = tables[table].agg(F.count("*").alias("row_count"), *distinct)
         values = {key: F.col(key) for key in keys[table]}
         return to_long(counts, ["row_count"], values, "key_column", name).select(
             F.lit(table).alias("table_name"), "key_column", "row_count", name
@@ -49,7 +48,8 @@ def key_check(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataF
 
     def check(table: str) -> DataFrame:
         key, rows = F.col(keys[table]), F.col("count")
-        return tables[table].groupBy(key).count().agg(
+        tallies = tables[table].groupBy(key).count()
+        return tallies.agg(
             F.lit(table).alias("table_name"),
             F.lit(keys[table]).alias("key_column"),
             total(rows).alias("row_count"),

@@ -66,8 +66,8 @@ def payload_key_profile(raw_events: DataFrame) -> DataFrame:
     Payloads come in few shapes, so they are counted by shape before the keys are taken apart.
     """
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    payloads = spread_if_small(raw_events).select(
-        "event_value", F.col("event_time").alias("first_seen"), F.col("event_time").alias("last_seen")
+    payloads = spread_if_small(raw_events).selectExpr(
+        "event_value", "event_time AS first_seen", "event_time AS last_seen"
     )
     shapes = (
         with_columns_once(payloads, {"shape": object_key_types(F.col("event_value"))})

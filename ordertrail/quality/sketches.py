@@ -49,7 +49,10 @@ def site_reach(daily_sketches: DataFrame) -> DataFrame:
 
 
 def quantile_estimates(
-    rows: DataFrame, key: str, measures: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)
+    rows: DataFrame,
+    key: str,
+    measures: Sequence[str],
+    percents: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
     """Estimated percentiles of each measure per key, ignoring null values."""
     values = {name: F.col(name).cast("double") for name in measures}
@@ -76,7 +79,8 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.002
     """
     keys = stage(rows.select(*columns), "keys")
     lists = {name: F.col(f"{name}_freqItems") for name in columns}
-    counters = to_long(keys.freqItems(list(columns), min_share / 2), [], lists, "key_column", "kept")
+    frequent = keys.freqItems(list(columns), min_share / 2)
+    counters = to_long(frequent, [], lists, "key_column", "kept")
     # The number of counters bounds this broadcast.
     candidates = F.broadcast(counters.select("key_column", F.explode("kept").alias("key_value")))
     all_rows = F.lit(keys.count()).cast("long")

@@ -63,7 +63,7 @@ def cross_device_funnel(
     roots: DataFrame,
     horizon: timedelta = timedelta(days=30),
 ) -> DataFrame:
-    """Per site: installs followed by an approved order on that device, and on any of its cluster."""
+    """Per site: installs followed by an approved order on that device, and in its cluster."""
     known = F.col("user_id") != ""
     starts = _with_cluster(installs.where(known & F.isnotnull("install_time")), roots)
     bought = stage(purchases(conversions).where(known).select("user_id", "event_time"), "purchases")

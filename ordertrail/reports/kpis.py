@@ -170,6 +170,7 @@ def platform_breakdown(
 def category_breakdown(conversions: DataFrame) -> DataFrame:
     """Orders per conversion category and their share, largest first."""
     counts = conversions.groupBy("conversion_category").agg(F.count("*").alias("orders"))
+    # This window sees at most four rows.
     all_orders = F.sum("orders").over(Window.partitionBy())
     shares = counts.withColumn("orders_pct", percentage("orders", all_orders))
     return shares.orderBy(F.desc("orders"), "conversion_category")
@@ -195,7 +196,8 @@ def performance_report(
 ) -> DataFrame:
     """The KPIs and all three breakdowns, as one row per section, item and metric."""
     shares = {name: F.col(name).cast("double") for name in ("orders", "orders_pct")}
-    categories, rejections = category_breakdown(conversions), rejection_breakdown(conversions, policy)
+    categories = category_breakdown(conversions)
+    rejections = rejection_breakdown(conversions, policy)
     sections = {
         "kpis": campaign_kpis(fact_install, conversions).select(F.lit("all"), "metric", "value"),
         "platform": _platform_figures(fact_install, conversions, dim_user),

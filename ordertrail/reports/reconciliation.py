@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import MONEY_TOTAL, money_total
@@ -10,6 +10,7 @@ from ordertrail.functions.times import day_of
 from ordertrail.operators.joins import lookup
 from ordertrail.operators.shape import stack
 from ordertrail.sources.scratch import stage
+from ordertrail.tables.events import ORDER_KEY
 
 # The oldest age, in days, that each band holds.
 AGE_BANDS = {"0-7": 7, "8-30": 30, "31-90": 90}
@@ -22,17 +23,17 @@ PAIRS_PER_TASK = 1_000_000
 def revenue_reconciliation(orders: DataFrame, billing: DataFrame) -> DataFrame:
     """Every order id of either side, with both amounts and how they differ."""
 
-    def side(name: str, rows: DataFrame, order_id: str, *more: Column) -> DataFrame:
-        return rows.where(F.isnotnull(order_id)).select(
-            F.col(order_id).alias("order_id"),
-            F.col("event_revenue").alias(f"{name}_revenue"),
-            F.col("event_revenue_currency").alias(f"{name}_currency"),
+    def side(name: str, rows: DataFrame, order_id: str, *more: str) -> DataFrame:
+        return rows.selectExpr(
+            f"{order_id} AS order_id",
+            f"event_revenue AS {name}_revenue",
+            f"event_revenue_currency AS {name}_currency",
             *more,
-            F.lit(True).alias(f"in_{name}"),
+            f"true AS in_{name}",
         )
 
-    app = side("app", orders, "af_order_id")
-    crm = side("crm", billing, "order_id", F.col("status").alias("crm_status"))
+    app = side("app", orders.where(F.isnotnull("af_order_id")), ORDER_KEY)
+    crm = side("crm", billing.where(F.isnotnull("order_id")), "order_id", "status AS crm_status")
     same_currency = F.col("app_currency") == F.col("crm_currency")
     difference = F.col("app_revenue") - F.col("crm_revenue")
     outcome = (
@@ -50,8 +51,8 @@ def revenue_reconciliation(orders: DataFrame, billing: DataFrame) -> DataFrame:
 
 def unbilled_order_aging(orders: DataFrame, billing: DataFrame, as_of: date) -> DataFrame:
     """Per site and age band, the valid orders that the CRM has no line for."""
-    billed_ids = billing.select(F.col("order_id").alias("af_order_id")).distinct()
-    waiting = lookup(orders.where("is_valid"), billed_ids, ["af_order_id"], "left_anti")
+    billed_ids = billing.select("order_id").distinct().toDF(ORDER_KEY)
+    waiting = orders.where("is_valid").join(billed_ids, ORDER_KEY, "left_anti")
     age = F.datediff(F.lit(as_of), day_of("event_time"))
     bands = (F.when(age <= oldest, band) for band, oldest in AGE_BANDS.items())
     return waiting.groupBy("site_id", F.coalesce(*bands, F.lit(OLDEST_BAND)).alias("age_band")).agg(
@@ -63,31 +64,29 @@ def unbilled_order_aging(orders: DataFrame, billing: DataFrame, as_of: date) ->
 
 def _open_items(orders: DataFrame, billing: DataFrame) -> DataFrame:
     """The orders (with an ``event_id``) and lines (without) whose id has no partner."""
-    items = stack(
-        [
-            orders.select(
-                F.col("af_order_id").alias("id"),
-                "event_id",
-                "user_id",
-                F.col("event_revenue").alias("amount"),
-                day_of("event_time").alias("day"),
-            ),
-            billing.where(F.isnotnull("order_id")).select(
-                F.col("order_id").alias("id"),
-                "user_id",
-                F.col("demand_value_lcy").alias("amount"),
-                F.col("order_date").alias("day"),
-            ),
-        ]
+    app = orders.selectExpr(
+        ORDER_KEY,
+        "event_id",
+        "struct(af_order_id AS id, user_id, event_revenue AS amount, date(event_time) AS day) app",
+    )
+    crm = billing.where(F.isnotnull("order_id")).selectExpr(
+        f"order_id AS {ORDER_KEY}",
+        "struct(order_id AS id, user_id, demand_value_lcy AS amount, order_date AS day) crm",
+    )
+    return (
+        app.join(crm, ORDER_KEY, "full")
+        .where("app IS NULL OR crm IS NULL")
+        .select("event_id", F.coalesce("app", "crm").alias("item"))
+        .select("event_id", "item.*")
+        .dropna(subset=["user_id", "amount", "day"])
     )
-    # An id occurs at most once on each side, and an order without one stands alone.
-    same_id = Window.partitionBy("id", F.when(F.isnull("id"), F.col("event_id")))
-    alone = items.withColumn("_sides", F.count("*").over(same_id)).where("_sides = 1")
-    return alone.drop("_sides").dropna(subset=["user_id", "amount", "day"])
 
 
 def recover_unmatched_orders(
-    orders: DataFrame, billing: DataFrame, max_day_gap: int = 1, pairs_per_task: int = PAIRS_PER_TASK
+    orders: DataFrame,
+    billing: DataFrame,
+    max_day_gap: int = 1,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """Pair orders and lines that lack a partner when user and amount agree and the days nearly do.
 

@@ -60,9 +60,9 @@ class Database:
         """
         expected = rows.count()
         sliced = rows.repartition(self.connections).withColumn(_SLICE, F.spark_partition_id())
-        options = self._connection() | {"dbtable": _quoted(schema, name), "batchsize": self.batch_rows}
+        writer = sliced.write.format("jdbc").mode("overwrite").options(**self._connection())
         for _ in range(_WRITE_ATTEMPTS):
-            sliced.write.format("jdbc").options(**options).mode("overwrite").save()
+            writer.save(dbtable=_quoted(schema, name), batchsize=self.batch_rows)
             stored = self.count(schema, name)
             if stored == expected:
                 return
@@ -73,7 +73,9 @@ class Database:
         query = f"SELECT COUNT(*) AS row_count FROM {_quoted(schema, name)}"
         return self._reader().option("query", query).load().first()[0]
 
-    def read(self, schema: str, name: str, split_by: tuple[str, int, int] | None = None) -> DataFrame:
+    def read(
+        self, schema: str, name: str, split_by: tuple[str, int, int] | None = None
+    ) -> DataFrame:
         """Read a table in parallel.
 
         For a table that ``replace`` did not write, ``split_by`` names a numeric column and its

@@ -39,24 +39,26 @@ def number_lines(text: DataFrame, folder: str, scratch: ScratchFolder) -> DataFr
     A line's number is its place in its split plus the lines of the file's earlier splits. The
     places are staged, since two scans need not cut the files alike.
     """
-    placed = scratch.stage(text.withColumn("place", F.monotonically_increasing_id()))
-    earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    root = SharedPath(text.sparkSession, folder).absolute()
-    splits = (
-        placed.groupBy("uri", "split")
-        .agg(F.count("*").alias("lines"), F.min("place").alias("first"))
-        .select(
-            "uri",
+    path = _path_below(F.col("uri"), SharedPath(text.sparkSession, folder).absolute())
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    placed = scratch.stage(
+        text.select(
+            path.alias("file_path"),
             "split",
-            _path_below(F.col("uri"), root).alias("file_path"),
-            (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first")).alias("shift"),
+            F.monotonically_increasing_id().alias("place"),
+            without_return.alias("line_text"),
         )
     )
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return placed.join(scratch.stage(splits), ["uri", "split"]).select(
-        "file_path", F.expr("place + shift AS line_no"), without_return.alias("line_text")
+    split = ["file_path", "split"]
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = (
+        placed.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
     )
+    numbered = placed.join(scratch.stage(shifts), split)
+    return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
 
 
 def _path_below(uri: Column, root: str) -> Column:
@@ -112,6 +114,13 @@ def _is_record() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
+def _split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of some files with their ``fields``, which are null for a bad shape."""
+    records = lookup(lines.where(_is_record()), files, ["file_path"], "inner")
+    split = with_columns_once(records, {"fields": split_fields(F.col("line_text"))})
+    return split.withColumn("fields", F.expr("if(size(fields) = size(names), fields, NULL)"))
+
+
 @dataclass(frozen=True)
 class Exports:
     """A set of export files.
@@ -149,9 +158,12 @@ class Exports:
             F.lit(feed.columns), lambda name: F.array_position("names", name).cast("int") - 1
         )
         files = self.accepted.where(F.col("feed") == feed.name).withColumn("places", places)
-        texts = self._split(files).selectExpr(
-            "*", *(f"nullif(get(fields, places[{i}]), '') AS {c}" for i, c in enumerate(feed.columns))
+        lines = self.lines.where(F.col("file_path").startswith(feed.name))
+        by_name = (
+            f"nullif(get(fields, places[{index}]), '') AS {name}"
+            for index, name in enumerate(feed.columns)
         )
+        texts = _split_records(lines, files).selectExpr("*", *by_name)
         typed = {name: kind for name, kind in feed.types.items() if kind != TEXT}
         read = with_columns_once(
             texts, {f"read_{name}": read_as(F.col(name), kind) for name, kind in typed.items()}
@@ -169,7 +181,7 @@ class Exports:
 
     def inferred_types(self) -> DataFrame:
         """Per feed and column: how many values fit each type, and the first type that all fit."""
-        cells = self._split(self.accepted).select(
+        cells = _split_records(self.lines, self.accepted).select(
             "feed", F.inline(F.arrays_zip("names", "fields")).alias("column_name", "value")
         )
         headers = self.accepted.select(
@@ -185,13 +197,7 @@ class Exports:
             .agg(total("files").alias("files"), F.count("value").alias("filled"), *named(fitting))
         )
         fits_all = (
-            F.when(F.expr(f"filled > 0 AND {name}_values = filled"), name) for name in _INFERRED_TYPES
+            F.when(F.expr(f"filled > 0 AND {name}_values = filled"), name)
+            for name in _INFERRED_TYPES
         )
         return counts.withColumn("inferred_type", F.coalesce(*fits_all, F.lit("text")))
-
-    def _split(self, files: DataFrame) -> DataFrame:
-        """The records of some files with their ``fields``, which are null for a bad shape."""
-        records = lookup(self.lines.where(_is_record()), files, ["file_path"], "inner")
-        split = with_columns_once(records, {"fields": split_fields(F.col("line_text"))})
-        whole = F.size("fields") == F.size("names")
-        return split.withColumn("fields", F.when(whole, F.col("fields")))

@@ -41,12 +41,12 @@ class IncrementalTable:
         self.schema = schema
         self._known: _Commit | None = None
 
-    def last_applied(self, source: str) -> int | None:
-        """The number of the latest batch from a source that the table holds."""
-        return self._current().applied.get(source)
+    def applied(self) -> dict[str, int]:
+        """The number of the latest batch that the table holds from each source."""
+        return dict(self._current().applied)
 
     def holds(self, batch: Batch) -> bool:
-        last = self.last_applied(batch.source)
+        last = self.applied().get(batch.source)
         return last is not None and batch.number <= last
 
     def folders(self) -> dict[str, str]:
@@ -61,7 +61,7 @@ class IncrementalTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(folders[part] for part in wanted))
 
-    def add_part(self, batch: Batch, part: str, rows: DataFrame, drop: Iterable[str] = ()) -> None:
+    def add_part(self, batch: Batch, part: str, rows: DataFrame, drop: Iterable[str]) -> None:
         """Commit ``rows`` as one new part, in place of the parts in ``drop``."""
         folder = self._new_folder()
         rows.write.parquet(f"{self.root}/{folder}")
@@ -150,3 +150,8 @@ class UpsertTable:
         """One row per key."""
         rows = self.storage.read()
         return self.combine(rows) if len(self.storage.folders()) > 1 else rows
+
+
+def append_only(spark: SparkSession, path: str, schema: StructType) -> UpsertTable:
+    """A table without a key, to which every upsert adds all its rows."""
+    return UpsertTable(spark, path, schema, combine=lambda rows: rows)

@@ -46,10 +46,10 @@ class ScratchFolder(SharedPath):
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` into this folder and return the written table."""
         path = f"{self.location}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

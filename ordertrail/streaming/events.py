@@ -1,6 +1,7 @@
 """Streaming jobs on the event feed alone."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from ordertrail.feeds import EVENTS
 from ordertrail.functions.rules import RULE_FLAGS, rejection_reasons
 from ordertrail.functions.times import HOUR, slot_start
 from ordertrail.operators.temporal import merge_sessions
-from ordertrail.sources.incremental import IncrementalTable
+from ordertrail.sources.incremental import UpsertTable, append_only
 from ordertrail.streaming.job import AppendJob, UpsertJob, micro_batch
 from ordertrail.tables.events import comparable_sends, judged_events
 
@@ -44,10 +45,10 @@ class FirstSends(UpsertJob):
 
     feeds = (EVENTS,)
 
-    @property
-    def without_order_id(self) -> IncrementalTable:
+    @cached_property
+    def without_order_id(self) -> UpsertTable:
         """The events that have no order id and so cannot be resends."""
-        return IncrementalTable(self.spark, f"{self.folder}/without_order_id", self.schema)
+        return append_only(self.spark, f"{self.folder}/without_order_id", self.schema)
 
     def rows(self, events: DataFrame) -> DataFrame:
         return comparable_sends(events, self.policy).withColumn("sends", F.lit(1).cast("long"))
@@ -58,12 +59,10 @@ class FirstSends(UpsertJob):
         )
 
     def merge(self, rows: DataFrame, number: int) -> None:
-        batch, keyless, apart = micro_batch(number), F.isnull("af_order_id"), self.without_order_id
         rows.persist()
         try:
-            if not apart.holds(batch):
-                apart.add_part(batch, str(number), rows.where(keyless))
-            self.table.upsert(batch, rows.where(~keyless))
+            self.without_order_id.upsert(micro_batch(number), rows.where("af_order_id IS NULL"))
+            super().merge(rows.where("af_order_id IS NOT NULL"), number)
         finally:
             rows.unpersist()
 

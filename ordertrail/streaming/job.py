@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordertrail.feeds import Feed
@@ -15,17 +15,23 @@ from ordertrail.sources.files import SharedPath
 from ordertrail.sources.incremental import Batch, UpsertTable
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file under a folder once."""
+    # By default a file is skipped if it is a week older than the newest one seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_feed(
     spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive under a folder, with the feed's declared schema."""
-    reader = spark.readStream.schema(feed.bronze_schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, files_per_batch).schema(feed.bronze_schema).parquet(folder)
 
 
-def start_writer(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
+def start_writer(
+    writer: DataStreamWriter, checkpoint: str, every: timedelta | None
+) -> StreamingQuery:
     """Start a stream that polls at an interval or, without one, stops when it has caught up."""
     if every is None:
         writer = writer.trigger(availableNow=True)
@@ -58,7 +64,7 @@ class StreamJob(ABC):
     def follow(
         self, *folders: str, every: timedelta | None = None, files_per_batch: int | None = None
     ) -> None:
-        """Process what is new in one folder per feed: until caught up or, with ``every``, for good."""
+        """Process what is new in one folder per feed. With ``every``, keep polling for more."""
         streams = (
             read_feed(self.spark, feed, folder, files_per_batch)
             for feed, folder in zip(self.feeds, folders, strict=True)

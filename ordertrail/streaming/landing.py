@@ -16,7 +16,7 @@ from ordertrail.session import run_together
 from ordertrail.sources.exports import Exports, number_lines, scan_text
 from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.sources.warehouse import BRONZE, Warehouse
-from ordertrail.streaming.job import start_writer
+from ordertrail.streaming.job import file_stream, start_writer
 
 SEEN_FILES = (BRONZE, "export_files")
 
@@ -39,10 +39,7 @@ class ExportLanding:
         self, every: timedelta | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start landing, after the last file that an earlier start finished."""
-        # By default a file is skipped if it is a week older than the newest one seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch)
         writer = scan_text(reader, self.folder).writeStream.foreachBatch(self.land)
         return start_writer(writer, f"{self.warehouse.root}/_checkpoints/landing", every)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.feeds import EVENTS, INSTALLS
-from ordertrail.functions.times import WEEK, moment, slot_of
+from ordertrail.functions.times import WEEK, slot_of
 from ordertrail.operators.joins import lookup
 from ordertrail.operators.shape import no_rows, stack
 from ordertrail.operators.temporal import marked_instants, nearest_marks
@@ -45,7 +45,8 @@ class InstallConversion(UpsertJob):
 
     @cached_property
     def timelines(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/timelines", self.schema, _timeline)
+        schema = self._timeline(no_rows(self.spark, self.schema)).schema
+        return UpsertTable(self.spark, f"{self.folder}/timelines", schema, self._timeline)
 
     @cached_property
     def table(self) -> UpsertTable:
@@ -67,21 +68,22 @@ class InstallConversion(UpsertJob):
 
     def merge(self, rows: DataFrame, number: int) -> None:
         with ScratchFolder(self.spark, "timelines") as scratch:
-            arrivals = scratch.stage(_timeline(rows))
+            arrivals = scratch.stage(self._timeline(rows))
             self.timelines.upsert(micro_batch(number), arrivals)
             self.table.upsert(micro_batch(number), self._outcomes(self._stretches_near(arrivals)))
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("converted", F.isnotnull("first_event_time"))
 
+    def _timeline(self, rows: DataFrame) -> DataFrame:
+        """One row per user and instant, in order of ``slot`` so that scans can skip the past."""
+        instants = marked_instants(rows.drop("slot"), "user_id", "at")
+        return instants.withColumn("slot", slot_of("at", self.horizon)).sortWithinPartitions("slot")
+
     def _stretches_near(self, arrivals: DataFrame) -> DataFrame:
-        first, last = arrivals.agg(F.min("at"), F.max("at")).first()
-        if first is None:
-            return arrivals
-        reach, slot = F.lit(self.horizon), slot_of("at", self.horizon)
-        near = arrivals.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        in_range = F.col("at").between(moment(first) - reach, moment(last) + reach)
-        stored = self.timelines.storage.read().where(in_range).withColumn("slot", slot)
+        near = arrivals.selectExpr("user_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
+        first, last = near.agg(F.min("slot"), F.max("slot")).first()
+        stored = self.timelines.storage.read().where(F.col("slot").between(first, last))
         return lookup(stored, near.distinct(), ["user_id", "slot"], "left_semi").drop("slot")
 
     def _outcomes(self, timeline: DataFrame) -> DataFrame:
@@ -89,8 +91,3 @@ class InstallConversion(UpsertJob):
         in_time = (F.when(F.col(name) < deadline, F.col(name)).alias(name) for name in self.firsts)
         installs = nearest_marks(timeline, "user_id", "at", after=self.firsts).where("installed")
         return installs.select("user_id", F.col("at").alias("install_time"), *in_time)
-
-
-def _timeline(rows: DataFrame) -> DataFrame:
-    """One row per user and instant, in time order so that Parquet's statistics can skip the past."""
-    return marked_instants(rows, "user_id", "at").sortWithinPartitions("at")

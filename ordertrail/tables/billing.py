@@ -8,8 +8,8 @@ from ordertrail.functions.rules import conversion_category, holds
 from ordertrail.functions.text import upper_code
 from ordertrail.functions.times import day_of
 from ordertrail.operators.dedupe import first_per_key
-from ordertrail.operators.joins import lookup
 from ordertrail.policy import CampaignPolicy
+from ordertrail.tables.events import ORDER_KEY
 
 
 def tidy_lines(lines: DataFrame) -> DataFrame:
@@ -42,9 +42,13 @@ def billing_verdicts(is_billed: Column, policy: CampaignPolicy) -> dict[str, Col
 
 
 def with_billing(orders: DataFrame, billing: DataFrame, policy: CampaignPolicy) -> DataFrame:
-    """Orders with their clean billing line, as ``crm_`` columns, and the billing verdicts."""
+    """Orders with their clean billing line, as ``crm_`` columns, and the billing verdicts.
+
+    Both sides have one row per order id, so the join cannot be skewed. Where they come straight
+    from their deduplication, it reuses their partitioning.
+    """
     lines = billing.toDF(*(f"crm_{name}" for name in billing.columns))
-    matched = lookup(orders, lines.withColumn("af_order_id", F.col("crm_order_id")), ["af_order_id"])
+    matched = orders.join(lines, F.col(ORDER_KEY) == F.col("crm_order_id"), "left")
     return matched.withColumns(billing_verdicts(F.isnotnull("crm_order_id"), policy))
 
 

@@ -12,7 +12,7 @@ from ordertrail.functions.ordering import sortable
 from ordertrail.functions.rules import rule_columns, verdict_columns
 from ordertrail.functions.text import lower_code, upper_code
 from ordertrail.functions.times import CLOCK_PATTERN, DATE_PATTERN
-from ordertrail.operators.dedupe import ascending, first_per_known_key
+from ordertrail.operators.dedupe import ascending, first_per_known_key, key_or_stand_in
 from ordertrail.operators.numbering import SORT_RANGE, number_sorted, sort_evenly
 from ordertrail.operators.running import count_so_far, with_running
 from ordertrail.operators.shape import spread_if_small, with_columns_once
@@ -30,6 +30,9 @@ PAYLOAD_KEYS = {
 # The order in which events count as sent. The raw columns settle ties, so it is total.
 SEND_ORDER = list(dict.fromkeys(["event_time", "user_id", "af_order_id", *EVENTS.columns]))
 
+# The column to join orders on: the order id, or a stand-in that matches nothing.
+ORDER_KEY = "order_key"
+
 # A wall-clock time; a zone after it is allowed and ignored.
 _LOCAL_TIME = rf"\A({DATE_PATTERN}[ T]{CLOCK_PATTERN}(?:\.\d+)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
@@ -103,19 +106,18 @@ def first_sends(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
     This skips the sort that event ids cost, and is the way to go for any report without them.
     """
     events = with_payload(raw_events.select(*EVENTS.columns))
-    orders = first_per_known_key(events, "af_order_id", SEND_ORDER)
+    orders = first_per_known_key(events, "af_order_id", SEND_ORDER, ORDER_KEY)
     return judge(clean_codes(orders), policy)
 
 
-def comparable_sends(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
+def comparable_sends(raw_events: DataFrame, policy: CampaignPolicy, *keep: str) -> DataFrame:
     """Each event's order id and ``send``: its raw columns and ``is_valid``, sorting in send order.
 
     The least ``send`` of an order is its first, however its events are split into batches.
     """
     events = with_payload(raw_events).withColumn("send", sortable(SEND_ORDER))
-    return judge(clean_codes(events), policy).select(
-        "af_order_id", F.col("send").withField("is_valid", F.col("is_valid")).alias("send")
-    )
+    send = F.col("send").withField("is_valid", F.col("is_valid")).alias("send")
+    return judge(clean_codes(events), policy).select("af_order_id", send, *keep)
 
 
 def numbered_events(
@@ -131,7 +133,7 @@ def numbered_orders(
 ) -> DataFrame:
     """The orders with their ``event_id``. ``columns`` must include ``af_order_id``."""
     events = numbered_events(raw_events, policy, columns).drop(SORT_RANGE)
-    return first_per_known_key(events, "af_order_id", ["event_id"])
+    return first_per_known_key(events, "af_order_id", ["event_id"], ORDER_KEY)
 
 
 def order_events(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
@@ -147,4 +149,5 @@ def order_events(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
 
 def without_resends(silver_events: DataFrame) -> DataFrame:
     """The orders among the rows of ``order_events``."""
-    return silver_events.where("order_event_seq = 1")
+    orders = silver_events.where("order_event_seq = 1")
+    return orders.withColumn(ORDER_KEY, key_or_stand_in("af_order_id", ["event_id"]))

@@ -23,7 +23,8 @@ LOADS = [datetime(2026, 3, 7, 6) + timedelta(days=days) for days in (0, 7, 8, 30
 USERS = ["hub"] * 12 + [None, "", " u1", "U1", "é", "\U0001f600", "\uffee"]
 USERS += [f"u{number}" for number in range(14)]
 AMOUNTS = [None, *map(Decimal, ("0", "-5.50", "10", "10", "10", "99.99", "250000"))]
-ODD_PAYLOADS = [None, "", "{}", " {} ", "[]", "null", "7", "{'a':1}", '{"af_order_id":"ABR1"', "{} x"]
+ODD_PAYLOADS = [None, "", "{}", " {} ", "[]", "null", "7"]
+ODD_PAYLOADS += ["{'a':1}", '{"af_order_id":"ABR1"', "{} x"]
 
 EXPORTS = {
     "events/plain.csv": [

@@ -22,7 +22,7 @@ INSTALLED = datetime(2026, 3, 1, 10)
 ORDERED = datetime(2026, 3, 2, 15)
 LOADED = datetime(2026, 3, 3, 6)
 
-_LINE_SCHEMA = pa.schema({"file_path": pa.string(), "line_no": pa.int64(), "line_text": pa.string()})
+_LINE_SCHEMA = pa.schema({"file_path": "string", "line_no": "int64", "line_text": "string"})
 
 
 def payload(order_id="ABR1", sent=ORDERED, offset=timedelta(hours=3), changes=None) -> str:

@@ -32,7 +32,8 @@ def command(spark, tmp_path):
 def test_a_batch_run_under_another_policy(command, exports, tmp_path):
     warehouse, policy = tmp_path / "warehouse", tmp_path / "policy.json"
     policy.write_text(json.dumps({"cutoff": "2026-04-01"}))
-    figures = {row["metric"]: row["value"] for row in command("run", exports, warehouse, "--policy", policy)}
+    kpis = command("run", exports, warehouse, "--policy", policy)
+    figures = {row["metric"]: row["value"] for row in kpis}
     assert (figures["orders"], figures["valid_orders"]) == (2, 0)
 
     items = {row["item"] for row in command("report", warehouse, "--policy", policy)}

@@ -8,9 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from ordertrail import Warehouse
+from ordertrail import Campaign, Warehouse
 from ordertrail.errors import LoadMismatchError, SchemaError
-from ordertrail.feeds import BILLING, EVENTS, FEEDS
+from ordertrail.feeds import BILLING, EVENTS
 from ordertrail.plans.bronze import BAD_RECORDS, REJECTED_FILES, land_exports, land_tables
 from ordertrail.sources.exports import Exports
 from ordertrail.sources.headers import normalize_headers
@@ -64,10 +64,12 @@ def test_landing_quarantines_with_reasons_and_can_be_repeated(spark, export_fold
     warehouse = Warehouse.scratch(spark)
     for _ in range(2):
         summary = records(land_exports(export_folder, warehouse, LOADED))
-        stamps = {feed.name: column(warehouse.read("bronze", feed.table), "loaded_at") for feed in FEEDS}
+        bronze = Campaign.from_warehouse(warehouse).feeds
+        stamps = {feed.name: column(rows, "loaded_at") for feed, rows in bronze.items()}
         assert stamps == {"installs": [], "events": [LOADED] * 5, "billing": [LOADED]}
     assert sum(row["landed_rows"] for row in summary) == 6
-    assert Counter(column(warehouse.read(*BAD_RECORDS), "problem")) == {"bad_shape": 6, "bad_value": 7}
+    problems = Counter(column(warehouse.read(*BAD_RECORDS), "problem"))
+    assert problems == {"bad_shape": 6, "bad_value": 7}
     assert dict(warehouse.read(*REJECTED_FILES).select("file_path", "problem").collect()) == {
         "events/clash.csv": "clashing_column_names",
         "events/nameless.csv": "empty_column_name",

@@ -11,6 +11,7 @@ from ordertrail.feeds import BILLING, EVENTS
 from ordertrail.plans.incremental import CurrentBilling, CurrentConversions, pending_loads
 from ordertrail.queries.plain_sql import statement
 from ordertrail.sources.incremental import Batch, UpsertTable
+from ordertrail.sources.scratch import ScratchFolder
 from tests.comparison import assert_matches_sql, column, records
 from tests.rows import event, frame, line
 
@@ -53,9 +54,9 @@ def test_a_stop_in_mid_batch_leaves_the_previous_table(spark, tmp_path):
 def test_billing_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
     raw = Campaign.from_folder(spark, awkward_dir).raw_billing
     table = CurrentBilling(spark, str(tmp_path))
-    batches = list(pending_loads(table.orders.storage, [raw]))
+    batches = pending_loads(table.orders.storage, raw, ScratchFolder(spark, "loads"))
     assert [batch.source for batch, _ in batches] == ["2026-03", "2026-04", "2026-05"]
-    for batch, (lines,) in batches[::-1] + batches:
+    for batch, lines in batches[::-1] + batches:
         table.apply(batch, lines)
     assert_matches_sql(table.read(), statement("billing_upsert"), awkward_dir)
     keyless = "SELECT * FROM raw_billing WHERE order_id IS NULL"
@@ -73,12 +74,14 @@ def test_conversions_catch_up_from_the_middle_of_a_month(spark, awkward_dir, tmp
 def test_only_the_months_that_change_are_rewritten(spark, tmp_path):
     conversions = CurrentConversions(spark, str(tmp_path))
     january, february, march = (datetime(2026, month, 10, 15) for month in (1, 2, 3))
-    numbers = iter(range(10))
+    loads = ({"loaded_at": datetime(2026, 4, day)} for day in range(1, 30))
 
     def changed_by(events=(), lines=()) -> set[str]:
-        before = conversions.table.folders().items()
-        batch = Batch("test", next(numbers))
-        conversions.apply(batch, frame(spark, EVENTS, events), frame(spark, BILLING, lines))
+        before, load = conversions.table.folders().items(), next(loads)
+        conversions.catch_up(
+            frame(spark, EVENTS, (row | load for row in events)),
+            frame(spark, BILLING, (row | load for row in lines)),
+        )
         return {month for month, _ in before ^ conversions.table.folders().items()}
 
     first = [event("ABR1", january), event("ABR3", march)]

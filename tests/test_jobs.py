@@ -20,7 +20,16 @@ from ordertrail.sources.database import Database, embedded_database
 from ordertrail.sources.scratch import ScratchFolder
 from tests.awkward import awkward_feeds
 from tests.comparison import assert_matches_sql, assert_same_rows, column
-from tests.rows import campaign_of, csv_lines, event, frame, install, line, write_exports, write_tables
+from tests.rows import (
+    campaign_of,
+    csv_lines,
+    event,
+    frame,
+    install,
+    line,
+    write_exports,
+    write_tables,
+)
 
 STORED = {
     ("silver", "installs"): "clean_installs",
@@ -82,7 +91,8 @@ def test_a_restart_keeps_complete_tables_and_rebuilds_a_half_written_one(spark,
 
     second = Refresh(campaign, warehouse, "monday")
     second.run()
-    assert {name for (_, name), kept in second.reused.items() if kept} == {"installs", "order_events"}
+    kept = {name for (_, name), reused in second.reused.items() if reused}
+    assert kept == {"installs", "order_events"}
     assert set(warehouse.read("silver", "order_events").inputFiles()) == kept_files
     assert_tables_follow_from(warehouse, awkward_dir)
 
@@ -114,7 +124,8 @@ def test_a_repeated_gold_key_stops_the_build_and_every_report(spark, small):
     with pytest.raises(RepeatedKeyError, match=complaint):
         stored_performance_report(warehouse)
     with embedded_database(spark) as database:
-        publish_layer(database, "gold", {name: warehouse.read("gold", name) for name in REPORT_INPUTS})
+        star = {name: warehouse.read("gold", name) for name in REPORT_INPUTS}
+        publish_layer(database, "gold", star)
         with pytest.raises(RepeatedKeyError, match=complaint):
             database_kpis(database)
 

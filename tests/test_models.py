@@ -53,7 +53,7 @@ def test_early_value_ranks_and_totals_later_buyers(spark, large_dir):
 def test_segments_are_tight_and_buyers_are_nearest_their_own(spark, sample_dir):
     buyers = models.buyer_segments(spark, sample_dir).toArrow().to_pandas()
     revenue = buyers.revenue.astype(float).clip(lower=0)
-    points = np.column_stack([buyers.recency_days, np.log(buyers.approved_orders), np.log1p(revenue)])
+    points = np.c_[buyers.recency_days, np.log(buyers.approved_orders), np.log1p(revenue)]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(buyers.segment) == set(range(5))
     means = np.array([points[buyers.segment == segment].mean(axis=0) for segment in range(5)])
@@ -65,7 +65,7 @@ def test_segments_are_tight_and_buyers_are_nearest_their_own(spark, sample_dir):
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     forecast = records(models.daily_order_forecast(spark, large_dir))
     orders = Campaign.from_folder(spark, large_dir).orders
-    daily = orders.selectExpr("site_id", "date(event_time) AS day").groupBy("site_id", "day").count()
+    daily = orders.groupBy("site_id", orders.event_time.cast("date")).count()
     happened = {(site, day): count for site, day, count in daily.collect()}
 
     def last_week(row: dict) -> int:
@@ -76,7 +76,8 @@ def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     predicted = np.array([row["forecast_orders"] for row in forecast])
     assert [row["actual_orders"] for row in forecast] == actual.tolist()
     assert predicted.sum() == pytest.approx(actual.sum(), rel=0.1)
-    assert ((predicted - actual) ** 2).sum() < ((list(map(last_week, forecast)) - actual) ** 2).sum()
+    repeated = np.array([last_week(row) for row in forecast])
+    assert ((predicted - actual) ** 2).sum() < ((repeated - actual) ** 2).sum()
 
 
 # Per model: the learned column, its range, and SQL for all the other columns.
@@ -173,7 +174,8 @@ def test_planted_fraud_ranks_first_and_honest_sites_are_not_suspected(spark):
         for number in range(size):
             user = f"{site}-{number}"
             gap = gaps.get(site, timedelta(seconds=random.lognormvariate(6, 2)))
-            installs.append(install(user_id=user, site_id=site, attributed_touch_time=INSTALLED - gap))
+            touched = INSTALLED - gap
+            installs.append(install(user_id=user, site_id=site, attributed_touch_time=touched))
             if random.random() < 0.5:
                 events.append(event(f"ABR{user}", user_id=user, site_id=site))
                 if site != "defaulter" and random.random() < 0.7:
@@ -189,7 +191,9 @@ def test_planted_fraud_ranks_first_and_honest_sites_are_not_suspected(spark):
     assert [row["is_suspect"] for row in ranking] == [True] * 3 + [False] * 26
 
 
-@pytest.mark.parametrize(("data_dir", "sites"), [("awkward", 5), ("empty", 0)], indirect=["data_dir"])
+@pytest.mark.parametrize(
+    ("data_dir", "sites"), [("awkward", 5), ("empty", 0)], indirect=["data_dir"]
+)
 def test_every_site_gets_a_finite_suspicion(spark, data_dir, sites):
     suspicions = column(models.site_fraud_scores(spark, data_dir), "suspicion")
     assert len(suspicions) == sites and np.isfinite(suspicions).all()

@@ -66,7 +66,7 @@ def timeline(points: list[dict], key) -> list[dict]:
 
 
 def test_first_per_known_key_keeps_every_keyless_row(table, points):
-    kept = first_per_known_key(table.select("key", "value"), "key", ["value"])
+    kept = first_per_known_key(table.select("key", "value"), "key", ["value"], "by").drop("by")
     keys = {row["key"] for row in points} - {None}
     expected = [(key, min(row["value"] for row in points if row["key"] == key)) for key in keys]
     expected += [(None, row["value"]) for row in points if row["key"] is None]
@@ -148,7 +148,8 @@ def test_activity_spans(table, points):
     for row in rows:
         times = [point["time"] for point in timeline(points, row["key"])]
         pause = max(((b - a).total_seconds() for a, b in pairwise(times)), default=None)
-        assert (row["rows"], row["first_time"], row["last_time"]) == (len(times), times[0], times[-1])
+        assert row["rows"] == len(times)
+        assert (row["first_time"], row["last_time"]) == (times[0], times[-1])
         assert (row["longest_pause"] and float(row["longest_pause"])) == pause
 
 

@@ -25,7 +25,12 @@ def clock(minutes: int, seconds: float = 0) -> dict:
 VERDICTS = {
     "unchanged": ({}, "", True, True),
     "touched at the cutoff": ({"attributed_touch_time": CUTOFF}, "", True, True),
-    "touched too early": ({"attributed_touch_time": CUTOFF - SECOND}, "attribution_date", False, True),
+    "touched too early": (
+        {"attributed_touch_time": CUTOFF - SECOND},
+        "attribution_date",
+        False,
+        True,
+    ),
     "installed too early": (
         {"attributed_touch_time": None, "install_time": CUTOFF - SECOND},
         "attribution_date",

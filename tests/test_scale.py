@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail import queries
+from ordertrail import Campaign, queries
 from ordertrail.operators.dedupe import first_per_known_key
 from ordertrail.operators.joins import broadcast_if_small, lookup, salted_lookup
 from ordertrail.operators.numbering import sort_evenly
@@ -81,7 +81,7 @@ def test_a_hot_key_is_counted_off_in_many_tasks(skewed):
 
 def test_copies_of_a_keyless_row_stay_in_many_tasks(skewed):
     copies = skewed.selectExpr("key", "string(key) AS text")
-    assert largest_share(first_per_known_key(copies, "key", ["text"])) < 0.15
+    assert largest_share(first_per_known_key(copies, "key", ["text"], "by")) < 0.15
 
 
 def test_only_a_counted_table_is_broadcast(spark, skewed):
@@ -119,6 +119,12 @@ def test_judging_events_needs_no_shuffle(spark, awkward_dir):
     assert "Exchange" not in plan_of(QUERIES["apply_rules"](spark, awkward_dir))
 
 
+def test_orders_meet_their_billing_without_a_shuffle_of_their_own(spark, awkward_dir):
+    plan = plan_of(Campaign.from_folder(spark, awkward_dir).conversions)
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
+    assert plan_of(QUERIES["revenue_reconciliation"](spark, awkward_dir)).count("Exchange") == 2
+
+
 def test_filters_do_not_repeat_the_parse(spark, awkward_dir):
     events = QUERIES["apply_rules"](spark, awkward_dir)
     filtered = events.where("geo_ok AND time_zone_ok AND af_order_id IS NOT NULL")

@@ -138,7 +138,10 @@ def test_each_pair_meets_once_even_in_lanes_and_old_state_is_dropped(
     assert "undefined" in (tmp_path / "job/busy_orders.json").read_text()
     for loads in (LOADS[:2], LOADS[2:4], LOADS[4:]):
         deliveries.deliver(lambda rows: [row for row in rows if row["loaded_at"] in loads])
-        streams = (streaming.read_feed(spark, feed, str(tmp_path / feed.name)) for feed in job.feeds)
+        streams = (
+            streaming.read_feed(spark, feed, str(inbox))
+            for feed, inbox in deliveries.inboxes.items()
+        )
         query = deliveries.new_job().start(*streams)
         query.awaitTermination()
     assert any(batch["stateOperators"][0]["numRowsRemoved"] for batch in query.recentProgress)
@@ -193,7 +196,8 @@ def test_files_land_once_despite_a_crash(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Warehouse, "append", crash_on_quarantine)
         landing.start().awaitTermination()
-    write_exports(tmp_path, {"events/b.csv": ["a,A"], "billing/a.csv": csv_lines(BILLING, [line()])})
+    later_files = {"events/b.csv": ["a,A"], "billing/a.csv": csv_lines(BILLING, [line()])}
+    write_exports(tmp_path, later_files)
     for _ in range(2):
         landing.start().awaitTermination()
     assert sorted(map(tuple, landing.read().collect())) == [
