@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertrail import queries, streaming
 from ordertrail.campaign import Campaign
 from ordertrail.errors import DataError
-from ordertrail.plans.bronze import land_exports
+from ordertrail.feeds import FEEDS
+from ordertrail.plans.bronze import land_exports, land_tables
 from ordertrail.plans.database import publish_layer, verify_layer
 from ordertrail.plans.gate import UNREADABLE_EVENTS, publish_if_readable
 from ordertrail.plans.incremental import CurrentBilling, CurrentConversions
 from ordertrail.plans.refresh import Refresh, full_run, stored_performance_report
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
+from ordertrail.quality.profiles import feed_shapes
 from ordertrail.session import start_session
 from ordertrail.sources.database import Database
 from ordertrail.sources.warehouse import BRONZE, LAYERS, Warehouse
@@ -40,8 +42,12 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the bronze tables from CSV exports."""
-    return land_exports(args.exports, Warehouse(spark, args.warehouse))
+    """Replace the bronze tables from a folder of exports."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.format == "csv":
+        return land_exports(args.exports, warehouse)
+    land_tables({feed: f"{args.exports}/{feed.name}" for feed in FEEDS}, args.format, warehouse)
+    return feed_shapes(Campaign.from_warehouse(warehouse).feeds)
 
 
 def watch(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -136,6 +142,7 @@ _ARGUMENTS = {
     "layer": {"choices": LAYERS},
     "statement": {"help": "a Spark SQL statement"},
     "connection": {"type": Path, "help": "JSON file of JDBC options: url, user, password"},
+    "--format": {"choices": ["csv", "json", "orc", "parquet"], "default": "csv"},
     "--connections": {"type": int, "default": 8, "help": "JDBC connections per table"},
     "--build-id": {"help": "keep the tables that an earlier run with this id completed"},
     "--policy": {"type": _policy_file, "default": STANDARD_POLICY, "help": "JSON file of settings"},
@@ -150,7 +157,7 @@ _ARGUMENTS = {
 _CAMPAIGN = "--policy --first-day --last-day"
 _COMMANDS: dict[Callable, str] = {
     run: f"exports warehouse {_CAMPAIGN}",
-    land: "exports warehouse",
+    land: "exports warehouse --format",
     watch: "exports warehouse --every --files-per-batch",
     gate: "warehouse",
     refresh: f"warehouse --build-id {_CAMPAIGN}",

@@ -1,6 +1,7 @@
 """What the bronze feeds hold: their size, columns, payload keys and lateness."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from ordertrail.functions.json import object_key_types
 from ordertrail.functions.numbers import ratio, total
 from ordertrail.functions.times import day_of
 from ordertrail.operators.shape import listed, spread_if_small, stack, to_long, with_columns_once
+from ordertrail.sources.scratch import stage
+from ordertrail.tables.calendar import Calendar
 from ordertrail.tables.events import with_payload_text
 
 
@@ -85,6 +88,29 @@ def payload_key_profile(raw_events: DataFrame) -> DataFrame:
     )
 
 
+def feed_calendar(feeds: Mapping[Feed, DataFrame], known: Calendar) -> DataFrame:
+    """A date dimension over all the days that the feeds span, with each feed's rows per day.
+
+    A zero shows a day on which a feed was silent. ``in_star`` is false for the days whose facts
+    get no date key from the ``known`` calendar.
+    """
+    dated = stack(
+        rows.select(day_of(feed.time_column).alias("calendar_date"), F.lit(1).alias(feed.name))
+        for feed, rows in feeds.items()
+    )
+    names = [f"{feed.name}_rows" for feed in feeds]
+    counts = dated.groupBy("calendar_date").agg(*(F.count(feed.name) for feed in feeds))
+    days = stage(counts.toDF("calendar_date", *names), "feed-days")
+    first, last = days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
+    span = replace(known, first_day=first, last_day=last) if first else known
+    calendar = span.table(days.sparkSession)
+    return calendar.join(days, "calendar_date", "left").select(
+        *calendar.columns,
+        known.key("calendar_date").isNotNull().alias("in_star"),
+        *(F.zeroifnull(name).alias(name) for name in names),
+    )
+
+
 def late_arrival_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Rows by the days between their own time and their load, with the cumulative share."""
     delays = stack(

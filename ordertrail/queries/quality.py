@@ -37,6 +37,12 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.payload_key_profile(Campaign.from_folder(spark, data_dir).raw_events)
 
 
+def feed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day that the feeds span, with its rows per feed, to find gaps and stray dates."""
+    campaign = Campaign.from_folder(spark, data_dir)
+    return profiles.feed_calendar(campaign.feeds, campaign.calendar)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late each feed's rows are loaded, to tell when a day is complete."""
     return profiles.late_arrival_profile(Campaign.from_folder(spark, data_dir).feeds)

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.campaign import Campaign, read_table
 from ordertrail.operators.sampling import stratified_sample
-from ordertrail.reports import buyers, identity, kpis, reconciliation, sites, trends, validation
+from ordertrail.reports import (
+    attribution,
+    buyers,
+    identity,
+    kpis,
+    reconciliation,
+    sites,
+    trends,
+    validation,
+)
+from ordertrail.tables.billing import status_history
 
 
 def order_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +101,18 @@ def touch_to_install_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.touch_to_install_profile(Campaign.from_folder(spark, data_dir).installs)
 
 
+def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's revenue if credit followed the order, the last install or the first."""
+    campaign = Campaign.from_folder(spark, data_dir)
+    return attribution.attribution_comparison(campaign.fact_install, campaign.linked_conversions)
+
+
+def contested_installs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites claim installs that another site was credited with."""
+    campaign = Campaign.from_folder(spark, data_dir)
+    return attribution.contested_installs(campaign.raw_installs, campaign.installs)
+
+
 def daily_campaign_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs, orders and revenue for every calendar day, with weekly and running revenue."""
     campaign = Campaign.from_folder(spark, data_dir)
@@ -108,6 +130,12 @@ def install_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.install_cohorts(campaign.fact_install, campaign.linked_conversions)
 
 
+def install_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each weekly install cohort that still orders in each later week."""
+    campaign = Campaign.from_folder(spark, data_dir)
+    return trends.install_retention(campaign.fact_install, campaign.linked_conversions)
+
+
 def kpi_restatement(
     spark: SparkSession, data_dir: str, reported_at: datetime = datetime(2026, 5, 1)
 ) -> DataFrame:
@@ -155,6 +183,18 @@ def unbilled_order_aging(
     return reconciliation.unbilled_order_aging(campaign.orders, campaign.raw_billing, as_of)
 
 
+def billing_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how soon, each CRM status changes into each other one."""
+    history = status_history(Campaign.from_folder(spark, data_dir).raw_billing)
+    return reconciliation.status_transitions(history)
+
+
+def exchange_rate_outliers(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Orders whose amount and euro amount do not fit the currency that they name."""
+    campaign = Campaign.from_folder(spark, data_dir)
+    return reconciliation.exchange_rate_outliers(campaign.orders, campaign.billing, tolerance)
+
+
 def recover_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely CRM lines for the orders whose id is missing or damaged."""
     campaign = Campaign.from_folder(spark, data_dir)

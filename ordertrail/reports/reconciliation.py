@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertrail.functions.numbers import MONEY_TOTAL, money_total
-from ordertrail.functions.times import day_of
+from ordertrail.functions.numbers import MONEY_TOTAL, money_total, ratio
+from ordertrail.functions.text import upper_code
+from ordertrail.functions.times import day_of, month_label
 from ordertrail.operators.joins import lookup
+from ordertrail.operators.quantiles import exact_percentiles
 from ordertrail.operators.shape import stack
 from ordertrail.sources.scratch import stage
 from ordertrail.tables.events import ORDER_KEY
@@ -62,6 +64,54 @@ def unbilled_order_aging(orders: DataFrame, billing: DataFrame, as_of: date) ->
     )
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How often a CRM status gives way to each other one, and after how many days on average.
+
+    ``history`` is the billing status history, which has at most one row per order and load.
+    """
+    following = F.lead("status").over(Window.partitionBy("order_id").orderBy("valid_from"))
+    days_held = F.datediff(day_of("valid_to"), day_of("valid_from"))
+    return (
+        history.withColumn("to_status", following)
+        .where("NOT is_current")
+        .groupBy(F.col("status").alias("from_status"), "to_status")
+        .agg(F.count("*").alias("changes"), F.avg(days_held).alias("average_days"))
+    )
+
+
+def exchange_rate_outliers(orders: DataFrame, billing: DataFrame, tolerance: float) -> DataFrame:
+    """Orders whose two amounts imply a euro rate far from the CRM's median for their currency.
+
+    Such an order has the wrong currency code or a wrong amount, which no rule would notice as
+    long as the code is the market's. Rates are compared within the month.
+    """
+
+    def priced(rows: DataFrame, time: str) -> DataFrame:
+        market = F.struct(
+            upper_code("event_revenue_currency").alias("currency"), month_label(time).alias("month")
+        )
+        return rows.dropna(subset=["event_revenue_currency", time]).withColumns(
+            {"quoted": market, "implied_rate": ratio("event_revenue", "event_revenue_eur")}
+        )
+
+    rates = priced(billing, "order_date")
+    usual = exact_percentiles(rates, "quoted", "implied_rate", {"usual_rate": 50})
+    return (
+        lookup(priced(orders, "event_time"), usual, ["quoted"], "inner")
+        .where(F.abs(ratio("implied_rate", "usual_rate") - 1) > tolerance)
+        .select(
+            "af_order_id",
+            "event_time",
+            "is_valid",
+            "quoted.currency",
+            "event_revenue",
+            "event_revenue_eur",
+            "implied_rate",
+            "usual_rate",
+        )
+    )
+
+
 def _open_items(orders: DataFrame, billing: DataFrame) -> DataFrame:
     """The orders (with an ``event_id``) and lines (without) whose id has no partner."""
     app = orders.selectExpr(

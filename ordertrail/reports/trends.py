@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from ordertrail.functions.text import upper_code
-from ordertrail.functions.times import day_of
+from ordertrail.functions.times import WEEK, day_of, seconds_between
 from ordertrail.operators.shape import named, stack
 from ordertrail.reports.kpis import activity_by, order_totals
 from ordertrail.tables.facts import time_of_install_key
@@ -66,20 +66,14 @@ def install_cohorts(
 ) -> DataFrame:
     """What each week's installs ordered within each horizon of their own install time."""
     horizons = F.explode(F.lit(list(horizon_days))).alias("horizon_days")
-    cohort = F.trunc(day_of("install_time"), "week").alias("cohort_week")
-    sizes = (
-        fact_install.where(F.isnotnull("install_key"))
-        .groupBy(cohort)
-        .agg(F.count("*").alias("installs"))
-        .select("*", horizons)
-    )
+    sizes = _cohort_sizes(fact_install).select("*", horizons)
     age = F.col("event_time") - F.col("install_time")
     in_time = (age >= F.lit(timedelta())) & (age < F.lit(timedelta(days=1)) * F.col("horizon_days"))
     converted = (
         conversions.withColumn("install_time", time_of_install_key())
         .select("*", horizons)
         .where(in_time)
-        .groupBy(cohort, "horizon_days", "install_key")
+        .groupBy(_cohort_week(), "horizon_days", "install_key")
         .agg(*named(order_totals()))
     )
     return (
@@ -96,6 +90,29 @@ def install_cohorts(
     )
 
 
+def install_retention(fact_install: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The share of each week's installs that orders in each later week of its life, from week 0."""
+    age = seconds_between("install_time", "event_time")
+    active = (
+        conversions.withColumn("install_time", time_of_install_key())
+        .where(age >= 0)
+        .groupBy(_cohort_week(), F.floor(age / WEEK.total_seconds()).cast("int").alias("week"))
+        .agg(F.count_distinct("install_key").alias("active_installs"))
+    )
+    return active.join(_cohort_sizes(fact_install), "cohort_week").withColumn(
+        "retention", ratio("active_installs", "installs")
+    )
+
+
+def _cohort_week() -> Column:
+    return F.trunc(day_of("install_time"), "week").alias("cohort_week")
+
+
+def _cohort_sizes(fact_install: DataFrame) -> DataFrame:
+    keyed = fact_install.where(F.isnotnull("install_key"))
+    return keyed.groupBy(_cohort_week()).agg(F.count("*").alias("installs"))
+
+
 def restatement(then: DataFrame, now: DataFrame) -> DataFrame:
     """Daily figures of two versions of the conversions, and whether a reported day has changed."""
     versions = {"then": then, "now": now}

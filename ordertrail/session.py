@@ -17,6 +17,13 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+CLUSTER_DEFAULTS = {
+    # Weeks of stream-join state belong on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column doubles the time to build a plan.
@@ -27,9 +34,16 @@ STARTUP_SETTINGS = {
 }
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session's tasks run as threads of a single JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def with_defaults(spark: SparkSession) -> SparkSession:
-    """Apply those of ``SQL_DEFAULTS`` that the session has not set itself."""
-    for key, value in SQL_DEFAULTS.items():
+    """Apply those of the default SQL settings that the session has not set itself."""
+    defaults = SQL_DEFAULTS if runs_in_one_process(spark) else SQL_DEFAULTS | CLUSTER_DEFAULTS
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.errors import LoadMismatchError
-from ordertrail.sources.scratch import runs_in_one_process
+from ordertrail.session import runs_in_one_process
 
 URL_SETTING = "spark.ordertrail.database.url"
 

@@ -8,17 +8,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertrail.session import runs_in_one_process
 from ordertrail.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session's tasks run as threads of a single JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may do without one."""
     context = spark.sparkContext
