@@ -96,10 +96,10 @@ def segment_buyers(conversions: DataFrame, as_of: date, segments: int = 5) -> Da
         ),
         "buyers",
     )
-    if buyers.isEmpty():
+    measures = F.expr("array(recency_days, ln(approved_orders), log1p(greatest(0, revenue)))")
+    if buyers.select(measures).distinct().limit(2).count() < 2:
         return buyers.withColumn("segment", F.lit(0))
 
-    measures = F.expr("array(recency_days, ln(approved_orders), log1p(greatest(0, revenue)))")
     measured = buyers.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     points = scaler.fit(measured).transform(measured)

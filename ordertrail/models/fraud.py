@@ -21,7 +21,7 @@ SIGNALS = {
     "click_injection": ("hasty_installs", "timed_installs"),
     "click_flooding": ("slow_gaps", "timed_installs"),
     "idle_installs": ("idle_installs", "installs"),
-    "rule_failures": ("invalid_orders", "orders"),
+    "rule_failures": ("failing_buyers", "market_buyers"),
     "unpaid_orders": ("unpaid_orders", "valid_orders"),
 }
 
@@ -68,13 +68,16 @@ def _site_counts(installs: DataFrame, conversions: DataFrame) -> DataFrame:
         .agg(*named(touch_gap_counts()), F.count_if(~holds("converted")).alias("idle_installs"))
         .withColumn("hasty_installs", F.expr("negative_gaps + instant_gaps"))
     )
-    of_orders = conversions.groupBy("site_id").agg(
+    # One misconfigured device fails again and again, so each buyer in the market counts once.
+    failed = F.when(F.isnotnull("expected_currency"), ~F.col("is_valid")).cast("int")
+    of_orders = conversions.groupBy("site_id", "user_id").agg(
         F.count("*").alias("orders"),
         F.count_if("is_valid").alias("valid_orders"),
-        F.count_if(~holds("is_valid")).alias("invalid_orders"),
         F.count_if(F.expr("is_valid AND NOT is_approved")).alias("unpaid_orders"),
+        F.least(F.count(failed), F.lit(1)).alias("market_buyers"),
+        F.avg(failed).alias("failing_buyers"),
     )
-    counts = dict.fromkeys(count for pair in SIGNALS.values() for count in pair)
+    counts = dict.fromkeys(["orders", *(count for pair in SIGNALS.values() for count in pair)])
     return (
         stack([of_installs, of_orders])
         .where(F.isnotnull("site_id"))

@@ -42,16 +42,19 @@ def with_probability(
 
     The model is a logistic regression on hashed features. Hashing needs no vocabulary, so the
     model's size does not grow with the data, and null or unseen values need no special care.
+    Equal examples are counted first, so each training pass reads only the distinct ones.
     """
     rows = stage(rows, "features")
     train = rows.where("split = 'train'").selectExpr(*features, f"double({label}) AS label")
     # One featureless example of each outcome keeps the fit defined when history is one-sided.
-    examples = stack([train, listed(rows.sparkSession, "label", [0.0, 1.0])])
+    train = stack([train, listed(rows.sparkSession, "label", [0.0, 1.0])])
+    examples = stage(train.groupBy(*features, "label").count(), "examples")
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_SLOTS),
             LogisticRegression(
-                regParam=_PENALTY / examples.count(),
+                weightCol="count",
+                regParam=_PENALTY / train.count(),
                 standardization=False,
                 maxIter=_MAX_ITERATIONS,
                 tol=1e-4,

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.session import shuffle_partitions
+
 BROADCAST_ROWS = 10_000
 
 # Salting gives a key one lane for this many of its rows, and is kept to the busiest few keys.
@@ -37,7 +39,7 @@ def salted_lookup(
     The keys of ``rows`` are counted first, so ``rows`` is read twice. The rows of the busiest
     keys are dealt out over many lanes, and only those keys' rows of ``table`` are repeated.
     """
-    most_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_lanes = shuffle_partitions(rows.sparkSession)
     busiest = F.broadcast(
         rows.groupBy(*on)
         .count()

@@ -51,6 +51,11 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which starts from the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a modest table out to all cores before costly work on each row.
 
@@ -60,6 +65,5 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    is_modest = _SPREAD_FROM_BYTES <= size < _SPREAD_TO_BYTES_PER_CORE * cores
+    is_modest = _SPREAD_FROM_BYTES <= estimated_bytes(rows) < _SPREAD_TO_BYTES_PER_CORE * cores
     return rows.repartition(cores) if is_modest and 2 * len(rows.inputFiles()) <= cores else rows

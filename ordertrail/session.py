@@ -40,6 +40,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Apply those of the default SQL settings that the session has not set itself."""
     defaults = SQL_DEFAULTS if runs_in_one_process(spark) else SQL_DEFAULTS | CLUSTER_DEFAULTS

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from ordertrail import Campaign
+from ordertrail.models.buyers import segment_buyers
 from ordertrail.models.forecast import forecast_orders
 from ordertrail.models.fraud import site_fraud_scores
 from ordertrail.models.propensity import score_installs, with_converted
@@ -62,6 +63,12 @@ def test_segments_are_tight_and_buyers_are_nearest_their_own(spark, sample_dir):
     assert ((points - means[buyers.segment]) ** 2).sum() <= 0.3 * (points**2).sum()
 
 
+def test_buyers_who_are_all_alike_share_one_segment(spark):
+    events = [event("ABR1"), event("ABR2", user_id="u2")]
+    campaign = campaign_of(spark, events=events, billing=[line("ABR1"), line("ABR2")])
+    assert column(segment_buyers(campaign.conversions, date(2026, 7, 1)), "segment") == [0, 0]
+
+
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     forecast = records(models.daily_order_forecast(spark, large_dir))
     orders = Campaign.from_folder(spark, large_dir).orders

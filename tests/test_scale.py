@@ -70,8 +70,10 @@ def test_a_lookup_lets_adaptive_execution_split_a_hot_key(skewed, per_key, setti
     assert largest_share(lookup(skewed, per_key, ["key"])) < 0.15
 
 
-def test_equal_rows_are_sorted_in_many_tasks(skewed):
-    assert largest_share(sort_evenly(skewed.select("key"), [F.col("key")])) < 0.15
+def test_equal_rows_are_sorted_in_many_tasks(spark, skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    fair_share = 1 / min(32, spark.sparkContext.defaultParallelism)
+    assert largest_share(sort_evenly(skewed.select("key"), [F.col("key")])) < fair_share + 0.05
 
 
 def test_a_hot_key_is_counted_off_in_many_tasks(skewed):
