@@ -35,12 +35,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def key_or_stand_in(key: str, content: Sequence[str]) -> Column:
-    """A text key or, where it is null, a digest of the row's ``content`` and input partition.
+    """A key as text or, where it is null, a digest of the row's ``content`` and input partition.
 
     Shuffling by this keeps keyless rows apart, even if they are copies of one another.
     """
     row = F.to_json(F.struct(F.spark_partition_id(), *content), _FULL_PRECISION)
-    return F.coalesce(key, F.concat(F.lit("no key "), F.sha2(row, 256)))
+    return F.coalesce(F.col(key).cast("string"), F.concat(F.lit("no key "), F.sha2(row, 256)))
 
 
 def first_per_known_key(rows: DataFrame, key: str, order: Sequence[str], keep_as: str) -> DataFrame:
