@@ -16,7 +16,6 @@ from ordertrail.feeds import FEEDS
 from ordertrail.plans.bronze import land_exports, land_tables
 from ordertrail.plans.database import publish_layer, verify_layer
 from ordertrail.plans.gate import UNREADABLE_EVENTS, publish_if_readable
-from ordertrail.plans.incremental import CurrentBilling, CurrentConversions
 from ordertrail.plans.refresh import Refresh, full_run, stored_performance_report
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
 from ordertrail.quality.profiles import feed_shapes
@@ -26,6 +25,8 @@ from ordertrail.sources.warehouse import BRONZE, LAYERS, Warehouse
 from ordertrail.tables.calendar import STANDARD_CALENDAR, Calendar
 
 STREAM_JOBS = {
+    "billing": streaming.BillingUpkeep,
+    "conversions": streaming.ConversionUpkeep,
     "route-events": streaming.EventRouter,
     "first-sends": streaming.FirstSends,
     "hourly-monitor": streaming.HourlyRuleMonitor,
@@ -72,15 +73,6 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return build.summary()
 
 
-def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge new bronze loads into the current billing and conversion tables."""
-    campaign = Campaign.from_warehouse(Warehouse(spark, args.warehouse))
-    folder = f"{args.warehouse}/current"
-    CurrentBilling(spark, f"{folder}/billing").catch_up(campaign.raw_billing)
-    conversions = CurrentConversions(spark, f"{folder}/conversions", args.policy)
-    conversions.catch_up(campaign.raw_events, campaign.raw_billing)
-
-
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the KPIs and their breakdowns from the stored gold tables."""
     return stored_performance_report(Warehouse(spark, args.warehouse), args.policy)
@@ -161,7 +153,6 @@ _COMMANDS: dict[Callable, str] = {
     watch: "exports warehouse --every --files-per-batch",
     gate: "warehouse",
     refresh: f"warehouse --build-id {_CAMPAIGN}",
-    merge: "warehouse --policy",
     report: "warehouse --policy",
     sql: "warehouse statement",
     publish: "warehouse layer connection --connections",

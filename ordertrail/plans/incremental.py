@@ -27,7 +27,8 @@ def pending_loads(
 
     The rows are sorted into their months in one pass, so no batch reads another's. A batch is
     numbered by its latest load: a month that was applied while it was still open comes up again
-    with only its newer loads. Every load in ``rows`` must be complete.
+    with only its newer loads. Every load in ``rows`` must be complete, but old loads may be left
+    out to save scanning them.
     """
     applied = F.from_json(F.lit(json.dumps(table.applied())), "map<string,long>")
     month, number = month_label("loaded_at"), epoch_micros("loaded_at")
@@ -96,15 +97,40 @@ class CurrentConversions:
         self.spark = spark
         self.policy = policy
         nothing = (no_rows(spark, feed.bronze_schema) for feed in (EVENTS, BILLING))
-        schema = self._arrivals(*nothing).drop("loaded_at").schema
+        schema = self.arrivals(*nothing).drop("loaded_at").schema
         self.table = IncrementalTable(spark, path, schema)
 
     def catch_up(self, raw_events: DataFrame, raw_billing: DataFrame) -> None:
         """Apply every load that the table has not seen; loads that it holds change nothing."""
         with ScratchFolder(self.spark, "loads") as scratch:
-            everything = self._arrivals(raw_events, raw_billing)
+            everything = self.arrivals(raw_events, raw_billing)
             for batch, arrivals in pending_loads(self.table, everything, scratch):
-                self._apply(batch, scratch.stage(self._changes(arrivals.drop("loaded_at"))))
+                self.apply(batch, arrivals)
+
+    def arrivals(self, raw_events: DataFrame, raw_billing: DataFrame) -> DataFrame:
+        """Events and billing lines in the form of the table's rows, with their ``loaded_at``."""
+        lines = raw_billing.where(F.isnotnull("order_id")).select(
+            F.col("order_id").alias("af_order_id"),
+            sortable(BILLING.columns).alias("line"),
+            "loaded_at",
+        )
+        return stack([comparable_sends(raw_events, self.policy, "loaded_at"), lines])
+
+    def apply(self, batch: Batch, arrivals: DataFrame) -> None:
+        """Merge a stored batch of ``arrivals``, unless the table holds that batch already."""
+        if self.table.holds(batch):
+            return
+        key = ["af_order_id"]
+        with ScratchFolder(self.spark, "changes") as scratch:
+            changes = scratch.stage(self._changes(arrivals.drop("loaded_at")))
+            folders = _distinct_values(changes, F.explode(F.array(_folder(), "old_folder")))
+            untouched = lookup(self.table.read(folders), changes.select(*key), key, "left_anti")
+            rows = (
+                stack([untouched, changes.drop("old_folder")])
+                .withColumns({"event_month": _folder(), "day": day_of("send.event_time")})
+                .hint("rebalance", "event_month", "day")
+            )
+            self.table.replace_parts(batch, folders, rows.drop("day"), "event_month")
 
     def read(self) -> DataFrame:
         """One row per order, labelled as in the conversion report."""
@@ -131,14 +157,6 @@ class CurrentConversions:
             "conversion_category",
         )
 
-    def _arrivals(self, raw_events: DataFrame, raw_billing: DataFrame) -> DataFrame:
-        lines = raw_billing.where(F.isnotnull("order_id")).select(
-            F.col("order_id").alias("af_order_id"),
-            sortable(BILLING.columns).alias("line"),
-            "loaded_at",
-        )
-        return stack([comparable_sends(raw_events, self.policy, "loaded_at"), lines])
-
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """The rows that the arrivals add or alter, with the folder that each was in before."""
         key, keyed = ["af_order_id"], F.isnotnull("af_order_id")
@@ -166,18 +184,6 @@ class CurrentConversions:
         )
         return stack([altered, arrivals.where(~keyed)])
 
-    def _apply(self, batch: Batch, changes: DataFrame) -> None:
-        """Rewrite the folders that the changed rows leave or enter."""
-        folders = _distinct_values(changes, F.explode(F.array(_folder(), "old_folder")))
-        key = ["af_order_id"]
-        untouched = lookup(self.table.read(folders), changes.select(*key), key, "left_anti")
-        rows = (
-            stack([untouched, changes.drop("old_folder")])
-            .withColumns({"event_month": _folder(), "day": day_of("send.event_time")})
-            .hint("rebalance", "event_month", "day")
-        )
-        self.table.replace_parts(batch, folders, rows.drop("day"), "event_month")
-
 
 @cache
 def _folder() -> Column:

@@ -29,7 +29,8 @@ def resend_audit(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
     events = stage(comparable_sends(raw_events, policy).dropna(subset=key), "sends")
     resent = salted_lookup(events, duplicate_keys(events, key), key, "left_semi")
     first_valid = F.min("send")["is_valid"]
-    return resent.select("send", "send.*").groupBy(*key).agg(
+    sends = resent.select("send", "send.*")
+    return sends.groupBy(*key).agg(
         F.count("*").alias("sends"),
         F.count_distinct("event_value").alias("payloads"),
         F.count_distinct("user_id").alias("users"),

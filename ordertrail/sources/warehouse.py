@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertrail.errors import DataError
 from ordertrail.session import run_together
 from ordertrail.sources.files import SharedPath
 from ordertrail.sources.scratch import ScratchFolder
@@ -55,6 +56,8 @@ class Warehouse:
         The rows are written under a name that readers skip and then moved into place, so a batch
         that was cut off adds nothing.
         """
+        if self._record(layer, name).exists():
+            raise DataError(f"{layer}.{name} is replaced as a whole and cannot be appended to")
         table = self.root / f"{layer}/{name}"
         target, draft = table / f"{_BATCH}={batch}", table / f"_draft-{uuid4().hex}"
         if not target.exists():

@@ -9,9 +9,12 @@ from ordertrail.streaming.events import (
 from ordertrail.streaming.job import StreamJob, read_feed
 from ordertrail.streaming.landing import ExportLanding
 from ordertrail.streaming.matching import OrderBillingMatch
+from ordertrail.streaming.upkeep import BillingUpkeep, ConversionUpkeep
 from ordertrail.streaming.users import InstallConversion, UserDimension
 
 __all__ = [
+    "BillingUpkeep",
+    "ConversionUpkeep",
     "EventRouter",
     "ExportLanding",
     "FirstSends",

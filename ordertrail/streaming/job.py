@@ -46,7 +46,10 @@ def micro_batch(number: int) -> Batch:
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and output share one folder. Starting it again there resumes it."""
+    """A job whose checkpoint and output share one folder. Starting it again there resumes it.
+
+    Rows are judged when they arrive, so a new policy calls for a new folder.
+    """
 
     #: The feeds whose streams ``start`` takes, in order.
     feeds: tuple[Feed, ...]
@@ -101,7 +104,18 @@ class AppendJob(StreamJob):
         return self.spark.read.schema(self.schema).parquet(self.output).select(*self.schema.names)
 
 
-class UpsertJob(StreamJob):
+class MergeJob(StreamJob):
+    """Applies each micro-batch with batch code, which must ignore a batch that it has seen."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame, number: int) -> None:
+        """Apply one micro-batch."""
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self.merge)
+
+
+class UpsertJob(MergeJob):
     """Merges its rows into a keyed table.
 
     No row is ever too late for these jobs, so no watermark could bound a state store. The stored
@@ -117,11 +131,7 @@ class UpsertJob(StreamJob):
         return UpsertTable(self.spark, self.output, self.schema, self.combine)
 
     def merge(self, rows: DataFrame, number: int) -> None:
-        """Apply one micro-batch."""
         self.table.upsert(micro_batch(number), rows)
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self.merge)
-
     def read(self) -> DataFrame:
         return self.table.read()

@@ -6,8 +6,7 @@ import pytest
 
 from ordertrail.cli import main
 from ordertrail.feeds import BILLING, EVENTS, INSTALLS
-from ordertrail.plans.incremental import CurrentConversions
-from tests.comparison import column, records
+from tests.comparison import records
 from tests.rows import csv_lines, event, install, line, write_exports
 
 
@@ -48,12 +47,8 @@ def test_a_batch_run_under_another_policy(command, exports, tmp_path):
 def test_a_continuous_run(spark, command, exports, tmp_path, capsys):
     warehouse = tmp_path / "warehouse"
     assert sum(row["landed_rows"] for row in command("watch", exports, warehouse)) == 4
-    routes = sorted(row["route"] for row in command("stream", warehouse, "route-events"))
-    assert routes == ["unreadable", "valid"]
-
-    assert main(["merge", str(warehouse)]) == 0
-    current = CurrentConversions(spark, f"{warehouse}/current/conversions").read()
-    assert sorted(column(current, "is_approved")) == ["Not OK", "OK"]
+    verdicts = sorted(row["is_approved"] for row in command("stream", warehouse, "conversions"))
+    assert verdicts == ["Not OK", "OK"]
 
     assert main(["gate", str(warehouse)]) == 1
     assert "unreadable events are listed in" in capsys.readouterr().err

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertrail import Campaign, CampaignPolicy, Warehouse
-from ordertrail.errors import LoadMismatchError, RepeatedKeyError, SchemaError
+from ordertrail.errors import DataError, LoadMismatchError, RepeatedKeyError, SchemaError
 from ordertrail.feeds import BILLING, EVENTS, FEEDS
 from ordertrail.plans.database import database_kpis, publish_layer, verify_layer
 from ordertrail.plans.gate import PARSED_EVENTS, publish_if_readable
@@ -170,6 +170,13 @@ def test_a_database_table_with_surplus_rows_is_written_again(spark, monkeypatch)
             database.replace("bronze", "raw_billing", rows)
 
 
+def test_a_replaced_table_takes_no_appends(spark):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace("bronze", "numbers", spark.range(2))
+    with pytest.raises(DataError, match="cannot be appended to"):
+        warehouse.append("bronze", "numbers", spark.range(1), batch=0)
+
+
 def test_differing_rows_are_paired_one_to_one(spark):
     sent = frame(spark, BILLING, [line(), line(), line(), line(status=None)])
     found = frame(spark, BILLING, [line(), line(status=None), line(status="")])

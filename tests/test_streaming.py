@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from ordertrail import Campaign, Warehouse, streaming
 from ordertrail.feeds import BILLING, EVENTS, FEEDS, INSTALLS
 from ordertrail.functions.rules import RULE_FLAGS
+from ordertrail.queries.plain_sql import statement
 from ordertrail.sources.incremental import UpsertTable
 from tests.awkward import LOADS, awkward_feeds
-from tests.comparison import assert_same_bag, assert_same_rows, column, records, tuples
-from tests.rows import arrow_table, campaign_of, csv_lines, event, line, write_exports
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_bag,
+    assert_same_rows,
+    column,
+    records,
+    tuples,
+)
+from tests.rows import arrow_table, campaign_of, csv_lines, event, line, write_exports, write_tables
 
 ROWS = dict(zip(FEEDS, awkward_feeds(seed=31)))
 
@@ -32,8 +40,8 @@ class Deliveries:
     def deliver(self, select=lambda rows: rows) -> None:
         for feed, inbox in self.inboxes.items():
             inbox.mkdir(exist_ok=True)
-            table = arrow_table(feed, select(ROWS[feed]))
-            pq.write_table(table, inbox / f"{next(self.numbers)}.parquet")
+            pq.write_table(arrow_table(feed, select(ROWS[feed])), inbox / "_draft")
+            (inbox / "_draft").rename(inbox / f"{next(self.numbers)}.parquet")
 
     def run(self) -> streaming.StreamJob:
         job = self.new_job()
@@ -115,6 +123,32 @@ def test_the_user_dimension_equals_a_rebuild(spark, tmp_path, campaign):
     assert_same_rows(job.read(), campaign.dim_user)
 
 
+@pytest.mark.parametrize(
+    ("kind", "name"),
+    [
+        (streaming.BillingUpkeep, "billing_upsert"),
+        (streaming.ConversionUpkeep, "conversion_incremental_refresh"),
+    ],
+)
+def test_incremental_tables_do_not_depend_on_their_batches(spark, tmp_path, kind, name):
+    job = Deliveries(spark, kind, tmp_path).in_thirds()
+    assert_matches_sql(job.read(), statement(name), write_tables(tmp_path, *ROWS.values()))
+
+
+def test_a_polling_job_picks_up_later_files(spark, tmp_path, events):
+    deliveries = Deliveries(spark, streaming.EventRouter, tmp_path)
+    deliveries.deliver(lambda rows: rows[:10])
+    job, stream = deliveries.new_job(), streaming.read_feed(spark, EVENTS, f"{tmp_path}/events")
+    query = job.start(stream, every=timedelta(milliseconds=200))
+    try:
+        query.processAllAvailable()
+        deliveries.deliver(lambda rows: rows[10:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.read().count() == len(events)
+
+
 def test_installs_convert_whichever_side_arrives_first(spark, tmp_path, events):
     expected = []
     for user, start in {(row["user_id"], row["install_time"]) for row in ROWS[INSTALLS]}:

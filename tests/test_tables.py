@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from ordertrail.quality.profiles import payload_key_profile
 from ordertrail.reports import kpis
 from ordertrail.reports.reconciliation import recover_unmatched_orders
 from ordertrail.tables.deliverables import install_report
@@ -94,6 +95,12 @@ def test_tables_do_not_depend_on_input_order_or_partitioning(spark, settings):
         assert_same_rows(getattr(forwards, table), getattr(backwards, table))
 
 
+def test_a_repeated_payload_key_is_profiled_once_with_its_last_value(spark):
+    raw = campaign_of(spark, events=[event(event_value='{"a":1,"b":{"c":1,"c":2},"a":"x"}')])
+    profile = payload_key_profile(raw.raw_events).select("payload_key", "json_type", "events")
+    assert sorted(map(tuple, profile.collect())) == [("a", "string", 1), ("b", "object", 1)]
+
+
 def test_splitting_a_crowded_cell_loses_no_proposed_partner(spark):
     events = [event(None)] * 9 + [event("ABR5", user_id="u2")]
     billing = [line(f"L{number}") for number in range(4)] + [line("abr5", user_id="u2")]
