@@ -40,7 +40,7 @@ def key_or_stand_in(key: str, content: Sequence[str]) -> Column:
     Shuffling by this keeps keyless rows apart, even if they are copies of one another.
     """
     row = F.to_json(F.struct(F.spark_partition_id(), *content), _FULL_PRECISION)
-    return F.coalesce(F.col(key).cast("string"), F.concat(F.lit("no key "), F.sha2(row, 256)))
+    return F.coalesce(F.col(key).cast("string"), F.concat(F.sha2(row, 256), F.lit(" no key")))
 
 
 def first_per_known_key(rows: DataFrame, key: str, order: Sequence[str], keep_as: str) -> DataFrame:
