@@ -1,6 +1,7 @@
 """The command line: run a job against a warehouse, or a query against a data folder."""
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail import queries, streaming
 from ordertrail.campaign import Campaign
-from ordertrail.errors import DataError
+from ordertrail.errors import DataError, LoadMismatchError
 from ordertrail.feeds import FEEDS
 from ordertrail.plans.bronze import land_exports, land_tables
 from ordertrail.plans.database import publish_layer, verify_layer
@@ -21,6 +22,7 @@ from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
 from ordertrail.quality.profiles import feed_shapes
 from ordertrail.session import start_session
 from ordertrail.sources.database import Database
+from ordertrail.sources.scratch import stage
 from ordertrail.sources.warehouse import BRONZE, LAYERS, Warehouse
 from ordertrail.tables.calendar import STANDARD_CALENDAR, Calendar
 
@@ -93,7 +95,11 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     if not tables:
         raise DataError(f"the {args.layer} layer has no tables")
     publish_layer(database, args.layer, tables)
-    return verify_layer(database, args.layer, tables)
+    comparison = stage(verify_layer(database, args.layer, tables), "load-check")
+    differing = [row.table_name for row in comparison.collect() if row.differing_rows]
+    if differing:
+        raise LoadMismatchError(f"the database's rows differ in {', '.join(differing)}")
+    return comparison
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -175,6 +181,8 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ordertrail").setLevel(logging.INFO)
     try:
         result = args.action(start_session(), args)
     except DataError as error:

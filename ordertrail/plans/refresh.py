@@ -1,5 +1,6 @@
 """Rebuilding silver, gold and the two reports, each layer from the stored one below it."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -12,6 +13,7 @@ from ordertrail.operators.shape import stack
 from ordertrail.plans.bronze import land_exports
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
 from ordertrail.quality.keys import key_profile, require_unique_keys
+from ordertrail.quality.profiles import feed_shapes
 from ordertrail.reports import kpis
 from ordertrail.session import run_together
 from ordertrail.sources.warehouse import GOLD, SILVER, TableId, Warehouse
@@ -21,6 +23,8 @@ from ordertrail.tables.events import order_events, without_resends
 from ordertrail.tables.installs import clean_installs
 from ordertrail.tables.users import dim_user
 
+log = logging.getLogger(__name__)
+
 SILVER_KEYS = {"installs": ["user_id"], "billing": ["order_id"], "order_events": ["af_order_id"]}
 GOLD_KEYS = {
     "dim_user": "user_id",
@@ -32,19 +36,24 @@ GOLD_KEYS = {
 REPORT_INPUTS = ("fact_install", "fact_conversion", "dim_user")
 
 
+def _describe_build(build_id: str, campaign: Campaign) -> str:
+    """Everything that a build's tables depend on, with bronze known by its rows and last load."""
+    shapes = sorted(map(tuple, feed_shapes(campaign.feeds).collect()))
+    return f"{build_id} {shapes} {campaign.policy} {campaign.calendar}"
+
+
 class Refresh:
     """One build of a warehouse's silver and gold layers from a campaign's bronze feeds.
 
     Without a ``build_id`` every table is replaced. With one, a table that an earlier attempt of
-    the same build completed is kept, so a stopped refresh can simply be started again. The id
-    stands for one state of the input: use a new one, such as the load's date, when bronze changes.
-    A change of policy or calendar starts a new build by itself.
+    the same build completed is kept, so a stopped refresh can simply be started again. A new
+    load, policy or calendar starts a new build even under the old id.
     """
 
     def __init__(self, campaign: Campaign, warehouse: Warehouse, build_id: str | None = None):
         self.campaign = campaign
         self.warehouse = warehouse
-        self.build = f"{build_id} {campaign.policy} {campaign.calendar}" if build_id else ""
+        self.build = _describe_build(build_id, campaign) if build_id else ""
         self.reused: dict[TableId, bool] = {}
         self._stored: dict[TableId, DataFrame] = {}
 
@@ -138,6 +147,7 @@ class Refresh:
                 rows = definitions[name]()
                 self._stored[layer, name] = self.warehouse.replace(layer, name, rows, self.build)
             self.reused[layer, name] = reuse
+            log.info("%s %s.%s", "Kept" if reuse else "Stored", layer, name)
             return self.table(layer, name)
 
         stored = run_together(self.warehouse.spark, (partial(store, name) for name in definitions))

@@ -32,8 +32,8 @@ def feed_shapes(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def preview_events(raw_events: DataFrame, count: int = 5) -> DataFrame:
     """Any few raw events, with the order id and device time that their payloads spell."""
-    shown = with_payload_text(raw_events.limit(count))
-    return shown.select(*raw_events.columns, "af_order_id", "time_local_text")
+    parsed = with_payload_text(raw_events, spread=False)
+    return parsed.select(*raw_events.columns, "af_order_id", "time_local_text").limit(count)
 
 
 def column_profile(table_name: str, rows: DataFrame) -> DataFrame:

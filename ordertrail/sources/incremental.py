@@ -6,6 +6,7 @@ job that stops half-way therefore leaves the previous table intact. There is one
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from ordertrail.operators.shape import no_rows, stack
 from ordertrail.sources.files import SharedPath
 
+log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """A batch's source, and a number that rises with each batch from that source."""
@@ -108,6 +111,7 @@ class IncrementalTable:
         commit = _Commit(current.version + 1, applied, kept | added)
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         self._known = commit
+        log.info("Committed %s to %s as version %d", batch, self.root, commit.version)
 
 
 class UpsertTable:

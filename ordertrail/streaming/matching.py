@@ -52,6 +52,18 @@ class OrderBillingMatch(AppendJob):
             busy.setdefault(row.key_column, []).append(row.key_value)
         self._busy_file.publish_text(json.dumps(busy))
 
+    def follow(
+        self, *folders: str, every: timedelta | None = None, files_per_batch: int | None = None
+    ) -> None:
+        """As for any job; on the first start, busy ids are taken from the files already there."""
+        past = (
+            self.spark.read.schema(feed.bronze_schema).parquet(folder, recursiveFileLookup=True)
+            for feed, folder in zip(self.feeds, folders, strict=True)
+        )
+        if not self._busy_file.exists():
+            self.spread_busy_orders(*past)
+        super().follow(*folders, every=every, files_per_batch=files_per_batch)
+
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         if not self._busy_file.exists():
             self._busy_file.publish_text("{}")

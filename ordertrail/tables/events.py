@@ -51,13 +51,15 @@ def _payload_steps() -> tuple[dict[str, Column], ...]:
     )
 
 
-def with_payload_text(events: DataFrame) -> DataFrame:
+def with_payload_text(events: DataFrame, spread: bool = True) -> DataFrame:
     """Add the ``PAYLOAD_KEYS`` as text, and ``bad_json`` for payloads that are not strict JSON.
 
-    An ordinary payload is parsed once, whatever filters follow.
+    An ordinary payload is parsed once, whatever filters follow. Turn ``spread`` off if only the
+    first few rows will be read.
     """
     parse, recheck, unpack = _payload_steps()
-    parsed = with_columns_once(spread_if_small(events).withColumns(parse), recheck)
+    events = spread_if_small(events) if spread else events
+    parsed = with_columns_once(events.withColumns(parse), recheck)
     return parsed.withColumns(unpack).drop("_fields", "_exact")
 
 

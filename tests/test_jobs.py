@@ -97,10 +97,12 @@ def test_a_restart_keeps_complete_tables_and_rebuilds_a_half_written_one(spark,
     assert_tables_follow_from(warehouse, awkward_dir)
 
 
-def test_another_build_or_policy_reuses_nothing(spark, small):
+def test_another_build_policy_or_load_reuses_nothing(spark, small):
     warehouse = Warehouse.scratch(spark)
     stricter = replace(small, policy=CampaignPolicy(max_offset_min=179))
-    for campaign, build_id in [(small, "a"), (small, "b"), (stricter, "b"), (stricter, None)]:
+    grown = campaign_of(spark, [install()], [event()], [line()] * 2, policy=stricter.policy)
+    builds = [(small, "a"), (small, "b"), (stricter, "b"), (grown, "b"), (grown, None)]
+    for campaign, build_id in builds:
         refresh = Refresh(campaign, warehouse, build_id)
         refresh.silver()
         assert not any(refresh.reused.values())
