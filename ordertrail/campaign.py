@@ -89,7 +89,7 @@ class Campaign:
     @cached_property
     def events(self) -> DataFrame:
         """Every event, resends included, parsed and judged."""
-        return events.judged_events(self.raw_events, self.policy)
+        return events.validated_events(self.raw_events, self.policy)
 
     @cached_property
     def orders(self) -> DataFrame:

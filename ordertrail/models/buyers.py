@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import money_total
 from ordertrail.functions.times import WEEK, day_of, moment, seconds_between
-from ordertrail.models.training import fit_and_store, split_by_time
+from ordertrail.models.training import split_by_time
 from ordertrail.operators.joins import salted_lookup
 from ordertrail.operators.shape import listed, stack
 from ordertrail.reports.buyers import purchases
@@ -77,7 +77,8 @@ def predict_early_value(
         ]
     )
     examples = examples.withColumn("label", F.expr(bounded["label"]))
-    model = fit_and_store(pipeline, examples, model_path)
+    pipeline.fit(examples).save(model_path)
+    model = PipelineModel.load(model_path)
     predicted = F.expr("greatest(0, revenue_7d + greatest(0, prediction)) AS predicted_60d")
     return model.transform(buyers).select(
         "user_id", "first_time", "split", "revenue_7d", "revenue_60d", predicted

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.json import object_fields
 from ordertrail.functions.times import WEEK
-from ordertrail.models.training import magnitude, split_by_time, with_probability
+from ordertrail.models.training import (
+    Features,
+    magnitude,
+    split_by_time,
+    train_classifier,
+    with_score,
+)
 from ordertrail.operators.shape import named
 from ordertrail.operators.temporal import with_followed_flag
 from ordertrail.reports.sites import touch_gap
+from ordertrail.sources.scratch import stage
 from ordertrail.tables.installs import is_identified
 
 # The payload keys that describe an order's checkout.
@@ -24,29 +31,25 @@ def with_converted(installs: DataFrame, events: DataFrame, horizon: timedelta =
     return with_followed_flag(identified, events, "user_id", times, horizon, "converted")
 
 
-def score_installs(
-    installs: DataFrame, events: DataFrame, test_from: datetime, model_path: str
-) -> DataFrame:
-    """Each install's chance to convert, judged by what is known when it happens."""
-    features = {
-        name: F.col(name)
-        for name in ("site_id", "platform", "device_model", "device_category", "country_code")
+def install_features() -> Features:
+    """What is known about a clean install when it happens."""
+    plain = ("site_id", "platform", "device_model", "device_category", "country_code")
+    return {
+        **{name: F.col(name) for name in plain},
+        "signed_in": F.isnotnull("customer_user_id"),
+        "touch_gap": magnitude(touch_gap()),
     }
-    features |= {"signed_in": F.isnotnull("customer_user_id"), "touch_gap": magnitude(touch_gap())}
-    rows = with_converted(installs, events).select(
-        "user_id",
-        "install_time",
-        split_by_time("install_time", test_from),
-        "converted",
-        *named(features),
-    )
-    return with_probability(rows, list(features), "converted", model_path).drop(*features)
 
 
-def score_orders(conversions: DataFrame, test_from: datetime, model_path: str) -> DataFrame:
-    """Each valid order's chance to be approved, judged by its own event alone."""
+def with_checkout(orders: DataFrame) -> DataFrame:
+    """Add the payload's ``checkout`` details, which ``order_features`` reads."""
+    return orders.withColumn("checkout", object_fields(F.col("event_value"), _CHECKOUT_KEYS))
+
+
+def order_features() -> Features:
+    """What an order's own event says about it. Nothing comes from the CRM."""
     checkout = F.col("checkout")
-    features = {
+    return {
         "site_id": F.col("site_id"),
         "platform": F.col("platform"),
         "payment_method": checkout["payment::method"],
@@ -55,15 +58,30 @@ def score_orders(conversions: DataFrame, test_from: datetime, model_path: str) -
         "cart_size": F.floor(F.log2(checkout["cart::size"].try_cast("int"))).cast("string"),
         "amount": F.floor(F.log2("event_revenue")).cast("string"),
     }
-    rows = (
-        conversions.where("is_valid")
-        .withColumn("checkout", object_fields(F.col("event_value"), _CHECKOUT_KEYS))
-        .select(
-            "af_order_id",
-            "event_time",
-            split_by_time("event_time", test_from),
-            F.col("is_approved").alias("approved"),
-            *named(features),
-        )
+
+
+def score_installs(
+    installs: DataFrame, events: DataFrame, test_from: datetime, model_path: str
+) -> DataFrame:
+    """Learn from the installs before ``test_from`` and score every install's chance to convert."""
+    rows = with_converted(installs, events).select("*", split_by_time("install_time", test_from))
+    shown = ["user_id", "install_time", "split", "converted"]
+    return _train_and_score(rows, shown, install_features(), "converted", model_path)
+
+
+def score_orders(conversions: DataFrame, test_from: datetime, model_path: str) -> DataFrame:
+    """Learn from the orders before ``test_from`` and score each valid one's chance of approval."""
+    rows = with_checkout(conversions.where("is_valid")).select(
+        "*", split_by_time("event_time", test_from), F.col("is_approved").alias("approved")
     )
-    return with_probability(rows, list(features), "approved", model_path).drop(*features)
+    shown = ["af_order_id", "event_time", "split", "approved"]
+    return _train_and_score(rows, shown, order_features(), "approved", model_path)
+
+
+def _train_and_score(
+    rows: DataFrame, shown: list[str], features: Features, label: str, model_path: str
+) -> DataFrame:
+    staged = stage(rows.select(*shown, *named(features)), "features")
+    computed = {name: F.col(name) for name in features}
+    train_classifier(staged.where("split = 'train'"), computed, label, model_path)
+    return with_score(staged, computed, model_path).select(*shown, "score")

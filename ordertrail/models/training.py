@@ -1,5 +1,6 @@
-"""What the learned models share: the split by time, and scoring with the stored model."""
+"""What the learned models share: the split by time, and a stored classifier."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.times import moment
-from ordertrail.operators.shape import listed, stack
+from ordertrail.operators.shape import listed, named, stack
 from ordertrail.sources.scratch import stage
 
+Features = Mapping[str, Column]
+
 _HASH_SLOTS = 1 << 16
 # The ridge penalty for the whole training set: a category needs some dozens of rows to count.
 _PENALTY = 10.0
@@ -29,37 +32,34 @@ def magnitude(value: Column) -> Column:
     return (F.signum(value) * F.ceil(F.log10(F.abs(value) + 1))).cast("int").cast("string")
 
 
-def fit_and_store(pipeline: Pipeline, examples: DataFrame, model_path: str) -> PipelineModel:
-    """Fit a pipeline, store it, and return it as read back. ``model_path`` must be new."""
-    pipeline.fit(examples).save(model_path)
-    return PipelineModel.load(model_path)
-
-
-def with_probability(
-    rows: DataFrame, features: list[str], label: str, model_path: str
-) -> DataFrame:
-    """Learn a boolean ``label`` from the ``train`` rows and give every row its ``score``.
+def train_classifier(history: DataFrame, features: Features, label: str, model_path: str) -> None:
+    """Learn a boolean ``label`` and store the model. ``model_path`` must be new.
 
     The model is a logistic regression on hashed features. Hashing needs no vocabulary, so the
     model's size does not grow with the data, and null or unseen values need no special care.
     Equal examples are counted first, so each training pass reads only the distinct ones.
     """
-    rows = stage(rows, "features")
-    train = rows.where("split = 'train'").selectExpr(*features, f"double({label}) AS label")
+    known = history.select(*named(features), F.col(label).cast("double").alias("label"))
     # One featureless example of each outcome keeps the fit defined when history is one-sided.
-    train = stack([train, listed(rows.sparkSession, "label", [0.0, 1.0])])
-    examples = stage(train.groupBy(*features, "label").count(), "examples")
+    known = stack([known, listed(history.sparkSession, "label", [0.0, 1.0])])
+    examples = stage(known.groupBy(*features, "label").count(), "examples")
     pipeline = Pipeline(
         stages=[
-            FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_SLOTS),
+            FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS),
             LogisticRegression(
                 weightCol="count",
-                regParam=_PENALTY / train.count(),
+                regParam=_PENALTY / examples.agg(F.sum("count")).first()[0],
                 standardization=False,
                 maxIter=_MAX_ITERATIONS,
                 tol=1e-4,
             ),
         ]
     )
-    scored = fit_and_store(pipeline, examples, model_path).transform(rows)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    pipeline.fit(examples).save(model_path)
+
+
+def with_score(rows: DataFrame, features: Features, model_path: str) -> DataFrame:
+    """Add the ``score`` that a stored classifier gives each row."""
+    inputs = rows.select(F.struct("*").alias("row"), *named(features))
+    scored = PipelineModel.load(model_path).transform(inputs)
+    return scored.select("row.*", vector_to_array(F.col("probability"))[1].alias("score"))

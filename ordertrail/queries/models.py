@@ -64,4 +64,4 @@ def site_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession) -> str:
-    return str(ScratchFolder(spark, "model") / "pipeline")
+    return str(ScratchFolder(spark, "model") / "fitted")

@@ -1,2 +1,2 @@
--- uses: judged_events
-SELECT * EXCLUDE (raw, loaded_at, is_valid, is_clean) FROM judged_events
+-- uses: validated_events
+SELECT * EXCLUDE (raw, loaded_at, is_valid, is_clean) FROM validated_events

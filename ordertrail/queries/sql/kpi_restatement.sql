@@ -1,8 +1,8 @@
--- uses: judged_events
+-- uses: validated_events
 WITH versions(version, known_until) AS (
     VALUES ('then', TIMESTAMP '2026-05-01'), ('now', TIMESTAMP 'infinity')
 ), sends AS (
-    SELECT * FROM versions JOIN judged_events ON loaded_at < known_until
+    SELECT * FROM versions JOIN validated_events ON loaded_at < known_until
     QUALIFY af_order_id IS NULL OR 1 = row_number()
         OVER (PARTITION BY version, af_order_id ORDER BY event_time, user_id, raw)
 ), lines AS (

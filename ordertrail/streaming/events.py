@@ -13,7 +13,7 @@ from ordertrail.functions.times import HOUR, slot_start
 from ordertrail.operators.temporal import merge_sessions
 from ordertrail.sources.incremental import UpsertTable, append_only
 from ordertrail.streaming.job import AppendJob, UpsertJob, micro_batch
-from ordertrail.tables.events import comparable_sends, judged_events
+from ordertrail.tables.events import comparable_sends, validated_events
 
 
 class EventRouter(AppendJob):
@@ -24,7 +24,7 @@ class EventRouter(AppendJob):
     def rows(self, events: DataFrame) -> DataFrame:
         readable = F.isnull("parse_error")
         route = F.when(~readable, "unreadable").when(F.col("is_valid"), "valid")
-        return judged_events(events, self.policy).select(
+        return validated_events(events, self.policy).select(
             "user_id",
             "event_time",
             "loaded_at",
@@ -84,7 +84,7 @@ class HourlyRuleMonitor(UpsertJob):
             **{flag.replace("_ok", "_failures"): ~F.col(flag) for flag in RULE_FLAGS},
             "late_events": F.col("loaded_at") - F.col("event_time") > F.lit(self.late_after),
         }
-        return judged_events(events.where(F.isnotnull("event_time")), self.policy).select(
+        return validated_events(events.where(F.isnotnull("event_time")), self.policy).select(
             slot_start("event_time", HOUR).alias("hour_start"),
             *(flag.cast("long").alias(name) for name, flag in counted.items()),
         )
@@ -102,7 +102,7 @@ class UserSessions(UpsertJob):
 
     def rows(self, events: DataFrame) -> DataFrame:
         placed = events.where("user_id IS NOT NULL AND event_time IS NOT NULL")
-        return judged_events(placed, self.policy).select(
+        return validated_events(placed, self.policy).select(
             "user_id",
             F.col("event_time").alias("session_start"),
             F.col("event_time").alias("session_end"),

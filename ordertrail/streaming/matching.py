@@ -15,7 +15,7 @@ from ordertrail.operators.shape import stack
 from ordertrail.quality.sketches import heavy_keys
 from ordertrail.sources.files import SharedPath
 from ordertrail.streaming.job import AppendJob
-from ordertrail.tables.events import judged_events, with_payload_text
+from ordertrail.tables.events import validated_events, with_payload_text
 
 # Zoned times shift with daylight saving, so their bounds get this much slack.
 _SLACK = timedelta(days=1)
@@ -72,7 +72,7 @@ class OrderBillingMatch(AppendJob):
     def rows(self, events: DataFrame, billing: DataFrame) -> DataFrame:
         busy = json.loads(self._busy_file.read_text()) if self._busy_file.exists() else {}
         in_events, in_billing = busy.get("af_order_id", []), busy.get("order_id", [])
-        sends = judged_events(events, self.policy).selectExpr(
+        sends = validated_events(events, self.policy).selectExpr(
             "af_order_id AS order_id", "user_id", "event_time", "is_valid", "loaded_at"
         )
         lines = billing.selectExpr(

@@ -14,7 +14,7 @@ from ordertrail.sources.incremental import UpsertTable
 from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.streaming.job import UpsertJob, micro_batch
 from ordertrail.tables import users
-from ordertrail.tables.events import judged_events
+from ordertrail.tables.events import validated_events
 
 
 class UserDimension(UpsertJob):
@@ -54,7 +54,7 @@ class InstallConversion(UpsertJob):
         return UpsertTable(self.spark, self.output, schema, self.combine)
 
     def rows(self, installs: DataFrame, events: DataFrame) -> DataFrame:
-        judged = judged_events(events, self.policy)
+        judged = validated_events(events, self.policy)
         return stack(
             [
                 installs.selectExpr("user_id", "install_time AS at", "true AS installed"),

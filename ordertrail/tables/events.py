@@ -92,14 +92,14 @@ def apply_rules(parsed: DataFrame, terms: Terms) -> DataFrame:
     return parsed.withColumns(rule_columns(terms))
 
 
-def judge(parsed: DataFrame, terms: Terms) -> DataFrame:
+def validate(parsed: DataFrame, terms: Terms) -> DataFrame:
     """Add the rule flags and the two verdicts to parsed events."""
     return apply_rules(parsed, terms).withColumns(verdict_columns(terms))
 
 
-def judged_events(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
+def validated_events(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
     """Every event, parsed and judged. It needs no shuffle, so it works on streams too."""
-    return judge(parse_events(raw_events), policy)
+    return validate(parse_events(raw_events), policy)
 
 
 def first_sends(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
@@ -109,7 +109,7 @@ def first_sends(raw_events: DataFrame, policy: CampaignPolicy) -> DataFrame:
     """
     events = with_payload(raw_events.select(*EVENTS.columns))
     orders = first_per_known_key(events, "af_order_id", SEND_ORDER, ORDER_KEY)
-    return judge(clean_codes(orders), policy)
+    return validate(clean_codes(orders), policy)
 
 
 def comparable_sends(raw_events: DataFrame, policy: CampaignPolicy, *keep: str) -> DataFrame:
@@ -119,7 +119,7 @@ def comparable_sends(raw_events: DataFrame, policy: CampaignPolicy, *keep: str)
     """
     events = with_payload(raw_events).withColumn("send", sortable(SEND_ORDER))
     send = F.col("send").withField("is_valid", F.col("is_valid")).alias("send")
-    return judge(clean_codes(events), policy).select("af_order_id", send, *keep)
+    return validate(clean_codes(events), policy).select("af_order_id", send, *keep)
 
 
 def numbered_events(
@@ -127,7 +127,7 @@ def numbered_events(
 ) -> DataFrame:
     """Judged events with a gapless ``event_id``. They are staged, so name the columns needed."""
     events = sort_evenly(with_payload(raw_events.select(*EVENTS.columns)), ascending(SEND_ORDER))
-    return number_sorted(judge(clean_codes(events), policy).select(*columns), "event_id")
+    return number_sorted(validate(clean_codes(events), policy).select(*columns), "event_id")
 
 
 def numbered_orders(

@@ -15,6 +15,7 @@ from ordertrail.plans.database import database_kpis, publish_layer, verify_layer
 from ordertrail.plans.gate import PARSED_EVENTS, publish_if_readable
 from ordertrail.plans.refresh import REPORT_INPUTS, Refresh, full_run, stored_performance_report
 from ordertrail.quality.keys import compare_tables
+from ordertrail.queries import jobs
 from ordertrail.queries.plain_sql import statement
 from ordertrail.sources.database import Database, embedded_database
 from ordertrail.sources.scratch import ScratchFolder
@@ -97,6 +98,12 @@ def test_a_restart_keeps_complete_tables_and_rebuilds_a_half_written_one(spark,
     assert_tables_follow_from(warehouse, awkward_dir)
 
 
+@pytest.mark.parametrize("job", [jobs.conversion_report, jobs.install_report, jobs.billing_upsert])
+def test_a_rerun_into_the_same_warehouse_leaves_the_same_table(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement(job.__name__), awkward_dir)
+
+
 def test_another_build_policy_or_load_reuses_nothing(spark, small):
     warehouse = Warehouse.scratch(spark)
     stricter = replace(small, policy=CampaignPolicy(max_offset_min=179))

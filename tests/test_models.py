@@ -6,13 +6,13 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from ordertrail import Campaign
 from ordertrail.models.buyers import segment_buyers
 from ordertrail.models.forecast import forecast_orders
 from ordertrail.models.fraud import site_fraud_scores
-from ordertrail.models.propensity import score_installs, with_converted
+from ordertrail.models.propensity import install_features, score_installs, with_converted
+from ordertrail.models.training import with_score
 from ordertrail.queries import models
 from ordertrail.queries.plain_sql import statement
 from tests.comparison import assert_matches_sql, column, records
@@ -154,7 +154,8 @@ def test_scores_come_from_the_stored_model_and_ignore_test_outcomes(spark, tmp_p
         campaign, path = campaign_of(spark, installs, [event(), *test_events]), str(tmp_path / name)
         scored = score_installs(campaign.installs, campaign.raw_events, datetime(2026, 5, 1), path)
         scores.append(column(scored.orderBy("user_id"), "score"))
-        assert PipelineModel.load(path).stages
+        again = with_score(campaign.installs, install_features(), path).orderBy("user_id")
+        assert column(again, "score") == scores[-1]
     assert scores[0] == pytest.approx(scores[1])
     assert scores[0][0] > scores[0][1]
 
