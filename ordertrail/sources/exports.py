@@ -89,10 +89,8 @@ def header_fields(lines: DataFrame) -> DataFrame:
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
-    files = lines.groupBy("file_path").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("line_text"),
-        F.count_if(_is_record()).alias("source_rows"),
-    )
+    sizes = lines.groupBy("file_path").agg(F.count_if(_is_record()).alias("source_rows"))
+    files = sizes.join(lines.where("line_no = 1"), "file_path", "left")
     feed, names = F.substring_index("file_path", "/", 1), F.col("names")
     problem = (
         F.when(~feed.isin([known.name for known in FEEDS]), "unknown_feed")

@@ -28,7 +28,7 @@ def column_names(headers: Column) -> Column:
 
     Spark has no Unicode decomposition, so this runs in Python, on one row per file.
     """
-    return F.udf(_normalizer(), "array<string>", useArrow=False)(headers)
+    return F.udf(_normalizer(), "array<string>", useArrow=True)(headers)
 
 
 def name_problem(name: Column, names: Column) -> Column:
