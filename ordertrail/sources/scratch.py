@@ -38,6 +38,9 @@ class ScratchFolder(SharedPath):
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
@@ -48,6 +51,22 @@ class ScratchFolder(SharedPath):
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+class Relay:
+    """Stages a series of tables, each made from the one before, and keeps only the latest."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._latest: ScratchFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        folder = ScratchFolder(self._spark, self._label)
+        table = folder.stage(rows)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return table
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, now, and return a table that lasts as long as the application."""
     return ScratchFolder(rows.sparkSession, label).stage(rows)
