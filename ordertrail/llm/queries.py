@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from ordertrail.llm.bpe import BytePairCodec, encode_documents
 from ordertrail.llm.chosen_path import ChosenPath
 from ordertrail.llm.decontamination import measure_contamination
+from ordertrail.llm.licences import LicenceScanner, scan_licences, standard_templates
 from ordertrail.llm.line_dedup import drop_common_lines
+from ordertrail.llm.main_text import extract_main_text, train_extractor
 from ordertrail.llm.near_duplicates import group_near_duplicates
+from ordertrail.llm.page_archive import archive_pages, captured_pages, resolve_revisits
 from ordertrail.llm.quality import fit_likelihood_ratio, judge_quality
 from ordertrail.llm.rows import BROADCAST_KEYS, read_table
 from ordertrail.llm.token_counts import TokenCounter, count_tokens
+from ordertrail.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from ordertrail.llm.warc import read_records
 from ordertrail.operators.joins import broadcast_if_small
+from ordertrail.sources.scratch import ScratchFolder
 
 ENCODING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -50,6 +56,35 @@ def bpe_round_trip(
     )
 
 
+def _is_held_out() -> Column:
+    """Marks a fifth of the ids, whose labels serve only to measure a model. Null is not marked."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents, apart from the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, with its length."""
+    pages = read_table(spark, data_dir, "pages")
+    articles = extract_main_text(pages, train_extractor(pages))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document quotes the benchmark, from which items, and if it is too much."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -71,6 +106,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence, and which licences it names or quotes."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licences(docs, LicenceScanner(standard_templates())).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("mentions.label"))).alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
+        "score",
+    )
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -88,6 +138,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, fit_likelihood_ratio(trusted, docs))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, in ``output`` or else a scratch folder, and report what is read back."""
+    folder = output or str(ScratchFolder(spark, "archive"))
+    files = archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return resolve_revisits(
+        captured_pages(read_records(files)),
+        payload_bytes=F.length("payload").cast("long"),
+        payload_digest=_sha256("payload"),
+    ).drop("url")
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because ten documents share them, and what is left."""
     return drop_common_lines(read_table(spark, data_dir, "documents")).select(
