@@ -9,6 +9,7 @@ and class names hidden, so that the model can read pages that have neither.
 from collections import Counter
 from collections.abc import Iterator
 from importlib.resources import files
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,28 +21,43 @@ from ordertrail.llm.html_blocks import Block, Element, Page, parse_page
 from ordertrail.llm.rows import bounded_sample
 from ordertrail.sources.scratch import ScratchFolder
 
-MAX_TRAINING_CHAINS = 300
+MAX_TRAINING_PAGES = 200
 
 # For training, a page is cut into chains of at most this many blocks.
 _CHAIN_BLOCKS = 48
-_CHAIN_SCHEMA = "struct<features: array<array<string>>, links: array<int>, labels: array<boolean>>"
+_CHAINS = """chains array<struct<
+    features: array<array<string>>, links: array<int>, labels: array<boolean>, weight: double>>"""
 
 # Semantic tags around the article, those around clutter, and those that only format text.
 _CONTENT_TAGS = frozenset({"article", "main"})
 _CLUTTER_TAGS = frozenset({"aside", "button", "dialog", "footer", "form", "header", "menu", "nav"})
+_SEMANTIC_TAGS = _CONTENT_TAGS | _CLUTTER_TAGS
+_CONTENT_MARKS = _CONTENT_TAGS | {"content"}
 _TEXT_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
 _TEXT_NESTING = 4
 
-# The kinds of feature that each view of a training page hides, and the weight of that view.
-_VIEWS = {(): 1.0, ("hint:",): 0.4, ("semantic:",): 0.4, ("hint:", "semantic:"): 0.2}
 
+class _View(NamedTuple):
+    """Whether a page is described with its semantic tags and its hints, and what that weighs."""
 
-def train_extractor(pages: DataFrame, max_chains: int = MAX_TRAINING_CHAINS) -> ChainModel:
+    semantic: bool = True
+    hints: bool = True
+    weight: float = 1.0
+
+    def marks(self, element: Element) -> frozenset[str]:
+        tags = element.tags & _SEMANTIC_TAGS if self.semantic else frozenset()
+        return tags | element.hints if self.hints else tags
+
+
+_VIEWS = (_View(), _View(True, False, 0.3), _View(False, True, 0.3), _View(False, False, 0.3))
+
+
+def train_extractor(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ChainModel:
     """Fit on the labelled pages that come with the library and on a sample of ``pages``.
 
-    At most ``max_chains`` pages are sampled, and at most as many chains collected from them. The
+    At most ``max_pages`` pages are sampled, and of their chains one per page and view is kept. The
     sample weighs no more than the library's pages, so that one site's layout cannot prevail.
     """
     folder = files(__package__) / "labelled_pages"
@@ -49,16 +65,17 @@ def train_extractor(pages: DataFrame, max_chains: int = MAX_TRAINING_CHAINS) ->
     chains = [chain for html in marked_up for chain in labelled_chains(html)]
 
     def compute(htmls: pa.Array) -> list:
-        return [[[chain[:3] for chain in labelled_chains(html)] for html in strings(htmls)]]
+        return [[list(labelled_chains(html)) for html in strings(htmls)]]
 
     with ScratchFolder(pages.sparkSession, "labelled-pages") as scratch:
-        sample = bounded_sample(pages.select("page_id", "html"), max_chains)
-        found = map_column(sample, "html", compute, f"chains array<{_CHAIN_SCHEMA}>")
+        sample = bounded_sample(pages.select("page_id", "html"), max_pages)
+        found = map_column(sample, "html", compute, _CHAINS)
         staged = scratch.stage(found.select("page_id", F.inline("chains")))
-        sampled = bounded_sample(staged, max_chains).drop("page_id").toArrow().to_pylist()
-    weight = min(1.0, len(chains) / max(len(sampled), 1))
-    chains += [Chain(**row, weight=weight) for row in sampled]
-    return fit_chains([view for chain in chains for view in _views(chain)], link_kinds=2)
+        kept = bounded_sample(staged, max_pages * len(_VIEWS)).drop("page_id")
+        sampled = [Chain(**row) for row in kept.toArrow().to_pylist()]
+    share = min(1.0, len(chains) / max(len(sampled), 1))
+    chains += [chain._replace(weight=share * chain.weight) for chain in sampled]
+    return fit_chains(chains, link_kinds=2)
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
@@ -77,62 +94,77 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
 def main_text(html: str, model: ChainModel) -> str:
     page = parse_page(html)
-    is_main = model.decode(*_describe(page))
+    is_main = model.decode(*_describe(page, _View()))
     return "\n\n".join(block.text for block, chosen in zip(page.blocks, is_main) if chosen)
 
 
 def labelled_chains(html: str) -> Iterator[Chain]:
-    """The training chains of a page; none if it has neither labels nor semantic markup."""
+    """The training chains of a page in each view; none without labels or semantic markup."""
     page = parse_page(html)
+    labels = block_labels(page)
+    for view in _VIEWS:
+        features, links = _describe(page, view)
+        for start in range(0, len(labels), _CHAIN_BLOCKS):
+            part = slice(start, start + _CHAIN_BLOCKS)
+            yield Chain(features[part], links[part], labels[part], view.weight)
+
+
+def block_labels(page: Page) -> list[bool]:
+    """Which blocks the page itself marks as its article; empty if it does not say."""
     elements = [block.element for block in page.blocks]
     if any(element.label for element in elements):
-        labels = [element.label == "main" for element in elements]
-    else:
-        by_tag = ([_is_inside(element, tag) for element in elements] for tag in ("article", "main"))
-        labels = next(filter(any, by_tag), [])
-    features, links = _describe(page)
-    for start in range(0, len(labels), _CHAIN_BLOCKS):
-        part = slice(start, start + _CHAIN_BLOCKS)
-        yield Chain(features[part], links[part], labels[part])
-
-
-def _is_inside(element: Element, tag: str) -> bool:
-    """Whether the element lies in such a tag and in no clutter; a headline may lie in a header."""
-    clutter = element.tags & _CLUTTER_TAGS | element.hints - {"content"}
-    return tag in element.tags and clutter <= ({"header", "frame"} if element.tag == "h1" else set())
-
-
-def _views(chain: Chain) -> Iterator[Chain]:
-    for hidden, weight in _VIEWS.items():
-        shown = [[name for name in names if not name.startswith(hidden)] for names in chain.features]
-        yield chain._replace(features=shown, weight=weight * chain.weight)
-
-
-def _describe(page: Page) -> tuple[list[list[str]], list[int]]:
-    """Each block's features, and 1 where it shares its container with the block before it."""
-    blocks = page.blocks
-    if not blocks:
-        return [], []
-    containers = [_container(block.element) for block in blocks]
-    prose: Counter[Element] = Counter()
-    for block, container in zip(blocks, containers):
-        prose[container] += len(block.text) * max(1 - block.link_share, 0)
-    fullest, most = prose.most_common(1)[0]
+        return [element.label == "main" for element in elements]
+    marks = _marks(page, _headline(page), _View())
+    by_tag = ([tag in own and own <= _CONTENT_MARKS for own in marks] for tag in ("article", "main"))
+    return next(filter(any, by_tag), [])
+
+
+def _marks(page: Page, headline: int | None, view: _View) -> list[frozenset[str]]:
+    """Each block's semantic tags and hints.
+
+    Clutter marks around both the headline and the longest block only wrap the layout, and a
+    headline in the header of its article belongs to that article.
+    """
+    marks = [view.marks(block.element) for block in page.blocks]
+    if headline is None:
+        return marks
+    longest = max(page.blocks, key=lambda block: len(block.text))
+    wrapping = marks[headline] & view.marks(longest.element) - _CONTENT_MARKS
+    if marks[headline] & _CONTENT_MARKS:
+        marks[headline] &= _CONTENT_MARKS
+    return [own - wrapping for own in marks]
+
+
+def _describe(page: Page, view: _View) -> tuple[list[list[str]], list[int]]:
+    """Each block's features, and 1 where it shares container and marks with the block before it.
+
+    A block in marked clutter has only its marks as features, or a long comment would outweigh them.
+    """
     headline = _headline(page)
-    titled = containers[headline].blocks if headline is not None else range(0)
+    marks = _marks(page, headline, view)
+    containers = [_container(block.element) for block in page.blocks]
+    prose: Counter[Element] = Counter()
+    for block, own, container in zip(page.blocks, marks, containers):
+        if own <= _CONTENT_MARKS:
+            prose[container] += len(block.text) * max(1 - block.link_share, 0)
+    fullest = max(prose, key=prose.get, default=None)
 
     features = []
-    for place, (block, container) in enumerate(zip(blocks, containers)):
-        names = _markup_features(block.element) + _text_features(block)
-        names.append(f"container:share={int(4 * prose[container] / max(most, 1))}")
+    for place, (block, own, container) in enumerate(zip(page.blocks, marks, containers)):
+        if clutter := own - _CONTENT_MARKS:
+            features.append(["clutter", *(f"mark:{mark}" for mark in sorted(clutter))])
+            continue
+        names = _own_features(block) + [f"mark:{mark}" for mark in sorted(own)]
+        names.append(f"container:share={int(4 * prose[container] / max(prose[fullest], 1))}")
         if place in fullest.blocks:
             names.append("container:within fullest")
         if headline is not None:
             names.append(f"headline:side={(place > headline) - (place < headline)}")
-        if place in titled:
-            names.append(f"headline:sibling={container is containers[headline]}")
+            if place in containers[headline].blocks:
+                names.append(f"headline:sibling={container is containers[headline]}")
         features.append(names)
-    return features, [int(own is last) for own, last in zip(containers, [None, *containers])]
+    settings = list(zip(containers, marks))
+    return features, [int(own == last) for own, last in zip(settings, [None, *settings])]
 
 
 def _container(element: Element) -> Element:
@@ -154,23 +186,12 @@ def _headline(page: Page) -> int | None:
     return min(candidates)[1] if candidates else None
 
 
-def _markup_features(element: Element) -> list[str]:
-    semantic = element.tags & (_CONTENT_TAGS | _CLUTTER_TAGS)
-    names = ["bias", f"tag:{'div' if element.tag in semantic else element.tag}"]
-    names += [f"within:{tag}" for tag in sorted(element.tags & _TEXT_TAGS - {element.tag})]
-    names += [f"semantic:{tag}" for tag in sorted(semantic)]
-    names += [f"hint:{hint}" for hint in sorted(element.hints)]
-    if semantic - _CONTENT_TAGS:
-        names.append("semantic:clutter")
-    if element.innermost_hints - {"content"}:
-        names.append("hint:clutter")
-    if element.tag == "h1" and semantic & _CONTENT_TAGS:
-        names.append("semantic:headline")
-    return names
-
-
-def _text_features(block: Block) -> list[str]:
+def _own_features(block: Block) -> list[str]:
+    tag, ancestors = block.element.tag, block.element.tags
     names = [
+        "bias",
+        f"tag:{'div' if tag in _SEMANTIC_TAGS else tag}",
+        *(f"within:{ancestor}" for ancestor in sorted(ancestors & _TEXT_TAGS - {tag})),
         f"words:{min((block.text.count(' ') + 1).bit_length(), 7)}",
         f"links:{min(int(3 * block.link_share + 0.5), 2)}",
     ]
