@@ -40,7 +40,7 @@ class Training:
     max_examples: int = 20_000
     max_terms: int = 1024
     rank: int = 8
-    sparsity: float = 8.0
+    sparsity: float = 2.0
 
 
 @dataclass(frozen=True)
