@@ -30,6 +30,9 @@ ENCODING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
+# Plain DuckDB statements of the queries that SQL can express, to check them against.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
