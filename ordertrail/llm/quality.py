@@ -7,7 +7,9 @@ raw corpus. Here documents are thresholded instead of resampled. Only Spark func
 
 import json
 import math
+import re
 from dataclasses import dataclass
+from string import punctuation, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,12 @@ from ordertrail.llm.words import SPACED_WORD, find_all
 from ordertrail.operators.shape import named, with_columns_once
 
 BUCKETS = 1 << 14
+
+# A power of two, since the hash of a window is made from those of its halves.
 REPEAT_WINDOW = 8
 
 # Runs of ASCII punctuation are tokens of their own, and case is kept: both tell junk from prose.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_TOKEN = f"[^{re.escape(punctuation)}{whitespace}]+|[{re.escape(punctuation)}]+"
 _SYMBOLS = "#*$%&|<>"
 
 # Log ratios are whole multiples of this unit, so that their sums are exact.
@@ -43,10 +47,10 @@ class LikelihoodRatio:
 
     def mean_over(self, ngrams: Column) -> Column:
         """The mean log ratio of an array of n-gram hashes; 0 for an empty one."""
-        table = F.from_json(F.lit(json.dumps(self.units)), "array<long>")
+        table = F.from_json(F.lit(json.dumps(self.units)), "array<double>")
         total = F.aggregate(
             ngrams,
-            F.lit(0).cast("long"),
+            F.lit(0.0),
             lambda so_far, ngram: so_far + F.get(table, F.pmod(ngram, F.lit(len(self.units)))),
         )
         return total * _NATS_PER_UNIT / F.greatest(F.size(ngrams), F.lit(1))
@@ -128,8 +132,10 @@ def _with_repeated_starts(rows: DataFrame) -> DataFrame:
 
     Sorting brings equal windows together, which keeps the work for a long text at O(n log n).
     """
-    hashes = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, REPEAT_WINDOW)))
-    windows = F.slice(hashes, 1, F.greatest(F.size("words") - (REPEAT_WINDOW - 1), F.lit(0)))
+    rows = rows.withColumn("runs", F.transform("words", lambda word: F.xxhash64(word)))
+    for doubling in range(REPEAT_WINDOW.bit_length() - 1):
+        rows = rows.withColumn("runs", _doubled(F.col("runs"), 1 << doubling))
+    windows = F.slice("runs", 1, F.greatest(F.size("words") - (REPEAT_WINDOW - 1), F.lit(0)))
     numbered = F.transform(
         "windows", lambda window, at: F.struct(window.alias("window"), at.alias("start"))
     )
@@ -147,6 +153,12 @@ def _with_repeated_starts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _doubled(runs: Column, length: int) -> Column:
+    """From the hashes of the runs of ``length`` words, those of the runs twice as long."""
+    following = F.slice(runs, length + 1, F.size(runs))
+    return F.zip_with(runs, following, lambda run, rest: F.shiftleft(run, length).bitwiseXOR(rest))
+
+
 def _covered_words(starts: Column) -> Column:
     """How many words lie in the windows that begin at these ascending positions."""
     own = F.transform(

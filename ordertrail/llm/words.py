@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # The two kinds of word: runs of anything but ASCII white space, and runs of lower-case ASCII
 # letters, digits and non-ASCII characters.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"[^ \t\n\x0B\f\r]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
