@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.joins import lookup, salted_lookup
-from ordertrail.sources.scratch import ScratchFolder
+from ordertrail.sources.scratch import Relay
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` with the least node of its component as ``root``; roots have no row."""
-    scratch = ScratchFolder(edges.sparkSession, "components")
-    links = scratch.stage(
+    passes = Relay(edges.sparkSession, "components")
+    links = passes.stage(
         edges.where(F.col(one_end) != F.col(other_end))
         .select(
             F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
@@ -23,7 +23,7 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
         .distinct()
     )
     while not _only_stars(links):
-        links = scratch.stage(_small_star(_large_star(links)))
+        links = passes.stage(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

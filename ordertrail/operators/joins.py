@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.operators.shape import stack
 from ordertrail.session import shuffle_partitions
 
 BROADCAST_ROWS = 10_000
 
-# Salting gives a key one lane for this many of its rows, and is kept to the busiest few keys.
+# Salting gives a key one lane for this many of its rows, or of the pairs that it makes.
 ROWS_PER_LANE = 2_000
-SALTED_KEYS = 100
+PAIRS_PER_LANE = 100_000
+
+# Lanes are hashed to partitions, so it takes several for each partition to fill them evenly.
+_LANES_PER_PARTITION = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,6 +31,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, [*on, "_lane"], how).drop("_lane")
 
 
+def busy_keys(rows: DataFrame, on: Sequence[str], min_rows: int = 2 * ROWS_PER_LANE) -> DataFrame:
+    """The keys that alone would fill half a shuffle partition, with their ``count``.
+
+    There cannot be more than two for each partition, so the result may be broadcast.
+    """
+    half_partition = rows.agg(F.count("*")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
+    counts = rows.groupBy(*on).count()
+    return counts.where(F.col("count") >= F.greatest(half_partition, F.lit(min_rows)))
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -36,17 +50,14 @@ def salted_lookup(
 ) -> DataFrame:
     """``lookup`` for keys that are known to run hot, such as user ids.
 
-    The keys of ``rows`` are counted first, so ``rows`` is read twice. The rows of the busiest
+    The keys of ``rows`` are counted first, so it should be cheap to read again. The rows of busy
     keys are dealt out over many lanes, and only those keys' rows of ``table`` are repeated.
     """
     most_lanes = shuffle_partitions(rows.sparkSession)
     busiest = F.broadcast(
-        rows.groupBy(*on)
-        .count()
-        .where(f"count >= {2 * rows_per_lane}")
-        .orderBy(F.desc("count"), *on)
-        .limit(SALTED_KEYS)
-        .select(*on, F.expr(f"int(least(count DIV {rows_per_lane}, {most_lanes})) AS _lanes"))
+        busy_keys(rows, on, 2 * rows_per_lane).select(
+            *on, F.expr(f"int(least(count DIV {rows_per_lane}, {most_lanes})) AS _lanes")
+        )
     )
     lanes = F.coalesce("_lanes", F.lit(1))
     left = rows.join(busiest, on, "left").withColumn(
@@ -58,6 +69,38 @@ def salted_lookup(
     return left.drop("_lanes").join(right.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
 
 
+def pair_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_lane: int = PAIRS_PER_LANE
+) -> DataFrame:
+    """The inner join of two stored tables in both of which a key may be hot.
+
+    Each key's larger side is dealt out over as many lanes as its pairs call for, and its smaller
+    side is copied to all of them. The number of partitions is fixed: the inputs may be tiny beside
+    their pairs, and adaptive execution would merge the lanes again.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    lanes = F.ceil(F.col("_lefts") / pairs_per_lane * F.col("_rights"))
+    crowded = (
+        stack([left.select(*on, F.lit(1).alias("l")), right.select(*on, F.lit(1).alias("r"))])
+        .groupBy(*on)
+        .agg(F.count("l").alias("_lefts"), F.count("r").alias("_rights"))
+        .withColumn("_lanes", F.least(lanes, F.lit(_LANES_PER_PARTITION * partitions)))
+        .where("_lanes > 1")
+    )
+
+    def in_lanes(rows: DataFrame, is_larger: str) -> DataFrame:
+        numbered = lookup(rows.withColumn("_row", F.monotonically_increasing_id()), crowded, on)
+        own = F.when(F.expr(is_larger), F.array(F.pmod(F.xxhash64("_row"), "_lanes"))).otherwise(
+            F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
+        )
+        laned = numbered.select(*rows.columns, F.explode(own).alias("_lane"))
+        return laned.repartition(partitions, *on, "_lane")
+
+    # A sort-merge join keeps the lanes in separate tasks, which a broadcast would undo.
+    copies = in_lanes(right, "_rights > _lefts").hint("merge")
+    return in_lanes(left, "_lefts >= _rights").join(copies, [*on, "_lane"]).drop("_lane")
+
+
 def _lane(on: Sequence[str], if_keyed: Column) -> Column:
     keyless = " OR ".join(f"`{key}` IS NULL" for key in on)
     return F.when(F.expr(keyless), F.spark_partition_id()).otherwise(if_keyed)

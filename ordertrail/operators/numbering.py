@@ -6,13 +6,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.shape import estimated_bytes
+from ordertrail.operators.shape import source_bytes
 from ordertrail.session import shuffle_partitions
 from ordertrail.sources.scratch import stage
 
 # ``monotonically_increasing_id`` keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
-_BYTES_PER_RANGE = 8 << 20
+_BYTES_PER_RANGE = 64 << 20
 
 SORT_RANGE = "_sort_range"
 
@@ -21,14 +21,14 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort all rows into partitions of about equal length.
 
     Ties are ordered by input partition, so even equal rows can be split up. The number of
-    partitions is fixed, since adaptive execution goes by compressed size and would merge the
-    partitions of equal rows again.
+    partitions follows the size of the sources and is fixed, since adaptive execution goes by
+    compressed size and would merge the partitions of equal rows again.
     """
-    spark = rows.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_RANGE)
+    spark, size = rows.sparkSession, source_bytes(rows)
+    needed = shuffle_partitions(spark) if size is None else size // _BYTES_PER_RANGE
     return (
         rows.withColumn("_from", F.spark_partition_id())
-        .repartitionByRange(min(needed, shuffle_partitions(spark)), *order, "_from")
+        .repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), *order, "_from")
         .sortWithinPartitions(*order)
         .drop("_from")
     )

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The sizes on disk between which a table is worth spreading: in all, and per core.
-_SPREAD_FROM_BYTES = 1 << 20
-_SPREAD_TO_BYTES_PER_CORE = 32 << 20
+# What the optimizer reports for a source whose size it does not know.
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -51,19 +50,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a table's size, which starts from the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a modest table out to all cores before costly work on each row.
-
-    Parquet splits only between row groups, so a few modest files would keep most cores idle. A
-    large table has enough splits of its own and is returned as it is.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_modest = _SPREAD_FROM_BYTES <= estimated_bytes(rows) < _SPREAD_TO_BYTES_PER_CORE * cores
-    return rows.repartition(cores) if is_modest and 2 * len(rows.inputFiles()) <= cores else rows
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of the files and other sources that a table is made from; None if it is unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size())]
+    return None if max(sizes) >= _UNKNOWN_BYTES else sum(sizes)

@@ -1,7 +1,6 @@
 """What the bronze feeds hold: their size, columns, payload keys and lateness."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from ordertrail.feeds import Feed
 from ordertrail.functions.json import object_key_types
 from ordertrail.functions.numbers import ratio, total
 from ordertrail.functions.times import day_of
-from ordertrail.operators.shape import listed, spread_if_small, stack, to_long, with_columns_once
+from ordertrail.operators.shape import listed, stack, to_long, with_columns_once
 from ordertrail.sources.scratch import stage
 from ordertrail.tables.calendar import Calendar
 from ordertrail.tables.events import with_payload_text
@@ -32,7 +31,7 @@ def feed_shapes(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def preview_events(raw_events: DataFrame, count: int = 5) -> DataFrame:
     """Any few raw events, with the order id and device time that their payloads spell."""
-    parsed = with_payload_text(raw_events, spread=False)
+    parsed = with_payload_text(raw_events)
     return parsed.select(*raw_events.columns, "af_order_id", "time_local_text").limit(count)
 
 
@@ -44,7 +43,7 @@ def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
     """
     cells = {name: F.col(name).cast("string") for name in rows.columns}
     every_column = listed(rows.sparkSession, "column_name", rows.columns)
-    tallies = to_long(spread_if_small(rows), [], cells, "column_name", "value")
+    tallies = to_long(rows, [], cells, "column_name", "value")
     tallies = stack([tallies.groupBy("column_name", "value").count(), every_column])
 
     value, trimmed = F.col("value"), F.trim("value")
@@ -69,7 +68,7 @@ def payload_key_profile(raw_events: DataFrame) -> DataFrame:
     Payloads come in few shapes, so they are counted by shape before the keys are taken apart.
     """
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    payloads = spread_if_small(raw_events).selectExpr(
+    payloads = raw_events.selectExpr(
         "event_value", "event_time AS first_seen", "event_time AS last_seen"
     )
     shapes = (
@@ -89,10 +88,11 @@ def payload_key_profile(raw_events: DataFrame) -> DataFrame:
 
 
 def feed_calendar(feeds: Mapping[Feed, DataFrame], known: Calendar) -> DataFrame:
-    """A date dimension over all the days that the feeds span, with each feed's rows per day.
+    """A date dimension for the feeds, with each feed's rows per day.
 
-    A zero shows a day on which a feed was silent. ``in_star`` is false for the days whose facts
-    get no date key from the ``known`` calendar.
+    Inside the ``known`` calendar, every day from the first to the last with a row is listed, and a
+    zero shows that a feed was silent. Outside it, only days that occur are listed, so a stray date
+    adds one row. There ``in_star`` is false, since such facts get no date key.
     """
     dated = stack(
         rows.select(day_of(feed.time_column).alias("calendar_date"), F.lit(1).alias(feed.name))
@@ -101,12 +101,13 @@ def feed_calendar(feeds: Mapping[Feed, DataFrame], known: Calendar) -> DataFrame
     names = [f"{feed.name}_rows" for feed in feeds]
     counts = dated.groupBy("calendar_date").agg(*(F.count(feed.name) for feed in feeds))
     days = stage(counts.toDF("calendar_date", *names), "feed-days")
-    first, last = days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
-    span = replace(known, first_day=first, last_day=last) if first else known
-    calendar = span.table(days.sparkSession)
-    return calendar.join(days, "calendar_date", "left").select(
-        *calendar.columns,
-        known.key("calendar_date").isNotNull().alias("in_star"),
+    in_star = known.key("calendar_date").isNotNull()
+    span = days.where(in_star).select(
+        F.explode(F.sequence(F.min("calendar_date"), F.max("calendar_date"))).alias("calendar_date")
+    )
+    return days.join(span, "calendar_date", "full").select(
+        *known.attributes(F.col("calendar_date")),
+        in_star.alias("in_star"),
         *(F.zeroifnull(name).alias(name) for name in names),
     )
 

@@ -3,9 +3,9 @@ WITH dated AS (
     UNION ALL SELECT event_time::DATE, 'e' FROM raw_events
     UNION ALL SELECT order_date::DATE, 'b' FROM raw_billing
 ), days AS (
-    SELECT unnest(range(ifnull(min(d), '2026-01-01'), ifnull(max(d), '2026-12-31') + 1,
-                        INTERVAL 1 DAY))::DATE AS d
-    FROM dated
+    SELECT unnest(range(min(d), max(d) + 1, INTERVAL 1 DAY))::DATE AS d
+    FROM dated WHERE year(d) = 2026
+    UNION SELECT d FROM dated WHERE d IS NOT NULL
 )
 SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS calendar_date, year(d)::INT AS year,
        quarter(d)::INT AS quarter, month(d)::INT AS month,

@@ -43,15 +43,18 @@ class Calendar:
     def key(self, time: Column | str) -> Column:
         """The date key of a time or date; null outside the calendar."""
         day = day_of(time)
-        digits = F.replace(day.cast("string"), F.lit("-"))
-        return F.when(day.between(self.first_day, self.last_day), digits.cast("int"))
+        return F.when(day.between(self.first_day, self.last_day), _key_of(day))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per day."""
         length = (self.last_day - self.first_day).days + 1
         day = F.date_add(F.lit(self.first_day), F.col("id").cast("int"))
-        return spark.range(length, numPartitions=1).select(
-            self.key(day).alias("date_key"),
+        return spark.range(length, numPartitions=1).select(*self.attributes(day))
+
+    def attributes(self, day: Column) -> list[Column]:
+        """The dimension's columns for any day."""
+        return [
+            _key_of(day).alias("date_key"),
             day.alias("calendar_date"),
             F.year(day).alias("year"),
             F.quarter(day).alias("quarter"),
@@ -62,7 +65,11 @@ class Calendar:
             (F.weekday(day) + 1).alias("iso_weekday"),
             F.get(F.lit(list(self.day_names)), F.weekday(day)).alias("day_name"),
             (F.weekday(day) >= 5).alias("is_weekend"),
-        )
+        ]
+
+
+def _key_of(day: Column) -> Column:
+    return F.replace(day.cast("string"), F.lit("-")).try_cast("int")
 
 
 def date_of_key(date_key: Column | str) -> Column:
