@@ -7,13 +7,13 @@ neither: they first reduce a key to its distinct instants or time slots, and wor
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordertrail.functions.times import HOUR, epoch_micros, micros_in, seconds_between, slot_of
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import ROWS_PER_LANE, busy_keys, lookup
 from ordertrail.operators.running import max_so_far, min_from_here, with_running
-from ordertrail.operators.shape import named
+from ordertrail.operators.shape import named, stack
 
 
 def marked_instants(timeline: DataFrame, key: str, time: str) -> DataFrame:
@@ -52,6 +52,59 @@ def nearest_marks(
     return with_running(instants, [key], time, slot_of(time, HOUR), **measures)
 
 
+def with_latest_mark(
+    rows: DataFrame,
+    marks: DataFrame,
+    key: str,
+    traffic: DataFrame | None = None,
+    busy_from: int = 2 * ROWS_PER_LANE,
+) -> DataFrame:
+    """As-of join: add each row's ``latest_mark`` up to its time, and its key's ``first_mark``.
+
+    Rows and marks meet in one shuffle, and an ordinary key is one window. Only busy keys are cut
+    into hours, each of which is handed the two marks from outside it that can matter.
+
+    Args:
+        rows: Have the ``key`` and a time ``at``. A null key matches nothing, and a null time comes
+            before all others.
+        marks: Have the ``key``, a time ``at`` and a ``mark``, whose order follows that time.
+        traffic: Any table with at least the rows' keys and times, if that is cheaper to read.
+        busy_from: The fewest rows for which a key is cut.
+    """
+    marks = marks.select(key, "at", "mark").dropna()
+    seen = stack([(rows if traffic is None else traffic).select(key, "at"), marks])
+    busy = F.broadcast(busy_keys(seen, [key], busy_from).dropna().toDF(key, "_traffic"))
+    hour = slot_of("at", HOUR)
+
+    hours = Window.partitionBy(key).orderBy("_slice")
+    outside = F.array(
+        F.max("last").over(hours.rowsBetween(Window.unboundedPreceding, -1)),
+        F.min("first").over(_whole(hours)),
+    )
+    dated = F.when(F.isnotnull("mark"), F.struct("at", "mark"))
+    handed_in = (
+        seen.join(busy, key)
+        .groupBy(key, hour.alias("_slice"))
+        .agg(F.min(dated).alias("first"), F.max(dated).alias("last"))
+        .select(key, "_slice", outside.alias("outside"))
+        .select(key, "_slice", F.inline(F.array_compact("outside")))
+    )
+
+    own_slice = F.when(F.isnull(key), F.spark_partition_id()).when(F.isnotnull("_traffic"), hour)
+    both = stack([rows, marks]).join(busy, key, "left").withColumn("_slice", own_slice)
+    timeline = Window.partitionBy(key, "_slice").orderBy("at", F.asc_nulls_last("mark"))
+    found = {
+        "latest_mark": F.max("mark").over(timeline.rowsBetween(Window.unboundedPreceding, 0)),
+        "first_mark": F.min("mark").over(_whole(timeline)),
+    }
+    searched = stack([both, handed_in]).withColumns(found)
+    return searched.where(F.isnull("mark")).select(*rows.columns, *found)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_followed_flag(
     starts: DataFrame,
     followers: DataFrame,

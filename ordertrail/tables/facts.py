@@ -1,15 +1,10 @@
 """The install and conversion facts of the star schema."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.rules import attribution_date_ok
-from ordertrail.functions.times import moment
-from ordertrail.operators.joins import lookup
-from ordertrail.operators.shape import stack
-from ordertrail.operators.temporal import nearest_marks
+from ordertrail.operators.temporal import with_latest_mark
 from ordertrail.policy import CampaignPolicy
 from ordertrail.tables.calendar import Calendar
 
@@ -64,20 +59,14 @@ def with_install_key(orders: DataFrame, events: DataFrame, installs: DataFrame)
             those two columns, so the raw feed is a cheap choice when the orders are not stored.
         installs: Users and install times; repeats do no harm.
     """
-    # An order without a time is placed before every install.
-    placed_at = F.coalesce("event_time", moment(datetime.min)).alias("_at")
-    timeline = stack(
-        [
-            events.select("user_id", placed_at),
-            installs.selectExpr("user_id", "install_time AS _at", "true AS installed"),
-        ]
-    )
-    nearest = nearest_marks(
-        timeline, "user_id", "_at", before={"previous": "installed"}, after={"next": "installed"}
+    searched = with_latest_mark(
+        orders.withColumn("at", F.col("event_time")),
+        installs.selectExpr("user_id", "install_time AS at", "install_time AS mark"),
+        "user_id",
+        traffic=events.selectExpr("user_id", "event_time AS at"),
     )
-    links = nearest.selectExpr("user_id", "_at", "coalesce(previous, next) AS credited").dropna()
-    linked = lookup(orders.select("*", placed_at), links, ["user_id", "_at"])
-    return linked.select(*orders.columns, install_key("credited"))
+    credited = searched.withColumn("credited", F.coalesce("latest_mark", "first_mark"))
+    return credited.select(*orders.columns, install_key("credited"))
 
 
 def with_date_keys(conversions: DataFrame, calendar: Calendar) -> DataFrame:

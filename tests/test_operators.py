@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordertrail.operators import temporal
 from ordertrail.operators.components import component_roots
 from ordertrail.operators.dedupe import ascending, first_per_known_key
-from ordertrail.operators.joins import lookup, salted_lookup
+from ordertrail.operators.joins import lookup, pair_join, salted_lookup
 from ordertrail.operators.numbering import number_sorted, sort_evenly
 from ordertrail.operators.quantiles import exact_percentiles
 from ordertrail.operators.running import max_so_far, min_from_here, sum_so_far, with_running
@@ -120,6 +120,25 @@ def test_nearest_marks(table, points):
         assert row["next"] == min((t for t in marked if t >= row["time"]), default=None)
 
 
+@pytest.mark.parametrize("busy_from", [150, 10_000])
+def test_latest_marks_with_and_without_a_busy_key(table, points, busy_from):
+    marks = table.where("mark").selectExpr("key", "time AS at", "time AS mark")
+    probes = table.selectExpr("key", "time AS at")
+    rows = records(temporal.with_latest_mark(probes, marks, "key", busy_from=busy_from))
+    assert len(rows) == len(points)
+    for row in rows:
+        own = [] if row["key"] is None else timeline(points, row["key"])
+        marked = [point["time"] for point in own if point["mark"]]
+        earlier = [time for time in marked if row["at"] and time <= row["at"]]
+        assert row["latest_mark"] == max(earlier, default=None)
+        assert row["first_mark"] == min(marked, default=None)
+
+
+def test_a_pair_join_equals_a_plain_one(table):
+    left, right = table.where("key <> 'a' OR mark").select("key", "time"), table.select("key", "value")
+    assert_same_rows(pair_join(left, right, ["key"], pairs_per_lane=100), left.join(right, "key"))
+
+
 def test_followed_flag(table, points):
     horizon = 45 * MINUTE
     flagged = temporal.with_followed_flag(
