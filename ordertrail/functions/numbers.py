@@ -1,5 +1,7 @@
 """Totals and ratios. Money stays decimal, so no figure depends on how rows are partitioned."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def money_total(amount: Column | str, where: Column | str | None = None) -> Colu
     return total(amount).cast(MONEY_TOTAL)
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that tells one bag of rows from another, whatever their order."""
+    row = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
+    return F.md5(F.concat_ws(" ", F.count("*"), F.sum(row)))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """An unrounded quotient; null for a zero divisor."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

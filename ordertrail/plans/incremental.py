@@ -1,16 +1,21 @@
-"""Tables that are kept current load by load instead of being rebuilt."""
+"""Tables that are kept current load by load instead of being rebuilt.
 
-import json
+A load is what one feed brought on one day, and is known by its content. A feed that lags, a load
+that is filled in afterwards and one that has grown are therefore all applied, in any order.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.feeds import BILLING, EVENTS
+from ordertrail.feeds import BILLING, EVENTS, Feed
+from ordertrail.functions.numbers import content_digest
 from ordertrail.functions.ordering import sortable
-from ordertrail.functions.rules import holds
 from ordertrail.functions.text import lower_code, ok_or_not, yes_no
-from ordertrail.functions.times import day_of, epoch_micros, month_label
+from ordertrail.functions.times import day_of, month_label
 from ordertrail.operators.joins import lookup
 from ordertrail.operators.shape import no_rows, stack
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
@@ -21,26 +26,48 @@ from ordertrail.tables.events import comparable_sends
 
 
 def pending_loads(
-    table: IncrementalTable, rows: DataFrame, scratch: ScratchFolder
+    table: IncrementalTable,
+    feeds: Mapping[Feed, DataFrame],
+    scratch: ScratchFolder,
+    prepare: Callable[..., DataFrame] = lambda rows: rows,
 ) -> list[tuple[Batch, DataFrame]]:
-    """The rows that a table has not seen, as one batch per month of ``loaded_at``, oldest first.
+    """The loads that a table does not hold, as one batch per month of ``loaded_at``, oldest first.
 
-    The rows are sorted into their months in one pass, so no batch reads another's. A batch is
-    numbered by its latest load: a month that was applied while it was still open comes up again
-    with only its newer loads. Every load in ``rows`` must be complete, but old loads may be left
-    out to save scanning them.
+    ``prepare`` makes one table of each feed's pending rows. That is sorted into its months in one
+    pass, so no batch reads another's. Old loads may be left out of the feeds to save scanning them.
     """
-    applied = F.from_json(F.lit(json.dumps(table.applied())), "map<string,long>")
-    month, number = month_label("loaded_at"), epoch_micros("loaded_at")
-    unseen = rows.where(~holds(number <= F.try_element_at(applied, month)))
-    staged = scratch.stage(unseen.withColumn("load_month", month), partition_by="load_month")
-    latest_loads = staged.groupBy("load_month").agg(F.max(number)).collect()
+    day, held = day_of("loaded_at").cast("string"), table.loads()
+    by_month, unseen = defaultdict(set), []
+    for feed, rows in feeds.items():
+        digests = rows.groupBy(day).agg(content_digest(feed.bronze_schema.names)).collect()
+        names = {when: f"{feed.name} {when} {digest}" for when, digest in digests}
+        pending = [when for when, name in names.items() if name not in held]
+        for when in pending:
+            by_month[when.rpartition("-")[0]].add(names[when])
+        unseen.append(rows.where(day.isin(pending)))
+    monthly = prepare(*unseen).withColumn("load_month", month_label("loaded_at"))
+    staged = scratch.stage(monthly, partition_by="load_month")
     return [
-        (batch, staged.where(F.col("load_month") == batch.source).drop("load_month"))
-        for batch in sorted(Batch(*row) for row in latest_loads)
+        (
+            Batch(month, loads=frozenset(loads)),
+            staged.where(F.col("load_month") == month).drop("load_month"),
+        )
+        for month, loads in sorted(by_month.items())
     ]
 
 
+def _new_keyless_rows(table: IncrementalTable, batch: Batch, rows: DataFrame, key: str) -> DataFrame:
+    """A batch's rows without a key, less those that an earlier state of its loads brought.
+
+    Merging a keyed row again changes nothing, but these are only ever added.
+    """
+    keyless = rows.where(F.isnull(key)).select(*table.schema.names)
+    known_days = {load.rpartition(" ")[0] for load in table.loads()}
+    if known_days.isdisjoint(load.rpartition(" ")[0] for load in batch.loads):
+        return keyless
+    return keyless.exceptAll(table.read().where(F.isnull(key)))
+
+
 class CurrentBilling:
     """Each CRM order's latest line. Lines without an order id are stored apart."""
 
@@ -53,12 +80,13 @@ class CurrentBilling:
     def catch_up(self, raw_billing: DataFrame) -> None:
         """Apply every load that the table has not seen."""
         with ScratchFolder(self.spark, "loads") as scratch:
-            for batch, lines in pending_loads(self.orders.storage, raw_billing, scratch):
+            for batch, lines in pending_loads(self.orders.storage, {BILLING: raw_billing}, scratch):
                 self.apply(batch, lines)
 
     def apply(self, batch: Batch, lines: DataFrame) -> None:
         """Insert new orders and update known ones. Months may come in any order, and twice."""
-        self.set_aside.upsert(batch, lines.where("order_id IS NULL"))
+        keyless = _new_keyless_rows(self.set_aside.storage, batch, lines, "order_id")
+        self.set_aside.upsert(batch, keyless)
         self.orders.upsert(batch, self._versions(lines.where("order_id IS NOT NULL")))
 
     def read(self) -> DataFrame:
@@ -97,14 +125,13 @@ class CurrentConversions:
         self.spark = spark
         self.policy = policy
         nothing = (no_rows(spark, feed.bronze_schema) for feed in (EVENTS, BILLING))
-        schema = self.arrivals(*nothing).drop("loaded_at").schema
-        self.table = IncrementalTable(spark, path, schema)
+        self.table = IncrementalTable(spark, path, self.arrivals(*nothing).schema)
 
     def catch_up(self, raw_events: DataFrame, raw_billing: DataFrame) -> None:
         """Apply every load that the table has not seen; loads that it holds change nothing."""
         with ScratchFolder(self.spark, "loads") as scratch:
-            everything = self.arrivals(raw_events, raw_billing)
-            for batch, arrivals in pending_loads(self.table, everything, scratch):
+            feeds = {EVENTS: raw_events, BILLING: raw_billing}
+            for batch, arrivals in pending_loads(self.table, feeds, scratch, self.arrivals):
                 self.apply(batch, arrivals)
 
     def arrivals(self, raw_events: DataFrame, raw_billing: DataFrame) -> DataFrame:
@@ -122,7 +149,8 @@ class CurrentConversions:
             return
         key = ["af_order_id"]
         with ScratchFolder(self.spark, "changes") as scratch:
-            changes = scratch.stage(self._changes(arrivals.drop("loaded_at")))
+            keyless = _new_keyless_rows(self.table, batch, arrivals, *key)
+            changes = scratch.stage(stack([self._changes(arrivals), keyless]))
             folders = _distinct_values(changes, F.explode(F.array(_folder(), "old_folder")))
             untouched = lookup(self.table.read(folders), changes.select(*key), key, "left_anti")
             rows = (
@@ -158,7 +186,7 @@ class CurrentConversions:
         )
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
-        """The rows that the arrivals add or alter, with the folder that each was in before."""
+        """The keyed rows that the arrivals add or alter, with the folder that each was in before."""
         key, keyed = ["af_order_id"], F.isnotnull("af_order_id")
         known = self.table.read().where(keyed).select(*key, _folder().alias("folder"))
         ids = arrivals.select(*key).distinct()
@@ -179,10 +207,9 @@ class CurrentConversions:
             ),
             F.max("old_folder").alias("old_folder"),
         )
-        altered = winners.where("best_send.is_new OR best_line.is_new").select(
+        return winners.where("best_send.is_new OR best_line.is_new").select(
             *key, "best_send.send", "best_line.line", "old_folder"
         )
-        return stack([altered, arrivals.where(~keyed)])
 
 
 @cache

@@ -22,10 +22,11 @@ log = logging.getLogger(__name__)
 
 
 class Batch(NamedTuple):
-    """A batch's source, and a number that rises with each batch from that source."""
+    """A batch's source, and a number that rises with each batch or the names of its loads."""
 
     source: str
-    number: int
+    number: int = 0
+    loads: frozenset[str] = frozenset()
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class _Commit:
     version: int = 0
     applied: dict[str, int] = field(default_factory=dict)
     parts: dict[str, str] = field(default_factory=dict)
+    loads: list[str] = field(default_factory=list)
 
 
 class IncrementalTable:
@@ -44,13 +46,13 @@ class IncrementalTable:
         self.schema = schema
         self._known: _Commit | None = None
 
-    def applied(self) -> dict[str, int]:
-        """The number of the latest batch that the table holds from each source."""
-        return dict(self._current().applied)
+    def loads(self) -> set[str]:
+        """The names of all the loads that the table holds."""
+        return set(self._current().loads)
 
     def holds(self, batch: Batch) -> bool:
-        last = self.applied().get(batch.source)
-        return last is not None and batch.number <= last
+        last = self._current().applied.get(batch.source)
+        return last is not None and batch.number <= last and batch.loads <= self.loads()
 
     def folders(self) -> dict[str, str]:
         """The current folder of each part."""
@@ -108,10 +110,11 @@ class IncrementalTable:
         current, dropped = self._current(), set(dropped)
         kept = {part: folder for part, folder in current.parts.items() if part not in dropped}
         applied = current.applied | {batch.source: batch.number}
-        commit = _Commit(current.version + 1, applied, kept | added)
+        loads = sorted(batch.loads.union(current.loads))
+        commit = _Commit(current.version + 1, applied, kept | added, loads)
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
         self._known = commit
-        log.info("Committed %s to %s as version %d", batch, self.root, commit.version)
+        log.info("Committed %s to %s as version %d", batch.source, self.root, commit.version)
 
 
 class UpsertTable:

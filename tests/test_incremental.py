@@ -13,7 +13,7 @@ from ordertrail.queries.plain_sql import statement
 from ordertrail.sources.incremental import Batch, UpsertTable
 from ordertrail.sources.scratch import ScratchFolder
 from tests.comparison import assert_matches_sql, column, records
-from tests.rows import event, frame, line
+from tests.rows import event, frame, line, write_tables
 
 
 def counters(spark, path) -> UpsertTable:
@@ -54,7 +54,7 @@ def test_a_stop_in_mid_batch_leaves_the_previous_table(spark, tmp_path):
 def test_billing_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
     raw = Campaign.from_folder(spark, awkward_dir).raw_billing
     table = CurrentBilling(spark, str(tmp_path))
-    batches = pending_loads(table.orders.storage, raw, ScratchFolder(spark, "loads"))
+    batches = pending_loads(table.orders.storage, {BILLING: raw}, ScratchFolder(spark, "loads"))
     assert [batch.source for batch, _ in batches] == ["2026-03", "2026-04", "2026-05"]
     for batch, lines in batches[::-1] + batches:
         table.apply(batch, lines)
@@ -71,6 +71,41 @@ def test_conversions_catch_up_from_the_middle_of_a_month(spark, awkward_dir, tmp
     assert_matches_sql(table.read(), statement("conversion_incremental_refresh"), awkward_dir)
 
 
+EARLY, LATE = ({"loaded_at": datetime(2026, 3, day, 6)} for day in (10, 20))
+
+# Each case is two deliveries of events and billing lines.
+DELIVERIES = {
+    "lagging feed": [([event(**LATE)], []), ([], [line(**EARLY)])],
+    "shared stamp": [([event(**LATE)], []), ([], [line(**LATE)])],
+    "backfilled load": [
+        ([event(**LATE)], [line(**LATE)]),
+        ([event("ABR2", **EARLY), event(None, **EARLY)], [line("ABR2", **EARLY)]),
+    ],
+    "grown load": [
+        ([event(None, **LATE)], [line(None, **LATE)]),
+        ([event(None, **LATE), event(**LATE)], [line(None, **LATE), line(**LATE)]),
+    ],
+}
+
+
+@pytest.mark.parametrize("case", DELIVERIES)
+def test_late_loads_equal_a_full_rebuild_and_a_replay_changes_nothing(spark, tmp_path, case):
+    conversions = CurrentConversions(spark, str(tmp_path / "conversions"))
+    billing = CurrentBilling(spark, str(tmp_path / "billing"))
+    events, lines, folders = [], [], []
+    for new_events, new_lines in [*DELIVERIES[case], ([], [])]:
+        events, lines = events + new_events, lines + new_lines
+        conversions.catch_up(frame(spark, EVENTS, events), frame(spark, BILLING, lines))
+        billing.catch_up(frame(spark, BILLING, lines))
+        folders.append((conversions.table.folders(), billing.orders.storage.folders()))
+    assert folders[-1] == folders[-2]
+
+    data_dir = write_tables(tmp_path, events=events, billing=lines)
+    assert_matches_sql(conversions.read(), statement("conversion_incremental_refresh"), data_dir)
+    assert_matches_sql(billing.read(), statement("billing_upsert"), data_dir)
+    assert_matches_sql(billing.set_aside.read(), "FROM raw_billing WHERE order_id IS NULL", data_dir)
+
+
 def test_only_the_months_that_change_are_rewritten(spark, tmp_path):
     conversions = CurrentConversions(spark, str(tmp_path))
     january, february, march = (datetime(2026, month, 10, 15) for month in (1, 2, 3))
