@@ -1,135 +1,86 @@
 """Confirming orders as soon as both the app's event and the CRM's line have arrived."""
 
-import json
-from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ordertrail.feeds import BILLING, EVENTS
 from ordertrail.functions.rules import holds
-from ordertrail.functions.times import epoch_micros
-from ordertrail.operators.shape import stack
-from ordertrail.quality.sketches import heavy_keys
-from ordertrail.sources.files import SharedPath
-from ordertrail.streaming.job import AppendJob
-from ordertrail.tables.events import validated_events, with_payload_text
+from ordertrail.functions.times import day_of
+from ordertrail.operators.joins import pair_join
+from ordertrail.operators.shape import no_rows, stack
+from ordertrail.sources.incremental import UpsertTable, append_only
+from ordertrail.sources.scratch import ScratchFolder
+from ordertrail.streaming.job import MergeJob, micro_batch
+from ordertrail.tables.events import validated_events
 
-# Zoned times shift with daylight saving, so their bounds get this much slack.
-_SLACK = timedelta(days=1)
 
+class OrderBillingMatch(MergeJob):
+    """Pairs the events and billing lines of an order that were loaded near each other.
 
-class OrderBillingMatch(AppendJob):
-    """A stream-stream join of events and billing lines that were loaded near each other.
-
-    Each feed must arrive in ``loaded_at`` order, give or take ``disorder``. The join's state then
-    holds little more than the rows of one matching window.
+    Each micro-batch is joined with itself and with the stored arrivals of the days around it. There
+    is no watermark, so rows may come in any order. Every batch counts its own keys, so an id is
+    spread over tasks from the moment that it turns hot.
     """
 
     feeds = (EVENTS, BILLING)
     line_before = timedelta(days=7)
     line_after = timedelta(days=30)
-    disorder = "1 day"
-    lanes = 16
-
-    def spread_busy_orders(
-        self, past_events: DataFrame, past_billing: DataFrame, min_share: float = 0.005
-    ) -> None:
-        """Find the order ids that dominate either feed, so that the join splits them into lanes.
 
-        Adaptive execution cannot split a hot key in a stateful join. The choice shapes the stored
-        state, so it is made once, before the first start, and later calls leave it alone.
-        """
-        if self._busy_file.exists():
-            return
-        ids = stack(
-            [with_payload_text(past_events).select("af_order_id"), past_billing.select("order_id")]
-        )
-        busy: dict[str, list[str]] = {}
-        for row in heavy_keys(ids, ids.columns, min_share).collect():
-            busy.setdefault(row.key_column, []).append(row.key_value)
-        self._busy_file.publish_text(json.dumps(busy))
+    @cached_property
+    def arrivals(self) -> UpsertTable:
+        return append_only(self.spark, f"{self.folder}/arrivals", self.schema)
 
-    def follow(
-        self, *folders: str, every: timedelta | None = None, files_per_batch: int | None = None
-    ) -> None:
-        """As for any job; on the first start, busy ids are taken from the files already there."""
-        past = (
-            self.spark.read.schema(feed.bronze_schema).parquet(folder, recursiveFileLookup=True)
-            for feed, folder in zip(self.feeds, folders, strict=True)
-        )
-        if not self._busy_file.exists():
-            self.spread_busy_orders(*past)
-        super().follow(*folders, every=every, files_per_batch=files_per_batch)
-
-    def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        if not self._busy_file.exists():
-            self._busy_file.publish_text("{}")
-        return super().start(*streams, every=every)
+    @cached_property
+    def pairs(self) -> UpsertTable:
+        nothing = no_rows(self.spark, self.schema)
+        return append_only(self.spark, self.output, self._new_pairs(nothing, nothing).schema)
 
     def rows(self, events: DataFrame, billing: DataFrame) -> DataFrame:
-        busy = json.loads(self._busy_file.read_text()) if self._busy_file.exists() else {}
-        in_events, in_billing = busy.get("af_order_id", []), busy.get("order_id", [])
         sends = validated_events(events, self.policy).selectExpr(
-            "af_order_id AS order_id", "user_id", "event_time", "is_valid", "loaded_at"
-        )
-        lines = billing.selectExpr(
-            "order_id", "status AS crm_status", "event_revenue AS crm_event_revenue", "loaded_at"
-        )
-        sends = self._side(sends, "event", in_events, in_billing)
-        lines = self._side(lines, "billing", in_billing, in_events)
-        partners = (
-            F.expr("event_key = billing_key")
-            & F.expr("event_lane = billing_copy AND event_copy = billing_lane")
-            & self._in_window("loaded_at", timedelta())
-            & self._in_window("clock", _SLACK)
+            "af_order_id AS order_id", "struct(user_id, event_time, is_valid, loaded_at) AS send"
         )
-        return sends.join(lines, partners).select(
-            F.col("event_key").alias("order_id"),
-            "user_id",
-            "event_time",
-            "event_loaded_at",
-            "billing_loaded_at",
-            "crm_status",
-            "crm_event_revenue",
-            holds("is_valid", F.col("crm_status") == self.policy.approved_status).alias(
-                "is_approved"
-            ),
-        )
-
-    @property
-    def _busy_file(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/busy_orders.json")
-
-    def _side(
-        self, rows: DataFrame, side: str, busy_here: Sequence[str], busy_there: Sequence[str]
-    ) -> DataFrame:
-        """One input of the join.
-
-        A row of an id that is busy on this side takes one lane. A row of an id that is busy on the
-        other side is copied to all of that side's lanes. Every pair meets exactly once.
-        """
-        order_id = F.col("order_id")
-        lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(self.lanes))
-        last_copy = F.when(order_id.isin(busy_there), self.lanes - 1).otherwise(0)
+        lines = billing.selectExpr("order_id", "struct(status, event_revenue, loaded_at) AS line")
+        load_day = day_of(F.coalesce("send.loaded_at", "line.loaded_at"))
+        return stack([sends, lines]).where(F.isnotnull("order_id")).withColumn("load_day", load_day)
+
+    def merge(self, rows: DataFrame, number: int) -> None:
+        """Store the pairs before the arrivals, so that a repeated batch never meets itself."""
+        with ScratchFolder(self.spark, "arrivals") as scratch:
+            new = scratch.stage(rows)
+            reach = max(self.line_before, self.line_after).days + 1
+            first, last = new.agg(F.min("load_day") - reach, F.max("load_day") + reach).first()
+            stored = self.arrivals.read().where(F.col("load_day").between(first, last))
+            self.pairs.upsert(micro_batch(number), self._new_pairs(new, stored))
+            self.arrivals.upsert(micro_batch(number), new)
+
+    def read(self) -> DataFrame:
+        return self.pairs.read()
+
+    def _new_pairs(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """New sends meet all lines, and stored sends meet only the new ones."""
+
+        def side(name: str, *parts: tuple[DataFrame, str]) -> DataFrame:
+            tagged = (rows.withColumn("meeting", F.lit(meeting)) for rows, meeting in parts)
+            return stack(tagged).where(F.isnotnull(name)).select("order_id", "meeting", name)
+
+        sends = side("send", (new, "new sends"), (stored, "stored sends"))
+        lines = side("line", (new, "new sends"), (stored, "new sends"), (new, "stored sends"))
+        delay = F.col("line.loaded_at") - F.col("send.loaded_at")
+        approved = holds("send.is_valid", F.col("line.status") == self.policy.approved_status)
         return (
-            rows.where(order_id.isNotNull())
-            .withColumns(
-                {
-                    f"{side}_lane": F.when(order_id.isin(busy_here), lane).otherwise(0).cast("int"),
-                    # Watermarks need a zoned timestamp.
-                    f"{side}_clock": F.timestamp_micros(epoch_micros("loaded_at")),
-                }
+            pair_join(sends, lines, ["order_id", "meeting"])
+            .where(delay.between(F.lit(-self.line_before), F.lit(self.line_after)))
+            .select(
+                "order_id",
+                "send.user_id",
+                "send.event_time",
+                F.col("send.loaded_at").alias("event_loaded_at"),
+                F.col("line.loaded_at").alias("billing_loaded_at"),
+                F.col("line.status").alias("crm_status"),
+                F.col("line.event_revenue").alias("crm_event_revenue"),
+                approved.alias("is_approved"),
             )
-            .withColumn(f"{side}_copy", F.explode(F.sequence(F.lit(0), last_copy)))
-            .withColumnsRenamed({"order_id": f"{side}_key", "loaded_at": f"{side}_loaded_at"})
-            .withWatermark(f"{side}_clock", self.disorder)
-        )
-
-    def _in_window(self, time: str, slack: timedelta) -> Column:
-        sent = F.col(f"event_{time}")
-        return F.col(f"billing_{time}").between(
-            sent - F.lit(self.line_before + slack), sent + F.lit(self.line_after + slack)
         )
