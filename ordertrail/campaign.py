@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ordertrail.feeds import BILLING, EVENTS, FEEDS, INSTALLS, Feed
 from ordertrail.functions.times import moment
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
-from ordertrail.session import with_defaults
 from ordertrail.sources.warehouse import BRONZE, Warehouse
 from ordertrail.tables import billing, events, facts, installs, users
 from ordertrail.tables.calendar import STANDARD_CALENDAR, Calendar
@@ -19,7 +18,7 @@ from ordertrail.tables.calendar import STANDARD_CALENDAR, Calendar
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``NAME.parquet`` in a data folder."""
-    return with_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 @dataclass(frozen=True)

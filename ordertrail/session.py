@@ -17,13 +17,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-CLUSTER_DEFAULTS = {
-    # Weeks of stream-join state belong on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column doubles the time to build a plan.
@@ -45,19 +38,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_defaults(spark: SparkSession) -> SparkSession:
-    """Apply those of the default SQL settings that the session has not set itself."""
-    defaults = SQL_DEFAULTS if runs_in_one_process(spark) else SQL_DEFAULTS | CLUSTER_DEFAULTS
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("ordertrail")
-    return with_defaults(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
