@@ -57,17 +57,26 @@ def with_exact_numbers(fields: Column, text: Column, keys: Sequence[str]) -> Col
     """``object_fields`` of the text, with numbers spelled as they were sent.
 
     The parser writes 1.50 back as 1.5 and -0 as 0. Only the rare text in which that may have
-    happened is parsed again, this time with the keys' numbers put in quotes.
+    happened is parsed again, with every number at any depth turned into a marked string. The marks
+    are then taken out of each field.
     """
-    any_key = "|".join(rf"\Q{key}\E" for key in keys)
-    quoted = F.regexp_replace(text, rf'("(?:{any_key})"\s*:\s*)({_NUMBER})', '$1"$2"')
+    next_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})'
+    marked = F.regexp_replace(text, next_number, f'$1"{_MARK}$2{_MARK}"')
+
+    def unmarked(parsed: Column) -> Column:
+        number = f'"?{_MARK}({_NUMBER}){_MARK}"?'
+        names = [*keys, _MARK]
+        return F.struct(*(F.regexp_replace(parsed[key], number, "$1").alias(key) for key in names))
+
+    exact = F.transform(F.array(object_fields(marked, keys)), unmarked)[0]
     suspect = reduce(or_, (_may_be_respelled(fields[key]) for key in keys))
-    return F.when(suspect, object_fields(quoted, keys)).otherwise(fields)
+    return F.when(suspect, exact).otherwise(fields)
 
 
 def _may_be_respelled(value: Column) -> Column:
     is_fraction = value.contains(".") & ~value.contains(":")
-    return is_fraction | (value == "0") | value.endswith('Infinity"')
+    is_nested = value.startswith("{") | value.startswith("[")
+    return is_fraction | is_nested | (value == "0") | value.endswith('Infinity"')
 
 
 def object_key_types(text: Column) -> Column:
