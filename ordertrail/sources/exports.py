@@ -4,8 +4,10 @@ Files are read as splittable text, so a large one is shared among tasks. Each fi
 joined to its lines, and fields go by name into the feed's declared schema.
 """
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from ordertrail.feeds import FEEDS, FLAG, MONEY, TEXT, TIME, Feed
 from ordertrail.functions.csv import INTEGER, read_as, split_fields
 from ordertrail.functions.numbers import total
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import broadcast_if_small, lookup
 from ordertrail.operators.shape import named, stack, with_columns_once
 from ordertrail.sources.files import SharedPath
 from ordertrail.sources.headers import column_names, name_problem
@@ -22,6 +24,10 @@ from ordertrail.sources.scratch import ScratchFolder
 # The types that a column can be inferred to have, narrowest first.
 _INFERRED_TYPES = {"boolean": FLAG, "integer": INTEGER, "money": MONEY, "time": TIME}
 
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_HIDDEN_NAME = re.compile(r"(^|/)[._]|\._COPYING_(/|$)")
+
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line of every file under a folder, with its file and the split that it was read in."""
@@ -29,6 +35,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     return text.options(lineSep="\n", recursiveFileLookup=True).load(folder).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
+        "_metadata.file_size",
         "value",
     )
 
@@ -38,6 +45,9 @@ def number_lines(text: DataFrame, folder: str, scratch: ScratchFolder) -> DataFr
 
     A line's number is its place in its split plus the lines of the file's earlier splits. The
     places are staged, since two scans need not cut the files alike.
+
+    Spark drops a byte order mark. It is put back where an uncompressed file is longer than its
+    lines by the mark's three bytes, or by two if its last line has no ending.
     """
     path = _path_below(F.col("uri"), SharedPath(text.sparkSession, folder).absolute())
     line = F.col("value")
@@ -48,17 +58,47 @@ def number_lines(text: DataFrame, folder: str, scratch: ScratchFolder) -> DataFr
             "split",
             F.monotonically_increasing_id().alias("place"),
             without_return.alias("line_text"),
+            (F.octet_length(line) + 1).alias("line_bytes"),
+            "file_size",
         )
     )
     split = ["file_path", "split"]
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    of_file = Window.partitionBy("file_path")
+    lines_so_far = F.sum("lines").over(of_file.orderBy("split"))
+    unread_bytes = F.col("file_size") - F.sum("bytes").over(of_file)
     shifts = (
-        placed.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
+        placed.groupBy(*split, "file_size")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("line_bytes").alias("bytes"),
+            F.max("place").alias("last_place"),
+        )
+        .select(
+            *split,
+            (lines_so_far - F.col("last_place")).alias("shift"),
+            (unread_bytes.isin(2, 3) & ~F.col("file_path").rlike(_COMPRESSED_NAME)).alias("marked"),
+        )
     )
-    numbered = placed.join(scratch.stage(shifts), split)
-    return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
+    numbered = placed.join(broadcast_if_small(scratch.stage(shifts)), split)
+    return numbered.withColumn("line_no", F.expr("place + shift")).selectExpr(
+        "file_path",
+        "line_no",
+        f"if(marked AND line_no = 1, '{_BYTE_ORDER_MARK}' || line_text, line_text) AS line_text",
+    )
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a listing of the folder that ``scan_text`` may pass over, with the ``problem``.
+
+    Spark reads no line of an empty file, and takes a leading ``_`` or ``.`` for a hidden one.
+    """
+    problems = {
+        path: "hidden_name" if size else "empty_file"
+        for path, size in SharedPath(spark, folder).file_sizes().items()
+        if not size or _HIDDEN_NAME.search(path)
+    }
+    columns = [pa.array(list(texts), pa.string()) for texts in (problems, problems.values())]
+    return spark.createDataFrame(pa.table(columns, ["file_path", "problem"]))
 
 
 def _path_below(uri: Column, root: str) -> Column:
@@ -91,7 +131,7 @@ def header_fields(lines: DataFrame) -> DataFrame:
 def _describe_files(lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy("file_path").agg(F.count_if(_is_record()).alias("source_rows"))
     files = sizes.join(lines.where("line_no = 1"), "file_path", "left")
-    feed, names = F.substring_index("file_path", "/", 1), F.col("names")
+    feed, names = _feed(), F.col("names")
     problem = (
         F.when(~feed.isin([known.name for known in FEEDS]), "unknown_feed")
         .when(names.isNull(), "unreadable_header")
@@ -108,13 +148,17 @@ def _describe_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _feed() -> Column:
+    return F.substring_index("file_path", "/", 1)
+
+
 def _is_record() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
 def _split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The records of some files with their ``fields``, which are null for a bad shape."""
-    records = lookup(lines.where(_is_record()), files, ["file_path"], "inner")
+    records = lookup(lines.where(_is_record()), broadcast_if_small(files), ["file_path"], "inner")
     split = with_columns_once(records, {"fields": split_fields(F.col("line_text"))})
     return split.withColumn("fields", F.expr("if(size(fields) = size(names), fields, NULL)"))
 
@@ -140,7 +184,15 @@ class Exports:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Exports":
         scratch = ScratchFolder(spark, "exports")
-        return cls.from_lines(number_lines(scan_text(spark.read, folder), folder, scratch), scratch)
+        lines = number_lines(scan_text(spark.read, folder), folder, scratch)
+        return cls.from_lines(lines, scratch).rejecting(skipped_files(spark, folder))
+
+    def rejecting(self, skipped: DataFrame) -> "Exports":
+        """These exports, and as rejected files those of the ``skipped_files`` that gave no line."""
+        unread = skipped.join(self.files, "file_path", "left_anti").withColumns(
+            {"feed": _feed(), "source_rows": F.lit(0)}
+        )
+        return replace(self, files=stack([self.files, unread]))
 
     @property
     def accepted(self) -> DataFrame:

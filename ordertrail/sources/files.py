@@ -36,6 +36,15 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of every file at any depth below this folder, by its path from here."""
+        prefix, sizes = self.absolute().rstrip("/") + "/", {}
+        entries = self._fs.listFiles(self._path, True)
+        while entries.hasNext():
+            entry = entries.next()
+            sizes[entry.getPath().toUri().getPath().removeprefix(prefix)] = entry.getLen()
+        return sizes
+
     def rename(self, target: "SharedPath") -> None:
         """Move this file or folder to a path that is still free."""
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -13,7 +13,7 @@ from ordertrail.functions.numbers import total
 from ordertrail.operators.shape import no_rows, stack
 from ordertrail.plans.bronze import BAD_RECORDS, landing_tables, load_stamp
 from ordertrail.session import run_together
-from ordertrail.sources.exports import Exports, number_lines, scan_text
+from ordertrail.sources.exports import Exports, number_lines, scan_text, skipped_files
 from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.sources.warehouse import BRONZE, Warehouse
 from ordertrail.streaming.job import file_stream, start_writer
@@ -44,14 +44,23 @@ class ExportLanding:
         return start_writer(writer, f"{self.warehouse.root}/_checkpoints/landing", every)
 
     def land(self, text: DataFrame, number: int) -> None:
-        """Land one micro-batch of whole files."""
+        """Land one micro-batch of whole files, and quarantine any new empty or hidden ones."""
         with ScratchFolder(self.spark, "landing") as scratch:
             exports = Exports.from_lines(number_lines(text, self.folder, scratch), scratch)
-            tables = landing_tables(exports, load_stamp()) | {SEEN_FILES: exports.files}
+            exports = exports.rejecting(self._newly_skipped(scratch))
+            tables = landing_tables(exports, load_stamp())
             run_together(
                 self.spark,
                 (partial(self.warehouse.append, *to, rows, number) for to, rows in tables.items()),
             )
+            self.warehouse.append(*SEEN_FILES, exports.files, number)
+
+    def _newly_skipped(self, scratch: ScratchFolder) -> DataFrame:
+        skipped = skipped_files(self.spark, self.folder)
+        if skipped.isEmpty() or SEEN_FILES[1] not in self.warehouse.tables(BRONZE):
+            return skipped
+        seen = self.warehouse.read(*SEEN_FILES)
+        return scratch.stage(skipped.join(seen, "file_path", "left_anti"))
 
     def read(self) -> DataFrame:
         """Per feed that had a file: its files, rejected files, landed rows and bad rows so far."""

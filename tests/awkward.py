@@ -10,7 +10,7 @@ from pathlib import Path
 from random import Random
 
 from ordertrail import CampaignPolicy
-from tests.rows import event, install, line, payload, write_tables
+from tests.rows import event, install, line, payload, price, write_tables
 
 # In the test session's zone, the hour from 02:00 on this day does not exist.
 START = datetime(2026, 3, 8, 2, 15)
@@ -48,6 +48,7 @@ EXPORTS = {
         "User ID,Event Time,Event Revenue,Is Primary Attribution,Event Value,Note",
         " ",
     ],
+    "events/marked and quoted.csv": ['\ufeff"User ID",City', "u1,Rio"],
     "events/nested/100% a+b ç.csv": ['\ufeffRegión,"Site, ＩＤ"', "SA,site1"],
     "events/_hidden.csv": ["User ID", "u9"],
     "events/clash.csv": ["User ID,user-id,City", "a,b,c"],
@@ -151,4 +152,12 @@ def awkward_feeds(seed: int = 7) -> tuple[list[dict], list[dict], list[dict]]:
 
 
 def write_awkward_tables(folder: Path) -> str:
-    return write_tables(folder, *awkward_feeds(), EXPORTS, POLICIES)
+    prices = [
+        price(START + DAYS[1], "1.10", "6.25"),
+        price(START, "9.99", "50.00"),
+        price(START, "2.00", "0.50"),
+        price(START + DAYS[-2], "0", "0"),
+        price(START + STEPS[3], None, "12.35", site_id="site2"),
+        price(START + DAYS[0], "300.00", None, site_id=""),
+    ]
+    return write_tables(folder, *awkward_feeds(), EXPORTS, POLICIES, prices)

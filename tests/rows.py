@@ -23,6 +23,15 @@ ORDERED = datetime(2026, 3, 2, 15)
 LOADED = datetime(2026, 3, 3, 6)
 
 _LINE_SCHEMA = pa.schema({"file_path": "string", "line_no": "int64", "line_text": "string"})
+_PRICE_SCHEMA = pa.schema(
+    {
+        "price_id": pa.int64(),
+        "site_id": pa.string(),
+        "valid_from": pa.timestamp("us"),
+        "install_fee": pa.decimal128(18, 2),
+        "commission_pct": pa.decimal128(18, 2),
+    }
+)
 
 
 def payload(order_id="ABR1", sent=ORDERED, offset=timedelta(hours=3), changes=None) -> str:
@@ -78,6 +87,15 @@ def line(order_id="ABR1", status="Approved", **changes) -> dict:
     } | changes
 
 
+def price(valid_from, fee=None, pct=None, site_id="site1") -> dict:
+    return {
+        "site_id": site_id,
+        "valid_from": valid_from,
+        "install_fee": fee and Decimal(fee),
+        "commission_pct": pct and Decimal(pct),
+    }
+
+
 def arrow_table(feed: Feed, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(feed.bronze_schema))
 
@@ -102,6 +120,7 @@ def write_tables(
     billing=(),
     exports: Mapping[str, list[str]] | None = None,
     policies: Iterable[CampaignPolicy] = (CampaignPolicy(),),
+    prices: Iterable[dict] = (),
 ) -> str:
     """Write a data folder for the ready-made queries."""
     for feed, rows in {INSTALLS: installs, EVENTS: events, BILLING: billing}.items():
@@ -118,6 +137,8 @@ def write_tables(
         for number, policy in enumerate(policies, 1)
     ]
     pq.write_table(pa.Table.from_pylist(listed), folder / "campaign_policies.parquet")
+    entered = [row | {"price_id": number} for number, row in enumerate(prices, 1)]
+    pq.write_table(pa.Table.from_pylist(entered, _PRICE_SCHEMA), folder / "site_prices.parquet")
     return str(folder)
 
 

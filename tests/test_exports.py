@@ -14,6 +14,7 @@ from ordertrail.feeds import BILLING, EVENTS
 from ordertrail.plans.bronze import BAD_RECORDS, REJECTED_FILES, land_exports, land_tables
 from ordertrail.sources.exports import Exports
 from ordertrail.sources.headers import normalize_headers
+from ordertrail.streaming import ExportLanding
 from tests.awkward import EXPORTS
 from tests.comparison import assert_same_rows, column, records
 from tests.rows import LOADED, csv_lines, frame, line, write_exports
@@ -75,12 +76,31 @@ def test_landing_quarantines_with_reasons_and_can_be_repeated(spark, export_fold
         "events/nameless.csv": "empty_column_name",
         "events/broken header.csv": "unreadable_header",
         "events/blank header.csv": "unreadable_header",
+        "events/marked and quoted.csv": "unreadable_header",
         "events/no header.csv": "unreadable_header",
         "refunds/unknown.csv": "unknown_feed",
         "loose.csv": "unknown_feed",
+        "events/_hidden.csv": "hidden_name",
     }
 
 
+def test_empty_and_hidden_files_are_quarantined_once(spark, tmp_path):
+    sound = csv_lines(BILLING, [line()])
+    files = {"billing/a.csv": sound, "billing/_x.csv": sound, "billing/empty.csv": []}
+    folder = write_exports(tmp_path, files)
+    batch, stream = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    assert sorted(column(land_exports(folder, batch), "file_path")) == sorted(files)
+    for name in ("b", "c"):
+        write_exports(tmp_path, {f"billing/{name}.csv": sound})
+        ExportLanding(folder, stream).start().awaitTermination()
+    for warehouse in (batch, stream):
+        rejected = warehouse.read(*REJECTED_FILES).select("file_path", "problem")
+        assert sorted(rejected.collect()) == [
+            ("billing/_x.csv", "hidden_name"),
+            ("billing/empty.csv", "empty_file"),
+        ]
+
+
 def test_landing_notices_rows_that_were_not_stored(spark, tmp_path):
     class LossyWarehouse(Warehouse):
         def replace(self, layer, name, rows, build=""):
