@@ -130,10 +130,12 @@ def install_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.install_cohorts(campaign.fact_install, campaign.linked_conversions)
 
 
-def install_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def install_retention(
+    spark: SparkSession, data_dir: str, as_of: date = date(2026, 7, 1)
+) -> DataFrame:
     """The share of each weekly install cohort that still orders in each later week."""
     campaign = Campaign.from_folder(spark, data_dir)
-    return trends.install_retention(campaign.fact_install, campaign.linked_conversions)
+    return trends.install_retention(campaign.fact_install, campaign.linked_conversions, as_of)
 
 
 def kpi_restatement(

@@ -1,6 +1,6 @@
 """Which site deserves the credit, and how much the answer matters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import money_total
@@ -38,16 +38,21 @@ def contested_installs(raw_installs: DataFrame, installs: DataFrame) -> DataFram
     """How many installs cleaning gave to one site although another site reported them too.
 
     ``rival_touched_later`` counts those that crediting the last touch would give to the rival.
+    Each install has one such winner. A claim without a touch comes last, and a tie goes to the
+    credited site, or else to the least site id.
     """
     claims = raw_installs.groupBy(*INSTALL_ID, F.col("site_id").alias("rival_site_id")).agg(
-        F.max("attributed_touch_time").alias("rival_touch")
+        F.max("attributed_touch_time").alias("touch")
+    )
+    is_rival = F.expr("rival_site_id IS DISTINCT FROM site_id")
+    by_last_touch = Window.partitionBy(*INSTALL_ID).orderBy(
+        F.desc_nulls_last("touch"), is_rival, "rival_site_id"
     )
     return (
         installs.join(claims, list(INSTALL_ID))
-        .where("rival_site_id IS NOT NULL AND rival_site_id IS DISTINCT FROM site_id")
+        .where(F.isnotnull("rival_site_id") | ~is_rival)
+        .withColumn("wins", F.row_number().over(by_last_touch) == 1)
+        .where(is_rival)
         .groupBy("site_id", "rival_site_id")
-        .agg(
-            F.count("*").alias("installs"),
-            F.count_if(F.expr("rival_touch > attributed_touch_time")).alias("rival_touched_later"),
-        )
+        .agg(F.count("*").alias("installs"), F.count_if("wins").alias("rival_touched_later"))
     )

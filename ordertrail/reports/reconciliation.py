@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordertrail.functions.numbers import MONEY_TOTAL, money_total, ratio
 from ordertrail.functions.text import upper_code
 from ordertrail.functions.times import day_of, month_label
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import PAIRS_PER_LANE, broadcast_if_small, lookup, pair_join
 from ordertrail.operators.quantiles import exact_percentiles
 from ordertrail.operators.shape import stack
 from ordertrail.sources.scratch import stage
@@ -18,9 +18,6 @@ from ordertrail.tables.events import ORDER_KEY
 AGE_BANDS = {"0-7": 7, "8-30": 30, "31-90": 90}
 OLDEST_BAND = "91+"
 
-# Orders that share a user, amount and day are split over tasks beyond this many pairs.
-PAIRS_PER_TASK = 1_000_000
-
 
 def revenue_reconciliation(orders: DataFrame, billing: DataFrame) -> DataFrame:
     """Every order id of either side, with both amounts and how they differ."""
@@ -83,7 +80,10 @@ def exchange_rate_outliers(orders: DataFrame, billing: DataFrame, tolerance: flo
     """Orders whose two amounts imply a euro rate far from the CRM's median for their currency.
 
     Such an order has the wrong currency code or a wrong amount, which no rule would notice as
-    long as the code is the market's. Rates are compared within the month.
+    long as the code is the market's. Rates are compared within the month. The ``reason`` is
+    ``zero_amount`` if just one amount is 0, ``no_crm_rate`` if the CRM has no rate for the currency
+    in that month, and otherwise ``rate_differs``. An order needs a time, a currency and both
+    amounts to be judged.
     """
 
     def priced(rows: DataFrame, time: str) -> DataFrame:
@@ -96,9 +96,16 @@ def exchange_rate_outliers(orders: DataFrame, billing: DataFrame, tolerance: flo
 
     rates = priced(billing, "order_date")
     usual = exact_percentiles(rates, "quoted", "implied_rate", {"usual_rate": 50})
+    reason = (
+        F.when(F.expr("(event_revenue = 0) <> (event_revenue_eur = 0)"), "zero_amount")
+        .when(F.expr("implied_rate IS NOT NULL AND ifnull(usual_rate, 0) = 0"), "no_crm_rate")
+        .when(F.abs(ratio("implied_rate", "usual_rate") - 1) > tolerance, "rate_differs")
+    )
     return (
-        lookup(priced(orders, "event_time"), usual, ["quoted"], "inner")
-        .where(F.abs(ratio("implied_rate", "usual_rate") - 1) > tolerance)
+        priced(orders, "event_time")
+        .join(broadcast_if_small(stage(usual, "usual-rates")), "quoted", "left")
+        .withColumn("reason", reason)
+        .where(F.isnotnull("reason"))
         .select(
             "af_order_id",
             "event_time",
@@ -108,6 +115,7 @@ def exchange_rate_outliers(orders: DataFrame, billing: DataFrame, tolerance: flo
             "event_revenue_eur",
             "implied_rate",
             "usual_rate",
+            "reason",
         )
     )
 
@@ -136,13 +144,13 @@ def recover_unmatched_orders(
     orders: DataFrame,
     billing: DataFrame,
     max_day_gap: int = 1,
-    pairs_per_task: int = PAIRS_PER_TASK,
+    pairs_per_task: int = PAIRS_PER_LANE,
 ) -> DataFrame:
     """Pair orders and lines that lack a partner when user and amount agree and the days nearly do.
 
     Each line is offered to the few days that it could belong to, which makes this an equi-join.
-    Candidates are counted before they are paired: the counts tell whether a pair is the only one
-    for both its ends, and over how many tasks a crowded cell must be split.
+    Candidates are counted before they are paired, which tells whether a pair is the only one for
+    both its ends.
     """
     items = stage(_open_items(orders, billing), "open-items")
     cell = ["user_id", "amount", "day"]
@@ -158,18 +166,10 @@ def recover_unmatched_orders(
         .groupBy(*cell)
         .agg(F.count("event_id").alias("orders"), F.count("order_id").alias("lines"))
         .where("orders > 0 AND lines > 0")
-        .withColumn("parts", F.ceil(F.col("orders") / pairs_per_task * F.col("lines")))
-    )
-    split_orders = lookup(open_orders, crowds.select(*cell, "parts"), cell, "inner").select(
-        *open_orders.columns, F.pmod(F.xxhash64("event_id"), "parts").alias("part")
-    )
-    repeated_offers = (
-        lookup(offers, crowds, cell, "inner")
-        .withColumn("suitors", F.sum("orders").over(Window.partitionBy("order_id")))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    # A sort-merge join keeps the parts in separate tasks, which a broadcast would undo.
-    return split_orders.join(repeated_offers.hint("merge"), [*cell, "part"]).select(
+    suitors = F.sum("orders").over(Window.partitionBy("order_id"))
+    counted = stage(lookup(offers, crowds, cell, "inner").withColumn("suitors", suitors), "offers")
+    return pair_join(open_orders, counted, cell, pairs_per_task).select(
         "event_id",
         "order_id",
         "af_order_id",

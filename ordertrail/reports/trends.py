@@ -1,7 +1,7 @@
 """The campaign over time: by day, by install cohort, as a cube, and as it was once reported."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,17 +90,28 @@ def install_cohorts(
     )
 
 
-def install_retention(fact_install: DataFrame, conversions: DataFrame) -> DataFrame:
-    """The share of each week's installs that orders in each later week of its life, from week 0."""
+def install_retention(fact_install: DataFrame, conversions: DataFrame, as_of: date) -> DataFrame:
+    """The share of each week's installs that orders in each week of its life, from week 0.
+
+    A cohort has a row for every week that has begun for it before ``as_of``, even one without an
+    order. Installs and orders from that day on are not yet known.
+    """
     age = seconds_between("install_time", "event_time")
     active = (
         conversions.withColumn("install_time", time_of_install_key())
-        .where(age >= 0)
+        .where((age >= 0) & (day_of("event_time") < as_of))
         .groupBy(_cohort_week(), F.floor(age / WEEK.total_seconds()).cast("int").alias("week"))
         .agg(F.count_distinct("install_key").alias("active_installs"))
     )
-    return active.join(_cohort_sizes(fact_install), "cohort_week").withColumn(
-        "retention", ratio("active_installs", "installs")
+    last_week = F.floor((F.datediff(F.lit(as_of), "cohort_week") - 1) / 7).cast("int")
+    lived = _cohort_sizes(fact_install.where(day_of("install_time") < as_of)).withColumn(
+        "week", F.explode(F.sequence(F.lit(0), last_week))
+    )
+    return (
+        lived.join(active, ["cohort_week", "week"], "left")
+        .select("cohort_week", "week", "active_installs", "installs")
+        .fillna({"active_installs": 0})
+        .withColumn("retention", ratio("active_installs", "installs"))
     )
 
 

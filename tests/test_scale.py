@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail import Campaign, queries
+from ordertrail.feeds import BILLING, EVENTS
 from ordertrail.operators.dedupe import first_per_known_key
 from ordertrail.operators.joins import broadcast_if_small, lookup, salted_lookup
 from ordertrail.operators.numbering import sort_evenly
 from ordertrail.operators.running import count_so_far, with_running
+from ordertrail.operators.temporal import with_latest_mark
+from ordertrail.streaming import OrderBillingMatch
+from tests.rows import event, frame, line, write_tables
 
 QUERIES = queries.by_name()
 
@@ -86,6 +90,31 @@ def test_copies_of_a_keyless_row_stay_in_many_tasks(skewed):
     assert largest_share(first_per_known_key(copies, "key", ["text"], "by")) < 0.15
 
 
+def test_an_as_of_join_cuts_a_hot_key_and_spreads_null_ones(skewed):
+    timed = skewed.selectExpr("key", "timestamp_seconds(id * 10)::timestamp_ntz AS at")
+    marks = timed.where("second(at) = 0").withColumn("mark", F.col("at"))
+    assert largest_share(with_latest_mark(timed, marks, "key")) < 0.15
+
+
+def test_the_pairs_of_one_crowded_cell_come_from_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    lines = [line(f"lost{number}") for number in range(3000)]
+    data_dir = write_tables(tmp_path, events=[event(None)] * 3000, billing=lines)
+    pairs = QUERIES["recover_unmatched_orders"](spark, data_dir)
+    by_task = dict(pairs.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(by_task) == 9_000_000 and max(by_task) < 9_000_000 / 4
+
+
+def test_an_order_that_turns_hot_in_mid_stream_is_spread(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    job = OrderBillingMatch(spark, str(tmp_path))
+    for number, copies in enumerate([1, 1999]):
+        events, lines = frame(spark, EVENTS, [event()] * copies), [line()] * copies
+        job.merge(job.rows(events, frame(spark, BILLING, lines)), number)
+    by_task = dict(job.read().groupBy(F.input_file_name()).count().collect()).values()
+    assert sum(by_task) == 4_000_000 and max(by_task) < 4_000_000 / 4
+
+
 def test_only_a_counted_table_is_broadcast(spark, skewed):
     table = spark.range(50).toDF("key")
     assert "Broadcast" in plan_of(skewed.join(broadcast_if_small(table, 50), "key"))
@@ -117,8 +146,9 @@ def test_repeats_are_dropped_before_the_shuffle(spark, awkward_dir, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, awkward_dir)))
 
 
-def test_judging_events_needs_no_shuffle(spark, awkward_dir):
-    assert "Exchange" not in plan_of(QUERIES["apply_rules"](spark, awkward_dir))
+def test_judging_events_needs_no_shuffle(spark, awkward_dir, data_root):
+    for folder in (awkward_dir, str(data_root / "sf0.1")):
+        assert "Exchange" not in plan_of(QUERIES["apply_rules"](spark, folder))
 
 
 def test_orders_meet_their_billing_without_a_shuffle_of_their_own(spark, awkward_dir):
