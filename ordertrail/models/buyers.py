@@ -7,13 +7,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.numbers import money_total
 from ordertrail.functions.times import WEEK, day_of, moment, seconds_between
-from ordertrail.models.training import split_by_time
+from ordertrail.models.training import MAX_ITERATIONS, split_by_time, warn_if_unconverged
 from ordertrail.operators.joins import salted_lookup
 from ordertrail.operators.shape import listed, stack
 from ordertrail.reports.buyers import purchases
@@ -22,8 +22,12 @@ from ordertrail.sources.scratch import stage
 
 VALUE_HORIZON = timedelta(days=60)
 
-# Inputs and target are held to this quantile, or one shared device would set the level for all.
-_CEILING_QUANTILE = 0.99
+# On a log scale, one shared device cannot set the level for all and need not be cut off either.
+_VALUE_INPUTS = {
+    "log_revenue": "log1p(greatest(0, revenue_7d))",
+    "log_orders": "log1p(orders_7d)",
+    "log_active": "log1p(active_share)",
+}
 _KMEANS_STARTS = 3
 
 
@@ -47,45 +51,50 @@ def _first_weeks(orders: DataFrame) -> DataFrame:
 
 
 def predict_early_value(
-    orders: DataFrame, test_from: datetime, open_from: datetime, model_path: str
+    orders: DataFrame,
+    test_from: datetime,
+    open_from: datetime,
+    model_path: str,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each buyer's expected 60-day revenue, judged by the first seven days.
 
-    The first week's revenue is known, so a linear model predicts only what comes after it. Buyers
-    who began after ``open_from`` have not had their 60 days and are marked ``open``.
+    The first week's revenue is known, so only what comes after it is predicted, by a Tweedie
+    regression, which suits amounts that are often zero and at times huge. Buyers who began after
+    ``open_from`` have not had their 60 days and are marked ``open``.
     """
     is_open = F.col("first_time") >= moment(open_from)
     split = F.when(is_open, "open").otherwise(split_by_time("first_time", test_from))
     buyers = stage(_first_weeks(orders).withColumn("split", split), "first-weeks")
 
     features = ["revenue_7d", "orders_7d", "active_share"]
-    later_revenue = F.expr("revenue_60d - revenue_7d AS label")
+    later_revenue = F.expr("greatest(0, revenue_60d - revenue_7d) AS label")
     train = buyers.where("split = 'train'").select(*features, later_revenue)
-    # A buyer with nothing to show keeps the fit defined when there is no history.
-    examples = stack([train, listed(orders.sparkSession, "label", [0.0])]).fillna(0)
-    quantiles = examples.approxQuantile(examples.columns, [_CEILING_QUANTILE], 1e-4)
-    bounded = {
-        name: f"greatest(0, least({name}, {ceiling}D))"
-        for name, (ceiling,) in zip(examples.columns, quantiles)
-    }
-    inputs = ", ".join(f"{bounded[name]} AS held_{name}" for name in features)
-    pipeline = Pipeline(
+    # A buyer with next to nothing to show keeps the fit defined when there is no history.
+    examples = stack([train, listed(orders.sparkSession, "label", [1.0])])
+    inputs = ", ".join(f"ifnull({value}, 0) AS {name}" for name, value in _VALUE_INPUTS.items())
+    regression = GeneralizedLinearRegression(
+        family="tweedie", variancePower=1.5, linkPower=0.0, regParam=1e-3, tol=1e-3
+    )
+    fitted = Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"held_{name}" for name in features], outputCol="features"),
-            LinearRegression(solver="normal"),
+            VectorAssembler(inputCols=list(_VALUE_INPUTS), outputCol="features"),
+            regression.setMaxIter(max_iterations),
         ]
-    )
-    examples = examples.withColumn("label", F.expr(bounded["label"]))
-    pipeline.fit(examples).save(model_path)
+    ).fit(examples)
+    warn_if_unconverged("early value", fitted.stages[-1].summary.numIterations, max_iterations)
+    fitted.save(model_path)
     model = PipelineModel.load(model_path)
-    predicted = F.expr("greatest(0, revenue_7d + greatest(0, prediction)) AS predicted_60d")
+    predicted = F.expr("greatest(0, revenue_7d + prediction) AS predicted_60d")
     return model.transform(buyers).select(
         "user_id", "first_time", "split", "revenue_7d", "revenue_60d", predicted
     )
 
 
-def segment_buyers(conversions: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
+def segment_buyers(
+    conversions: DataFrame, as_of: date, segments: int = 5, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Cluster buyers by standardized recency, frequency and revenue; the best of a few starts."""
     buyers = stage(
         purchases(conversions)
@@ -105,9 +114,10 @@ def segment_buyers(conversions: DataFrame, as_of: date, segments: int = 5) -> Da
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     points = scaler.fit(measured).transform(measured)
     starts = (
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
+        KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.01, predictionCol="segment")
         for seed in range(_KMEANS_STARTS)
     )
     models = run_together(buyers.sparkSession, (partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    warn_if_unconverged("buyer segments", best.summary.numIter, max_iterations)
     return best.transform(points).select(*buyers.columns, "segment")

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from ordertrail.functions.times import day_of
 from ordertrail.sources.scratch import stage
 
-_TREND_WEEKS = 8
+# A week counts half as much as one this many weeks later, and a day likewise for a site's share.
+_TREND_HALF_LIFE_WEEKS = 3
 _SHARE_HALF_LIFE_DAYS = 28
 
+# The ridge penalty that keeps a short history's slope near 0, and the slope's weekly fading.
+_SLOPE_PENALTY = 2.0
+_DAMPING = 0.9
+
 
 def forecast_orders(orders: DataFrame, start: date, days: int = 14) -> DataFrame:
     """For each site with orders before ``start``, the next days' forecast beside what happened."""
@@ -27,8 +32,8 @@ def forecast_orders(orders: DataFrame, start: date, days: int = 14) -> DataFrame
         .where(offset < days),
         "daily-orders",
     )
-    recent = daily.where(offset.between(-7 * _TREND_WEEKS, -1)).groupBy(offset).sum("orders")
-    outlook = _campaign_outlook(dict(recent.collect()), days)
+    history = daily.where(offset < 0).groupBy(offset).sum("orders")
+    outlook = _campaign_outlook(dict(history.collect()), days)
 
     weight = F.sum(F.when(offset < 0, F.col("orders") * F.pow(2.0, offset / _SHARE_HALF_LIFE_DAYS)))
     actual = (F.zeroifnull(F.sum(F.when(offset == day, F.col("orders")))) for day in range(days))
@@ -48,13 +53,17 @@ def forecast_orders(orders: DataFrame, start: date, days: int = 14) -> DataFrame
 
 
 def _campaign_outlook(orders_by_offset: dict[int, int], days: int) -> list[float]:
-    """All sites' orders per coming day: a line through the weekly totals, split by weekday."""
-    history = [orders_by_offset.get(offset, 0) for offset in range(-7 * _TREND_WEEKS, 0)]
-    weeks = np.reshape(history, (_TREND_WEEKS, 7))
-    totals = np.trim_zeros(weeks.sum(axis=1), "f")
-    if not totals.size:
-        return [0.0] * days
-    trend = np.polyfit(np.arange(-totals.size, 0), totals, deg=1 if totals.size > 3 else 0)
-    weekday_shares = (weeks.sum(axis=0) + 1) / (weeks.sum() + 7)
+    """All sites' orders per coming day: a damped trend of all weekly totals, split by weekday."""
+    n_weeks = -(min(orders_by_offset, default=-1) // 7)
+    weeks = np.zeros(7 * n_weeks)
+    weeks[list(orders_by_offset)] = list(orders_by_offset.values())
+    weeks, age = weeks.reshape(n_weeks, 7), np.arange(1 - n_weeks, 1)
+    totals, weights = weeks.sum(axis=1), 2.0 ** (age / _TREND_HALF_LIFE_WEEKS)
+
+    centred = age - np.average(age, weights=weights)
+    slope = weights @ (centred * totals) / (weights @ centred**2 + _SLOPE_PENALTY)
+    level = np.average(totals, weights=weights) + slope * centred[-1]
+    weekday_shares = (weights @ weeks + 0.5) / (weights @ totals + 3.5)
     ahead = np.arange(days)
-    return (np.polyval(trend, ahead // 7).clip(0) * weekday_shares[ahead % 7]).tolist()
+    steps = np.cumsum(_DAMPING ** (1 + ahead))[ahead // 7]
+    return ((level + slope * steps).clip(0) * weekday_shares[ahead % 7]).tolist()

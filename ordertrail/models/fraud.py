@@ -3,7 +3,7 @@
 Each signal is a share that fraud drives up. As in a funnel plot (Spiegelhalter, 2005), a site's
 share is compared with the typical one on the arcsine scale, allowing both for chance, which
 shrinks as the site grows, and for the spread that honest sites show anyway. The typical share and
-the spread are medians over sites, so the fraud itself does not move them.
+the spread are weighted medians over sites, so the fraud itself does not move them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,8 @@ SIGNALS = {
 # A signal this many standard deviations above the normal marks a site as suspect.
 SUSPECT_FROM = 4.0
 
-_CASES_TO_LEARN_FROM = 30
+# A site with this many cases has half the say of a very large one.
+_HALF_WEIGHT_CASES = 30
 # The median of a squared standard normal variable.
 _MEDIAN_SQUARE = 0.455
 # Even among the largest sites, shares differ by a few points for harmless reasons.
@@ -86,15 +87,18 @@ def _site_counts(installs: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def _median_of_large_sites(signal: str, value: Column) -> Column:
-    _, cases = SIGNALS[signal]
-    return F.percentile_approx(F.when(F.col(cases) >= _CASES_TO_LEARN_FROM, value), 0.5)
+def _weighted_median(signal: str, value: Column) -> Column:
+    """The median over all sites, with weights that grow with their cases but level off.
+
+    Rounding bounds the distinct values that the aggregate holds.
+    """
+    cases = F.col(SIGNALS[signal][1])
+    weight = F.ceil(1000 * cases / (cases + _HALF_WEIGHT_CASES))
+    return F.percentile(F.round(value, 5), 0.5, weight)
 
 
 def _typical_share(signal: str) -> Column:
-    suspect, cases = SIGNALS[signal]
-    pooled = ratio(F.sum(suspect), F.sum(cases))
-    return F.coalesce(_median_of_large_sites(signal, ratio(suspect, cases)), pooled, F.lit(0.0))
+    return F.coalesce(_weighted_median(signal, ratio(*SIGNALS[signal])), F.lit(0.0))
 
 
 def _excess(signal: str, typical: float) -> Column:
@@ -113,4 +117,4 @@ def _chance(signal: str) -> Column:
 def _spread(signal: str, typical: float) -> Column:
     """The variance between sites that chance does not explain."""
     unexplained = _excess(signal, typical) ** 2 / _MEDIAN_SQUARE - _chance(signal)
-    return F.greatest(_median_of_large_sites(signal, unexplained), F.lit(_LEAST_SPREAD))
+    return F.greatest(_weighted_median(signal, unexplained), F.lit(_LEAST_SPREAD))

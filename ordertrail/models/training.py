@@ -1,5 +1,6 @@
 """What the learned models share: the split by time, and a stored classifier."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -14,12 +15,21 @@ from ordertrail.functions.times import moment
 from ordertrail.operators.shape import listed, named, stack
 from ordertrail.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 Features = Mapping[str, Column]
 
+MAX_ITERATIONS = 100
+
 _HASH_SLOTS = 1 << 16
 # The ridge penalty for the whole training set: a category needs some dozens of rows to count.
 _PENALTY = 10.0
-_MAX_ITERATIONS = 30
+
+
+def warn_if_unconverged(model: str, iterations: int, max_iterations: int) -> None:
+    """Log a warning if a fit used all the iterations that it was allowed."""
+    if iterations >= max_iterations:
+        log.warning("The %s model did not converge in %d iterations", model, max_iterations)
 
 
 def split_by_time(time: str, test_from: datetime) -> Column:
@@ -32,7 +42,13 @@ def magnitude(value: Column) -> Column:
     return (F.signum(value) * F.ceil(F.log10(F.abs(value) + 1))).cast("int").cast("string")
 
 
-def train_classifier(history: DataFrame, features: Features, label: str, model_path: str) -> None:
+def train_classifier(
+    history: DataFrame,
+    features: Features,
+    label: str,
+    model_path: str,
+    max_iterations: int = MAX_ITERATIONS,
+) -> None:
     """Learn a boolean ``label`` and store the model. ``model_path`` must be new.
 
     The model is a logistic regression on hashed features. Hashing needs no vocabulary, so the
@@ -50,12 +66,14 @@ def train_classifier(history: DataFrame, features: Features, label: str, model_p
                 weightCol="count",
                 regParam=_PENALTY / examples.agg(F.sum("count")).first()[0],
                 standardization=False,
-                maxIter=_MAX_ITERATIONS,
+                maxIter=max_iterations,
                 tol=1e-4,
             ),
         ]
     )
-    pipeline.fit(examples).save(model_path)
+    fitted = pipeline.fit(examples)
+    warn_if_unconverged(label, fitted.stages[-1].summary.totalIterations, max_iterations)
+    fitted.save(model_path)
 
 
 def with_score(rows: DataFrame, features: Features, model_path: str) -> DataFrame:
