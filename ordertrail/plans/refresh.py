@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.campaign import Campaign
 from ordertrail.feeds import BILLING, EVENTS, INSTALLS
+from ordertrail.functions.numbers import content_digest
 from ordertrail.operators.shape import stack
 from ordertrail.plans.bronze import land_exports
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
 from ordertrail.quality.keys import key_profile, require_unique_keys
-from ordertrail.quality.profiles import feed_shapes
 from ordertrail.reports import kpis
 from ordertrail.session import run_together
 from ordertrail.sources.warehouse import GOLD, SILVER, TableId, Warehouse
@@ -37,23 +38,24 @@ REPORT_INPUTS = ("fact_install", "fact_conversion", "dim_user")
 
 
 def _describe_build(build_id: str, campaign: Campaign) -> str:
-    """Everything that a build's tables depend on, with bronze known by its rows and last load."""
-    shapes = sorted(map(tuple, feed_shapes(campaign.feeds).collect()))
-    return f"{build_id} {shapes} {campaign.policy} {campaign.calendar}"
+    """Everything that a build's tables depend on, with bronze known by a digest of its rows."""
+    bronze = campaign.feeds.items()
+    digests = [rows.agg(content_digest(feed.columns)).first()[0] for feed, rows in bronze]
+    return f"{build_id} {digests} {campaign.policy} {campaign.calendar}"
 
 
 class Refresh:
     """One build of a warehouse's silver and gold layers from a campaign's bronze feeds.
 
     Without a ``build_id`` every table is replaced. With one, a table that an earlier attempt of
-    the same build completed is kept, so a stopped refresh can simply be started again. A new
-    load, policy or calendar starts a new build even under the old id.
+    the same build completed is kept, so a stopped refresh can simply be started again. Any
+    change of bronze, policy or calendar starts a new build even under the old id.
     """
 
     def __init__(self, campaign: Campaign, warehouse: Warehouse, build_id: str | None = None):
         self.campaign = campaign
         self.warehouse = warehouse
-        self.build = _describe_build(build_id, campaign) if build_id else ""
+        self.build = _describe_build(build_id, campaign) if build_id else uuid4().hex
         self.reused: dict[TableId, bool] = {}
         self._stored: dict[TableId, DataFrame] = {}
 
@@ -142,7 +144,7 @@ class Refresh:
         self, layer: str, definitions: Mapping[str, Callable[[], DataFrame]]
     ) -> dict[str, DataFrame]:
         def store(name: str) -> DataFrame:
-            reuse = bool(self.build) and self.warehouse.is_complete(layer, name, self.build)
+            reuse = self.warehouse.is_complete(layer, name, self.build)
             if not reuse:
                 rows = definitions[name]()
                 self._stored[layer, name] = self.warehouse.replace(layer, name, rows, self.build)
@@ -171,6 +173,6 @@ def stored_performance_report(
     warehouse: Warehouse, policy: CampaignPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """The performance report from a warehouse's gold layer, once its keys are found unique."""
-    tables = {name: warehouse.read(GOLD, name) for name in REPORT_INPUTS}
+    tables = warehouse.read_together(GOLD, REPORT_INPUTS)
     require_unique_keys(tables, GOLD_KEYS)
     return kpis.performance_report(*tables.values(), policy)

@@ -1,7 +1,7 @@
 """The warehouse: one folder per layer, and one Parquet folder per table."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -22,6 +22,7 @@ LAYERS = (BRONZE, SILVER, GOLD, QUARANTINE)
 TableId = tuple[str, str]
 
 _RECORDS = "_complete"
+_SPARE = "_spare"
 _BATCH = "load_batch"
 
 
@@ -48,8 +49,20 @@ class Warehouse:
         return [name for name in (self.root / layer).names() if not name.startswith(("_", "."))]
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """A stored table. Raises ``DataError`` if it is missing or its replacement was cut off."""
+        record = self._record(layer, name)
+        if name not in self.tables(layer) or record.exists() and not record.read_text():
+            raise DataError(f"{layer}.{name} is missing or incomplete")
         return self.spark.read.parquet(self.path(layer, name)).drop(_BATCH)
 
+    def read_together(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Tables that one build wrote. Raises ``DataError`` if a later one replaced only some."""
+        tables = {name: self.read(layer, name) for name in names}
+        records = (self._record(layer, name) for name in tables)
+        if len({record.read_text() for record in records if record.exists()}) > 1:
+            raise DataError(f"the {layer} layer is half-built; run its refresh again")
+        return tables
+
     def append(self, layer: str, name: str, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch to a table, unless it is there already.
 
@@ -67,13 +80,18 @@ class Warehouse:
     def replace(self, layer: str, name: str, rows: DataFrame, build: str = "") -> DataFrame:
         """Replace a table and return it as stored.
 
-        Its record is blanked before the first file changes and filled in after the last, so a
-        table that was cut off half-way never looks complete.
+        The rows are written beside the table, which a failed write leaves as it was. Its record is
+        blank only while the two change places. The old files join the ``obsolete_folders``.
         """
         self.ensure_layer(layer)
-        record = self._record(layer, name)
+        table, record = self.root / f"{layer}/{name}", self._record(layer, name)
+        spare = self.root / f"{layer}/{_SPARE}"
+        draft = spare / f"{name}-{uuid4().hex}"
+        rows.write.parquet(str(draft))
         record.write_text("")
-        rows.write.mode("overwrite").parquet(self.path(layer, name))
+        if table.exists():
+            table.rename(spare / f"{name}-{uuid4().hex}")
+        draft.rename(table)
         record.write_text(_completed_by(build))
         return self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
 
@@ -91,6 +109,11 @@ class Warehouse:
             and (self.root / f"{layer}/{name}").exists()
         )
 
+    def obsolete_folders(self) -> list[str]:
+        """Replaced tables and failed drafts, for a retention job to remove while no job runs."""
+        spares = (self.root / f"{layer}/{_SPARE}" for layer in LAYERS)
+        return [f"{spare}/{name}" for spare in spares for name in spare.names()]
+
     def register(self) -> None:
         """Make every stored table available to Spark SQL as ``LAYER.NAME``."""
         for layer in LAYERS:
