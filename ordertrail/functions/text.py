@@ -43,5 +43,13 @@ def ok_or_not(flag: Column | str) -> Column:
     return _label(as_column(flag), "OK", "Not OK")
 
 
+def flag_of(label: Column | str) -> Column:
+    """Undo ``yes_no`` or ``ok_or_not``. Any other text that is no truth value fails the job."""
+    text = as_column(label)
+    spelled = F.when(text == "OK", "yes").when(text == "Not OK", "no").otherwise(text)
+    unreadable = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a flag: "), text)))
+    return F.coalesce(spelled.try_cast("boolean"), unreadable)
+
+
 def _label(flag: Column, if_true: str, if_false: str) -> Column:
     return F.when(flag, if_true).when(~flag, if_false)

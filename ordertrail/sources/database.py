@@ -2,12 +2,12 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from ordertrail.errors import LoadMismatchError
 from ordertrail.session import runs_in_one_process
@@ -17,8 +17,8 @@ URL_SETTING = "spark.ordertrail.database.url"
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _WRITE_ATTEMPTS = 3
 
-# Stored with every table, so that readers can split it evenly whatever its own keys look like.
-_SLICE = "load_slice"
+# A table that is split by a text column is dealt out by that text's last character.
+_LAST_CHARACTERS = "0123456789abcdefghijklmnopqrstuvwxyz"
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,8 @@ class Database:
         again and inserts its rows twice, so the table is counted and, if need be, written anew.
         """
         expected = rows.count()
-        sliced = rows.repartition(self.connections).withColumn(_SLICE, F.spark_partition_id())
-        writer = sliced.write.format("jdbc").mode("overwrite").options(**self._connection())
+        dealt = rows.repartition(self.connections)
+        writer = dealt.write.format("jdbc").mode("overwrite").options(**self._connection())
         for _ in range(_WRITE_ATTEMPTS):
             writer.save(dbtable=_quoted(schema, name), batchsize=self.batch_rows)
             stored = self.count(schema, name)
@@ -73,23 +73,35 @@ class Database:
         query = f"SELECT COUNT(*) AS row_count FROM {_quoted(schema, name)}"
         return self._reader().option("query", query).load().first()[0]
 
-    def read(
-        self, schema: str, name: str, split_by: tuple[str, int, int] | None = None
-    ) -> DataFrame:
-        """Read a table in parallel.
+    def read(self, schema: str, name: str, split_by: str | None = None) -> DataFrame:
+        """Read any table over several connections, without changing it.
 
-        For a table that ``replace`` did not write, ``split_by`` names a numeric column and its
-        rough lower and upper bound.
+        ``split_by`` names an integer or text column, at best an indexed one; rows where it is null
+        are read too. By default it is the first such column whose name ends in ``_id`` or ``_key``.
         """
-        column, lower, upper = split_by or (_SLICE, 0, self.connections)
-        reader = self._reader().options(
-            dbtable=_quoted(schema, name),
-            partitionColumn=column,
-            lowerBound=lower,
-            upperBound=upper,
+        table = _quoted(schema, name)
+        whole = self._reader().load(dbtable=table)
+        column = whole.schema[split_by] if split_by else next(filter(_is_key, whole.schema), None)
+        if column is None:
+            return whole
+        quoted = _quoted(column.name)
+        if not isinstance(column.dataType, IntegralType):
+            return self._reader().jdbc(self.url, table, predicates=self._by_last_character(quoted))
+        bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
+        lower, upper = self._reader().load(query=bounds).first()
+        return self._reader().load(
+            dbtable=table,
+            partitionColumn=column.name,
+            lowerBound=lower or 0,
+            upperBound=upper or 0,
             numPartitions=self.connections,
         )
-        return reader.load().drop(_SLICE)
+
+    def _by_last_character(self, column: str) -> list[str]:
+        """One SQL condition per connection, of which every row meets exactly one."""
+        shares = (_LAST_CHARACTERS[n :: self.connections] for n in range(1, self.connections))
+        listed = [" OR ".join(f"{column} LIKE '%{c}'" for c in share) for share in shares if share]
+        return [*listed, f"{column} IS NULL OR NOT ({' OR '.join(listed) or '1 = 0'})"]
 
     def _connection(self) -> dict[str, str]:
         return {"url": self.url, **self.options}
@@ -101,6 +113,11 @@ class Database:
         )
 
 
+def _is_key(column: StructField) -> bool:
+    splittable = isinstance(column.dataType, IntegralType | StringType)
+    return splittable and column.name.lower().endswith(("_id", "_key"))
+
+
 def _quoted(*names: str) -> str:
     return ".".join('"' + name.replace('"', '""') + '"' for name in names)
 
@@ -123,11 +140,14 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 
 @contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that the session names in ``URL_SETTING``, or else an embedded one."""
+def session_database(spark: SparkSession, **settings) -> Iterator[Database]:
+    """The database that the session names in ``URL_SETTING``, or else an embedded one.
+
+    ``settings`` are further fields of ``Database``, such as ``options`` and ``connections``.
+    """
     url = spark.conf.get(URL_SETTING, None)
     if url:
-        yield Database(spark, url)
+        yield Database(spark, url, **settings)
     else:
         with embedded_database(spark) as database:
-            yield database
+            yield replace(database, **settings)
