@@ -15,9 +15,10 @@ from ordertrail.campaign import Campaign
 from ordertrail.errors import DataError, LoadMismatchError
 from ordertrail.feeds import FEEDS
 from ordertrail.plans.bronze import land_exports, land_tables
-from ordertrail.plans.database import publish_layer, verify_layer
+from ordertrail.plans.database import ForeignTable, database_report, publish_layer, verify_layer
 from ordertrail.plans.gate import UNREADABLE_EVENTS, publish_if_readable
 from ordertrail.plans.refresh import Refresh, full_run, stored_performance_report
+from ordertrail.plans.stored_reports import REPORTS, StoredLayers
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
 from ordertrail.quality.profiles import feed_shapes
 from ordertrail.session import start_session
@@ -76,8 +77,16 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the KPIs and their breakdowns from the stored gold tables."""
-    return stored_performance_report(Warehouse(spark, args.warehouse), args.policy)
+    """Show one report from the stored tables; without a name, the KPIs and their breakdowns."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.name:
+        return StoredLayers(warehouse, args.policy).report(args.name)
+    return stored_performance_report(warehouse, args.policy)
+
+
+def fetch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the KPIs and their breakdowns from a gold schema that any tool wrote to a database."""
+    return database_report(_database(spark, args), args.layout, args.policy)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,9 +97,7 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a layer into a SQL database and compare what comes back."""
-    warehouse = Warehouse(spark, args.warehouse)
-    options = json.loads(args.connection.read_text(encoding="utf-8"))
-    database = Database(spark, options.pop("url"), options, args.connections)
+    warehouse, database = Warehouse(spark, args.warehouse), _database(spark, args)
     tables = {name: warehouse.read(args.layer, name) for name in warehouse.tables(args.layer)}
     if not tables:
         raise DataError(f"the {args.layer} layer has no tables")
@@ -120,6 +127,16 @@ def _settings(args: Namespace) -> dict:
     return {"policy": args.policy, "calendar": Calendar(args.first_day, args.last_day)}
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    options = json.loads(args.connection.read_text(encoding="utf-8"))
+    return Database(spark, options.pop("url"), options, args.connections)
+
+
+def _layout_file(path: str) -> dict[str, ForeignTable]:
+    tables = json.loads(Path(path).read_text(encoding="utf-8"))
+    return {name: ForeignTable(**table) for name, table in tables.items()}
+
+
 def _policy_file(path: str) -> CampaignPolicy:
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
     if "cutoff" in settings:
@@ -140,6 +157,8 @@ _ARGUMENTS = {
     "layer": {"choices": LAYERS},
     "statement": {"help": "a Spark SQL statement"},
     "connection": {"type": Path, "help": "JSON file of JDBC options: url, user, password"},
+    "--name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "%(choices)s"},
+    "--layout": {"type": _layout_file, "help": "JSON file of each gold table's name and columns"},
     "--format": {"choices": ["csv", "json", "orc", "parquet"], "default": "csv"},
     "--connections": {"type": int, "default": 8, "help": "JDBC connections per table"},
     "--build-id": {"help": "keep the tables that an earlier run with this id completed"},
@@ -159,7 +178,8 @@ _COMMANDS: dict[Callable, str] = {
     watch: "exports warehouse --every --files-per-batch",
     gate: "warehouse",
     refresh: f"warehouse --build-id {_CAMPAIGN}",
-    report: "warehouse --policy",
+    report: "warehouse --name --policy",
+    fetch: "connection --layout --connections --policy",
     sql: "warehouse statement",
     publish: "warehouse layer connection --connections",
     stream: "warehouse job --policy --every --files-per-batch",

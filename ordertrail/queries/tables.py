@@ -1,9 +1,11 @@
 """The silver and gold tables, each derived straight from the bronze feeds."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.campaign import Campaign
-from ordertrail.tables import billing, events
+from ordertrail.tables import billing, deliverables, events
 
 
 def clean_installs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,16 @@ def fact_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CRM order's statuses as periods of validity, to reproduce any past report."""
     return billing.status_history(Campaign.from_folder(spark, data_dir).raw_billing)
+
+
+def conversions_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 6, 1, 6)
+) -> DataFrame:
+    """The conversion report from the loads up to and including ``as_of``.
+
+    Each order has the CRM line that was its latest then, so a cancellation undoes an approval.
+    """
+    known = Campaign.from_folder(spark, data_dir).as_of(as_of + datetime.resolution)
+    orders = known.numbered_orders("is_valid", *deliverables.ORDER_COLUMNS)
+    billed = billing.with_billing(orders, billing.latest_billing(known.raw_billing), known.policy)
+    return deliverables.conversion_report(billed, "crm_loaded_at")

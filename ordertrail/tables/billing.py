@@ -7,7 +7,7 @@ from ordertrail.feeds import BILLING
 from ordertrail.functions.rules import conversion_category, holds
 from ordertrail.functions.text import upper_code
 from ordertrail.functions.times import day_of
-from ordertrail.operators.dedupe import first_per_key
+from ordertrail.operators.dedupe import ascending, first_per_key, top_per_key
 from ordertrail.policy import CampaignPolicy
 from ordertrail.tables.events import ORDER_KEY
 
@@ -29,6 +29,13 @@ def clean_billing(raw_billing: DataFrame) -> DataFrame:
     return tidy_lines(first_per_key(lines, ["order_id"], BILLING.columns))
 
 
+def latest_billing(raw_billing: DataFrame) -> DataFrame:
+    """Each order's line from its latest load, with that ``loaded_at``; of ties, the least one."""
+    lines = raw_billing.where(F.isnotnull("order_id")).select(*BILLING.columns, "loaded_at")
+    newest = [F.desc("loaded_at"), *ascending(BILLING.columns)]
+    return tidy_lines(top_per_key(lines, ["order_id"], newest, 1, "_rank").drop("_rank"))
+
+
 def billing_verdicts(is_billed: Column, policy: CampaignPolicy) -> dict[str, Column]:
     """What follows from an order's ``is_valid`` and ``crm_status``.
 

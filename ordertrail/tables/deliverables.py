@@ -11,9 +11,17 @@ from ordertrail.operators.shape import stack
 from ordertrail.policy import CampaignPolicy
 from ordertrail.tables.calendar import date_of_key
 
+# What the conversion report shows of an order, besides its ids and ``is_valid``.
+ORDER_COLUMNS = (
+    *"""user_id customer_user_id event_time platform state city site_id attributed_touch_time
+    install_time is_primary_attribution event_revenue event_revenue_currency event_revenue_eur
+    is_clean""".split(),
+    *RULE_FLAGS,
+)
 
-def conversion_report(conversions: DataFrame) -> DataFrame:
-    """Each order once: the rules it passed and whether the CRM billed it."""
+
+def conversion_report(conversions: DataFrame, *more: str) -> DataFrame:
+    """Each order once: the rules it passed, whether the CRM billed it, and any ``more`` columns."""
     return conversions.select(
         "event_id",
         "af_order_id",
@@ -40,6 +48,7 @@ def conversion_report(conversions: DataFrame) -> DataFrame:
         "crm_event_revenue_eur",
         ok_or_not("is_approved").alias("is_approved"),
         "conversion_category",
+        *more,
     )
 
 

@@ -7,6 +7,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# The Spark type that each DuckDB type stands for. DuckDB widens every sum of integers.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "HUGEINT": "bigint",
+    "DOUBLE": "double",
+    "DECIMAL": "decimal",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per Parquet table in a folder."""
@@ -55,8 +68,10 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The DataFrame has the columns and rows that DuckDB gives for ``sql`` on a data folder."""
+    """The DataFrame has the columns, types and rows that DuckDB gives for ``sql`` on a folder."""
     with connect(data_dir) as connection:
         result = connection.execute(sql)
-        assert actual.columns == [name for name, *_ in result.description]
+        assert [(name, kind.partition("(")[0]) for name, kind in actual.dtypes] == [
+            (name, _SPARK_TYPES[str(kind).partition("(")[0]]) for name, kind, *_ in result.description
+        ]
         assert_same_bag(tuples(actual.toArrow()), result.fetchall())

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,14 +12,23 @@ from pyspark.sql import functions as F
 from ordertrail import Campaign, CampaignPolicy, Warehouse
 from ordertrail.errors import DataError, LoadMismatchError, RepeatedKeyError, SchemaError
 from ordertrail.feeds import BILLING, EVENTS, FEEDS
-from ordertrail.plans.database import database_kpis, publish_layer, verify_layer
+from ordertrail.functions.text import ok_or_not, yes_no
+from ordertrail.plans.database import (
+    ForeignTable,
+    database_kpis,
+    database_report,
+    publish_layer,
+    verify_layer,
+)
 from ordertrail.plans.gate import PARSED_EVENTS, publish_if_readable
 from ordertrail.plans.refresh import REPORT_INPUTS, Refresh, full_run, stored_performance_report
+from ordertrail.plans.stored_reports import REPORTS, StoredLayers
 from ordertrail.quality.keys import compare_tables
 from ordertrail.queries import jobs
 from ordertrail.queries.plain_sql import statement
 from ordertrail.sources.database import Database, embedded_database
-from ordertrail.sources.scratch import ScratchFolder
+from ordertrail.sources.files import SharedPath
+from ordertrail.sources.scratch import Relay, ScratchFolder
 from tests.awkward import awkward_feeds
 from tests.comparison import assert_matches_sql, assert_same_rows, column
 from tests.rows import (
@@ -80,13 +90,17 @@ def test_a_full_run_replaces_every_table_from_the_exports(spark, tmp_path):
     assert_tables_follow_from(warehouse, data_dir)
 
 
-def test_a_restart_keeps_complete_tables_and_rebuilds_a_half_written_one(spark, awkward_dir):
+def test_a_restart_keeps_complete_tables_and_rebuilds_a_half_written_one(
+    spark, awkward_dir, monkeypatch
+):
     campaign, warehouse = Campaign.from_folder(spark, awkward_dir), Warehouse.scratch(spark)
     first = Refresh(campaign, warehouse, "monday")
     first.silver()
-    with pytest.raises(Exception, match="power cut"):
-        failing = campaign.billing.withColumn("status", F.raise_error("power cut").cast("string"))
-        warehouse.replace("silver", "billing", failing, first.build)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(SharedPath, "rename", Mock(side_effect=OSError("power cut")))
+        warehouse.replace("silver", "billing", campaign.billing, first.build)
+    with pytest.raises(DataError, match="silver.billing is missing or incomplete"):
+        warehouse.read("silver", "billing")
     campaign.billing.limit(3).write.mode("append").parquet(warehouse.path("silver", "billing"))
     kept_files = set(warehouse.read("silver", "order_events").inputFiles())
 
@@ -108,13 +122,72 @@ def test_another_build_policy_or_load_reuses_nothing(spark, small):
     warehouse = Warehouse.scratch(spark)
     stricter = replace(small, policy=CampaignPolicy(max_offset_min=179))
     grown = campaign_of(spark, [install()], [event()], [line()] * 2, policy=stricter.policy)
-    builds = [(small, "a"), (small, "b"), (stricter, "b"), (grown, "b"), (grown, None)]
-    for campaign, build_id in builds:
+    lines = [line(), line(status="Pending")]
+    corrected = campaign_of(spark, [install()], [event()], lines, policy=stricter.policy)
+    builds = [(small, "a"), (small, "b"), (stricter, "b"), (grown, "b"), (corrected, "b")]
+    for campaign, build_id in [*builds, (corrected, None)]:
         refresh = Refresh(campaign, warehouse, build_id)
         refresh.silver()
         assert not any(refresh.reused.values())
 
 
+def test_a_failed_replace_leaves_the_old_table(spark):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace("gold", "numbers", spark.range(2))
+    with pytest.raises(Exception, match="power cut"):
+        warehouse.replace("gold", "numbers", spark.range(3).where("raise_error('power cut')::boolean"))
+    assert warehouse.read("gold", "numbers").count() == 2
+    assert warehouse.replace("gold", "numbers", spark.range(5)).count() == 5
+    assert warehouse.tables("gold") == ["numbers"] and len(warehouse.obsolete_folders()) == 2
+
+
+def test_every_stored_report_equals_its_query_without_bronze(spark, awkward_dir):
+    refresh = Refresh(Campaign.from_folder(spark, awkward_dir), Warehouse.scratch(spark))
+    refresh.silver()
+    with pytest.raises(DataError, match="is missing"):
+        StoredLayers(refresh.warehouse).report("campaign_kpis")
+    refresh.star()
+    layers = StoredLayers(refresh.warehouse)
+    for name in REPORTS:
+        report = layers.report(name)
+        assert not any(awkward_dir in path for path in report.inputFiles())
+        assert_matches_sql(report, statement(name), awkward_dir)
+
+    refresh.warehouse.replace("gold", "dim_date", refresh.campaign.dim_date, "a later build")
+    with pytest.raises(DataError, match="half-built"):
+        StoredLayers(refresh.warehouse).report("campaign_kpis")
+
+
+def test_a_gold_schema_with_other_names_and_text_flags_gives_the_same_report(spark, awkward_dir):
+    campaign = Campaign.from_folder(spark, awkward_dir)
+    worded = {"is_valid": ok_or_not("is_valid"), "geo_ok": yes_no("geo_ok")}
+    names = {"event_id": "Sale No", "is_valid": "verdict"}
+    tables = {
+        "dim_user": campaign.dim_user,
+        "fact_install": campaign.fact_install,
+        "sales": campaign.fact_conversion.withColumns(worded).withColumnsRenamed(names),
+    }
+    with embedded_database(spark) as database:
+        publish_layer(database, "gold", tables)
+        report = database_report(database, {"fact_conversion": ForeignTable("sales", names)})
+    assert_matches_sql(report, statement("performance_report"), awkward_dir)
+
+
+def test_opening_a_folder_leaves_the_session_alone(spark, awkward_dir):
+    other = spark.newSession()
+    before = other.conf.getAll
+    Campaign.from_folder(other, awkward_dir).installs.count()
+    assert other.conf.getAll == before
+
+
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay, rows = Relay(spark, "relay"), spark.range(3)
+    for _ in range(3):
+        rows = relay.stage(rows.selectExpr("id + 1 AS id"))
+    assert sorted(column(rows, "id")) == [3, 4, 5]
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-relay-*"))) == 1
+
+
 def test_silver_is_not_touched_when_bronze_lacks_a_column(spark, small):
     warehouse = Warehouse.scratch(spark)
     broken = replace(small, bronze=lambda feed: small.bronze(feed).drop("status"))
