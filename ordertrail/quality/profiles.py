@@ -100,7 +100,7 @@ def feed_calendar(feeds: Mapping[Feed, DataFrame], known: Calendar) -> DataFrame
     )
     names = [f"{feed.name}_rows" for feed in feeds]
     counts = dated.groupBy("calendar_date").agg(*(F.count(feed.name) for feed in feeds))
-    days = stage(counts.toDF("calendar_date", *names), "feed-days")
+    days = stage(counts.toDF("calendar_date", *names).dropna(), "feed-days")
     in_star = known.key("calendar_date").isNotNull()
     span = days.where(in_star).select(
         F.explode(F.sequence(F.min("calendar_date"), F.max("calendar_date"))).alias("calendar_date")
