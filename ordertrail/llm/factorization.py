@@ -36,6 +36,7 @@ def fit_machine(
     labels: np.ndarray,
     penalties: np.ndarray,
     rank: int,
+    dropout: float = 0.0,
     steps: int = 1000,
     batch_size: int = 256,
     learning_rate: float = 0.1,
@@ -43,7 +44,8 @@ def fit_machine(
     """Minimize the log loss of a boolean matrix by Adam, with an L1 penalty for each feature.
 
     The penalty is applied as a proximal step, so a useless feature ends with no weight at all.
-    With ``rank`` 0 the result is a logistic regression.
+    Each step hides a ``dropout`` share of the entries, so that a feature also learns to count
+    without its usual company. With ``rank`` 0 the result is a logistic regression.
     """
     random = np.random.default_rng(0)
     n_rows, n_features = present.shape
@@ -56,7 +58,8 @@ def fit_machine(
     ]
     for step in range(steps):
         chosen = random.integers(n_rows, size=batch_size)
-        rows, features = np.divmod(np.flatnonzero(present[chosen]), n_features)
+        entries = np.flatnonzero(present[chosen])
+        rows, features = np.divmod(entries[random.random(len(entries)) >= dropout], n_features)
         probabilities, sums = machine.forward(rows, features, batch_size)
         errors = (probabilities - labels[chosen]) / batch_size
         by_feature = np.bincount(features, errors[rows], n_features)

@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A term is a word or the first letters of one, which carries what is learnt over to other forms of
-the word. Only presence counts, so one insult weighs the same in a short text as in a long one. The
-machine's factors score pairs of terms, such as an insult beside the name of a group.
+A term is a word, or the first letters of a longer one, which carries what is learnt over to other
+endings. Its second and third use in a text are terms of their own, which tells a tirade from a
+chance word whatever the text's length. The machine's factors score pairs of terms, such as an insult
+beside the name of a group.
 """
 
 import math
@@ -14,14 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.llm.batches import map_column, slices_of, strings
+from ordertrail.llm.batches import concatenated_ranges, map_column, slices_of, strings
 from ordertrail.llm.factorization import FactorizationMachine, fit_machine
 from ordertrail.llm.rows import bounded_sample
 from ordertrail.llm.words import PLAIN_WORD, hash_words, split_words
 from ordertrail.operators.shape import with_columns_once
 from ordertrail.sources.scratch import ScratchFolder
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(3, 11)
+COUNTED_USES = 3
 THRESHOLD = 0.5
 
 # Punctuation, symbols and spaces outside ASCII, which part words as those inside it do.
@@ -41,6 +43,7 @@ class Training:
     max_terms: int = 1024
     rank: int = 8
     sparsity: float = 2.0
+    dropout: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -59,12 +62,8 @@ class ToxicityModel:
         return F.arrow_udf(compute, "double")(text)
 
     def _score(self, texts: pa.Array) -> np.ndarray:
-        rows, words, terms = _terms(texts)
-        features = pc.index_in(terms.ravel(), pa.array(self.terms)).fill_null(-1).to_numpy()
-        of_entry = features.reshape(terms.shape)[words]
-        entries, _ = known = np.nonzero(of_entry >= 0)
-        distinct = np.unique(rows[entries] << 32 | of_entry[known])
-        return self.machine.probabilities(distinct >> 32, distinct & 0xFFFFFFFF, len(texts))
+        rows, terms = _terms(texts, only=self.terms)
+        return self.machine.probabilities(rows, np.searchsorted(self.terms, terms), len(texts))
 
 
 def train_toxicity(
@@ -89,7 +88,8 @@ def train_toxicity(
         terms = telling["term"].to_numpy()
         present, toxic = _presence(examples, terms, training.max_examples)
     penalties = training.sparsity / n_examples / (1 + telling["evidence"].to_numpy())
-    return ToxicityModel(terms, fit_machine(present, toxic, penalties, training.rank))
+    machine = fit_machine(present, toxic, penalties, training.rank, training.dropout)
+    return ToxicityModel(terms, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -104,26 +104,45 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("document.*")
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (text, word) pairs as two ascending arrays, and a row of terms for each word."""
+def _terms(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number beside each of its terms, in order. A use adds 1 to the term's hash."""
     valid = pa.array(strings(texts), pa.string())
     folded = pc.utf8_lower(pc.replace_substring_regex(valid, _OTHER_SEPARATORS, " "))
     words = split_words(folded, PLAIN_WORD)
-    columns = [hash_words(words.vocabulary)]
+    owners, hashes = _words_and_stems(words.vocabulary)
+    if only is not None:
+        wanted = _is_in(hashes, np.concatenate([only - use for use in range(COUNTED_USES)]))
+        owners, hashes = owners[wanted], hashes[wanted]
+    distinct, ids = np.unique(hashes[np.argsort(owners)], return_inverse=True)
+
+    per_word = np.bincount(owners, minlength=len(words.vocabulary))
+    entries = concatenated_ranges((np.cumsum(per_word) - per_word)[words.ids], per_word[words.ids])
+    rows = np.repeat(np.repeat(np.arange(len(texts)), words.counts), per_word[words.ids])
+    pairs, uses = np.unique(rows << 32 | ids[entries], return_counts=True)
+    uses = np.minimum(uses, COUNTED_USES)
+    rows, terms = np.repeat(pairs >> 32, uses), concatenated_ranges(distinct[pairs % 2**32], uses)
+    kept = slice(None) if only is None else _is_in(terms, only)
+    return rows[kept], terms[kept]
+
+
+def _words_and_stems(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The index of a word beside the hash of itself, and beside that of each of its stems."""
+    letters = pc.utf8_length(vocabulary).to_numpy()
+    owners, hashes = [np.arange(len(vocabulary))], [hash_words(vocabulary)]
     for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
-        columns.append(hash_words(stems.dictionary, seed=1)[stems.indices.to_numpy()])
-    pairs = np.sort(np.repeat(np.arange(len(texts)) << 32, words.counts) | words.ids)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, np.column_stack(columns).view(np.int64)
+        owners.append(np.flatnonzero(letters > length))
+        stems = pc.utf8_slice_codeunits(vocabulary.take(owners[-1]), 0, length).dictionary_encode()
+        hashes.append(hash_words(stems.dictionary, seed=1)[stems.indices.to_numpy()])
+    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+
+
+def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(known)).to_numpy(zero_copy_only=False)
 
 
 def _term_lists(texts: pa.Array) -> list[pa.Array]:
-    rows, words, terms = _terms(texts)
-    by_text = np.split(terms[words], np.searchsorted(rows, np.arange(1, len(texts))))
-    distinct = [pc.unique(of_text.ravel()) for of_text in by_text]
-    bounds = np.cumsum([0, *map(len, distinct)])
-    return [pa.ListArray.from_arrays(bounds, pa.concat_arrays(distinct))]
+    rows, terms = _terms(texts)
+    return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), terms)]
 
 
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, limit: int) -> pa.Table:
