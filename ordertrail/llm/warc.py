@@ -85,7 +85,8 @@ def read_records(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
             partial(_find_candidates, split_bytes), from_arrow_schema(_CANDIDATES)
         )
         rounds = (math.ceil(largest / split_bytes) - 1).bit_length()
-        exits = _reachable(scratch.stage(candidates), rounds, scratch).select("path", "exit")
+        firsts = _reachable(scratch.stage(candidates), rounds, scratch)
+        exits = firsts.select("path", "exit").dropna()
         entries = stage(splits.where("offset = 0").union(exits), "split-entries")
     return entries.repartition(tasks).mapInArrow(
         partial(_read_splits, split_bytes), from_arrow_schema(_RECORDS)
