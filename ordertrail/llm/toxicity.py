@@ -87,6 +87,9 @@ def train_toxicity(
         telling = _telling_terms(examples, n_examples, n_toxic, training.max_terms)
         terms = telling["term"].to_numpy()
         present, toxic = _presence(examples, terms, training.max_examples)
+    # Some empty, clean examples keep the mere lack of familiar words from counting as toxic.
+    blanks = (0, math.ceil(len(toxic) / 20))
+    present, toxic = np.pad(present, [blanks, (0, 0)]), np.pad(toxic, blanks)
     penalties = training.sparsity / n_examples / (1 + telling["evidence"].to_numpy())
     machine = fit_machine(present, toxic, penalties, training.rank, training.dropout)
     return ToxicityModel(terms, machine)

@@ -56,7 +56,7 @@ def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Odd texts, a very long one, null ids, a repeated id and a repeated row."""
-    rows = list(enumerate([*ODD_TEXTS, prose(-1, 60_000)], first_id))
-    twice = (first_id + 100, prose(-9002, 30))
-    other_text = (twice[0], prose(-9003, 30))
-    return [*rows, twice, twice, other_text, (None, prose(-9004, 30)), (None, None)]
+    rows = list(enumerate([*ODD_TEXTS, prose(9001, 60_000)], first_id))
+    twice = (first_id + 100, prose(9002, 30))
+    other_text = (twice[0], prose(9003, 30))
+    return [*rows, twice, twice, other_text, (None, prose(9004, 30)), (None, None)]
