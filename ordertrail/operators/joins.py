@@ -26,7 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     shuffle of their own, without which adaptive execution cannot split a hot key: it leaves a
     join alone when one side is an aggregate that is already partitioned by the key.
     """
-    lane = _lane(on, F.lit(0))
+    # A plain 0 would be optimized away, and the extra key with it, where no key can be null.
+    lane = _lane(on, 0 * F.spark_partition_id())
     left, right = rows.withColumn("_lane", lane), table.withColumn("_lane", lane)
     return left.join(right, [*on, "_lane"], how).drop("_lane")
 

@@ -72,6 +72,9 @@ def test_a_lookup_lets_adaptive_execution_split_a_hot_key(skewed, per_key, setti
     )
     assert largest_share(skewed.join(per_key, "key", "left")) > 0.33
     assert largest_share(lookup(skewed, per_key, ["key"])) < 0.15
+    never_null = skewed.withColumn("key", F.coalesce("key", "id"))
+    sizes = never_null.groupBy("key").count()
+    assert largest_share(lookup(never_null, sizes, ["key"], "inner")) < 0.15
 
 
 def test_equal_rows_are_sorted_in_many_tasks(spark, skewed, settings):
