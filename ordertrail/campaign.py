@@ -26,7 +26,8 @@ class Campaign:
     """The bronze feeds, the policy that judges them, and every table that follows from the two.
 
     Tables are lazy plans, and a feed is opened only when a table needs it. The exceptions are the
-    tables with an ``event_id``, which sort and stage the events when they are first asked for.
+    tables with an ``event_id``, which sort and stage the events when they are first asked for,
+    and those with an install key, which count them.
     """
 
     spark: SparkSession

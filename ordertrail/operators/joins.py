@@ -35,11 +35,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 def busy_keys(rows: DataFrame, on: Sequence[str], min_rows: int = 2 * ROWS_PER_LANE) -> DataFrame:
     """The keys that alone would fill half a shuffle partition, with their ``count``.
 
-    There cannot be more than two for each partition, so the result may be broadcast.
+    There cannot be more than two for each partition, so the result may be broadcast. The rows are
+    counted at once, which for plain Parquet scans takes only the files' footers.
     """
-    half_partition = rows.agg(F.count("*")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
-    counts = rows.groupBy(*on).count()
-    return counts.where(F.col("count") >= F.greatest(half_partition, F.lit(min_rows)))
+    half_partition = rows.count() // (2 * shuffle_partitions(rows.sparkSession)) + 1
+    return rows.groupBy(*on).count().where(F.col("count") >= max(half_partition, min_rows))
 
 
 def salted_lookup(

@@ -120,7 +120,8 @@ SHAPES = {
     models.buyer_segments: (
         "segment",
         4,
-        f"""SELECT user_id, DATE '2026-07-01' - last_time::DATE AS recency_days, approved_orders,
+        f"""SELECT user_id, (DATE '2026-07-01' - last_time::DATE)::INT AS recency_days,
+                   approved_orders,
                    revenue
             FROM ({statement("buyer_value_summary")})""",
     ),
