@@ -27,7 +27,8 @@ class ContaminationRule:
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of each item (``item_id``, ``text``) as phrases. No words give no window."""
-    items = benchmark.select("item_id", find_all(fold_ascii(F.col("text")), PLAIN_WORD).alias("all"))
+    words = find_all(fold_ascii(F.col("text")), PLAIN_WORD)
+    items = benchmark.select("item_id", words.alias("all"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice("all", start, window))
     rows = items.select(F.col("item_id").alias("phrase_id"), F.explode(windows).alias("words"))

@@ -16,7 +16,9 @@ _BLOCK_TAGS = frozenset(
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main
     menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _UNSEEN_TAGS = frozenset("audio canvas datalist object select svg template video".split())
 
 # Tags that end an open sibling: which siblings, and the containers within which they do.
@@ -204,7 +206,8 @@ class _Tree:
 def _apply_attributes(element: Element, attributes: str) -> None:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
-    if hints := frozenset(_HINT_OF.get(part.lower()) for part in _NAME_PART.findall(names)) - {None}:
+    hints = frozenset(_HINT_OF.get(part.lower()) for part in _NAME_PART.findall(names)) - {None}
+    if hints:
         element.hints, element.innermost_hints = element.hints | hints, hints
     element.label = values.get("data-label", element.label)
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):

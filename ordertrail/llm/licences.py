@@ -109,7 +109,7 @@ class LicenceScanner:
         return [words.counts, mentions, spans]
 
     def _matches(self, tokens: np.ndarray) -> list[tuple[int, int, int]]:
-        """(end, length, state) of the matching statistics. A run of unknown words is read as one."""
+        """The matching statistics as (end, length, state). Unknown words in a row count once."""
         is_needed = tokens != _UNKNOWN
         is_needed[1:] |= tokens[:-1] != _UNKNOWN
         places = np.flatnonzero(is_needed)

@@ -115,8 +115,10 @@ def block_labels(page: Page) -> list[bool]:
     if any(element.label for element in elements):
         return [element.label == "main" for element in elements]
     marks = _marks(page, _headline(page), _View())
-    by_tag = ([tag in own and own <= _CONTENT_MARKS for own in marks] for tag in ("article", "main"))
-    return next(filter(any, by_tag), [])
+    for tag in ("article", "main"):
+        if any(labels := [tag in own and own <= _CONTENT_MARKS for own in marks]):
+            return labels
+    return []
 
 
 def _marks(page: Page, headline: int | None, view: _View) -> list[frozenset[str]]:

@@ -2,8 +2,8 @@
 
 A term is a word, or the first letters of a longer one, which carries what is learnt over to other
 endings. Its second and third use in a text are terms of their own, which tells a tirade from a
-chance word whatever the text's length. The machine's factors score pairs of terms, such as an insult
-beside the name of a group.
+chance word whatever the text's length. The machine's factors score pairs of terms, such as an
+insult beside the name of a group.
 """
 
 import math
@@ -57,7 +57,8 @@ class ToxicityModel:
         """The probability that a whole text is toxic. A null text is scored as an empty one."""
 
         def compute(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([[], *(self._score(texts[s]) for s in slices_of(texts))]))
+            scores = (self._score(texts[part]) for part in slices_of(texts))
+            return pa.array(np.concatenate([[], *scores]))
 
         return F.arrow_udf(compute, "double")(text)
 

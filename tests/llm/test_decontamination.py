@@ -10,7 +10,8 @@ from tests.llm.corpus import documents, odd_rows, plain_words, prose, table
 
 ITEM = prose(1, 20).split()
 WINDOW = " ".join(ITEM[2:15])
-ITEMS = [(10, " ".join(ITEM)), (9, WINDOW), (3, "Tiny, item!"), (4, "..."), (5, None), (None, "anon")]
+ITEMS = [(10, " ".join(ITEM)), (9, WINDOW), (3, "Tiny, item!")]
+ITEMS += [(4, "..."), (5, None), (None, "anon")]
 
 
 def benchmark(spark, items):

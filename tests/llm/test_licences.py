@@ -1,7 +1,6 @@
 """The suffix automaton against substring search, and scans of made-up files."""
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,6 +11,7 @@ from tests.llm.corpus import documents, odd_rows, plain_words, prose
 
 TEMPLATES = standard_templates()
 SCANNER = LicenceScanner(TEMPLATES)
+NAME_WORDS = "MIT apache General public License, license the under x é".split()
 BSD = next(template.text for template in TEMPLATES if template.label == "bsd")
 
 
@@ -35,7 +35,7 @@ def test_matching_statistics_are_the_longest_known_suffixes(known, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("MIT apache General public License, license the under x é".split())))
+@given(st.lists(st.sampled_from(NAME_WORDS)))
 def test_every_place_of_a_name_is_a_mention(pieces):
     words = plain_words(" ".join(pieces))
     expected = [

@@ -18,6 +18,7 @@ PARAGRAPHS = [prose(1, 60) + ".", "Short one.", prose(2, 35) + ".", prose(3, 80)
 ARTICLE = f"<h1>{TITLE}</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 MENU = '<ul><li><a href="/">Home</a><li><a href="/sea">Sea</a></ul>'
 CHATTER = f"<p>{prose(4, 45)}.</p><p>{prose(5, 12)}.</p>"
+SOUP = "<p> </p> <li> <ul> <td> <tr> <b> </b> <a> </a> <svg> </svg> <h1> </body> < ' x &".split()
 
 # Layouts that no training page has.
 LAYOUTS = {
@@ -65,13 +66,7 @@ def test_endless_markup_is_read_in_one_pass(piece):
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    pieces=st.lists(
-        st.sampled_from(
-            "<p> </p> <li> <ul> <td> <tr> <b> </b> <a> </a> <svg> </svg> <h1> </body> < ' x &".split()
-        )
-    )
-)
+@given(pieces=st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_text(model, pieces):
     assert isinstance(main_text("".join(pieces), model), str)
 
