@@ -56,7 +56,9 @@ def pending_loads(
     ]
 
 
-def _new_keyless_rows(table: IncrementalTable, batch: Batch, rows: DataFrame, key: str) -> DataFrame:
+def _new_keyless_rows(
+    table: IncrementalTable, batch: Batch, rows: DataFrame, key: str
+) -> DataFrame:
     """A batch's rows without a key, less those that an earlier state of its loads brought.
 
     Merging a keyed row again changes nothing, but these are only ever added.
@@ -186,7 +188,7 @@ class CurrentConversions:
         )
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
-        """The keyed rows that the arrivals add or alter, with the folder that each was in before."""
+        """The keyed rows that the arrivals add or alter, each with its former folder."""
         key, keyed = ["af_order_id"], F.isnotnull("af_order_id")
         known = self.table.read().where(keyed).select(*key, _folder().alias("folder"))
         ids = arrivals.select(*key).distinct()

@@ -55,7 +55,7 @@ class StoredLayers:
         return REPORTS[name](self)
 
     def figures(self, name: str) -> DataFrame:
-        """One of the ``FIGURES`` reports, as ``report``, ``item``, ``metric`` and ``value`` rows."""
+        """One of the ``FIGURES`` reports as ``report``, ``item``, ``metric`` and ``value``."""
         rows = FIGURES[name](self.report(name)).toDF("item", "metric", "value")
         return rows.selectExpr(
             f"'{name}' AS report", "string(item) AS item", "metric", "double(value) AS value"

@@ -107,7 +107,8 @@ def acquisition_payback(
         *(total(name).alias(name) for name in ("installs", "orders")),
         *(money_total(name).alias(name) for name in ("revenue", "install_fees", "commission")),
     ]
-    by_age = stack([costs, returns.join(members, "install_key")]).groupBy(*cohort, "age").agg(*totals)
+    entries = stack([costs, returns.join(members, "install_key")])
+    by_age = entries.groupBy(*cohort, "age").agg(*totals)
     balance = F.sum(F.expr("revenue - commission - install_fees")).over(
         Window.partitionBy(*cohort).orderBy("age")
     )

@@ -72,6 +72,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
     with connect(data_dir) as connection:
         result = connection.execute(sql)
         assert [(name, kind.partition("(")[0]) for name, kind in actual.dtypes] == [
-            (name, _SPARK_TYPES[str(kind).partition("(")[0]]) for name, kind, *_ in result.description
+            (name, _SPARK_TYPES[str(kind).partition("(")[0]])
+            for name, kind, *_ in result.description
         ]
         assert_same_bag(tuples(actual.toArrow()), result.fetchall())

@@ -103,7 +103,8 @@ def test_late_loads_equal_a_full_rebuild_and_a_replay_changes_nothing(spark, tmp
     data_dir = write_tables(tmp_path, events=events, billing=lines)
     assert_matches_sql(conversions.read(), statement("conversion_incremental_refresh"), data_dir)
     assert_matches_sql(billing.read(), statement("billing_upsert"), data_dir)
-    assert_matches_sql(billing.set_aside.read(), "FROM raw_billing WHERE order_id IS NULL", data_dir)
+    keyless = "SELECT * FROM raw_billing WHERE order_id IS NULL"
+    assert_matches_sql(billing.set_aside.read(), keyless, data_dir)
 
 
 def test_only_the_months_that_change_are_rewritten(spark, tmp_path):

@@ -7,7 +7,6 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordertrail import Campaign, CampaignPolicy, Warehouse
 from ordertrail.errors import DataError, LoadMismatchError, RepeatedKeyError, SchemaError
@@ -134,8 +133,9 @@ def test_another_build_policy_or_load_reuses_nothing(spark, small):
 def test_a_failed_replace_leaves_the_old_table(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.replace("gold", "numbers", spark.range(2))
+    failing = spark.range(3).where("raise_error('power cut')::boolean")
     with pytest.raises(Exception, match="power cut"):
-        warehouse.replace("gold", "numbers", spark.range(3).where("raise_error('power cut')::boolean"))
+        warehouse.replace("gold", "numbers", failing)
     assert warehouse.read("gold", "numbers").count() == 2
     assert warehouse.replace("gold", "numbers", spark.range(5)).count() == 5
     assert warehouse.tables("gold") == ["numbers"] and len(warehouse.obsolete_folders()) == 2

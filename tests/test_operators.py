@@ -135,7 +135,8 @@ def test_latest_marks_with_and_without_a_busy_key(table, points, busy_from):
 
 
 def test_a_pair_join_equals_a_plain_one(table):
-    left, right = table.where("key <> 'a' OR mark").select("key", "time"), table.select("key", "value")
+    left = table.where("key <> 'a' OR mark").select("key", "time")
+    right = table.select("key", "value")
     assert_same_rows(pair_join(left, right, ["key"], pairs_per_lane=100), left.join(right, "key"))
 
 
