@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of their text, so Spark's batches are cut down to this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def bounded_ranges(sizes: np.ndarray, budget: int) -> Iterator[slice]:
