@@ -27,7 +27,7 @@ class PreTokenizer:
         if text.isascii() or "Cn" not in map(unicodedata.ucd_3_2_0.category, set(text)):
             for step in self._steps:
                 text = step(text)
-            return self._pattern.findall(text)
+            return self._pattern.findall(text, concurrent=False)
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         return [text[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(text)]
@@ -44,6 +44,9 @@ def _normalizing_step(step: dict) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             # Letters are lowered one by one, so a final sigma is no special case.
             return lambda text: text.replace("Σ", "σ").lower()
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            # The same result, without replacing each lone space by itself.
+            return partial(regex.sub, r"\s{2,}|[^\S ]", " ", concurrent=False)
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
             return partial(regex.sub, pattern, content.replace("\\", "\\\\"))
     raise ValueError(f"unsupported normalizer: {step}")
