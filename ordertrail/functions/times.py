@@ -42,7 +42,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in signed microseconds."""
-    return (seconds_between(start, end) * 1_000_000).cast("long")
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(timedelta.resolution))
 
 
 def micros_in(span: timedelta) -> int:

@@ -1,12 +1,14 @@
 """Sorting and numbering all rows of a table without passing them through one task."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from itertools import accumulate, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.shape import source_bytes
+from ordertrail.functions.ordering import sortable
+from ordertrail.operators.dedupe import ascending
+from ordertrail.operators.shape import source_bytes, stack
 from ordertrail.session import shuffle_partitions
 from ordertrail.sources.scratch import stage
 
@@ -14,6 +16,9 @@ from ordertrail.sources.scratch import stage
 _INDEX_BITS = 33
 _BYTES_PER_RANGE = 64 << 20
 
+# A tie of fewer rows is never worth splitting.
+_LEAST_CROWD = 4_000
+
 SORT_RANGE = "_sort_range"
 
 
@@ -24,16 +29,45 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     partitions follows the size of the sources and is fixed, since adaptive execution goes by
     compressed size and would merge the partitions of equal rows again.
     """
-    spark, size = rows.sparkSession, source_bytes(rows)
-    needed = shuffle_partitions(spark) if size is None else size // _BYTES_PER_RANGE
     return (
         rows.withColumn("_from", F.spark_partition_id())
-        .repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), *order, "_from")
+        .repartitionByRange(_range_count(rows), *order, "_from")
         .sortWithinPartitions(*order)
         .drop("_from")
     )
 
 
+def sort_derived(
+    rows: DataFrame, derive: Callable[[DataFrame], DataFrame], order: Sequence[str]
+) -> DataFrame:
+    """``derive(rows)`` sorted evenly, ascending with nulls last, where deriving is costly.
+
+    A range sort runs its input twice, first to sample the bounds. So the ranges go by the leading
+    columns of ``order`` that ``rows`` already has, and ``derive`` adds its columns after the
+    shuffle. Only a tie that would fill half a range is derived beforehand too, so that it can be
+    split. There are at most two such ties for each range; their hashes are collected.
+    """
+    leading = list(takewhile(rows.columns.__contains__, order))
+    tie, ranges = F.xxhash64(*leading), _range_count(rows)
+    crowd = max(rows.count() // (2 * ranges) + 1, _LEAST_CROWD)
+    crowds = rows.groupBy(tie).count().where(F.col("count") >= crowd).collect()
+    range_keys = ascending(leading)
+    if crowds:
+        is_crowded = tie.isin([digest for digest, _ in crowds])
+        within_tie = F.struct(sortable(order), F.spark_partition_id()).alias("_within_tie")
+        crowded = derive(rows.where(is_crowded)).select(*rows.columns, within_tie)
+        rows = stack([rows.where(~is_crowded), crowded])
+        range_keys.append(F.col("_within_tie"))
+    ranged = rows.repartitionByRange(ranges, *range_keys).drop("_within_tie")
+    return derive(ranged).sortWithinPartitions(*ascending(order))
+
+
+def _range_count(rows: DataFrame) -> int:
+    spark, size = rows.sparkSession, source_bytes(rows)
+    needed = shuffle_partitions(spark) if size is None else size // _BYTES_PER_RANGE
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def number_sorted(rows: DataFrame, name: str) -> DataFrame:
     """Number sorted rows from 1 without gaps.
 

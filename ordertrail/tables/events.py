@@ -12,8 +12,8 @@ from ordertrail.functions.ordering import sortable
 from ordertrail.functions.rules import rule_columns, verdict_columns
 from ordertrail.functions.text import lower_code, upper_code
 from ordertrail.functions.times import CLOCK_PATTERN, DATE_PATTERN
-from ordertrail.operators.dedupe import ascending, first_per_known_key, key_or_stand_in
-from ordertrail.operators.numbering import SORT_RANGE, number_sorted, sort_evenly
+from ordertrail.operators.dedupe import first_per_known_key, key_or_stand_in
+from ordertrail.operators.numbering import SORT_RANGE, number_sorted, sort_derived
 from ordertrail.operators.running import count_so_far, with_running
 from ordertrail.operators.shape import with_columns_once
 from ordertrail.policy import CampaignPolicy, Terms
@@ -34,7 +34,7 @@ SEND_ORDER = list(dict.fromkeys(["event_time", "user_id", "af_order_id", *EVENTS
 ORDER_KEY = "order_key"
 
 # A wall-clock time; a zone after it is allowed and ignored.
-_LOCAL_TIME = rf"\A({DATE_PATTERN}[ T]{CLOCK_PATTERN}(?:\.\d+)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+_LOCAL_TIME = rf"\A{DATE_PATTERN}[ T]{CLOCK_PATTERN}(?:\.\d+)?(?=(?:Z|[+-]\d\d(?::?\d\d)?)?\z)"
 
 
 @cache
@@ -70,7 +70,8 @@ def with_payload(events: DataFrame) -> DataFrame:
 
 
 def _local_time(text: str) -> Column:
-    return F.regexp_extract(text, _LOCAL_TIME, 1).try_cast("timestamp_ntz")
+    # Junk becomes null before the cast, since a failed cast costs an exception.
+    return F.regexp_substr(text, F.lit(_LOCAL_TIME)).try_cast("timestamp_ntz")
 
 
 def clean_codes(events: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def numbered_events(
     raw_events: DataFrame, policy: CampaignPolicy, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
     """Judged events with a gapless ``event_id``. They are staged, so name the columns needed."""
-    events = sort_evenly(with_payload(raw_events.select(*EVENTS.columns)), ascending(SEND_ORDER))
+    events = sort_derived(raw_events.select(*EVENTS.columns), with_payload, SEND_ORDER)
     return number_sorted(validate(clean_codes(events), policy).select(*columns), "event_id")
 
 

@@ -12,10 +12,11 @@ from ordertrail import Campaign, queries
 from ordertrail.feeds import BILLING, EVENTS
 from ordertrail.operators.dedupe import first_per_known_key
 from ordertrail.operators.joins import broadcast_if_small, lookup, salted_lookup
-from ordertrail.operators.numbering import sort_evenly
+from ordertrail.operators.numbering import number_sorted, sort_derived, sort_evenly
 from ordertrail.operators.running import count_so_far, with_running
 from ordertrail.operators.temporal import with_latest_mark
 from ordertrail.streaming import OrderBillingMatch
+from ordertrail.tables.events import SEND_ORDER, with_payload
 from tests.rows import event, frame, line, write_tables
 
 QUERIES = queries.by_name()
@@ -83,6 +84,23 @@ def test_equal_rows_are_sorted_in_many_tasks(spark, skewed, settings):
     assert largest_share(sort_evenly(skewed.select("key"), [F.col("key")])) < fair_share + 0.05
 
 
+def test_a_derived_sort_splits_crowded_ties_in_order(spark, skewed):
+    def derive(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("derived", F.expr("nullif(pmod(hash(id), 5), 0)"))
+
+    rows = sort_derived(skewed, derive, ["key", "derived"])
+    assert largest_share(rows) < 1 / min(32, spark.sparkContext.defaultParallelism) + 0.05
+    numbered = number_sorted(rows, "n").toArrow().sort_by("n").select(["key", "derived"])
+    assert len(numbered) == 90_000
+    assert numbered == numbered.sort_by([("key", "ascending"), ("derived", "ascending")])
+
+
+def test_sorted_events_are_parsed_only_after_the_shuffle(spark, sample_dir):
+    raw_events = Campaign.from_folder(spark, sample_dir).raw_events
+    after, before = plan_of(sort_derived(raw_events, with_payload, SEND_ORDER)).split("Exchange")
+    assert "from_json" in after and "from_json" not in before
+
+
 def test_a_hot_key_is_counted_off_in_many_tasks(skewed):
     counted = with_running(skewed, ["key"], "id", F.expr("id DIV 1000"), n=count_so_far())
     assert largest_share(counted) < 0.15
