@@ -27,7 +27,7 @@ class Campaign:
 
     Tables are lazy plans, and a feed is opened only when a table needs it. The exceptions are the
     tables with an ``event_id``, which sort and stage the events when they are first asked for,
-    and those with an install key, which count them.
+    those with an install key, which count them, and the users' platforms, which are staged.
     """
 
     spark: SparkSession
@@ -126,6 +126,11 @@ class Campaign:
     def dim_user(self) -> DataFrame:
         return users.dim_user(self.raw_installs, self.raw_events)
 
+    @cached_property
+    def user_platforms(self) -> DataFrame:
+        """What the platform reports need of ``dim_user``."""
+        return users.user_platforms(self.raw_installs, self.raw_events)
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return self.calendar.table(self.spark)

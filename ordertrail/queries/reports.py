@@ -23,14 +23,14 @@ def order_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: its user's platform, its verdicts and the revenue that it earns."""
     campaign = Campaign.from_folder(spark, data_dir)
     orders = campaign.numbered_conversions("user_id", "event_revenue", "event_revenue_currency")
-    return kpis.order_indicators(orders, campaign.dim_user, campaign.policy)
+    return kpis.order_indicators(orders, campaign.user_platforms, campaign.policy)
 
 
 def install_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per install: whether it led to an order, and to an approved one."""
     campaign = Campaign.from_folder(spark, data_dir)
     installs, orders = campaign.fact_install, campaign.linked_conversions
-    return kpis.install_funnel(installs, orders, campaign.dim_user)
+    return kpis.install_funnel(installs, orders, campaign.user_platforms)
 
 
 def campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def platform_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Android beside iOS on installs, orders, validation and revenue."""
     campaign = Campaign.from_folder(spark, data_dir)
     installs, orders = campaign.fact_install, campaign.linked_conversions
-    return kpis.platform_breakdown(installs, orders, campaign.dim_user)
+    return kpis.platform_breakdown(installs, orders, campaign.user_platforms)
 
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

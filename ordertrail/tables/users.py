@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ordertrail.feeds import EVENTS, INSTALLS
 from ordertrail.functions.ordering import sortable
 from ordertrail.functions.text import lower_code, upper_code
+from ordertrail.operators.joins import broadcast_if_small, lookup
 from ordertrail.operators.shape import stack
+from ordertrail.sources.scratch import stage
 
 _ATTRIBUTES = ["customer_user_id", "platform", "region", "country_code"]
 
@@ -63,3 +65,42 @@ def describe_users(best: DataFrame) -> DataFrame:
 def dim_user(installs: DataFrame, events: DataFrame) -> DataFrame:
     """One row per user seen in either feed; the null user has a row without attributes."""
     return describe_users(best_sightings(sightings(installs, events)))
+
+
+def user_platforms(raw_installs: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """The ``user_id`` and ``platform`` of ``dim_user``, but for the null user, at far less cost.
+
+    Payloads settle a platform only where no install gives one and the user's latest events
+    disagree. They are fetched for those users alone.
+    """
+    install_order = INSTALLS.columns[: INSTALLS.columns.index("platform") + 1]
+    installs = raw_installs.select(
+        "user_id", sortable(install_order, newest_first="install_time").alias("install")
+    )
+    # The least ``low`` and the greatest ``high`` hold the extreme platforms of the latest instant.
+    events = raw_events.withColumn("platform", lower_code("platform")).select(
+        "user_id",
+        sortable(["platform"], newest_first="event_time", undated_first=True).alias("low"),
+        sortable(["event_time", "platform"]).alias("high"),
+    )
+    extremes = (
+        stack([installs, events])
+        .dropna(subset="user_id")
+        .groupBy("user_id")
+        .agg(
+            lower_code(F.min("install")["platform"]).alias("installed"),
+            F.min("low")["platform"].alias("low"),
+            F.max("high")["platform"].alias("high"),
+        )
+    )
+    found = stage(
+        extremes.selectExpr(
+            "user_id",
+            "coalesce(installed, low) AS platform",
+            "installed IS NOT NULL OR low <=> high AS is_settled",
+        ),
+        "platforms",
+    )
+    unsettled = broadcast_if_small(found.where("NOT is_settled").select("user_id"))
+    disputed = dim_user(raw_installs.limit(0), lookup(raw_events, unsettled, ["user_id"], "inner"))
+    return stack([found.where("is_settled"), disputed]).select("user_id", "platform")

@@ -86,6 +86,32 @@ def test_users_come_out_the_same_from_bronze_and_from_silver(spark):
     assert_same_rows(dim_user(campaign.installs, campaign.order_events), campaign.dim_user)
 
 
+def test_a_payload_settles_the_platform_only_where_the_latest_events_disagree(spark):
+    installs = [install(user_id="installed"), install(user_id="blank install", platform=None)]
+    events = [
+        event(user_id="installed", platform="ios"),
+        event(user_id="blank install", platform=" IOS"),
+        event("ABR1", user_id="tie", platform="ios"),
+        event("ABR2", user_id="tie", platform="android"),
+        event("ABR1", user_id="tie with null", platform=None),
+        event("ABR2", user_id="tie with null", platform="android"),
+        event(user_id="undated", platform="android"),
+        event(user_id="undated", platform="web", event_time=None),
+        event(user_id=None),
+    ]
+    campaign = campaign_of(spark, installs, events)
+    expected = {
+        "installed": "android",
+        "blank install": "ios",
+        "tie": "ios",
+        "tie with null": None,
+        "undated": "web",
+    }
+    assert sorted(campaign.user_platforms.collect()) == sorted(expected.items())
+    dimension = campaign.dim_user.select("user_id", "platform")
+    assert dict(dimension.collect()) == expected | {None: None}
+
+
 def test_tables_do_not_depend_on_input_order_or_partitioning(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     feeds = awkward_feeds(seed=12)
