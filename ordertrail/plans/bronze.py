@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from ordertrail.feeds import FEEDS, Feed
 from ordertrail.functions.numbers import total
 from ordertrail.functions.times import moment
 from ordertrail.operators.shape import stack
+from ordertrail.session import run_together
 from ordertrail.sources.exports import Exports
 from ordertrail.sources.headers import normalize_headers
+from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.sources.warehouse import BRONZE, QUARANTINE, TableId, Warehouse
 
 BAD_RECORDS = (QUARANTINE, "bad_records")
@@ -29,9 +32,20 @@ def stamp_load_time(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     return rows.withColumn("loaded_at", moment(loaded_at))
 
 
-def landing_tables(exports: Exports, loaded_at: datetime) -> dict[TableId, DataFrame]:
-    """What a set of exports adds to the warehouse, by layer and table name."""
-    records = {feed: exports.records(feed) for feed in FEEDS}
+def landing_tables(
+    exports: Exports, loaded_at: datetime, scratch: ScratchFolder
+) -> dict[TableId, DataFrame]:
+    """What a set of exports adds to the warehouse, by layer and table name.
+
+    Each line is split and typed once, into ``scratch``. Only a bad one keeps its text there.
+    """
+
+    def judged(feed: Feed) -> DataFrame:
+        bad_text = F.when(F.isnotnull("problem"), F.col("line_text"))
+        return scratch.stage(exports.records(feed).withColumn("line_text", bad_text))
+
+    staged = run_together(scratch.spark, (partial(judged, feed) for feed in FEEDS))
+    records = dict(zip(FEEDS, staged))
     tables = {
         (BRONZE, feed.table): stamp_load_time(
             rows.where(F.isnull("problem")).select(*feed.columns), loaded_at
@@ -57,7 +71,8 @@ def land_exports(folder: str, warehouse: Warehouse, loaded_at: datetime | None =
         LoadMismatchError: A feed's records are not all found again in bronze or in quarantine.
     """
     exports = Exports.from_folder(warehouse.spark, folder)
-    stored = warehouse.replace_all(landing_tables(exports, loaded_at or load_stamp()))
+    with ScratchFolder(warehouse.spark, "records") as scratch:
+        stored = warehouse.replace_all(landing_tables(exports, loaded_at or load_stamp(), scratch))
     summary = _file_summary(exports.files, stored[BAD_RECORDS])
     expected = summary.select("feed", F.col("landed_rows").alias("expected"))
     _reconcile(expected, {feed: stored[BRONZE, feed.table] for feed in FEEDS})

@@ -48,7 +48,7 @@ class ExportLanding:
         with ScratchFolder(self.spark, "landing") as scratch:
             exports = Exports.from_lines(number_lines(text, self.folder, scratch), scratch)
             exports = exports.rejecting(self._newly_skipped(scratch))
-            tables = landing_tables(exports, load_stamp())
+            tables = landing_tables(exports, load_stamp(), scratch)
             run_together(
                 self.spark,
                 (partial(self.warehouse.append, *to, rows, number) for to, rows in tables.items()),
