@@ -16,7 +16,7 @@ from ordertrail.functions.numbers import content_digest
 from ordertrail.functions.ordering import sortable
 from ordertrail.functions.text import lower_code, ok_or_not, yes_no
 from ordertrail.functions.times import day_of, month_label
-from ordertrail.operators.joins import lookup
+from ordertrail.operators.joins import broadcast_if_small, lookup
 from ordertrail.operators.shape import no_rows, stack
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
 from ordertrail.sources.incremental import Batch, IncrementalTable, UpsertTable, append_only
@@ -24,6 +24,9 @@ from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.tables.billing import billing_verdicts, tidy_lines
 from ordertrail.tables.events import comparable_sends
 
+# Up to this many order ids of a batch are broadcast, which spares the stored rows a shuffle.
+_BROADCAST_IDS = 100_000
+
 
 def pending_loads(
     table: IncrementalTable,
@@ -154,7 +157,7 @@ class CurrentConversions:
             keyless = _new_keyless_rows(self.table, batch, arrivals, *key)
             changes = scratch.stage(stack([self._changes(arrivals), keyless]))
             folders = _distinct_values(changes, F.explode(F.array(_folder(), "old_folder")))
-            untouched = lookup(self.table.read(folders), changes.select(*key), key, "left_anti")
+            untouched = lookup(self.table.read(folders), _order_ids(changes), key, "left_anti")
             rows = (
                 stack([untouched, changes.drop("old_folder")])
                 .withColumns({"event_month": _folder(), "day": day_of("send.event_time")})
@@ -191,7 +194,7 @@ class CurrentConversions:
         """The keyed rows that the arrivals add or alter, each with its former folder."""
         key, keyed = ["af_order_id"], F.isnotnull("af_order_id")
         known = self.table.read().where(keyed).select(*key, _folder().alias("folder"))
-        ids = arrivals.select(*key).distinct()
+        ids = _order_ids(arrivals)
         folders = _distinct_values(known.join(ids, key, "left_semi"), F.col("folder"))
         stored = self.table.read(folders).join(ids, key, "left_semi")
 
@@ -214,6 +217,10 @@ class CurrentConversions:
         )
 
 
+def _order_ids(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(rows.select("af_order_id").dropna().distinct(), _BROADCAST_IDS)
+
+
 @cache
 def _folder() -> Column:
     """The name of the folder that a row belongs in."""
