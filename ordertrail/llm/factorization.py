@@ -1,9 +1,23 @@
 """A factorization machine for binary labels (Rendle, "Factorization Machines", 2010)."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 
+from ordertrail.llm.batches import bounded_ranges
+
+# Every feature is looked at again after this many steps, in passes over this many entries.
+_STEPS_BETWEEN_SCANS = 50
+_SCAN_ENTRIES = 1 << 20
+
+# At the start of a fit the penalties on weights are up to this many times their final size.
+_FIRST_STRICTNESS = 100
+
+# While those penalties come down, factors go unpenalized for this many steps after each scan.
+_FREE_STEPS = 10
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -13,18 +27,36 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    def in_use(self) -> np.ndarray:
+        """Marks the features that have a weight or a factor. The others change no probability."""
+        return (self.weights != 0) | self.factors.any(axis=0)
+
+    def only(self, features: np.ndarray) -> "FactorizationMachine":
+        """The machine of the given features, numbered anew."""
+        return FactorizationMachine(
+            self.bias, self.weights[features], self.factors.take(features, axis=1)
+        )
+
     def probabilities(self, rows: np.ndarray, features: np.ndarray, n_rows: int) -> np.ndarray:
-        """The probability of label 1 for each row, given its distinct (row, feature) entries."""
+        """Each row's probability of label 1, given distinct (row, feature) entries by row."""
         return self.forward(rows, features, n_rows)[0]
 
     def forward(
         self, rows: np.ndarray, features: np.ndarray, n_rows: int
     ) -> tuple[np.ndarray, list[np.ndarray]]:
         """The probabilities, and each factor's sum by row, whose square stands for all pairs."""
-        sums = [np.bincount(rows, factor[features], n_rows) for factor in self.factors]
+        bounds = np.searchsorted(rows, np.arange(n_rows + 1))
+        filled = np.flatnonzero(np.diff(bounds))
+
+        def by_row(values: np.ndarray) -> np.ndarray:
+            totals = np.zeros(n_rows)
+            totals[filled] = np.add.reduceat(values.take(features), bounds[filled])
+            return totals
+
+        sums = list(map(by_row, self.factors))
         alone = self.weights - 0.5 * (self.factors**2).sum(axis=0)
         pairs = 0.5 * sum(total**2 for total in sums)
-        return sigmoid(self.bias + np.bincount(rows, alone[features], n_rows) + pairs), sums
+        return sigmoid(self.bias + by_row(alone) + pairs), sums
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -32,7 +64,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(
-    present: np.ndarray,
+    examples: Sequence[np.ndarray],
     labels: np.ndarray,
     penalties: np.ndarray,
     rank: int,
@@ -41,45 +73,114 @@ def fit_machine(
     batch_size: int = 256,
     learning_rate: float = 0.1,
 ) -> FactorizationMachine:
-    """Minimize the log loss of a boolean matrix by Adam, with an L1 penalty for each feature.
+    """Minimize the log loss of lists of distinct features by Adam, with an L1 penalty for each.
 
     The penalty is applied as a proximal step, so a useless feature ends with no weight at all.
     Each step hides a ``dropout`` share of the entries, so that a feature also learns to count
     without its usual company. With ``rank`` 0 the result is a logistic regression.
+
+    Any number of features can be learnt. One that stands at zero rests for as long as all the
+    errors of its examples together, whatever their signs, are smaller than its penalty.
+
+    What a feature says alone tells nothing of its pairs, so all factors bear the largest penalty.
+    The penalties on weights come down to their given size over the first half of the steps, so that
+    strong features and pairs are learnt before rare features can memorize their examples.
     """
     random = np.random.default_rng(0)
-    n_rows, n_features = present.shape
-    factors = random.normal(0, 0.01, (rank, n_features))
-    machine = FactorizationMachine(np.zeros(1), np.zeros(n_features), factors)
-    optimizers = [
-        Adam(machine.bias, learning_rate),
-        Adam(machine.weights, learning_rate, penalties),
-        *(Adam(factor, learning_rate / 10, penalties) for factor in factors),
-    ]
-    for step in range(steps):
-        chosen = random.integers(n_rows, size=batch_size)
-        entries = np.flatnonzero(present[chosen])
-        rows, features = np.divmod(entries[random.random(len(entries)) >= dropout], n_features)
-        probabilities, sums = machine.forward(rows, features, batch_size)
-        errors = (probabilities - labels[chosen]) / batch_size
-        by_feature = np.bincount(features, errors[rows], n_features)
-        by_factor = [
-            np.bincount(features, (errors * total)[rows], n_features) - by_feature * factor
-            for factor, total in zip(factors, sums)
-        ]
-        for optimizer, gradient in zip(optimizers, [errors.sum(), by_feature, *by_factor]):
-            optimizer.descend(gradient, pace=1 - step / steps)
+    table = np.zeros((1 + rank, len(penalties)), np.float32)
+    machine = FactorizationMachine(np.zeros(1), table[0], table[1:])
+    rates = np.array([[learning_rate]] + [[learning_rate / 10]] * rank, np.float32)
+    for_bias = Adam(machine.bias, learning_rate)
+    for_table = Adam(table, rates)
+    on_factors = penalties.max(initial=0)
+    for first in range(0, steps, _STEPS_BETWEEN_SCANS):
+        phase = min(1, 2 * (first + _STEPS_BETWEEN_SCANS) / steps)
+        on_weights = penalties * _FIRST_STRICTNESS ** (1 - phase)
+        is_active = machine.in_use() | (_absolute_errors(machine, examples, labels) > on_weights)
+        numbers = _numbered(is_active)
+        costs = np.tile(on_weights[is_active].astype(np.float32), (1 + rank, 1))
+        with for_table.columns(np.flatnonzero(is_active), costs) as (part, for_part):
+            active = FactorizationMachine(machine.bias, part[0], part[1:])
+            # Two factors at zero give each other no gradient, so they start a little off it.
+            idle, spread = ~active.factors.any(axis=0), 0.1 * (1 - first / steps) ** 2
+            active.factors[:, idle] = random.normal(0, spread, (rank, idle.sum()))
+            for step in range(first, min(first + _STEPS_BETWEEN_SCANS, steps)):
+                chosen = random.integers(len(examples), size=batch_size)
+                rows, features = _entries([examples[row] for row in chosen], numbers)
+                shown = np.flatnonzero(random.random(len(rows)) >= dropout)
+                error, gradient = _gradients(active, rows[shown], features[shown], labels[chosen])
+                costs[1:] = 0 if phase < 1 and step - first < _FREE_STEPS else on_factors
+                for_bias.descend(error, pace=1 - step / steps)
+                for_part.descend(gradient, pace=1 - step / steps)
     return machine
 
 
+def _numbered(marked: np.ndarray) -> np.ndarray:
+    """Each marked feature's place among the marked ones, and -1 for the others."""
+    return np.where(marked, np.cumsum(marked, dtype=np.int32) - 1, -1)
+
+
+def _entries(examples: Sequence[np.ndarray], numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's place beside the number of each of its features that has one."""
+    features = numbers.take(np.concatenate(examples))
+    rows = np.repeat(np.arange(len(examples)), list(map(len, examples)))
+    kept = np.flatnonzero(features >= 0)
+    return rows[kept], features[kept].astype(np.intp)
+
+
+def _absolute_errors(
+    machine: FactorizationMachine, examples: Sequence[np.ndarray], labels: np.ndarray
+) -> np.ndarray:
+    """Each feature's share in the mean absolute error, a bound on its gradient and any pair's."""
+    in_use = machine.in_use()
+    used, numbers = machine.only(np.flatnonzero(in_use)), _numbered(in_use)
+    sizes, totals = np.array(list(map(len, examples))), np.zeros(len(in_use))
+    for part in bounded_ranges(sizes, _SCAN_ENTRIES):
+        some = examples[part]
+        errors = np.abs(used.probabilities(*_entries(some, numbers), len(some)) - labels[part])
+        np.add.at(totals, np.concatenate(some), np.repeat(errors, sizes[part]))
+    return totals / len(examples)
+
+
+def _gradients(
+    machine: FactorizationMachine, rows: np.ndarray, features: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean log loss's gradient for the bias, and that for the weights above the factors."""
+    counting = np.flatnonzero(machine.in_use()[features])
+    probabilities, sums = machine.forward(rows[counting], features[counting], len(labels))
+    errors = (probabilities - labels) / len(labels)
+    sizes = np.diff(np.searchsorted(rows, np.arange(len(labels) + 1)))
+    gradient = np.zeros((1 + len(sums), len(machine.weights)), np.float32)
+    for line, total in zip(gradient, [1, *sums]):
+        np.add.at(line, features, np.repeat((errors * total).astype(np.float32), sizes))
+    gradient[1:] -= gradient[0] * machine.factors
+    return errors.sum(), gradient
+
+
 class Adam:
     """Updates an array in place by Adam (Kingma and Ba, 2015), then shrinks it by an L1 penalty."""
 
-    def __init__(self, values: np.ndarray, learning_rate: float, penalty: np.ndarray | float = 0):
+    def __init__(
+        self, values: np.ndarray, learning_rate: np.ndarray | float, penalty: np.ndarray | float = 0
+    ):
         self._values, self._learning_rate, self._penalty = values, learning_rate, penalty
         self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
         self._steps = 0
 
+    @contextmanager
+    def columns(
+        self, chosen: np.ndarray, penalty: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, "Adam"]]:
+        """A compact copy of some columns and its optimizer, both written back at the end."""
+        wholes = self._values, self._mean, self._square
+        values, mean, square = parts = [whole.take(chosen, axis=1) for whole in wholes]
+        optimizer = Adam(values, self._learning_rate, penalty)
+        optimizer._mean, optimizer._square, optimizer._steps = mean, square, self._steps
+        yield values, optimizer
+        self._steps = optimizer._steps
+        for whole, part in zip(wholes, parts):
+            whole[:, chosen] = part
+
     def descend(self, gradient: np.ndarray, pace: float = 1.0) -> None:
         self._steps += 1
         self._mean += 0.1 * (gradient - self._mean)

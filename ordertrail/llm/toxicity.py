@@ -29,18 +29,20 @@ THRESHOLD = 0.5
 # Punctuation, symbols and spaces outside ASCII, which part words as those inside it do.
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 
+# The examples are collected in portions of about this many.
+_PORTION = 1000
+
 
 @dataclass(frozen=True)
 class Training:
     """The bounds and settings of a fit.
 
-    At most ``max_examples`` labelled documents are used, and of their terms the ``max_terms`` that
-    say most about the label; that matrix is all that is collected. ``sparsity`` scales the penalty
-    on a term, which is the lighter the more the term says.
+    At most ``max_examples`` labelled documents are used, with every one of their terms; those
+    sparse rows are all that is collected. ``sparsity`` scales the penalty on a term, which is the
+    lighter the more the term says.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 1024
     rank: int = 8
     sparsity: float = 2.0
     dropout: float = 0.2
@@ -85,15 +87,16 @@ def train_toxicity(
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         if n_toxic in (0, n_examples):
             return _constant_model((n_toxic + 0.1) / (n_examples + 1))
-        telling = _telling_terms(examples, n_examples, n_toxic, training.max_terms)
-        terms = telling["term"].to_numpy()
-        present, toxic = _presence(examples, terms, training.max_examples)
+        vocabulary = _term_evidence(examples, n_examples, n_toxic)
+        terms = vocabulary["term"].to_numpy()
+        rows, toxic = _sparse_rows(examples, terms, training.max_examples)
     # Some empty, clean examples keep the mere lack of familiar words from counting as toxic.
-    blanks = (0, math.ceil(len(toxic) / 20))
-    present, toxic = np.pad(present, [blanks, (0, 0)]), np.pad(toxic, blanks)
-    penalties = training.sparsity / n_examples / (1 + telling["evidence"].to_numpy())
-    machine = fit_machine(present, toxic, penalties, training.rank, training.dropout)
-    return ToxicityModel(terms, machine)
+    blanks = math.ceil(len(toxic) / 20)
+    rows, toxic = rows + [np.empty(0, np.int32)] * blanks, np.pad(toxic, (0, blanks))
+    penalties = training.sparsity / n_examples / (1 + vocabulary["evidence"].to_numpy())
+    machine = fit_machine(rows, toxic, penalties, training.rank, training.dropout)
+    used = np.flatnonzero(machine.in_use())
+    return ToxicityModel(terms[used], machine.only(used))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,8 +152,8 @@ def _term_lists(texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), terms)]
 
 
-def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, limit: int) -> pa.Table:
-    """The terms whose documents depart most from the base rate, by the G statistic, in order."""
+def _term_evidence(examples: DataFrame, n_examples: int, n_toxic: int) -> pa.Table:
+    """Every term in order, with the G statistic of its documents against the base rate."""
     counts = (
         examples.select(F.explode("terms").alias("term"), "toxic")
         .groupBy("term")
@@ -162,25 +165,26 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, limit: in
 
     rate = n_toxic / n_examples
     evidence = 2 * (surprise(counts.toxic, rate) + surprise(counts.seen - counts.toxic, 1 - rate))
-    ranked = counts.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-    return ranked.limit(limit).toArrow().sort_by("term")
-
+    return counts.select("term", evidence.alias("evidence")).toArrow().sort_by("term")
 
-def _presence(examples: DataFrame, terms: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which example has which of the terms, and each example's label."""
 
-    def as_bits(lists: pa.ListArray) -> list:
-        features = pc.index_in(lists.flatten(), pa.array(terms))
-        rows = pc.list_parent_indices(lists).filter(features.is_valid())
-        present = np.zeros((len(lists), len(terms)), bool)
-        present[rows.to_numpy(), features.drop_null().to_numpy()] = True
-        return [list(map(bytes, np.packbits(present, axis=1)))]
+def _sparse_rows(
+    examples: DataFrame, terms: np.ndarray, limit: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each distinct example's places in ``terms``, and its label, in an order fixed by content.
 
-    packed = map_column(examples, "terms", as_bits, "bits binary").distinct()
-    table = packed.orderBy(F.xxhash64("doc_id", "bits")).limit(limit).toArrow()
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
-    bits = bits.reshape(len(table), math.ceil(len(terms) / 8))
-    return np.unpackbits(bits, axis=1, count=len(terms)).view(bool), table["toxic"].to_numpy()
+    One id can stand for many texts, so the ``limit`` on examples is applied to these rows again.
+    """
+    keyed = examples.select(F.xxhash64("doc_id", "terms").alias("key"), "terms", "toxic")
+    keys = keyed.select("key").distinct().orderBy("key").limit(limit)
+    n_rows, last = keys.agg(F.count("*"), F.max("key")).first()
+    portions = keyed.where(F.col("key") <= last).repartition(math.ceil(n_rows / _PORTION), "key")
+    found = {
+        key: (np.searchsorted(terms, np.array(hashes, np.int64)).astype(np.int32), toxic)
+        for key, hashes, toxic in portions.dropDuplicates(["key"]).toLocalIterator(True)
+    }
+    rows, toxic = zip(*map(found.get, sorted(found)))
+    return list(rows), np.array(toxic)
 
 
 def _constant_model(probability: float) -> ToxicityModel:

@@ -1,6 +1,7 @@
 """The factorization machine, and the toxicity model on made-up labelled texts."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from tests.llm.corpus import documents, odd_rows, prose, table
 # Invented words: each slur offends only beside its own group, so no word tells anything alone.
 SLURS, GROUPS = ("blorf", "zintak"), ("quelians", "vorps")
 
+# Random letters, made up for the tests, that stand for insults which offend on their own.
+INSULTS = ["".join(random.Random(-i).choices(ascii_lowercase, k=8)) for i in range(400)]
+
 
 def example(doc_id: int) -> tuple[str, int]:
     draw = random.Random(doc_id)
@@ -21,6 +25,16 @@ def example(doc_id: int) -> tuple[str, int]:
     return f"{SLURS[slur]} {prose(doc_id, 8, 60)} “{GROUPS[group].upper()}”!", int(slur == group)
 
 
+def varied_example(doc_id: int) -> tuple[str, int]:
+    """Words out of 100,000. Of ten texts, two hold a slur and a group, and four an insult."""
+    words, (turn, kind) = prose(doc_id, 40, 100_000), divmod(doc_id, 10)
+    if kind < 2:
+        return f"{SLURS[kind]} {words} {GROUPS[turn % 2]}", int(kind == turn % 2)
+    if kind < 6:
+        return f"{words} {INSULTS[(4 * turn + kind) % len(INSULTS)]}", 1
+    return words, 0
+
+
 def train(spark, training: Training):
     docs = documents(spark, [*((i, example(i)[0]) for i in range(400)), *odd_rows()[:3]])
     labels = [*((i, example(i)[1]) for i in range(400)), (None, 1), (9000, 0), (9001, None)]
@@ -38,6 +52,13 @@ def model(spark):
     return train(spark, Training())
 
 
+@pytest.fixture(scope="module")
+def varied_model(spark):
+    rows = [(i, *varied_example(i)) for i in range(8000)]
+    labelled = table(spark, rows, doc_id=pa.int64(), text=pa.string(), toxic=pa.int32())
+    return train_toxicity(labelled, labelled)
+
+
 def test_the_score_is_the_sum_over_all_pairs():
     draw = np.random.default_rng(0)
     machine = FactorizationMachine(np.array([0.3]), draw.normal(size=5), draw.normal(size=(3, 5)))
@@ -50,7 +71,8 @@ def test_the_score_is_the_sum_over_all_pairs():
 
 def test_a_useless_feature_ends_without_weight():
     present = np.random.default_rng(0).random((500, 3)) < 0.5
-    machine = fit_machine(present, present[:, 0].astype(int), np.full(3, 0.02), rank=2)
+    examples = list(map(np.flatnonzero, present))
+    machine = fit_machine(examples, present[:, 0].astype(int), np.full(3, 0.02), rank=2)
     assert machine.weights[0] > 3 and not machine.weights[1:].any()
 
 
@@ -59,6 +81,15 @@ def test_interactions_are_learnt_that_additive_weights_miss(spark, model):
     assert held_out_accuracy(spark, train(spark, Training(rank=0))) <= 0.8
 
 
+@pytest.mark.parametrize(
+    "kinds", [range(2), range(2, 6), range(6, 10)], ids=["pairs", "insults", "clean"]
+)
+def test_every_term_of_a_large_vocabulary_can_count(spark, varied_model, kinds):
+    rows = [(i, varied_example(i)[0]) for i in range(10_000, 12_000) if i % 10 in kinds]
+    scores = tuples(score_toxicity(documents(spark, rows), varied_model).toArrow())
+    assert np.mean([(score >= 0.5) == varied_example(i)[1] for i, score in scores]) >= 0.98
+
+
 def test_odd_rows_get_a_score_and_null_scores_as_empty(spark, model):
     scores = tuples(score_toxicity(documents(spark, odd_rows()), model).toArrow())
     assert len(scores) == len(odd_rows())
