@@ -129,9 +129,12 @@ class LicenceScanner:
         by_template = defaultdict(list)
         # A match that the next word extends has the same start, so only maximal ones remain.
         maximal = {end - n: (end, state) for end, n, state in matches if n >= self._min_match}
+        matched = sum(end - start for start, (end, _) in maximal.items())
         for start, (end, state) in maximal.items():
             for template, template_end in self._template_ends[state]:
-                by_template[template].append(_Chain(start, end, template_end, end - start))
+                # No chain covers more words than all the matches together.
+                if matched / self._lengths[template] >= self._min_coverage:
+                    by_template[template].append(_Chain(start, end, template_end, end - start))
         candidates = [
             (-chain.covered * coverage, chain.start, chain.end, self._labels[template], coverage)
             for template, anchors in by_template.items()

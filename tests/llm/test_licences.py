@@ -1,6 +1,7 @@
 """The suffix automaton against substring search, and scans of made-up files."""
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,6 +14,16 @@ TEMPLATES = standard_templates()
 SCANNER = LicenceScanner(TEMPLATES)
 NAME_WORDS = "MIT apache General public License, license the under x é".split()
 BSD = next(template.text for template in TEMPLATES if template.label == "bsd")
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
 
 
 def scan(text: str) -> tuple[list, list]:
@@ -53,6 +64,27 @@ def test_each_template_is_told_from_its_relatives():
         assert spans == [(template.label, 5, 5 + len(plain_words(template.text)), 1.0)]
 
 
+def test_the_span_of_a_full_text_reaches_its_end():
+    assert scan(ISC)[1] == [("isc", 0, len(plain_words(ISC)), 1.0)]
+
+
+@pytest.mark.parametrize(
+    "label, opening",
+    [
+        ("apache", "shall mean the terms and conditions for use"),
+        ("gpl", "the licenses for most software and other practical works"),
+        ("lgpl", "0 additional definitions"),
+        ("mpl", "means each individual or legal entity that creates"),
+        ("cc0", "the laws of most jurisdictions"),
+        ("unlicense", "anyone is free to copy"),
+    ],
+)
+def test_a_body_without_its_heading_is_found(label, opening):
+    texts = (" ".join(plain_words(template.text)) for template in TEMPLATES)
+    (body,) = (text[text.index(opening) :] for text in texts if opening in text)
+    assert [span[:3] for span in scan(body)[1]] == [(label, 0, len(body.split()))]
+
+
 def test_an_edited_text_is_one_span_and_a_shuffled_or_torn_one_is_none():
     words = plain_words(BSD)
     changed = [*words[:20], "by", "Example", "Ltd", *words[20:40], *words[42:]]
