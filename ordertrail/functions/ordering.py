@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ends the name of the field that sorts a column's nulls last.
+NULL_FLAG = "_missing"
+
 
 def sortable(
     columns: Sequence[str], newest_first: str | None = None, undated_first: bool = False
@@ -14,7 +17,7 @@ def sortable(
     ``newest_first`` names a time that is compared before them, in descending order. Rows without
     that time come last, or first if ``undated_first``.
     """
-    fields = [f"`{name}` IS NULL AS `{name}_missing`, `{name}`" for name in columns]
+    fields = [f"`{name}` IS NULL AS `{name}{NULL_FLAG}`, `{name}`" for name in columns]
     if newest_first:
         comes_later = "IS NOT NULL" if undated_first else "IS NULL"
         age = f"TIMESTAMP_NTZ '1970-01-01' - `{newest_first}`"

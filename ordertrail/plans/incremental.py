@@ -10,15 +10,18 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertrail.feeds import BILLING, EVENTS, Feed
 from ordertrail.functions.numbers import content_digest
-from ordertrail.functions.ordering import sortable
+from ordertrail.functions.ordering import NULL_FLAG, sortable
 from ordertrail.functions.text import lower_code, ok_or_not, yes_no
 from ordertrail.functions.times import day_of, month_label
-from ordertrail.operators.joins import broadcast_if_small, lookup
+from ordertrail.operators.joins import broadcast_if_small
+from ordertrail.operators.positions import position_marks, rows_by_mark, with_position
 from ordertrail.operators.shape import no_rows, stack
 from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
+from ordertrail.sources.files import FEED_CODEC
 from ordertrail.sources.incremental import Batch, IncrementalTable, UpsertTable, append_only
 from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.tables.billing import billing_verdicts, tidy_lines
@@ -27,6 +30,8 @@ from ordertrail.tables.events import comparable_sends
 # Up to this many order ids of a batch are broadcast, which spares the stored rows a shuffle.
 _BROADCAST_IDS = 100_000
 
+_SIDES = ("send", "line")
+
 
 def pending_loads(
     table: IncrementalTable,
@@ -123,7 +128,8 @@ class CurrentConversions:
     A stored row holds an order's earliest ``send`` and its least billing ``line`` so far, each in
     a form that later arrivals can be compared with. A line that precedes its order waits in a
     folder of its own. A batch reads the ids of the whole table, but the rows of only those folders
-    that hold one of its orders, and rewrites only those in which a row changes.
+    that hold one of its orders, and rewrites only those in which a row changes. Stored rows of
+    other orders are copied from file to file, without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: CampaignPolicy = STANDARD_POLICY):
@@ -134,10 +140,14 @@ class CurrentConversions:
 
     def catch_up(self, raw_events: DataFrame, raw_billing: DataFrame) -> None:
         """Apply every load that the table has not seen; loads that it holds change nothing."""
-        with ScratchFolder(self.spark, "loads") as scratch:
+
+        def prepare(*feeds: DataFrame) -> DataFrame:
+            return _without_null_flags(self.arrivals(*feeds))
+
+        with ScratchFolder(self.spark, "loads", FEED_CODEC) as scratch:
             feeds = {EVENTS: raw_events, BILLING: raw_billing}
-            for batch, arrivals in pending_loads(self.table, feeds, scratch, self.arrivals):
-                self.apply(batch, arrivals)
+            for batch, arrivals in pending_loads(self.table, feeds, scratch, prepare):
+                self.apply(batch, _with_null_flags(arrivals, self.table.schema))
 
     def arrivals(self, raw_events: DataFrame, raw_billing: DataFrame) -> DataFrame:
         """Events and billing lines in the form of the table's rows, with their ``loaded_at``."""
@@ -152,18 +162,26 @@ class CurrentConversions:
         """Merge a stored batch of ``arrivals``, unless the table holds that batch already."""
         if self.table.holds(batch):
             return
-        key = ["af_order_id"]
-        with ScratchFolder(self.spark, "changes") as scratch:
-            keyless = _new_keyless_rows(self.table, batch, arrivals, *key)
-            changes = scratch.stage(stack([self._changes(arrivals), keyless]))
-            folders = _distinct_values(changes, F.explode(F.array(_folder(), "old_folder")))
-            untouched = lookup(self.table.read(folders), _order_ids(changes), key, "left_anti")
-            rows = (
-                stack([untouched, changes.drop("old_folder")])
-                .withColumns({"event_month": _folder(), "day": day_of("send.event_time")})
-                .hint("rebalance", "event_month", "day")
-            )
-            self.table.replace_parts(batch, folders, rows.drop("day"), "event_month")
+        key = "af_order_id"
+        keyed = arrivals.where(F.isnotnull(key))
+        keyless = _new_keyless_rows(self.table, batch, arrivals, key)
+        known = with_position(self.table.read()).withColumn("folder", _folder())
+        with ScratchFolder(self.spark, "changes", FEED_CODEC) as scratch:
+            met = known.where(F.isnotnull(key)).join(_order_ids(keyed), key, "left_semi")
+            marks = position_marks(met, scratch, "folder")
+            holding = self.table.read(_distinct_values(marks, F.col("folder")))
+            orders = _merged_orders(rows_by_mark(holding, marks, marked=True), keyed)
+            rows = stack([orders, keyless.withColumn("is_changed", F.lit(True))])
+            merged = scratch.stage(rows.withColumn("folder", _folder()))
+
+            def contents(folder: str) -> DataFrame:
+                others = rows_by_mark(self.table.read([folder]), marks, marked=False)
+                return others.union(merged.where(F.col("folder") == folder).select(*others.columns))
+
+            touched = F.explode(F.array("folder", "old_folder"))
+            folders = _distinct_values(merged.where("is_changed"), touched)
+            parts = {folder: contents(folder) for folder in sorted(folders)}
+            self.table.replace_parts(batch, parts, "event_month")
 
     def read(self) -> DataFrame:
         """One row per order, labelled as in the conversion report."""
@@ -190,31 +208,51 @@ class CurrentConversions:
             "conversion_category",
         )
 
-    def _changes(self, arrivals: DataFrame) -> DataFrame:
-        """The keyed rows that the arrivals add or alter, each with its former folder."""
-        key, keyed = ["af_order_id"], F.isnotnull("af_order_id")
-        known = self.table.read().where(keyed).select(*key, _folder().alias("folder"))
-        ids = _order_ids(arrivals)
-        folders = _distinct_values(known.join(ids, key, "left_semi"), F.col("folder"))
-        stored = self.table.read(folders).join(ids, key, "left_semi")
-
-        # On a tie the stored side wins, so an exact repeat changes nothing.
-        candidates = stack(
-            [
-                stored.withColumns({"is_new": F.lit(False), "old_folder": _folder()}),
-                arrivals.where(keyed).withColumn("is_new", F.lit(True)),
-            ]
-        )
-        winners = candidates.groupBy(*key).agg(
-            *(
-                F.min(F.when(F.isnotnull(side), F.struct(side, "is_new"))).alias(f"best_{side}")
-                for side in ("send", "line")
-            ),
-            F.max("old_folder").alias("old_folder"),
-        )
-        return winners.where("best_send.is_new OR best_line.is_new").select(
-            *key, "best_send.send", "best_line.line", "old_folder"
-        )
+
+def _without_null_flags(arrivals: DataFrame) -> DataFrame:
+    """Arrivals without what only serves to compare them, so that more fit in a sort's memory."""
+
+    def bare(side: str) -> Column:
+        names = arrivals.schema[side].dataType.names
+        return F.col(side).dropFields(*(name for name in names if name.endswith(NULL_FLAG)))
+
+    return arrivals.withColumns({side: bare(side) for side in _SIDES})
+
+
+def _with_null_flags(arrivals: DataFrame, schema: StructType) -> DataFrame:
+    """Undo ``_without_null_flags`` for arrivals that had this schema."""
+
+    def field(side: str, name: str) -> Column:
+        value = F.col(side)[name.removesuffix(NULL_FLAG)]
+        return (value.isNull() if name.endswith(NULL_FLAG) else value).alias(name)
+
+    def flagged(side: str) -> Column:
+        fields = (field(side, name) for name in schema[side].dataType.names)
+        return F.when(F.isnotnull(side), F.struct(*fields))
+
+    return arrivals.withColumns({side: flagged(side) for side in _SIDES})
+
+
+def _merged_orders(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each order's best send and line, its ``old_folder``, and whether it ``is_changed``."""
+    # On a tie the stored side wins, so an exact repeat changes nothing.
+    candidates = stack(
+        [
+            stored.withColumns({"is_new": F.lit(False), "old_folder": _folder()}),
+            arrivals.withColumn("is_new", F.lit(True)),
+        ]
+    )
+    winners = candidates.groupBy("af_order_id").agg(
+        *(
+            F.min(F.when(F.isnotnull(side), F.struct(side, "is_new"))).alias(f"best_{side}")
+            for side in _SIDES
+        ),
+        F.max("old_folder").alias("old_folder"),
+    )
+    is_changed = F.expr("best_send.is_new OR best_line.is_new").alias("is_changed")
+    return winners.select(
+        "af_order_id", "best_send.send", "best_line.line", "old_folder", is_changed
+    )
 
 
 def _order_ids(rows: DataFrame) -> DataFrame:

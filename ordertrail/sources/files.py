@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The Parquet codec for feed rows, whose payloads Spark's default codec leaves much larger.
+FEED_CODEC = "zstd"
+
 
 class SharedPath:
     """A path on a Hadoop file system, reached with the session's own settings."""

@@ -7,8 +7,10 @@ job that stops half-way therefore leaves the previous table intact. There is one
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from itertools import compress
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordertrail.operators.shape import no_rows, stack
-from ordertrail.sources.files import SharedPath
+from ordertrail.session import run_together
+from ordertrail.sources.files import FEED_CODEC, SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -69,19 +72,24 @@ class IncrementalTable:
     def add_part(self, batch: Batch, part: str, rows: DataFrame, drop: Iterable[str]) -> None:
         """Commit ``rows`` as one new part, in place of the parts in ``drop``."""
         folder = self._new_folder()
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", compression=FEED_CODEC)
         self._commit(batch, {part: folder}, drop)
 
-    def replace_parts(self, batch: Batch, parts: Iterable[str], rows: DataFrame, by: str) -> None:
-        """Commit ``rows`` in place of ``parts``. Text column ``by`` names the part of each row."""
-        folder = self._new_folder()
-        rows.write.partitionBy(by).parquet(f"{self.root}/{folder}")
-        written = {
-            name.removeprefix(f"{by}="): f"{folder}/{name}"
-            for name in (self.root / folder).names()
-            if name.startswith(f"{by}=")
-        }
-        self._commit(batch, written, parts)
+    def replace_parts(self, batch: Batch, parts: Mapping[str, DataFrame], by: str) -> None:
+        """Commit new rows for ``parts``, in folders named ``BY=PART``. An empty part is dropped.
+
+        Each part has a write of its own, so its rows need neither a shuffle nor a sort.
+        """
+        version = self._new_folder()
+        folders = {part: f"{version}/{by}={part}" for part in parts}
+
+        def write(part: str) -> bool:
+            path = f"{self.root}/{folders[part]}"
+            parts[part].write.parquet(path, compression=FEED_CODEC)
+            return not self.spark.read.schema(self.schema).parquet(path).isEmpty()
+
+        filled = run_together(self.spark, (partial(write, part) for part in parts))
+        self._commit(batch, dict(compress(folders.items(), filled)), parts)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses. They can go once their last reader is done."""

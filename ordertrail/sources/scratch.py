@@ -29,8 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 class ScratchFolder(SharedPath):
     """A new, uniquely named folder. It lasts until its ``with`` block, or else the JVM, ends."""
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, codec: str | None = None):
         super().__init__(spark, f"{checkpoint_root(spark)}/ordertrail-{label}-{uuid4().hex}")
+        self._codec = codec
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
@@ -47,7 +48,7 @@ class ScratchFolder(SharedPath):
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` into this folder and return the written table."""
         path = f"{self.location}/{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression=self._codec)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

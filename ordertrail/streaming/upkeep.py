@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ordertrail.feeds import BILLING, EVENTS
 from ordertrail.plans.incremental import CurrentBilling, CurrentConversions
+from ordertrail.sources.files import FEED_CODEC
 from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.streaming.job import MergeJob, micro_batch
 
@@ -42,7 +43,7 @@ class ConversionUpkeep(MergeJob):
         return self.table.arrivals(events, billing)
 
     def merge(self, rows: DataFrame, number: int) -> None:
-        with ScratchFolder(self.spark, "arrivals") as scratch:
+        with ScratchFolder(self.spark, "arrivals", FEED_CODEC) as scratch:
             self.table.apply(micro_batch(number), scratch.stage(rows))
 
     def read(self) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from ordertrail import Campaign
 from ordertrail.feeds import BILLING, EVENTS
+from ordertrail.operators.positions import position_marks, rows_by_mark, with_position
 from ordertrail.plans.incremental import CurrentBilling, CurrentConversions, pending_loads
 from ordertrail.queries.plain_sql import statement
 from ordertrail.sources.incremental import Batch, UpsertTable
 from ordertrail.sources.scratch import ScratchFolder
 from tests.comparison import assert_matches_sql, column, records
 from tests.rows import event, frame, line, write_tables
+from tests.traffic import BULK_BYTES, bulky_events, traffic
 
 
 def counters(spark, path) -> UpsertTable:
@@ -131,3 +133,23 @@ def test_only_the_months_that_change_are_rewritten(spark, tmp_path):
     table = conversions.read().orderBy("af_order_id")
     assert column(table, "event_time") == [january, february, february]
     assert [row["is_approved"] for row in records(table)] == ["OK", "OK", "Not OK"]
+
+
+def test_a_late_line_does_not_shuffle_the_other_orders_of_its_month(spark, tmp_path):
+    events, lines = bulky_events(), [line("ABR7", **LATE)]
+    conversions = CurrentConversions(spark, str(tmp_path / "conversions"))
+    conversions.catch_up(frame(spark, EVENTS, events), frame(spark, BILLING, []))
+    with traffic(spark) as moved:
+        conversions.catch_up(frame(spark, EVENTS, []), frame(spark, BILLING, lines))
+    assert 0 < moved["bytes"] < BULK_BYTES / 10
+    data_dir = write_tables(tmp_path, events=events, billing=lines)
+    assert_matches_sql(conversions.read(), statement("conversion_incremental_refresh"), data_dir)
+
+
+def test_marks_tell_the_rows_of_several_long_files_apart(spark):
+    with ScratchFolder(spark, "test") as scratch:
+        table = scratch.stage(spark.range(30_000, numPartitions=3))
+        marks = position_marks(with_position(table).where("id % 7 = 0 AND id < 15000"), scratch)
+        chosen, others = (column(rows_by_mark(table, marks, kind), "id") for kind in (True, False))
+    assert sorted(chosen) == list(range(0, 15_000, 7))
+    assert sorted(chosen + others) == list(range(30_000))
