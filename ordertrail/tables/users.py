@@ -5,7 +5,7 @@ sighting first. Taking the least of each kind is one shuffle, combined on the ma
 the same answer however the sightings are batched.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.feeds import EVENTS, INSTALLS
@@ -16,6 +16,10 @@ from ordertrail.operators.shape import stack
 from ordertrail.sources.scratch import stage
 
 _ATTRIBUTES = ["customer_user_id", "platform", "region", "country_code"]
+_INSTALL_ATTRIBUTES = [*_ATTRIBUTES, "os_version", "operator", "carrier"]
+
+# Up to this many user ids are broadcast, which spares the events of all others a shuffle.
+_BROADCAST_USERS = 500_000
 
 # Silver has lost the raw codes, but among events with one payload its id follows the raw order.
 _SILVER_EVENT_ORDER = [*EVENTS.columns[: EVENTS.columns.index("event_value") + 1], "event_id"]
@@ -27,17 +31,26 @@ def sightings(installs: DataFrame, events: DataFrame) -> DataFrame:
     The latest sighting is preferred. An install without a time comes last, an event without a
     time first.
     """
+    return stack([_install_sightings(installs), _event_sightings(events)])
+
+
+def _of_known_user(sighting: Column) -> Column:
+    return F.when(F.isnotnull("user_id"), sighting)
+
+
+def _install_sightings(installs: DataFrame) -> DataFrame:
+    # Silver has one install for each user and time, and so no ties to settle.
+    is_silver = "install_date" in installs.columns
+    order = _INSTALL_ATTRIBUTES if is_silver else INSTALLS.columns
+    install = sortable(order, newest_first="install_time")
+    return installs.select("user_id", _of_known_user(install).alias("install"))
+
+
+def _event_sightings(events: DataFrame) -> DataFrame:
     is_silver = "event_id" in events.columns
-    event_order = [*_SILVER_EVENT_ORDER, *_ATTRIBUTES] if is_silver else EVENTS.columns
-    install = sortable(INSTALLS.columns, newest_first="install_time")
-    event = sortable(event_order, newest_first="event_time", undated_first=True)
-    known = F.isnotnull("user_id")
-    return stack(
-        [
-            installs.select("user_id", F.when(known, install).alias("install")),
-            events.select("user_id", F.when(known, event).alias("event")),
-        ]
-    )
+    order = [*_SILVER_EVENT_ORDER, *_ATTRIBUTES] if is_silver else EVENTS.columns
+    event = sortable(order, newest_first="event_time", undated_first=True)
+    return events.select("user_id", _of_known_user(event).alias("event"))
 
 
 def best_sightings(seen: DataFrame) -> DataFrame:
@@ -63,8 +76,33 @@ def describe_users(best: DataFrame) -> DataFrame:
 
 
 def dim_user(installs: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per user seen in either feed; the null user has a row without attributes."""
-    return describe_users(best_sightings(sightings(installs, events)))
+    """One row per user seen in either feed; the null user has a row without attributes.
+
+    Whole events, with their payloads, are compared only for users whose latest events disagree.
+    """
+    # The least ``low`` and the greatest ``high`` hold the extreme attributes of the latest instant.
+    low = sortable(["shown"], newest_first="event_time", undated_first=True)
+    high = sortable(["event_time", "shown"])
+    latest = events.withColumn("shown", F.struct(*_ATTRIBUTES)).select(
+        "user_id", _of_known_user(low).alias("low"), _of_known_user(high).alias("high")
+    )
+    install, event = F.min("install"), F.min("low")["shown"]
+    installed = F.struct(*(install[name].alias(name) for name in _INSTALL_ATTRIBUTES))
+    found = stage(
+        stack([_install_sightings(installs), latest])
+        .groupBy("user_id")
+        .agg(
+            F.when(install.isNotNull(), installed).alias("install"),
+            event.alias("event"),
+            event.eqNullSafe(F.max("high")["shown"]).alias("is_settled"),
+        ),
+        "users",
+    )
+    unsettled = found.where("NOT is_settled").select("user_id", "install")
+    ids = broadcast_if_small(unsettled.select("user_id"), _BROADCAST_USERS)
+    rivals = _event_sightings(lookup(events, ids, ["user_id"], "inner"))
+    decided = best_sightings(stack([unsettled, rivals]))
+    return describe_users(stack([found.where("is_settled"), decided]))
 
 
 def user_platforms(raw_installs: DataFrame, raw_events: DataFrame) -> DataFrame:
@@ -102,5 +140,6 @@ def user_platforms(raw_installs: DataFrame, raw_events: DataFrame) -> DataFrame:
         "platforms",
     )
     unsettled = broadcast_if_small(found.where("NOT is_settled").select("user_id"))
-    disputed = dim_user(raw_installs.limit(0), lookup(raw_events, unsettled, ["user_id"], "inner"))
+    rivals = lookup(raw_events, unsettled, ["user_id"], "inner")
+    disputed = describe_users(best_sightings(sightings(raw_installs.limit(0), rivals)))
     return stack([found.where("is_settled"), disputed]).select("user_id", "platform")

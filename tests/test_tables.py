@@ -11,6 +11,7 @@ from ordertrail.tables.users import dim_user
 from tests.awkward import awkward_feeds
 from tests.comparison import assert_same_rows, column, records
 from tests.rows import INSTALLED, LOADED, ORDERED, campaign_of, event, install, line
+from tests.traffic import BULK_BYTES, bulky_events, traffic
 
 DAY = timedelta(days=1)
 
@@ -135,3 +136,16 @@ def test_splitting_a_crowded_cell_loses_no_proposed_partner(spark):
     pairs = records(recover_unmatched_orders(orders, campaign.billing, pairs_per_task=5))
     assert len({(pair["event_id"], pair["order_id"]) for pair in pairs}) == len(pairs) == 37
     assert [pair["order_id"] for pair in pairs if pair["is_unique"]] == ["abr5"]
+
+
+def test_payloads_are_shuffled_only_for_users_whose_latest_events_disagree(spark):
+    tied = [
+        event("ABR1", user_id="tie", customer_user_id="middle"),
+        event("ABR2", user_id="tie", customer_user_id="first"),
+        event("ABR3", user_id="tie", customer_user_id="third"),
+    ]
+    campaign = campaign_of(spark, [install(user_id="tie", platform="ios")], bulky_events() + tied)
+    with traffic(spark) as moved:
+        users = {row["user_id"]: row for row in records(campaign.dim_user)}
+    assert (users["tie"]["customer_user_id"], users["tie"]["platform"]) == ("middle", "ios")
+    assert 0 < moved["bytes"] < BULK_BYTES / 10
