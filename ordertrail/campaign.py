@@ -141,6 +141,6 @@ class Campaign:
 
     @cached_property
     def fact_conversion(self) -> DataFrame:
-        return facts.fact_conversion(
-            self.numbered_conversions(), self.raw_events, self.raw_installs, self.calendar
-        )
+        numbered = events.bucketed_events(self.raw_events, self.policy)
+        billed = billing.with_billing(events.first_by_id(numbered.rows), self.billing, self.policy)
+        return facts.fact_conversion(billed, numbered, self.raw_installs, self.calendar)

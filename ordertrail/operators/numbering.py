@@ -1,6 +1,7 @@
 """Sorting and numbering all rows of a table without passing them through one task."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from itertools import accumulate, takewhile
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,14 @@ from ordertrail.functions.ordering import sortable
 from ordertrail.operators.dedupe import ascending
 from ordertrail.operators.shape import source_bytes, stack
 from ordertrail.session import shuffle_partitions
-from ordertrail.sources.scratch import stage
+from ordertrail.sources.buckets import Bucketed
+from ordertrail.sources.scratch import ScratchFolder, stage
 
 # ``monotonically_increasing_id`` keeps a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
-_BYTES_PER_RANGE = 64 << 20
+
+# These are bytes in files. Being sorted, the same rows take ten times as much or more.
+_BYTES_PER_RANGE = 16 << 20
 
 # A tie of fewer rows is never worth splitting.
 _LEAST_CROWD = 4_000
@@ -77,6 +81,19 @@ def number_sorted(rows: DataFrame, name: str) -> DataFrame:
     number and holds an even share of the rows, so it suits ``with_running`` as a slice.
     """
     placed = stage(rows.withColumn("_place", F.monotonically_increasing_id()), name)
+    return _number_places(placed, name)
+
+
+def number_in_buckets(rows: DataFrame, name: str) -> Bucketed:
+    """``number_sorted`` with a bucket for each sort partition, for rows too wide to move again."""
+    folder = ScratchFolder(rows.sparkSession, name) / "rows"
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    Bucketed.by_partition(placed, "_place", _range_count(rows)).write(folder)
+    stored = Bucketed.read(folder, "_place")
+    return replace(stored, rows=_number_places(stored.rows, name), key=name)
+
+
+def _number_places(placed: DataFrame, name: str) -> DataFrame:
     placed = placed.withColumn(SORT_RANGE, F.shiftright("_place", _INDEX_BITS).cast("int"))
     sizes = dict(placed.groupBy(SORT_RANGE).count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)

@@ -17,10 +17,11 @@ from ordertrail.policy import STANDARD_POLICY, CampaignPolicy
 from ordertrail.quality.keys import key_profile, require_unique_keys
 from ordertrail.reports import kpis
 from ordertrail.session import run_together
+from ordertrail.sources.buckets import Bucketed
 from ordertrail.sources.warehouse import GOLD, SILVER, TableId, Warehouse
 from ordertrail.tables import deliverables, facts
 from ordertrail.tables.billing import clean_billing, with_billing
-from ordertrail.tables.events import order_events, without_resends
+from ordertrail.tables.events import bucketed_order_events, without_resends
 from ordertrail.tables.installs import clean_installs
 from ordertrail.tables.users import dim_user
 
@@ -77,7 +78,7 @@ class Refresh:
             {
                 "installs": lambda: clean_installs(bronze[INSTALLS]),
                 "billing": lambda: clean_billing(bronze[BILLING]),
-                "order_events": lambda: order_events(bronze[EVENTS], self.campaign.policy),
+                "order_events": lambda: bucketed_order_events(bronze[EVENTS], self.campaign.policy),
             },
         )
 
@@ -93,15 +94,15 @@ class Refresh:
             RepeatedKeyError: A non-null key occurs twice in one of them.
         """
         policy, calendar = self.campaign.policy, self.campaign.calendar
-        installs, events = self.table(SILVER, "installs"), self.table(SILVER, "order_events")
+        installs, events = self.table(SILVER, "installs"), self._events()
         tables = self._store(
             GOLD,
             {
-                "dim_user": lambda: dim_user(installs, events),
+                "dim_user": lambda: dim_user(installs, events.rows),
                 "dim_date": lambda: calendar.table(self.warehouse.spark),
                 "fact_install": lambda: facts.fact_install(installs, policy, calendar),
                 "fact_conversion": lambda: facts.fact_conversion(
-                    self._conversions(), without_resends(events), installs, calendar
+                    self._conversions(events), events, installs, calendar
                 ),
             },
         )
@@ -114,7 +115,9 @@ class Refresh:
             GOLD,
             {
                 "install_report": lambda: deliverables.install_report(*star, self.campaign.policy),
-                "conversion_report": lambda: deliverables.conversion_report(self._conversions()),
+                "conversion_report": lambda: deliverables.conversion_report(
+                    self._conversions(self._events())
+                ),
             },
         )
 
@@ -136,8 +139,11 @@ class Refresh:
             for (layer, name), reused in self.reused.items()
         )
 
-    def _conversions(self) -> DataFrame:
-        orders = without_resends(self.table(SILVER, "order_events"))
+    def _events(self) -> Bucketed:
+        return self.warehouse.read_bucketed(SILVER, "order_events", "event_id")
+
+    def _conversions(self, events: Bucketed) -> DataFrame:
+        orders = without_resends(events.rows)
         return with_billing(orders, self.table(SILVER, "billing"), self.campaign.policy)
 
     def _store(

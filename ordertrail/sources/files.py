@@ -27,6 +27,10 @@ class SharedPath:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    def qualified(self) -> str:
+        """The whole path, with scheme and host."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

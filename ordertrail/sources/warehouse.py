@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.errors import DataError
 from ordertrail.session import run_together
-from ordertrail.sources.files import SharedPath
+from ordertrail.sources.buckets import BUCKET, Bucketed
+from ordertrail.sources.files import FEED_CODEC, SharedPath
 from ordertrail.sources.scratch import ScratchFolder
 
 BRONZE = "bronze"
@@ -53,7 +54,12 @@ class Warehouse:
         record = self._record(layer, name)
         if name not in self.tables(layer) or record.exists() and not record.read_text():
             raise DataError(f"{layer}.{name} is missing or incomplete")
-        return self.spark.read.parquet(self.path(layer, name)).drop(_BATCH)
+        return self.spark.read.parquet(self.path(layer, name)).drop(_BATCH, BUCKET)
+
+    def read_bucketed(self, layer: str, name: str, key: str) -> Bucketed:
+        """A stored table in the buckets that it was written in. Raises as ``read`` does."""
+        self.read(layer, name)
+        return Bucketed.read(self.root / f"{layer}/{name}", key)
 
     def read_together(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
         """Tables that one build wrote. Raises ``DataError`` if a later one replaced only some."""
@@ -77,7 +83,9 @@ class Warehouse:
             rows.write.parquet(str(draft))
             draft.rename(target)
 
-    def replace(self, layer: str, name: str, rows: DataFrame, build: str = "") -> DataFrame:
+    def replace(
+        self, layer: str, name: str, rows: DataFrame | Bucketed, build: str = ""
+    ) -> DataFrame:
         """Replace a table and return it as stored.
 
         The rows are written beside the table, which a failed write leaves as it was. Its record is
@@ -87,13 +95,18 @@ class Warehouse:
         table, record = self.root / f"{layer}/{name}", self._record(layer, name)
         spare = self.root / f"{layer}/{_SPARE}"
         draft = spare / f"{name}-{uuid4().hex}"
-        rows.write.parquet(str(draft))
+        if isinstance(rows, Bucketed):
+            rows.write(draft)
+            schema = rows.rows.drop(BUCKET).schema
+        else:
+            rows.write.parquet(str(draft), compression=FEED_CODEC)
+            schema = rows.schema
         record.write_text("")
         if table.exists():
             table.rename(spare / f"{name}-{uuid4().hex}")
         draft.rename(table)
         record.write_text(_completed_by(build))
-        return self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
+        return self.spark.read.schema(schema).parquet(self.path(layer, name))
 
     def replace_all(self, tables: Mapping[TableId, DataFrame]) -> dict[TableId, DataFrame]:
         """Replace tables that do not depend on each other, side by side."""
@@ -118,10 +131,12 @@ class Warehouse:
         """Make every stored table available to Spark SQL as ``LAYER.NAME``."""
         for layer in LAYERS:
             for name in self.tables(layer):
+                source = f"parquet.`{self.path(layer, name)}`"
+                is_bucketed = BUCKET in self.spark.table(source).columns
+                shown = f"* EXCEPT ({BUCKET})" if is_bucketed else "*"
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
                 self.spark.sql(
-                    f"CREATE OR REPLACE VIEW `{layer}`.`{name}` "
-                    f"AS SELECT * FROM parquet.`{self.path(layer, name)}`"
+                    f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT {shown} FROM {source}"
                 )
 
     def _record(self, layer: str, name: str) -> SharedPath:

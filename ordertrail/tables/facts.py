@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordertrail.functions.rules import attribution_date_ok
 from ordertrail.operators.temporal import with_latest_mark
 from ordertrail.policy import CampaignPolicy
+from ordertrail.sources.buckets import Bucketed
 from ordertrail.tables.calendar import Calendar
 
 _CONVERSION_COLUMNS = """
@@ -20,6 +21,12 @@ _CONVERSION_COLUMNS = """
     is_approved conversion_category
 """.split()
 
+# What the conversion fact takes from an order's match with its billing line.
+_BILLING_COLUMNS = [
+    *(name for name in _CONVERSION_COLUMNS if name.startswith("crm_")),
+    *"crm_order_date is_billed is_approved conversion_category".split(),
+]
+
 
 def install_key(install_time: str = "install_time") -> Column:
     """The user id followed by the install's time; null if either is."""
@@ -59,14 +66,18 @@ def with_install_key(orders: DataFrame, events: DataFrame, installs: DataFrame)
             those two columns, so the raw feed is a cheap choice when the orders are not stored.
         installs: Users and install times; repeats do no harm.
     """
+    credited = _with_credited_time(orders, events, installs)
+    return credited.select(*orders.columns, install_key("credited"))
+
+
+def _with_credited_time(orders: DataFrame, events: DataFrame, installs: DataFrame) -> DataFrame:
     searched = with_latest_mark(
         orders.withColumn("at", F.col("event_time")),
         installs.selectExpr("user_id", "install_time AS at", "install_time AS mark"),
         "user_id",
         traffic=events.selectExpr("user_id", "event_time AS at"),
     )
-    credited = searched.withColumn("credited", F.coalesce("latest_mark", "first_mark"))
-    return credited.select(*orders.columns, install_key("credited"))
+    return searched.withColumn("credited", F.coalesce("latest_mark", "first_mark"))
 
 
 def with_date_keys(conversions: DataFrame, calendar: Calendar) -> DataFrame:
@@ -80,11 +91,17 @@ def with_date_keys(conversions: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def fact_conversion(
-    conversions: DataFrame, events: DataFrame, installs: DataFrame, calendar: Calendar
+    conversions: DataFrame, events: Bucketed, installs: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """One row per order, linked to its install, user, dates and billing line.
 
-    ``conversions`` are numbered orders that went through ``with_billing``.
+    ``conversions`` are the orders among the rows of ``events``, after ``with_billing``. Billing
+    lines and installs are matched on the few columns that they need, and then sent to the events.
     """
-    linked = with_install_key(conversions, events, installs)
+    times = events.select("user_id", "event_time").rows
+    credited = _with_credited_time(times, times, installs)
+    orders = events.join(
+        conversions.select(*events.ids, *_BILLING_COLUMNS), credited.select(*events.ids, "credited")
+    )
+    linked = orders.rows.select("*", install_key("credited"))
     return with_date_keys(linked, calendar).select(*_CONVERSION_COLUMNS)
