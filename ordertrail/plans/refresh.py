@@ -115,9 +115,7 @@ class Refresh:
             GOLD,
             {
                 "install_report": lambda: deliverables.install_report(*star, self.campaign.policy),
-                "conversion_report": lambda: deliverables.conversion_report(
-                    self._conversions(self._events())
-                ),
+                "conversion_report": self._conversion_report,
             },
         )
 
@@ -146,6 +144,12 @@ class Refresh:
         orders = without_resends(events.rows)
         return with_billing(orders, self.table(SILVER, "billing"), self.campaign.policy)
 
+    def _conversion_report(self) -> DataFrame:
+        events = self._events()
+        billing = self._conversions(events).select(*events.ids, *deliverables.BILLING_COLUMNS)
+        shown = events.select("af_order_id", "is_valid", *deliverables.ORDER_COLUMNS)
+        return deliverables.conversion_report(shown.join(billing).rows)
+
     def _store(
         self, layer: str, definitions: Mapping[str, Callable[[], DataFrame]]
     ) -> dict[str, DataFrame]:

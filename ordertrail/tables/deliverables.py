@@ -19,6 +19,16 @@ ORDER_COLUMNS = (
     *RULE_FLAGS,
 )
 
+# What it shows of the order's match with a billing line.
+BILLING_COLUMNS = (
+    "is_billed",
+    "crm_status",
+    "crm_event_revenue",
+    "crm_event_revenue_eur",
+    "is_approved",
+    "conversion_category",
+)
+
 
 def conversion_report(conversions: DataFrame, *more: str) -> DataFrame:
     """Each order once: the rules it passed, whether the CRM billed it, and any ``more`` columns."""

@@ -42,3 +42,16 @@ def test_gold_is_also_built_from_silver_without_buckets(spark, awkward_dir, tmp_
     Refresh(campaign, warehouse).star()
     fact = warehouse.read("gold", "fact_conversion")
     assert_matches_sql(fact, statement("fact_conversion"), awkward_dir)
+
+
+def test_the_conversion_report_does_not_shuffle_the_columns_of_its_events(spark, tmp_path):
+    events = [row | {"city": row["event_value"]} for row in bulky_events()]
+    data_dir = write_tables(tmp_path, [install()], events, [line()])
+    refresh = Refresh(Campaign.from_folder(spark, data_dir), Warehouse.scratch(spark))
+    refresh.silver()
+    refresh.star()
+    with traffic(spark) as moved:
+        refresh.reports()
+    assert 0 < moved["bytes"] < BULK_BYTES / 4
+    report = refresh.table("gold", "conversion_report")
+    assert_matches_sql(report, statement("conversion_report"), data_dir)
