@@ -11,7 +11,9 @@ from ordertrail.feeds import EVENTS
 from ordertrail.functions.rules import RULE_FLAGS, rejection_reasons
 from ordertrail.functions.times import HOUR, slot_start
 from ordertrail.operators.temporal import merge_sessions
+from ordertrail.sources.files import FEED_CODEC
 from ordertrail.sources.incremental import UpsertTable, append_only
+from ordertrail.sources.scratch import ScratchFolder
 from ordertrail.streaming.job import AppendJob, UpsertJob, micro_batch
 from ordertrail.tables.events import comparable_sends, validated_events
 
@@ -59,12 +61,11 @@ class FirstSends(UpsertJob):
         )
 
     def merge(self, rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
-            self.without_order_id.upsert(micro_batch(number), rows.where("af_order_id IS NULL"))
-            super().merge(rows.where("af_order_id IS NOT NULL"), number)
-        finally:
-            rows.unpersist()
+        # A cache would hold each input split uncompressed; files are read in bounded splits.
+        with ScratchFolder(self.spark, "sends", FEED_CODEC) as scratch:
+            sends = scratch.stage(rows)
+            self.without_order_id.upsert(micro_batch(number), sends.where("af_order_id IS NULL"))
+            super().merge(sends.where("af_order_id IS NOT NULL"), number)
 
     def read(self) -> DataFrame:
         shown = ("user_id", "event_time", "site_id", "event_revenue", "is_valid")

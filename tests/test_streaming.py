@@ -227,3 +227,17 @@ def test_files_land_once_despite_a_crash(spark, tmp_path, monkeypatch):
         ("events", 2, 1, 2, 1),
     ]
     assert column(Campaign.from_warehouse(warehouse).conversions, "is_approved") == [True]
+
+
+def test_first_sends_are_merged_from_files_and_not_from_a_cache(spark, tmp_path, monkeypatch):
+    sources, upsert = [], UpsertTable.upsert
+
+    def watched(table, batch, rows):
+        sources.append(rows.inputFiles())
+        upsert(table, batch, rows)
+
+    monkeypatch.setattr(UpsertTable, "upsert", watched)
+    deliveries = Deliveries(spark, streaming.FirstSends, tmp_path)
+    deliveries.deliver()
+    deliveries.run()
+    assert sources and all(sources)
