@@ -17,6 +17,9 @@ PAIRS_PER_LANE = 100_000
 # Lanes are hashed to partitions, so it takes several for each partition to fill them evenly.
 _LANES_PER_PARTITION = 16
 
+# A cell of ordinary keys then holds a quarter of the rows that make a key busy.
+_CELLS_PER_PARTITION = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot or null, to a ``table`` with one row per key.
@@ -36,10 +39,15 @@ def busy_keys(rows: DataFrame, on: Sequence[str], min_rows: int = 2 * ROWS_PER_L
     """The keys that alone would fill half a shuffle partition, with their ``count``.
 
     There cannot be more than two for each partition, so the result may be broadcast. The rows are
-    counted at once, which for plain Parquet scans takes only the files' footers.
+    counted at once, which for plain Parquet scans takes only the files' footers. Keys are first
+    counted in a few hashed cells, and only those of a cell that is busy itself are shuffled.
     """
-    half_partition = rows.count() // (2 * shuffle_partitions(rows.sparkSession)) + 1
-    return rows.groupBy(*on).count().where(F.col("count") >= max(half_partition, min_rows))
+    partitions = shuffle_partitions(rows.sparkSession)
+    is_busy = F.col("count") >= max(rows.count() // (2 * partitions) + 1, min_rows)
+    cell = F.pmod(F.xxhash64(*on), F.lit(_CELLS_PER_PARTITION * partitions))
+    keys = rows.select(*on, cell.alias("_cell"))
+    full_cells = F.broadcast(keys.groupBy("_cell").count().where(is_busy))
+    return keys.join(full_cells, "_cell", "left_semi").groupBy(*on).count().where(is_busy)
 
 
 def salted_lookup(

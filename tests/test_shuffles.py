@@ -3,6 +3,7 @@
 import pytest
 
 from ordertrail import Campaign, Warehouse
+from ordertrail.operators.joins import busy_keys
 from ordertrail.plans.refresh import Refresh
 from ordertrail.queries import jobs
 from ordertrail.queries.plain_sql import statement
@@ -44,6 +45,13 @@ def test_gold_is_also_built_from_silver_without_buckets(spark, awkward_dir, tmp_
     assert_matches_sql(fact, statement("fact_conversion"), awkward_dir)
 
 
+def test_busy_keys_are_found_without_shuffling_every_key(spark):
+    rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    with traffic(spark) as moved:
+        assert dict(busy_keys(rows, ["key"]).collect()) == {0: 30_000, None: 30_000}
+    assert moved["rows"] < 5_000
+
+
 def test_the_conversion_report_does_not_shuffle_the_columns_of_its_events(spark, tmp_path):
     events = [row | {"city": row["event_value"]} for row in bulky_events()]
     data_dir = write_tables(tmp_path, [install()], events, [line()])
@@ -55,3 +63,7 @@ def test_the_conversion_report_does_not_shuffle_the_columns_of_its_events(spark,
     assert 0 < moved["bytes"] < BULK_BYTES / 4
     report = refresh.table("gold", "conversion_report")
     assert_matches_sql(report, statement("conversion_report"), data_dir)
+
+
+def test_reports_on_stored_layers_shuffle_payloads_once(spark, bulky_dir):
+    assert_shuffles_payloads_once(spark, jobs.stored_layer_reports, bulky_dir)
