@@ -62,6 +62,28 @@ def salted_lookup(
     The keys of ``rows`` are counted first, so it should be cheap to read again. The rows of busy
     keys are dealt out over many lanes, and only those keys' rows of ``table`` are repeated.
     """
+    dealt, copies = _salted(rows, table, on, rows_per_lane)
+    return dealt.join(copies.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
+
+
+def salted_matches(
+    table: DataFrame, rows: DataFrame, on: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """Each row of ``table`` with each of its ``rows``, or once with nulls if it has none.
+
+    Spark cannot split a hot key on the optional side of an outer join, so this is salted like
+    ``salted_lookup``. A busy key has rows in some lane, so its copies in empty lanes are dropped.
+    """
+    dealt, copies = _salted(rows, table, on, rows_per_lane)
+    spread = copies.withColumn("_lane", _lane(on, F.col("_lane")))
+    joined = spread.join(dealt.withColumn("_matched", F.lit(True)), [*on, "_lane"], "left")
+    return joined.where("_matched OR _lanes IS NULL").drop("_lane", "_lanes", "_matched")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], rows_per_lane: int
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in one ``_lane`` each, and ``table`` in all, with the ``_lanes`` of busy keys."""
     most_lanes = shuffle_partitions(rows.sparkSession)
     busiest = F.broadcast(
         busy_keys(rows, on, 2 * rows_per_lane).select(
@@ -75,7 +97,7 @@ def salted_lookup(
     right = table.join(busiest, on, "left").withColumn(
         "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
     )
-    return left.drop("_lanes").join(right.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
+    return left.drop("_lanes"), right
 
 
 def pair_join(

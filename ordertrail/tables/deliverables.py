@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from ordertrail.functions.rules import CHECKS, RULE_FLAGS, rejection_reasons
 from ordertrail.functions.text import ok_or_not, yes_no
 from ordertrail.functions.times import day_of
-from ordertrail.operators.joins import lookup, salted_lookup
-from ordertrail.operators.shape import stack
+from ordertrail.operators.joins import salted_lookup, salted_matches
 from ordertrail.policy import CampaignPolicy
 from ordertrail.tables.calendar import date_of_key
 
@@ -68,8 +67,7 @@ def install_report(
     """Every install with each order it led to, or once if it led to none.
 
     The attribution date check is the install's own, so even an install without orders can carry
-    that rejection reason. Matched and unmatched installs are found apart: Spark cannot split the
-    orders of one very busy install while they are the optional side of an outer join.
+    that rejection reason.
     """
     install_check = "attribution_date_ok"
     installs = salted_lookup(
@@ -101,13 +99,9 @@ def install_report(
         "is_approved",
         "conversion_category",
     )
-    ordered = salted_lookup(orders, installs, ["install_key"], "inner")
-    idle = lookup(installs, orders.select("install_key").distinct(), ["install_key"], "left_anti")
-    lines = stack(
-        [
-            ordered.withColumn("rejection_reasons", rejection_reasons(policy)),
-            idle.withColumn("rejection_reasons", rejection_reasons(policy, [install_check])),
-        ]
+    lines = salted_matches(installs, orders.withColumn("is_order", F.lit(True)), ["install_key"])
+    reasons = F.when(F.col("is_order"), rejection_reasons(policy)).otherwise(
+        rejection_reasons(policy, [install_check])
     )
     return lines.select(
         "install_key",
@@ -124,7 +118,7 @@ def install_report(
         "order_revenue",
         "order_currency",
         ok_or_not("is_valid").alias("is_valid"),
-        "rejection_reasons",
+        reasons.alias("rejection_reasons"),
         yes_no("is_billed").alias("is_billed"),
         "crm_status",
         date_of_key("order_date_key").alias("crm_order_date"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordertrail.operators import temporal
 from ordertrail.operators.components import component_roots
 from ordertrail.operators.dedupe import ascending, first_per_known_key
-from ordertrail.operators.joins import lookup, pair_join, salted_lookup
+from ordertrail.operators.joins import lookup, pair_join, salted_lookup, salted_matches
 from ordertrail.operators.numbering import number_sorted, sort_evenly
 from ordertrail.operators.quantiles import exact_percentiles
 from ordertrail.operators.running import max_so_far, min_from_here, sum_so_far, with_running
@@ -224,3 +224,13 @@ def test_samples_are_exact_repeatable_and_fair(spark):
     drawn = {row["id"] for row in sample}
     assert set(column(draw(rows.repartition(3), 1), "id")) == drawn
     assert set(column(draw(rows, 2), "id")) != drawn
+
+
+def test_salted_matches_equal_a_plain_outer_join(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The busy key lies in two input partitions, so most of its lanes stay empty.
+    key = "CASE WHEN id < 200 THEN 0 WHEN id % 2 = 0 THEN id % 20 END AS key"
+    rows = spark.range(400, numPartitions=4).selectExpr("id", key)
+    table = spark.range(14).selectExpr("if(id < 12, id, NULL) AS key", "id AS entry")
+    matches = salted_matches(table, rows, ["key"], rows_per_lane=10)
+    assert_same_rows(matches, table.join(rows, "key", "left"))
