@@ -103,9 +103,11 @@ class ChosenPath:
             if crowded.isEmpty():
                 break
             leaves.append(nodes.where(is_leaf))
-            children = self._branch(crowded.join(sets.select("set_id", "signature"), "set_id"))
+            by_set = crowded.groupBy("set_id", "group").agg(F.collect_list("node").alias("node"))
+            signed = by_set.join(sets.select("set_id", "signature"), "set_id")
+            children = self._branch(signed.withColumn("node", F.explode("node")))
             nodes = scratch.stage(_undecided(children))
-        return self._tile(stack([*leaves, nodes]))
+        return self._tile(self._pool(stack([*leaves, nodes]), scratch))
 
     def _branch(self, rows: DataFrame) -> DataFrame:
         """Move each (``node``, ``signature``) row one step down, along every chosen path."""
@@ -120,6 +122,30 @@ class ChosenPath:
             )
         return rows.drop("pick", "signature")
 
+    def _pool(self, leaves: DataFrame, scratch: ScratchFolder) -> DataFrame:
+        """Unite the leaves around one large group, wherever one grid is smaller than all of theirs.
+
+        Such a group meets the same strangers in leaf after leaf. United, they meet in one grid,
+        and any two sets that shared a leaf still do.
+        """
+        on, size, strangers = ["largest_group"], F.col("size"), F.col("strangers")
+        is_stranger = F.col("group") != F.col("largest_group")
+        height, width = self._parts(strangers), self._parts(size)
+        places = height + F.when(is_stranger, width - 1).otherwise(0)
+        apart = leaves.groupBy(*on).agg(F.sum(places).alias("places"))
+        united = leaves.select(*on, "set_id", "group").distinct()
+        pools = united.groupBy(*on).agg(
+            F.count("*").alias("size"), F.count_if(is_stranger).alias("strangers")
+        )
+        is_smaller = size * height + strangers * (width - 1) < F.col("places")
+        chosen = scratch.stage(
+            pools.join(apart, on).where((size > self.leaf_size) & is_smaller).drop("places")
+        )
+        if chosen.isEmpty():
+            return leaves
+        pooled = lookup(united, chosen, on, "inner").withColumn("node", F.xxhash64(*on))
+        return stack([pooled, lookup(leaves, chosen, on, "left_anti")])
+
     def _tile(self, leaves: DataFrame) -> DataFrame:
         """A grid for each leaf: every set fills one column, and every stranger one row too."""
         height, width = self._parts(F.col("strangers")), self._parts(F.col("size"))

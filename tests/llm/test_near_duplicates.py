@@ -108,3 +108,19 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     result = drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes
     assert_same_bag(tuples(result.select("doc_id", "text").toArrow()), kept)
+
+
+def test_a_large_group_meets_the_strangers_of_many_leaves_in_one_grid(spark):
+    join = ChosenPath(leaf_size=20, max_steps=1)
+    everywhere = spark.range(30 * 600).selectExpr(
+        "id DIV 600 AS node", "id % 600 AS set_id", "least(id % 600, 50) AS group"
+    )
+    members = everywhere.where("pmod(hash(node, set_id), 3) > 0")
+    with ScratchFolder(spark, "test") as scratch:
+        placed = join.closing_cells(members, members, scratch)
+        cells = column(placed.groupBy("cell").agg(F.collect_set("set_id").alias("ids")), "ids")
+    met = Counter(pair for cell in cells for pair in combinations(sorted(cell), 2))
+    assert met.keys() >= set(combinations(range(50), 2))
+    # They meet in one cell, or in all four cells of a column that they share.
+    assert {met[stranger, member] for stranger in range(50) for member in range(50, 600)} == {1, 4}
+    assert max(map(len, cells)) <= 3 * join.leaf_size
