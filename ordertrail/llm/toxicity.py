@@ -7,7 +7,9 @@ insult beside the name of a group.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,7 @@ THRESHOLD = 0.5
 # Punctuation, symbols and spaces outside ASCII, which part words as those inside it do.
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 
-# The examples are collected in portions of about this many.
-_PORTION = 1000
+_MACHINE_SCHEMA = "used array<long>, bias array<double>, weights array<float>, factors array<float>"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Training:
     """The bounds and settings of a fit.
 
     At most ``max_examples`` labelled documents are used, with every one of their terms; those
-    sparse rows are all that is collected. ``sparsity`` scales the penalty on a term, which is the
+    sparse rows are fitted on an executor. ``sparsity`` scales the penalty on a term, which is the
     lighter the more the term says.
     """
 
@@ -89,14 +90,12 @@ def train_toxicity(
             return _constant_model((n_toxic + 0.1) / (n_examples + 1))
         vocabulary = _term_evidence(examples, n_examples, n_toxic)
         terms = vocabulary["term"].to_numpy()
-        rows, toxic = _sparse_rows(examples, terms, training.max_examples)
-    # Some empty, clean examples keep the mere lack of familiar words from counting as toxic.
-    blanks = math.ceil(len(toxic) / 20)
-    rows, toxic = rows + [np.empty(0, np.int32)] * blanks, np.pad(toxic, (0, blanks))
-    penalties = training.sparsity / n_examples / (1 + vocabulary["evidence"].to_numpy())
-    machine = fit_machine(rows, toxic, penalties, training.rank, training.dropout)
-    used = np.flatnonzero(machine.in_use())
-    return ToxicityModel(terms[used], machine.only(used))
+        penalties = training.sparsity / n_examples / (1 + vocabulary["evidence"].to_numpy())
+        sample = _sparse_rows(examples, terms, training.max_examples).coalesce(1)
+        fitted = sample.mapInArrow(partial(_fit, penalties, training), _MACHINE_SCHEMA).toArrow()
+    used, bias, weights, factors = (column[0].values.to_numpy() for column in fitted.columns)
+    machine = FactorizationMachine(bias, weights, factors.reshape(training.rank, len(used)))
+    return ToxicityModel(terms[used], machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -168,23 +167,43 @@ def _term_evidence(examples: DataFrame, n_examples: int, n_toxic: int) -> pa.Tab
     return counts.select("term", evidence.alias("evidence")).toArrow().sort_by("term")
 
 
-def _sparse_rows(
-    examples: DataFrame, terms: np.ndarray, limit: int
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each distinct example's places in ``terms``, and its label, in an order fixed by content.
+def _sparse_rows(examples: DataFrame, terms: np.ndarray, limit: int) -> DataFrame:
+    """Each distinct example's ``places`` in ``terms``, its label, and a ``key`` of its content.
 
     One id can stand for many texts, so the ``limit`` on examples is applied to these rows again.
     """
+
+    def places(lists: pa.Array) -> list[pa.Array]:
+        found = np.searchsorted(terms, lists.flatten().to_numpy()).astype(np.int32)
+        offsets = lists.offsets.to_numpy()
+        return [pa.ListArray.from_arrays(offsets - offsets[0], found)]
+
     keyed = examples.select(F.xxhash64("doc_id", "terms").alias("key"), "terms", "toxic")
     keys = keyed.select("key").distinct().orderBy("key").limit(limit)
-    n_rows, last = keys.agg(F.count("*"), F.max("key")).first()
-    portions = keyed.where(F.col("key") <= last).repartition(math.ceil(n_rows / _PORTION), "key")
+    (last,) = keys.agg(F.max("key")).first()
+    chosen = keyed.where(F.col("key") <= last)
+    return map_column(chosen, "terms", places, "places array<int>").dropDuplicates(["key"])
+
+
+def _fit(
+    penalties: np.ndarray, training: Training, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Fit the bounded sample in order of its keys. Only the features in use are sent back."""
     found = {
-        key: (np.searchsorted(terms, np.array(hashes, np.int64)).astype(np.int32), toxic)
-        for key, hashes, toxic in portions.dropDuplicates(["key"]).toLocalIterator(True)
+        key: (places.values.to_numpy(), toxic)
+        for batch in batches
+        for key, places, toxic in zip(
+            batch["key"].to_pylist(), batch["places"], batch["toxic"].to_pylist()
+        )
     }
     rows, toxic = zip(*map(found.get, sorted(found)))
-    return list(rows), np.array(toxic)
+    # Some empty, clean examples keep the mere lack of familiar words from counting as toxic.
+    blanks = math.ceil(len(toxic) / 20)
+    rows, toxic = [*rows, *[np.empty(0, np.int32)] * blanks], np.pad(toxic, (0, blanks))
+    machine = fit_machine(rows, toxic, penalties, training.rank, training.dropout)
+    used = np.flatnonzero(machine.in_use())
+    arrays = {"used": used, **vars(machine.only(used))}
+    yield pa.record_batch({name: [values.ravel()] for name, values in arrays.items()})
 
 
 def _constant_model(probability: float) -> ToxicityModel:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordertrail.llm.factorization import FactorizationMachine, fit_machine, sigmoid
+from ordertrail.llm.factorization import Adam, FactorizationMachine, fit_machine, sigmoid
 from ordertrail.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
 from tests.comparison import column, tuples
 from tests.llm.corpus import documents, odd_rows, prose, table
@@ -103,3 +103,11 @@ def test_the_end_of_a_long_text_counts_and_other_columns_stay(spark, model):
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
     assert column(kept, "doc_id") == [2]
+
+
+def test_the_fit_runs_on_an_executor_and_is_repeatable(spark, model, monkeypatch):
+    # Only this process loses its optimizer; Spark's workers import their own.
+    monkeypatch.delattr(Adam, "descend")
+    again = train(spark, Training())
+    assert np.array_equal(again.terms, model.terms)
+    assert np.array_equal(again.machine.factors, model.machine.factors)
