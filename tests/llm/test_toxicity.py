@@ -6,6 +6,7 @@ from string import ascii_lowercase
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from ordertrail.llm.factorization import Adam, FactorizationMachine, fit_machine, sigmoid
 from ordertrail.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
@@ -106,8 +107,14 @@ def test_the_end_of_a_long_text_counts_and_other_columns_stay(spark, model):
 
 
 def test_the_fit_runs_on_an_executor_and_is_repeatable(spark, model, monkeypatch):
-    # Only this process loses its optimizer; Spark's workers import their own.
-    monkeypatch.delattr(Adam, "descend")
+    descend = Adam.descend
+
+    # The patched class travels to the workers with the job, so it has to work there.
+    def descend_in_a_task(*args, **options):
+        assert TaskContext.get() is not None, "the fit ran outside a Spark task"
+        descend(*args, **options)
+
+    monkeypatch.setattr(Adam, "descend", descend_in_a_task)
     again = train(spark, Training())
     assert np.array_equal(again.terms, model.terms)
     assert np.array_equal(again.machine.factors, model.machine.factors)
